@@ -14,7 +14,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             db.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
-        return db.execute(sql).to_arrow_table()
+        return db.sql(sql).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
