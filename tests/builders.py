@@ -9,6 +9,7 @@ from uuid import uuid4
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 MAY_27 = date(2024, 5, 27)
 NEXT_MORNING = datetime(2024, 5, 28, 5)
@@ -49,7 +50,8 @@ def arrow_table(name: str, rows: Sequence[Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows: Sequence[Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    table = arrow_table(name, rows)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def write_tables(folder: Path, **rows: Sequence[Sequence]) -> str:

@@ -1,6 +1,6 @@
 """Check on Spark that daily source extracts agree with the table loaded from them."""
 
-from tieout.operators.answers import answer_requests
+from tieout.operators.answers import answer_requests, day_payload
 from tieout.operators.breaks import compare_tables
 from tieout.operators.folder import reconcile_day, reconcile_folder, reconcile_tokens
 from tieout.operators.items import Reconciliation
@@ -18,6 +18,7 @@ __all__ = [
     "build_session",
     "compare_tables",
     "control_totals",
+    "day_payload",
     "day_reports",
     "reconcile_day",
     "reconcile_folder",

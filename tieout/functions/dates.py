@@ -11,6 +11,7 @@ from tieout.conventions import EXTRACT_NAME, TOKEN_FORMAT
 from tieout.functions.text import is_exactly
 
 TOKEN_PATTERN = "[0-9]{6}"
+EXTRACT_PATTERN = re.escape(EXTRACT_NAME) % f"({TOKEN_PATTERN})"
 FIRST_TOKEN_YEAR, LAST_TOKEN_YEAR = 2000, 2099
 
 
@@ -50,6 +51,11 @@ def extract_name(day: Column | str) -> Column:
     return F.when(has_token(day), F.format_string(EXTRACT_NAME, day_token(day)))
 
 
+def extract_day(name: Column) -> Column:
+    """The day of the extract with exactly this name, null for any other name."""
+    return token_day(F.regexp_extract(name, rf"\A{EXTRACT_PATTERN}\z", 1))
+
+
 def among_days(column: str, days: Iterable[date]) -> Column:
     """A literal ``IN`` list, which Spark pushes into scans and uses to prune partitions."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

@@ -16,6 +16,11 @@ def is_exactly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def parsed_once(value: Column) -> Column:
+    """``value``, computed once per row. The optimizer would copy a plain expression into every later filter."""
+    return F.explode(F.array(value))
+
+
 def joined_in_order(text: Column, order: Column, separator: str) -> Column:
     """Aggregate: a group's texts joined in the given order. The caller keeps the groups bounded."""
     ordered = F.sort_array(F.collect_list(F.struct(order.alias("place"), text.alias("text"))))

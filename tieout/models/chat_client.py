@@ -2,9 +2,9 @@
 
 import json
 import os
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from time import sleep
 from typing import Any, Self
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -49,7 +49,7 @@ class ChatEndpoint:
             except OSError as error:
                 if isinstance(error, HTTPError) and error.code not in _WORTH_RETRYING:
                     raise
-                time.sleep(2**attempt)
+                sleep(2**attempt)
         return self._send(request)
 
     def _send(self, request: Request) -> Message:

@@ -21,13 +21,13 @@ class TermClassifier:
     def fit(
         cls, examples: DataFrame, *, features: int, shrinkage: float, balanced: bool = False, iterations: int = 25
     ) -> Self:
-        """Learn ``label`` (0 or 1) from the array ``terms``. Without both labels, the score is a constant.
+        """Learn ``label`` (0 or 1) from the array ``terms``; each row stands for ``count`` equal examples.
 
-        Equal examples become one with a weight before the first iteration. ``shrinkage`` is the weight, in
-        examples, of the belief that a term doesn't matter. ``balanced`` gives both labels the same total weight.
+        Without both labels, the score is a constant. ``shrinkage`` is the weight, in examples, of the belief that
+        a term doesn't matter. ``balanced`` gives both labels the same total weight.
         """
-        distinct = materialize(examples.groupBy("terms", "label").count())
-        counts = dict(distinct.groupBy("label").sum("count").collect())
+        examples = materialize(examples)
+        counts = dict(examples.groupBy("label").sum("count").collect())
         if len(counts) < 2:
             constant = SQLTransformer(statement=f"SELECT *, {int(1 in counts)}D AS score FROM __THIS__")
             return cls(PipelineModel([constant]))
@@ -40,7 +40,8 @@ class TermClassifier:
         regression = LogisticRegression(
             weightCol="weight", regParam=shrinkage / size, standardization=False, maxIter=iterations, tol=1e-4
         )
-        return cls(Pipeline(stages=[hashing, regression]).fit(distinct.withColumn("weight", weight)))
+        regression.setRawPredictionCol("").setPredictionCol("")
+        return cls(Pipeline(stages=[hashing, regression]).fit(examples.withColumn("weight", weight)))
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -50,9 +51,9 @@ class TermClassifier:
         """Save to a path that doesn't exist yet."""
         self.pipeline.save(path)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``terms`` with a ``score`` from 0 to 1."""
-        scored = self.pipeline.transform(rows)
+    def score(self, rows: DataFrame, terms: Column) -> DataFrame:
+        """Add a ``score`` from 0 to 1."""
+        scored = self.pipeline.transform(rows.withColumn("terms", terms))
         if "probability" in scored.columns:
             scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
-        return scored.select(*rows.drop("terms").columns, "score")
+        return scored.select(*rows.columns, "score")

@@ -17,14 +17,13 @@ def labelled_requests(requests: DataFrame, tool_calls: DataFrame) -> DataFrame:
 
 def train_intent(labelled: DataFrame) -> TermClassifier:
     """Most messages do ask for a reconciliation, so the labels are balanced to give the others their due."""
-    examples = labelled.select(_terms().alias("terms"), "label")
+    examples = labelled.groupBy(_terms().alias("terms"), "label").count()
     return TermClassifier.fit(examples, features=2**15, shrinkage=3, balanced=True)
 
 
 def score_intent(model: TermClassifier, requests: DataFrame) -> DataFrame:
     """Add ``score`` and ``predicted``, from the text alone."""
-    scored = model.score(requests.withColumn("terms", _terms()))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return model.score(requests, _terms()).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def _terms() -> Column:

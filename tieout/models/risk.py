@@ -3,47 +3,53 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import seconds_between
 from tieout.models.classifier import TermClassifier
 from tieout.operators.breaks import item_balances
 from tieout.operators.entries import SOURCE, entries, has_rows, has_variance, on_side, side_entries
 from tieout.operators.joins import broadcast_days
-from tieout.sales import ARRIVAL, DAY, ITEM, has_keys
+from tieout.sales import ARRIVAL, DAY, ITEM
+
+# What the model knows about an item. All of it comes from the extract, and all of it is categorical.
+TRAITS = {
+    "family": r"regexp_extract(product_id, r'^(\p{L}+|0*)')",
+    "long_code": "length(product_id) > 16",
+    "null_key": "order_id IS NULL OR product_id IS NULL",
+    "row_count": "least(source_rows, 3)",
+    "weighed": "double(source_volume) % 1 != 0",
+    "volume_sign": "signum(source_volume)",
+    "revenue_size": "ceil(log(100, abs(double(source_revenue)) + 1))",
+    "trailed_its_file": "last_received > day_received + INTERVAL 1 HOUR",
+}
 
 
 def labelled_items(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The items with source rows: their ``terms``, which only the source decides, and ``label`` 1 for a break."""
-    return _described(entries(source, target, carry=[ARRIVAL]))
+    """The items with source rows: their traits, and ``label`` 1 for a break."""
+    items = _with_traits(entries(source, target, carry=[ARRIVAL]))
+    return items.select(*ITEM, *TRAITS, has_variance().cast("int").alias("label"))
+
+
+def unloaded_items(source: DataFrame) -> DataFrame:
+    """The items of extracts that haven't been loaded yet, with their traits."""
+    return _with_traits(side_entries(source, SOURCE, carry=[ARRIVAL])).select(*ITEM, *TRAITS)
 
 
 def train_risk(labelled: DataFrame) -> TermClassifier:
-    """All traits are categories, so billions of items reduce to some thousands of weighted examples."""
-    return TermClassifier.fit(labelled, features=2**14, shrinkage=3)
+    """Billions of items reduce to some thousands of weighted examples before the first iteration."""
+    examples = labelled.groupBy(*TRAITS, "label").count().select(_terms().alias("terms"), "label", "count")
+    return TermClassifier.fit(examples, features=2**14, shrinkage=3)
 
 
-def score_extract(model: TermClassifier, source: DataFrame) -> DataFrame:
-    """The risk ``score`` of each item of extracts that haven't been loaded yet."""
-    return model.score(_described(side_entries(source, SOURCE, carry=[ARRIVAL])).drop("label"))
+def score_risk(model: TermClassifier, items: DataFrame) -> DataFrame:
+    """Replace the items' traits with a ``score``: the estimated probability of a break."""
+    return model.score(items, _terms()).drop(*TRAITS)
 
 
-def _described(rows: DataFrame) -> DataFrame:
+def _with_traits(rows: DataFrame) -> DataFrame:
     received = F.when(on_side(SOURCE), F.col(ARRIVAL.name))
     openings = rows.where(on_side(SOURCE)).groupBy(DAY).agg(F.min(ARRIVAL.name).alias("day_received"))
     items = item_balances(rows, last_received=F.max(received)).where(has_rows(SOURCE))
-    traits = {
-        "family": F.regexp_substr("product_id", F.lit(r"^(\p{L}+|0*)")),
-        "code_length": _magnitude(F.length("product_id"), 16),
-        "keys": has_keys(),
-        "rows": F.least("source_rows", F.lit(3)),
-        "weighed": F.col("source_volume") != F.floor("source_volume"),
-        "volume_sign": F.signum("source_volume"),
-        "revenue": _magnitude(F.col("source_revenue"), 100),
-        "trailing": seconds_between(F.col("day_received"), F.col("last_received")) > 3600,
-    }
-    terms = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
-    described = items.join(broadcast_days(openings), DAY)
-    return described.select(*ITEM, has_variance().cast("int").alias("label"), terms.alias("terms"))
-
-
-def _magnitude(value: Column, base: int) -> Column:
-    return F.ceil(F.log(float(base), F.abs(value.cast("double")) + 1))
+    return items.join(broadcast_days(openings), DAY).withColumns({name: F.expr(sql) for name, sql in TRAITS.items()})
+
+
+def _terms() -> Column:
+    return F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in TRAITS))

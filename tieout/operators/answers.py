@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import among_days, has_token
-from tieout.operators.folder import reconcile_folder
+from tieout.operators.folder import reconcile_day, reconcile_folder
 from tieout.operators.items import Reconciliation, reconcile
 from tieout.operators.joins import broadcast_if_small, collect_days
 from tieout.operators.payloads import item_pages, payloads
@@ -18,6 +18,12 @@ from tieout.sources.stored import StoredTable
 NO_DATE = "no_date"
 
 
+def day_payload(spark: SparkSession, token: str, folder: str, table: str) -> str:
+    """The assistant's tool: reconcile the day ``yyMMdd`` from the folder and return the result as JSON."""
+    result = reconcile_day(spark, token, folder, table)
+    return payloads(result.summary, item_pages(result.items), F.lit(token)).first().payload
+
+
 def answer_requests(requests: DataFrame, folder: str, table: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
     """One ``status`` and Markdown ``report`` per request and day that it names, from the folder's extracts."""
     return answer_days(materialize(named_days(requests, default_year)), folder, table)

@@ -66,6 +66,8 @@ def side_entries(
 
     condition = (spec.source_filter if side == SOURCE else spec.target_filter) or "true"
     try:
+        # A filter alone would also find columns that the table has already dropped.
+        table.selectExpr(condition)
         counted = table.where(condition)
     except AnalysisException as error:
         raise SpecError(f"the {side} filter {condition!r} doesn't fit the table") from error

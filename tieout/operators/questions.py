@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tieout.conventions import TOOL_NAME
 from tieout.functions import written_dates
-from tieout.functions.dates import extract_name, token_day
+from tieout.functions.dates import extract_day, extract_name, token_day
+from tieout.functions.text import parsed_once
 from tieout.functions.tool_arguments import requested_token
 from tieout.operators.joins import broadcast_days
 from tieout.operators.totals import INVALID_DATE, MISSING_FILE
@@ -47,8 +48,7 @@ def reconciliation_calls(tool_calls: DataFrame) -> DataFrame:
     token = requested_token(F.col("arguments"))
     return (
         tool_calls.where(F.col("tool_name") == TOOL_NAME)
-        # Exploding one element keeps the optimizer from parsing the JSON again in every later filter.
-        .select("call_id", "request_id", "called_at", F.explode(F.array(token)).alias("token"))
+        .select("call_id", "request_id", "called_at", parsed_once(token).alias("token"))
         .withColumn(DAY, token_day(F.col("token")))
     )
 
@@ -56,19 +56,15 @@ def reconciliation_calls(tool_calls: DataFrame) -> DataFrame:
 def resolve_calls(tool_calls: DataFrame, files: DataFrame) -> DataFrame:
     """Each call's token, day and extract name, and a ``verdict`` on whether ``files`` lists that name."""
     calls = reconciliation_calls(tool_calls).select("call_id", "token", DAY).distinct()
-    file_day = token_day(F.regexp_substr("file_name", F.lit("[0-9]+")))
-    extracts = files.where(F.col("file_name") == extract_name(file_day)).select("file_name", F.lit(True).alias("found"))
+    extracts = files.select(extract_day(F.col("file_name")).alias(DAY), F.lit(True).alias("found")).dropna()
     verdict = (
         F.when(F.isnull("token"), "no_token")
         .when(F.isnull(DAY), INVALID_DATE)
         .when(F.isnull("found"), MISSING_FILE)
         .otherwise("found")
     )
-    return (
-        calls.withColumn("file_name", extract_name(DAY))
-        .join(broadcast_days(extracts), "file_name", "left")
-        .select("call_id", "token", DAY, "file_name", verdict.alias("verdict"))
-    )
+    resolved = calls.join(broadcast_days(extracts), DAY, "left").withColumn("file_name", extract_name(DAY))
+    return resolved.select("call_id", "token", DAY, "file_name", verdict.alias("verdict"))
 
 
 def audit_calls(requests: DataFrame, tool_calls: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:

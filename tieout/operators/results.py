@@ -53,15 +53,15 @@ def update_register(source: DataFrame, target: DataFrame, store: str, until: dat
     """Merge the breaks as of ``until``, or now, into the stored register, and return it.
 
     Each item shows its variances in the run before (``earlier_``) and in this one, and a ``state``: new,
-    changed, unchanged or resolved. Resolved items stay for good, with the variances they last had. A run is
-    known by how far it reads, so repeating one changes nothing.
+    changed, unchanged or resolved. Resolved items stay for good. A run is known by how far it reads, so
+    repeating one changes nothing.
     """
     rows, register = entries(source, target, carry=[ARRIVAL]), StoredTable(source.sparkSession, store)
     until = until or _just_after(rows.agg(F.max(ARRIVAL.name)).first()[0])
     runs = register.bookmark().get("runs", [])
     if until.isoformat() not in runs:
         current = breaks(rows.where(F.col(ARRIVAL.name) < moment(until))).select(*ITEM, *VARIANCES)
-        merged = _merge_breaks(current, register.read() if runs else None)
+        merged = _merge_breaks(current, register.read() if runs else current.limit(0))
         register.replace(merged, bookmark={"runs": [*runs, until.isoformat()]})
     return register.read()
 
@@ -70,13 +70,9 @@ def _just_after(latest_arrival: datetime | None) -> datetime:
     return (latest_arrival or datetime.min) + timedelta(microseconds=1)
 
 
-def _merge_breaks(current: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _merge_breaks(current: DataFrame, stored: DataFrame) -> DataFrame:
     earlier = [f"earlier_{name}" for name in VARIANCES]
-    if stored is None:
-        known = current.limit(0).toDF(*ITEM, *earlier)
-    else:
-        last_open = [F.expr(f"if(state = 'resolved', earlier_{name}, {name})") for name in VARIANCES]
-        known = stored.select(*ITEM, *last_open).toDF(*ITEM, *earlier)
+    known = stored.select(*ITEM, *VARIANCES).toDF(*ITEM, *earlier)
     merged = (
         current.unionByName(known, allowMissingColumns=True)
         .groupBy(*ITEM)

@@ -1,7 +1,8 @@
 """Running totals and exact quantiles over groups of any size.
 
-A window hands each group to one task. Here the rows are first cut into ordered slices of about equal size,
-windows run inside the slices, and a group that crosses a cut takes its opening balance from a small table.
+A window hands each group to one task. Where that would overload a task, the rows are first cut into ordered
+slices of about equal size. Windows then run inside the slices, and a group that crosses a cut takes its opening
+balance from a small table.
 """
 
 from collections.abc import Sequence
@@ -13,6 +14,9 @@ from tieout.functions.amounts import or_zero
 from tieout.operators.joins import null_safe_join
 from tieout.sources.scratch import materialize
 
+# A task is overloaded if it has more than twice its share of the rows, and more than this many.
+LIGHT_TASK_ROWS = 50_000
+
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
@@ -22,32 +26,20 @@ def running_totals(
     Nulls count 0. No two rows of a group may tie in ``order``: aggregate ties first, which is also what keeps
     the slices even. An empty ``group`` makes the whole table one sequence.
     """
-    piece = ["_slice", *group]
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    if group:
+        rows = materialize(rows)
+        if not _overloads_a_task(rows, group):
+            return _accumulate(rows, group, order, amounts)
 
-    whole_group = Window.partitionBy(*group)
-    earlier_pieces = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    crossing = (
-        sliced.groupBy(*piece)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *piece,
-            F.count("*").over(whole_group).alias("_pieces"),
-            *(F.sum(name).over(earlier_pieces).alias(f"_opening_{name}") for name in amounts),
-            *(F.sum(name).over(whole_group).alias(f"_total_{name}") for name in amounts),
-        )
-        .where(F.col("_pieces") > 1)
-    )
-
-    whole_piece = Window.partitionBy(*piece)
-    so_far = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = []
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    piece = ["_slice", *group]
+    carried = {}
     for name in amounts:
-        running = or_zero(f"_opening_{name}") + or_zero(F.sum(name).over(so_far))
-        total = or_zero(F.coalesce(f"_total_{name}", F.sum(name).over(whole_piece)))
-        totals += [running.alias(f"running_{name}"), total.alias(f"total_{name}")]
-    # Only a slice's first and last group can cross a cut, so this has at most two rows per slice.
-    return null_safe_join(sliced, F.broadcast(crossing), piece, "left").select(*rows.columns, *totals)
+        carried[f"running_{name}"] = F.col(f"running_{name}") + or_zero(f"_opening_{name}")
+        carried[f"total_{name}"] = F.coalesce(f"_total_{name}", f"total_{name}")
+    within = _accumulate(sliced, piece, order, amounts)
+    across = F.broadcast(_across_cuts(sliced, group, amounts))
+    return null_safe_join(within, across, piece, "left").withColumns(carried).select(within.columns)
 
 
 def exact_percentiles(counts: DataFrame, group: Sequence[str], value: str, **percents: int) -> DataFrame:
@@ -59,3 +51,41 @@ def exact_percentiles(counts: DataFrame, group: Sequence[str], value: str, **per
     picks = [F.min(F.when(reached >= size * at, F.col(value))).alias(name) for name, at in percents.items()]
     ranked = running_totals(counts, group, [value], ["count"])
     return ranked.groupBy(*group).agg(F.sum("count").alias("count"), *picks)
+
+
+def _overloads_a_task(rows: DataFrame, group: Sequence[str]) -> bool:
+    """Count, without shuffling the rows, how many of them each task of a plain window would get."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    loads = rows.groupBy(F.pmod(F.hash(*group), F.lit(tasks))).count()
+    heaviest, everything = loads.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
+    return heaviest > max(LIGHT_TASK_ROWS, 2 * everything / tasks)
+
+
+def _accumulate(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
+) -> DataFrame:
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    frames = {
+        "running": in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return rows.withColumns(
+        {f"{kind}_{name}": or_zero(F.sum(name).over(frames[kind])) for name in amounts for kind in frames}
+    )
+
+
+def _across_cuts(sliced: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """For each piece of a group that was cut, the sums of the pieces before it and of all pieces.
+
+    Only a slice's first and last group can have been cut, so there are at most two rows per slice.
+    """
+    whole_group = Window.partitionBy(*group)
+    earlier_pieces = whole_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = sliced.groupBy("_slice", *group).agg(*(F.sum(name).alias(name) for name in amounts))
+    return pieces.select(
+        "_slice",
+        *group,
+        F.count("*").over(whole_group).alias("_pieces"),
+        *(F.sum(name).over(earlier_pieces).alias(f"_opening_{name}") for name in amounts),
+        *(F.sum(name).over(whole_group).alias(f"_total_{name}") for name in amounts),
+    ).where("_pieces > 1")

@@ -18,7 +18,6 @@ from tieout.operators.questions import reconciliation_calls
 from tieout.operators.running import running_totals
 from tieout.operators.totals import ERROR, MATCH, MISMATCH, archive_entries
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
-from tieout.sources.scratch import materialize
 
 # The last age in days of each band; older breaks fall into an open-ended one.
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
@@ -81,7 +80,7 @@ def overturned_answers(
 def age_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
     """Every open break with the moment since which it has been one, and its age at the latest arrival of all."""
     rows = entries(source, target, carry=[ARRIVAL])
-    moments = materialize(side_sums(narrow_to(rows, breaks(rows), ITEM), [*ITEM, _AT]))
+    moments = side_sums(narrow_to(rows, breaks(rows), ITEM), [*ITEM, _AT])
     # A break that is still open began at the last moment that found its item in balance.
     items = (
         _replay(moments, ITEM, [_AT], sum_names())

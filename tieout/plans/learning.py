@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import moment
 from tieout.models.extract_size import forecast_sizes
 from tieout.models.intent import labelled_requests, score_intent, train_intent
-from tieout.models.risk import labelled_items, train_risk
+from tieout.models.risk import labelled_items, score_risk, train_risk
 from tieout.sales import DAY
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import Tables
@@ -34,7 +34,7 @@ def break_risk_model(
     later = F.col(DAY) >= score_from
     model = train_risk(items.where(~later))
     model.save(f"{store or scratch_folder(spark, 'risk')}/model")
-    return model.score(items.where(later))
+    return score_risk(model, items.where(later))
 
 
 def expected_extract_size(spark: SparkSession, data_dir: str) -> DataFrame:

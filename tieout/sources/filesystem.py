@@ -82,6 +82,11 @@ class FileSystem:
         self.make_folder(path)
         self._fs.deleteOnExit(self._path(path))
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder from :meth:`make_temporary_folder` early. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path(path)):
+            self._fs.delete(self._path(path), True)
+
     def move(self, path: str, destination: str) -> None:
         """Rename to a name that must be free."""
         if self.exists(destination):

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tieout.conventions import EXTRACT_COLUMNS, EXTRACT_NAME
+from tieout.conventions import EXTRACT_COLUMNS
 from tieout.functions import csv_fields
-from tieout.functions.dates import TOKEN_PATTERN, parse_token
+from tieout.functions.dates import EXTRACT_PATTERN, parse_token
+from tieout.functions.text import parsed_once
 from tieout.sales import DAY
 from tieout.sources.filesystem import FileSystem, without_globbing
 from tieout.sources.tables import local_lookup, local_table
@@ -30,7 +31,6 @@ from tieout.sources.tables import local_lookup, local_table
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 LONGEST_HEADER_BYTES = 2**20
 
-_EXTRACT_NAME = re.compile(re.escape(EXTRACT_NAME) % f"({TOKEN_PATTERN})")
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9 ()_.-]*\.(csv|txt|tmp|bak)", re.IGNORECASE | re.ASCII)
 _ENCODED_NAME = re.compile(r"%%(.*)%%")
 
@@ -46,7 +46,7 @@ def stored_name(name: str) -> str:
 
 def name_token(name: str) -> str | None:
     """The six digits in a name that has exactly the form of an extract's."""
-    match = _EXTRACT_NAME.fullmatch(name)
+    match = re.fullmatch(EXTRACT_PATTERN, name)
     return match[1] if match else None
 
 
@@ -131,20 +131,18 @@ class LandingFolder:
             self._lines(files)
             .join(self._layouts(files), "entry")
             .where((F.trim(line) != "") & ~repeats_header)
-            # Exploding one element keeps the optimizer from repeating the split in every later filter.
-            .withColumn("fields", F.explode(F.array(csv_fields.split_line(line))))
+            .withColumn("fields", parsed_once(csv_fields.split_line(line)))
             .drop("entry", "header")
         )
 
     def typed_rows(self, files: Sequence[LandingFile]) -> DataFrame:
         """The rows with their five typed values, and the ``reason`` to reject them, null if there is none."""
         text = {name: csv_fields.field_at(F.col("fields"), F.col(f"{name}_at")) for name in EXTRACT_COLUMNS}
-        values = {
-            **text,
-            "order_id": csv_fields.parse_order_id(text["order_id"]),
-            "quantity": csv_fields.parse_amount(text["quantity"]),
-            "revenue": csv_fields.parse_amount(text["revenue"]),
-        }
+        numbers = F.struct(
+            csv_fields.parse_order_id(text["order_id"]).alias("order_id"),
+            csv_fields.parse_amount(text["quantity"]).alias("quantity"),
+            csv_fields.parse_amount(text["revenue"]).alias("revenue"),
+        )
         reason = (
             F.when(F.isnull(DAY), "bad_file_name")
             .when(F.col("lacks_columns"), "schema_mismatch")
@@ -154,7 +152,8 @@ class LandingFolder:
         )
         return (
             self.raw_rows(files)
-            .withColumns(values)
+            .withColumn("numbers", parsed_once(numbers))
+            .select("*", "numbers.*", *(text[name].alias(name) for name in ("product_id", "transaction_status")))
             .select("file_name", "modified_at", "line_text", DAY, *EXTRACT_COLUMNS, reason.alias("reason"))
         )
 
@@ -182,7 +181,7 @@ class LandingFolder:
     def entry_of(self) -> Column:
         """The file or directory in this folder that a scanned file belongs to, as it stands in a URI."""
         inside = F.substr("_metadata.file_path", F.lit(len(self._fs.uri(self.path).rstrip("/")) + 2))
-        return F.substring_index(inside, "/", 1).alias("entry")
+        return F.substring_index(inside, "/", 1)
 
     def blamed_file(self, error: Exception, files: Sequence[LandingFile]) -> LandingFile | None:
         """The file that a failed job could not read, if that is why it failed."""
@@ -205,7 +204,7 @@ class LandingFolder:
         if not files:
             return local_table(self.spark, [], "entry string, line_text string")
         lines = self.spark.read.text([without_globbing(file.path) for file in files])
-        return lines.select(self.entry_of(), F.col("value").alias("line_text"))
+        return lines.select(self.entry_of().alias("entry"), F.col("value").alias("line_text"))
 
     def _layouts(self, files: Sequence[LandingFile]) -> DataFrame:
         rows = [
@@ -231,4 +230,4 @@ class LandingFolder:
 
     def _inferred_scan(self, alike: Sequence[LandingFile]) -> DataFrame:
         scan = self.spark.read.csv([without_globbing(file.path) for file in alike], header=True, inferSchema=True)
-        return scan.select(self.entry_of(), *(scan[at].alias(name) for name, at in alike[0].positions.items()))
+        return scan.select(self.entry_of().alias("entry"), *(scan[at].alias(name) for name, at in alike[0].positions.items()))

@@ -1,6 +1,8 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +27,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a Parquet table in scratch space.
 
     This cuts the lineage, and unlike a cache it survives the loss of executors. Later steps can prune its
-    columns, and the planner knows its true size. ``spark`` is the session to read it in, if not its own.
+    columns, and the planner knows its true size.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(without_globbing(path))
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block only, so that a stream's batches don't pile up in scratch space.
+
+    The table is read in ``spark``. A stateful stream's own session has adaptive execution switched off.
+    """
+    folder = scratch_folder(spark, "batch")
+    try:
+        yield _write_and_read(spark, rows, folder)
+    finally:
+        FileSystem(spark, folder).remove_temporary_folder(folder)
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(without_globbing(f"{folder}/rows"))

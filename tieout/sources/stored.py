@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tieout.sources.filesystem import FileSystem, without_globbing
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialized
 from tieout.sources.tables import local_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -82,10 +82,11 @@ class StoredTable:
 
         This rewrites the table, which suits results with one row per day or hour.
         """
-        if self._commit(self._commit_count())["folders"]:
-            rows = materialize(rows, self.spark)
-            rows = self.read().join(rows, list(keys), "left_anti").unionByName(rows)
-        self.replace(rows, bookmark=bookmark)
+        if not self._commit(self._commit_count())["folders"]:
+            self.replace(rows, bookmark=bookmark)
+            return
+        with materialized(self.spark, rows) as new:
+            self.replace(self.read().join(new, list(keys), "left_anti").unionByName(new), bookmark=bookmark)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Nothing removes them but the owner's retention policy."""

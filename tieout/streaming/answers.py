@@ -25,9 +25,8 @@ def answer_continuously(
     days = single_days(F.col("text"), default_year).alias("days")
     first_seen = requests.select(F.col("request_id").cast("bigint"), days).dropDuplicates(["request_id"])
     answers = with_reports(first_seen.select("request_id", F.explode_outer("days").alias(DAY)), reports)
-    return start(
-        answers, lambda writer: writer.format("parquet").option("path", f"{store}/answers"), store, interval, GROWING_STATE
-    )
+    writer = answers.writeStream.format("parquet").option("path", f"{store}/answers")
+    return start(requests.sparkSession, writer, store, interval, GROWING_STATE)
 
 
 def stored_answers(spark: SparkSession, store: str) -> DataFrame:

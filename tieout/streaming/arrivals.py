@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.functions.dates import extract_day
 from tieout.operators.folder import summarize_files, summary_schema
+from tieout.operators.joins import collect_days
 from tieout.sales import DAY
 from tieout.sources.filesystem import without_globbing
 from tieout.sources.landing import LandingFolder
@@ -17,20 +19,25 @@ def reconcile_on_arrival(
 ) -> StreamingQuery:
     """Keep one summary per day current while complete extracts arrive in ``folder``.
 
-    New files only wake the job. It then reconciles every extract whose size or time differs from that committed
-    with the results. So it also catches what a file stream yields no row for: a zero-byte file, and a file sent
-    again under its old name. A broken file gives an error row.
+    The stream carries paths only; a batch's files are then read in full by as many tasks as they need. A file
+    stream yields no row for a zero-byte file, nor for one sent again under its old name, so each batch also
+    looks for those. Which edition of a file was judged is committed with the results. A broken file gives an
+    error row.
     """
     landing, results = LandingFolder(spark, folder), result_table(spark, store).created(summary_schema(spark))
 
-    def reconcile_news(_arrivals: DataFrame, _batch: int) -> None:
-        judged = results.bookmark()
-        files = [file for file in landing.dated_files() if judged.get(file.name) != file.edition]
+    def reconcile_batch(arrivals: DataFrame, _batch_id: int) -> None:
+        days, judged = set(collect_days(arrivals)), results.bookmark()
+        files = [
+            file
+            for file in landing.dated_files()
+            if (file.day in days or not file.size or file.name in judged) and judged.get(file.name) != file.edition
+        ]
         if files:
             editions = {file.name: file.edition for file in files}
             spark.catalog.refreshTable(table)
             results.upsert(summarize_files(landing, files, spark.table(table)), [DAY], judged | editions)
 
     listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**ANY_FILE_AGE)
-    arrivals = listing.load(without_globbing(folder)).select("path")
-    return start(arrivals, lambda writer: writer.foreachBatch(reconcile_news), store, interval)
+    arrivals = listing.load(without_globbing(folder)).select(extract_day(landing.entry_of()).alias(DAY))
+    return start(spark, arrivals.writeStream.foreachBatch(reconcile_batch), store, interval)

@@ -8,7 +8,7 @@ from tieout.operators.breaks import item_balances
 from tieout.operators.entries import entries, has_variance
 from tieout.operators.joins import collect_days, null_safe_join
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialized
 from tieout.streaming.runner import GROWING_STATE, result_table, start
 
 
@@ -24,9 +24,10 @@ def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval:
     table = result_table(spark, store, partition_by=DAY).created(balances.schema)
 
     def merge(batch: DataFrame, _batch: int) -> None:
-        changed = materialize(batch, spark)
-        days = collect_days(changed)
-        unchanged = null_safe_join(table.read(days), changed, ITEM, "left_anti")
-        table.replace(unchanged.unionByName(changed.where(has_variance())), days)
+        with materialized(spark, batch) as changed:
+            days = collect_days(changed)
+            unchanged = null_safe_join(table.read(days), changed, ITEM, "left_anti")
+            table.replace(unchanged.unionByName(changed.where(has_variance())), days)
 
-    return start(balances, lambda writer: writer.outputMode("update").foreachBatch(merge), store, interval, GROWING_STATE)
+    writer = balances.writeStream.outputMode("update").foreachBatch(merge)
+    return start(spark, writer, store, interval, GROWING_STATE)

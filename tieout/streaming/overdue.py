@@ -8,14 +8,14 @@ from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.dates import hours, moment, seconds_between
 from tieout.operators.entries import SIDES, SOURCE, TARGET, entries, on_side
 from tieout.sales import ARRIVAL, ITEM, has_keys
-from tieout.sources.scratch import materialize
+from tieout.sources.scratch import materialized
 from tieout.sources.stored import StoredTable
 from tieout.streaming.runner import result_table, start
 
@@ -37,7 +37,8 @@ class OverdueWatch:
     def start(self, source: DataFrame, target: DataFrame, interval: str | None = None) -> StreamingQuery:
         events = entries(source, target, carry=[ARRIVAL]).where(has_keys()).select("side", *ITEM, _AT)
         self._undecided.created(events.schema)
-        return start(events, lambda writer: writer.foreachBatch(self._take_batch), self.store, interval)
+        self._alerts.created(self._as_alerts(events, step=0).schema)
+        return start(self.spark, events.writeStream.foreachBatch(self._take_batch), self.store, interval)
 
     def declare_loaded(self, until: datetime = datetime.max) -> None:
         """State, while the stream is stopped, that no more loads from before ``until`` will come.
@@ -62,16 +63,20 @@ class OverdueWatch:
             side: max(latest.get(side, datetime.min), datetime.fromisoformat(bookmark.get(side, "0001-01-01")))
             for side in SIDES
         }
-        due = F.col(_AT) + hours(self.allowed_hours)
-        overdue = due < moment(clocks[TARGET])
-        waiting = materialize(self._unserved(events))
-        alerts = waiting.where(overdue).select(*ITEM, F.col(_AT).alias("received_at"), due.alias("due_at"))
-        self._alerts.replace(alerts.withColumn("step", F.lit(step)), [step])
-
+        overdue = self._due() < moment(clocks[TARGET])
         # Loads from the source's clock onwards may still serve arrivals that are yet to be read.
         early_loads = events.where(on_side(TARGET) & (F.col(_AT) >= moment(clocks[SOURCE])))
         bookmark |= {"step": step, **progress, **{side: clock.isoformat() for side, clock in clocks.items()}}
-        self._undecided.replace(waiting.where(~overdue).unionByName(early_loads), bookmark=bookmark)
+        with materialized(self.spark, self._unserved(events)) as waiting:
+            self._alerts.replace(self._as_alerts(waiting.where(overdue), step), [step])
+            self._undecided.replace(waiting.where(~overdue).unionByName(early_loads), bookmark=bookmark)
+
+    def _due(self) -> Column:
+        return F.col(_AT) + hours(self.allowed_hours)
+
+    def _as_alerts(self, arrivals: DataFrame, step: int) -> DataFrame:
+        times = F.col(_AT).alias("received_at"), self._due().alias("due_at")
+        return arrivals.select(*ITEM, *times, F.lit(step).alias("step"))
 
     def _unserved(self, events: DataFrame) -> DataFrame:
         """The distinct arrivals without a load in their allowed time.
@@ -88,5 +93,5 @@ class OverdueWatch:
         loads = spans.selectExpr(*ITEM, "stack(2, own, last, own - 1, first) AS (period, loaded_at)").alias("load")
         arrivals = events.where(on_side(SOURCE)).withColumn("period", period).alias("arrival")
         same = [F.col(f"arrival.{name}") == F.col(f"load.{name}") for name in (*ITEM, "period")]
-        in_time = F.col("loaded_at").between(F.col(_AT), F.col(_AT) + hours(self.allowed_hours))
+        in_time = F.col("loaded_at").between(F.col(_AT), self._due())
         return arrivals.join(loads, [*same, in_time], "left_anti").drop("period").distinct()

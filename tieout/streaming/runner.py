@@ -1,6 +1,6 @@
 """Start streaming queries in one uniform way."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,16 +28,16 @@ def result_table(spark: SparkSession, store: str, partition_by: str | None = Non
 
 
 def start(
-    stream: DataFrame,
-    sink: Callable[[DataStreamWriter], DataStreamWriter],
+    spark: SparkSession,
+    writer: DataStreamWriter,
     store: str,
     interval: str | None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query under ``settings`` of its own. A query copies the session's settings as it starts."""
-    writer = sink(stream.writeStream).option("checkpointLocation", f"{store}/checkpoint")
+    writer = writer.option("checkpointLocation", f"{store}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    conf = stream.sparkSession.conf
+    conf = spark.conf
     before = {key: conf.get(key, None) for key in settings or {}}
     try:
         for key in before:
@@ -54,8 +54,5 @@ def start(
 def keep_calendar_table(sums: DataFrame, keys: Sequence[str], store: str, interval: str | None) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate by day or hour. A replayed batch writes the same rows."""
     table = result_table(sums.sparkSession, store).created(sums.schema)
-
-    def sink(writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, keys))
-
-    return start(sums, sink, store, interval, CALENDAR_STATE)
+    writer = sums.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows, keys))
+    return start(sums.sparkSession, writer, store, interval, CALENDAR_STATE)
