@@ -11,13 +11,14 @@ from random import Random
 from tests.builders import HEADER
 
 # Around a change to daylight saving time, a month's end and a quarter's end, with gaps.
-DAYS = [date(2024, month, day) for month, days in {3: (8, 9, 10, 31), 4: (1, 29, 30), 5: (1, 2, 27), 6: (1, 2)}.items() for day in days]
+DAYS_BY_MONTH = {3: (8, 9, 10, 31), 4: (1, 29, 30), 5: (1, 2, 27), 6: (1, 2)}
+DAYS = [date(2024, month, day) for month, days in DAYS_BY_MONTH.items() for day in days]
 ORDERS = [None, 12, 21, 13, 11, 112, 121, -2, 0, 2**63 - 1]
 PRODUCTS = [None, "", "A", "a", " A ", "007", "7", "B,1", "É", "é", "😀", "ｚ", "x|y"]
 STATUSES = ["settled"] * 14 + [None, "", " ", "Settled", " settled ", "pending", "réglé", "(null)x", "ſettled"]
 AMOUNTS = [None, *map(Decimal, "0 1 1 1 1 2 2 -1 0.004 0.005 -0.005 1.005 100 12.34".split())]
 HUGE = Decimal("9" * 22 + ".999999")
-DELAYS = [timedelta(hours=hours, microseconds=extra) for hours in (0, 0, 2.5, 6, 24, 30, 48, 800) for extra in (0, 0, 1, -1)]
+DELAYS = [timedelta(hours=h, microseconds=us) for h in (0, 0, 2.5, 6, 24, 30, 48, 800) for us in (0, 0, 1, -1)]
 
 TEXTS = [
     None,

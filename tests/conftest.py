@@ -64,9 +64,18 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 
 
 @pytest.fixture
-def scattered(settings: Callable[[dict[str, str]], None]) -> None:
-    """Keep even a few rows spread over several partitions, as a large table would be."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def as_if_large(settings: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a few rows take the paths of a large table: many partitions, sliced windows, no optional broadcast."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tieout.sources.tables.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("tieout.operators.running._overloads_a_task", lambda rows, group: True)
+
+
+@pytest.fixture
+def awkward_as_if_large(request: pytest.FixtureRequest, data_dir: str) -> None:
+    """The awkward tables cover the paths for large data, and the sample tables those for small."""
+    if Path(data_dir).name.startswith("awkward"):
+        request.getfixturevalue("as_if_large")
 
 
 @pytest.fixture(scope="session")

@@ -17,14 +17,15 @@ from tieout.plans.steps_sql import MISMATCH_PROJECTION
 from tieout.plans.strict_sql import STRICT_BREAKS
 from tieout.sources.tables import Tables
 
-pytestmark = pytest.mark.usefixtures("scattered")
+pytestmark = pytest.mark.usefixtures("awkward_as_if_large")
 
 
 def days_with_items(data_dir):
     items = defaultdict(list)
     for day, *item in tuples(run_sql(data_dir, MISMATCH_PROJECTION)):
         items[day].append(item)
-    return {day["business_date"]: (day, items[day["business_date"]]) for day in run_sql(data_dir, RECONCILE_HISTORY).to_pylist()}
+    days = run_sql(data_dir, RECONCILE_HISTORY).to_pylist()
+    return {day["business_date"]: (day, items[day["business_date"]]) for day in days}
 
 
 def all_breaks(data_dir):
@@ -140,14 +141,16 @@ def test_gap_quantiles_are_within_one_percent_in_rank(spark, data_dir):
 
 
 def test_key_screen_raises_no_false_alarm_and_misses_few(spark, data_dir):
-    reported, missing = tuples(screens.missing_key_screen(spark, data_dir)), tuples(run_sql(data_dir, screens_sql.ALL_MISSING_KEYS))
+    reported = tuples(screens.missing_key_screen(spark, data_dir))
+    missing = tuples(run_sql(data_dir, screens_sql.ALL_MISSING_KEYS))
     assert len(set(reported)) == len(reported) and set(reported) <= set(missing)
     assert len(missing) - len(reported) <= max(0.02 * len(missing), 5)
 
 
 def test_fingerprints_are_equal_exactly_when_contents_are(spark, data_dir):
     prints = screens.day_fingerprints(spark, data_dir).toArrow()
-    assert_same(prints.drop_columns(["source_print", "target_print"]), run_sql(data_dir, screens_sql.DAY_CONTENTS_COMPARED))
+    compared = run_sql(data_dir, screens_sql.DAY_CONTENTS_COMPARED)
+    assert_same(prints.drop_columns(["source_print", "target_print"]), compared)
     assert all(len(source) == len(target) == 32 for *_, source, target, _ in tuples(prints))
 
 

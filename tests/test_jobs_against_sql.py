@@ -8,12 +8,13 @@ from tests.compare import assert_same, run_sql
 from tieout.jobs import JOBS
 
 STATEMENTS = {
-    name: sql for name, job in JOBS.items() if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
+    name: sql
+    for name, job in JOBS.items()
+    if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
 
+@pytest.mark.usefixtures("awkward_as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_returns_what_its_sql_states(spark, data_dir, name, request):
-    if "awkward" in data_dir:
-        request.getfixturevalue("scattered")
+def test_job_returns_what_its_sql_states(spark, data_dir, name):
     assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))

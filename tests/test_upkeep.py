@@ -50,8 +50,8 @@ def test_the_register_follows_breaks_over_three_runs(spark, tmp_path):
     target = booked("1,A,1,1; 2,A,1,1; ,,1,1", at=JUNE) + booked("2,A,-1,-1; 4,A,1,1", at=JULY)
 
     def run(until=None):
-        register = update_register(*sides(spark, source, target), str(tmp_path), until)
-        return {row.order_id: (row.state, row.earlier_volume_variance, row.volume_variance) for row in register.collect()}
+        register = update_register(*sides(spark, source, target), str(tmp_path), until).collect()
+        return {row.order_id: (row.state, row.earlier_volume_variance, row.volume_variance) for row in register}
 
     run(JUNE)
     for until in (JULY, JULY, JUNE):
@@ -76,7 +76,8 @@ def test_corrections_are_written_once_and_leave_nothing_to_correct(tmp_path, fau
         confirm_match(*faulty)
     for _ in range(2):
         corrections = write_corrections(*faulty, str(tmp_path))
-        assert tuples(corrections.select("order_id", "kind")) == [(None, "adjust"), (1, "add"), (2, "adjust"), (4, "reverse")]
+        kinds = tuples(corrections.select("order_id", "kind"))
+        assert kinds == [(None, "adjust"), (1, "add"), (2, "adjust"), (4, "reverse")]
     corrected = target.unionByName(corrections.drop("kind"), allowMissingColumns=True)
     assert write_corrections(source, corrected, deliveries, str(tmp_path)).isEmpty()
 

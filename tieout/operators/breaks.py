@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import or_zero, rounded, share, total
+from tieout.functions.amounts import or_zero, share, total
 from tieout.operators.entries import (
     SOURCE,
     TARGET,

@@ -38,7 +38,7 @@ class Reconciliation:
 
 
 def reconcile(rows: DataFrame, spec: ReconSpec = SALES) -> Reconciliation:
-    """Judge each day of the entries by its totals, and drill down only where they differ.
+    """Compare the totals of each day of the entries, and drill down only where they differ.
 
     Totals need no shuffle of the rows. Only the mismatching days are read again and shuffled by item.
     """

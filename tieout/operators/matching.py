@@ -38,12 +38,12 @@ def shifted_items(rows: DataFrame, max_days: int = 7) -> DataFrame:
         "behind": F.datediff(F.max(booked).over(alike.rangeBetween(-max_days, -1)), DAY),
         "candidates": F.count(booked).over(alike.rangeBetween(-max_days, max_days)),
     }
-    shift = F.expr("if(ahead IS NULL OR -behind < ahead, behind, ahead)")
     return (
         lone_items(rows)
         .withColumns(neighbours)
         .where(on_side(SOURCE) & (F.col("candidates") > 0))
-        .select(*ITEM, F.date_add(DAY, shift).alias("settlement_date"), shift.alias("shift_days"), "candidates", *MEASURES)
+        .withColumn("shift_days", F.expr("if(ahead IS NULL OR -behind < ahead, behind, ahead)"))
+        .select(*ITEM, F.date_add(DAY, "shift_days").alias("settlement_date"), "shift_days", "candidates", *MEASURES)
     )
 
 

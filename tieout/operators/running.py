@@ -39,7 +39,7 @@ def running_totals(
         carried[f"total_{name}"] = F.coalesce(f"_total_{name}", f"total_{name}")
     within = _accumulate(sliced, piece, order, amounts)
     across = F.broadcast(_across_cuts(sliced, group, amounts))
-    return null_safe_join(within, across, piece, "left").withColumns(carried).select(within.columns)
+    return null_safe_join(within, across, piece, "left").withColumns(carried).select(*rows.columns, *carried)
 
 
 def exact_percentiles(counts: DataFrame, group: Sequence[str], value: str, **percents: int) -> DataFrame:

@@ -108,7 +108,8 @@ def monetary_unit_sample(source: DataFrame, target: DataFrame, points: int = 100
     ``hits`` counts an item's points. The target is only probed for the picked items, and never shuffled.
     """
     items = side_entries(source, SOURCE).groupBy(*ITEM).agg(total("revenue").alias("source_revenue"))
-    laid_out = running_totals(items.withColumn("length", F.abs("source_revenue")).where("length > 0"), [], ITEM, ["length"])
+    lengths = items.withColumn("length", F.abs("source_revenue")).where("length > 0")
+    laid_out = running_totals(lengths, [], ITEM, ["length"])
 
     def points_through(position: str) -> Column:
         return F.expr(f"({2 * points:d} * ({position}) + total_length) div (2 * total_length)")

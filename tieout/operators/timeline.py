@@ -73,8 +73,8 @@ def overturned_answers(
         .withColumns({"status_then": _status("running"), "status_now": _status("total")})
         .where("call_id IS NOT NULL AND status_then != status_now")
     )
-    users = requests.select("request_id", "user_id").distinct()
-    return lookup(overturned, users, ["request_id"], "left").select("call_id", "user_id", DAY, "status_then", "status_now")
+    with_users = lookup(overturned, requests.select("request_id", "user_id").distinct(), ["request_id"], "left")
+    return with_users.select("call_id", "user_id", DAY, "status_then", "status_now")
 
 
 def age_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
@@ -91,12 +91,12 @@ def age_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
         )
     )
     now = rows.agg(F.max(_AT)).scalar()
-    band = F.coalesce(*(F.when(F.col("age_days") <= last, name) for name, last in AGE_BANDS.items()), F.lit(OLDEST_BAND))
+    bands = [F.when(F.col("age_days") <= last, name) for name, last in AGE_BANDS.items()]
     return (
         with_variances(items)
         .where(has_variance())
         .withColumn("age_days", F.floor(seconds_between(F.col("opened_at"), now) / (24 * 3600)))
-        .select(*ITEM, "opened_at", "age_days", band.alias("age_band"), *VARIANCES)
+        .select(*ITEM, "opened_at", "age_days", F.coalesce(*bands, F.lit(OLDEST_BAND)).alias("age_band"), *VARIANCES)
     )
 
 

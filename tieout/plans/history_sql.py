@@ -40,7 +40,10 @@ FROM filled"""
 MISMATCH_STREAKS = f"""
 WITH {DAYS},
 failing AS (FROM days WHERE status = 'mismatch'),
-starts AS (SELECT business_date AS first_date FROM failing WHERE business_date - 1 NOT IN (SELECT business_date FROM failing))
+starts AS (
+    SELECT business_date AS first_date FROM failing
+    WHERE business_date - 1 NOT IN (SELECT business_date FROM failing)
+)
 SELECT first_date, max(business_date) AS last_date, count(*) AS day_count,
        sum(revenue_variance) AS net_revenue_variance, sum(abs(revenue_variance)) AS gross_revenue_variance,
        first(business_date ORDER BY abs(revenue_variance) DESC, business_date) AS worst_date

@@ -230,4 +230,5 @@ class LandingFolder:
 
     def _inferred_scan(self, alike: Sequence[LandingFile]) -> DataFrame:
         scan = self.spark.read.csv([without_globbing(file.path) for file in alike], header=True, inferSchema=True)
-        return scan.select(self.entry_of().alias("entry"), *(scan[at].alias(name) for name, at in alike[0].positions.items()))
+        required = (scan[position].alias(name) for name, position in alike[0].positions.items())
+        return scan.select(self.entry_of().alias("entry"), *required)

@@ -35,7 +35,8 @@ def reconcile_on_arrival(
         ]
         if files:
             editions = {file.name: file.edition for file in files}
-            spark.catalog.refreshTable(table)
+            if spark.catalog.tableExists(table):
+                spark.catalog.refreshTable(table)
             results.upsert(summarize_files(landing, files, spark.table(table)), [DAY], judged | editions)
 
     listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**ANY_FILE_AGE)
