@@ -15,12 +15,13 @@ from tests.compare import tuples
 from tieout import reconcile_folder
 from tieout.jobs import JOBS
 from tieout.operators import components
+from tieout.operators.breaks import breaks
 from tieout.operators.cases import bundle_cases
 from tieout.operators.entries import entries
 from tieout.operators.joins import broadcast_if_small, lookup, narrow_to
 from tieout.operators.matching import mistyped_orders
 from tieout.operators.running import running_totals
-from tieout.sources.tables import local_table
+from tieout.sources.tables import Tables, local_table
 
 
 def executed_plan(rows):
@@ -48,6 +49,15 @@ def test_a_comparison_is_one_scan_per_side_and_one_shuffle_of_partial_sums(spark
     assert ("order_id" in plan) == (name != "totals_match")
 
 
+def test_tables_bucketed_by_order_are_compared_without_any_shuffle(spark, sample_root):
+    source, target = Tables(spark, str(sample_root / "sf0.001")).sides()
+    source.write.bucketBy(4, "order_id").saveAsTable("bucketed_source")
+    target.write.bucketBy(4, "order_id").saveAsTable("bucketed_target")
+    found = breaks(entries(spark.table("bucketed_source"), spark.table("bucketed_target")))
+    assert "Exchange" not in executed_plan(found)
+    assert tuples(found) == tuples(breaks(entries(source, target)))
+
+
 def test_only_the_partitions_of_mismatching_days_are_scanned(spark, tmp_path):
     table = catalog_table(spark, booked("1,A,1,1") + booked("1,A,1,1", date(2024, 5, 26)))
     write_extract(tmp_path, "240526", "1,A,settled,1,1")
@@ -89,10 +99,13 @@ def test_a_join_too_large_to_broadcast_splits_its_busy_key(skewed, settings, joi
     assert tuples(joined) == tuples(skewed.groupBy("key").agg(F.sum("id")))
 
 
-def test_a_table_is_broadcast_only_within_the_limit(spark, settings):
+@pytest.mark.parametrize("nesting", ["{}", "struct({})", "array(NULL, {})"])
+def test_a_table_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, settings, monkeypatch, nesting):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for row_bytes, broadcast in ((1, True), (2**30, False)):
-        joined = spark.range(9).join(broadcast_if_small(spark.range(3), F.lit(row_bytes)), "id")
+    monkeypatch.setattr("tieout.sources.tables.BROADCAST_LIMIT_BYTES", 1000)
+    for length, broadcast in ((10, True), (1000, False)):
+        table = spark.range(3).withColumn("note", F.expr(nesting.format(f"repeat('x', {length})")))
+        joined = spark.range(9).join(broadcast_if_small(table), "id")
         assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
 
 

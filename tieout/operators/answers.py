@@ -37,8 +37,7 @@ def answer_days(asked: DataFrame, folder: str, table: str) -> DataFrame:
 
 def report_lookup(result: Reconciliation) -> DataFrame:
     """Each day's status and report, rendered once, for :func:`with_reports`."""
-    reports = materialize(day_reports(result).select(DAY, "status", "report"))
-    return broadcast_if_small(reports, F.octet_length("report"))
+    return broadcast_if_small(materialize(day_reports(result).select(DAY, "status", "report")))
 
 
 def with_reports(asked: DataFrame, reports: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import AMOUNT_SUM, total
 from tieout.operators.breaks import breaks, row_copies, with_zero_measures
 from tieout.operators.entries import EXCLUDED, SOURCE, TARGET, entries, on_side, side_entries, side_sums
-from tieout.operators.joins import narrow_to, null_safe_join
+from tieout.operators.joins import lookup, narrow_to, null_safe_join
 from tieout.operators.running import running_totals
 from tieout.sales import ARRIVAL, DAY, ITEM, MEASURES, VARIANCES
 from tieout.sources.scratch import materialize
@@ -66,14 +66,11 @@ def surplus_loads(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def unsettled_loads(source: DataFrame, target: DataFrame) -> DataFrame:
     """The breaks with a target row equal to one of the item's unsettled rows, and those rows' ``statuses``."""
-    unsettled = side_entries(source, SOURCE, carry=[_STATUS], excluded=True).where(on_side(EXCLUDED))
-    loaded = with_zero_measures(side_entries(target, TARGET)).select(*_ROW).distinct()
+    unsettled = with_zero_measures(side_entries(source, SOURCE, carry=[_STATUS], excluded=True))
+    unsettled = unsettled.where(on_side(EXCLUDED))
+    loaded = narrow_to(with_zero_measures(side_entries(target, TARGET)), unsettled, _ROW).select(*_ROW).distinct()
     statuses = F.array_join(F.sort_array(F.collect_set(F.coalesce("status", F.lit("(null)")))), "|")
-    taken_in = materialize(
-        null_safe_join(with_zero_measures(unsettled), loaded, _ROW, "left_semi")
-        .groupBy(*ITEM)
-        .agg(statuses.alias("statuses"))
-    )
+    taken_in = materialize(lookup(unsettled, loaded, _ROW).groupBy(*ITEM).agg(statuses.alias("statuses")))
     sums = {f"unsettled_{name}": total(F.when(on_side(EXCLUDED), F.col(name))) for name in MEASURES}
     found = breaks(narrow_to(entries(source, target, excluded=True), taken_in, ITEM), **sums)
     return null_safe_join(found, taken_in, ITEM).select(*ITEM, "statuses", *sums, *VARIANCES)

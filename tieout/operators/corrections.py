@@ -8,10 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import AMOUNT_SUM
+from tieout.functions.amounts import AMOUNT_SUM, or_zero
 from tieout.operators.breaks import breaks
 from tieout.operators.entries import by_presence, entries, has_variance, side_sums, with_variances
-from tieout.operators.joins import broadcast_days, collect_days, null_safe_join
+from tieout.operators.joins import broadcast_days, broadcast_if_small, collect_days, null_safe_join
 from tieout.sales import ARRIVAL, DAY, KEYS, SALES
 from tieout.sources.scratch import materialize
 from tieout.sources.stored import StoredTable
@@ -70,7 +70,8 @@ def repair_copy(source: DataFrame, target: DataFrame, deliveries: DataFrame, sto
     )
     days = collect_days(fixes, _BOOKED_ON)
     if days:
-        kept = null_safe_join(copy.read(days), fixes, [_BOOKED_ON, *KEYS], "left_anti")
+        wrong = broadcast_if_small(fixes.select(_BOOKED_ON, *KEYS))
+        kept = null_safe_join(copy.read(days), wrong, wrong.columns, "left_anti")
         repaired = kept.unionByName(fixes.where("action != 'deleted'").drop("action"), allowMissingColumns=True)
         copy.replace(repaired, days, check=lambda table: confirm_match(source, table, deliveries))
     return _repair_summary(before, fixes, copy.read())
@@ -89,12 +90,16 @@ def _on_delivered_days(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _repair_summary(before: DataFrame, fixes: DataFrame, after: DataFrame) -> DataFrame:
-    actions = fixes.groupBy(_BOOKED_ON).agg(
-        *(F.count_if(F.col("action") == name).alias(f"{name}_items") for name in ("inserted", "updated", "deleted"))
-    )
-    counts = before.groupBy(_BOOKED_ON).agg(F.count("*").alias("rows_before"))
-    stored = after.groupBy(_BOOKED_ON).agg(
-        F.count("*").alias("rows_after"), *(F.sum(m.target).alias(f"{m.name}_after") for m in SALES.measures)
+    counted = {
+        **{f"{action}_items": action for action in ("inserted", "updated", "deleted")},
+        **{f"rows_{stage}": stage for stage in ("before", "after")},
+    }
+    earlier = before.select(_BOOKED_ON, F.lit("before").alias("tally")).union(fixes.select(_BOOKED_ON, "action"))
+    return (
+        earlier.unionByName(after.withColumn("tally", F.lit("after")), allowMissingColumns=True)
+        .groupBy(_BOOKED_ON)
+        .agg(
+            *(F.count_if(F.col("tally") == tally).alias(name) for name, tally in counted.items()),
+            *(or_zero(F.sum(measure.target)).alias(f"{measure.name}_after") for measure in SALES.measures),
+        )
     )
-    parts = actions.unionByName(counts, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
-    return parts.groupBy(_BOOKED_ON).agg(*(F.max(name).alias(name) for name in parts.columns[1:])).fillna(0)

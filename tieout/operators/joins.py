@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tieout.sales import DAY
 from tieout.sources import tables
@@ -25,9 +26,9 @@ def collect_days(rows: DataFrame, column: str = DAY) -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a materialized table, and mark it for broadcast if it is within the limit."""
-    (size,) = rows.agg(F.sum(row_bytes)).first()
+    (size,) = rows.agg(F.sum(_bytes_in_memory(F.struct("*"), rows.schema))).first()
     return F.broadcast(rows) if (size or 0) <= tables.BROADCAST_LIMIT_BYTES else rows
 
 
@@ -42,9 +43,9 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     """Join possibly skewed ``rows`` to an aggregate with one row per key.
 
     Spark can't split a busy partition of a join that shares a stage with an aggregation, so the aggregate
-    is materialized first. Its true size then also decides whether Spark broadcasts it.
+    is materialized first. That also lets it be measured for a broadcast.
     """
-    return null_safe_join(rows, materialize(per_key), keys, how)
+    return null_safe_join(rows, broadcast_if_small(materialize(per_key)), keys, how)
 
 
 def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,6 +54,19 @@ def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> Data
     Only a 64-bit hash of each key travels. A collision lets all rows of one more key through, so the step
     that follows must be right for any key.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hashes = materialize(suspects.select(key_hash.alias("_suspect")).distinct())
-    return rows.join(broadcast_if_small(hashes, F.lit(16)), key_hash == F.col("_suspect"), "left_semi")
+    return rows.join(broadcast_if_small(hashes), key_hash == F.col("_suspect"), "left_semi")
+
+
+def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
+    """About what a value takes in one of Spark's rows: an eight-byte slot, plus whatever doesn't fit in it."""
+    slot = F.lit(8).cast("bigint")
+    match data_type:
+        case StructType(fields=fields):
+            return sum((_bytes_in_memory(value[field.name], field.dataType) for field in fields), slot)
+        case ArrayType(elementType=element):
+            return F.nvl(F.aggregate(value, slot, lambda size, item: size + _bytes_in_memory(item, element)), slot)
+        case StringType() | BinaryType():
+            return F.nvl(slot + F.octet_length(value), slot)
+    return slot

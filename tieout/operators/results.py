@@ -40,7 +40,8 @@ def update_results(
     touched, latest = news.agg(F.collect_set(DAY), F.max(arrived)).first()
     run = bookmark.get("run", 0)
     if touched or not run:
-        run, until = run + 1, until or _just_after(latest)
+        run += 1
+        until = until or (latest or since) + timedelta(microseconds=1)
         summary = day_summary(rows.where(among_days(DAY, touched) & (arrived < moment(until))))
         stored = table.read() if bookmark else summary.limit(0)
         rewritten = summary.join(stored.select(DAY, F.col("status").alias("previous_status")), DAY, "left")
@@ -57,19 +58,18 @@ def update_register(source: DataFrame, target: DataFrame, store: str, until: dat
     repeating one changes nothing.
     """
     rows, register = entries(source, target, carry=[ARRIVAL]), StoredTable(source.sparkSession, store)
-    until = until or _just_after(rows.agg(F.max(ARRIVAL.name)).first()[0])
+    if until:
+        rows, run = rows.where(F.col(ARRIVAL.name) < moment(until)), f"before {until}"
+    else:
+        run = f"through {rows.agg(F.max(ARRIVAL.name)).first()[0]}"
     runs = register.bookmark().get("runs", [])
-    if until.isoformat() not in runs:
-        current = breaks(rows.where(F.col(ARRIVAL.name) < moment(until))).select(*ITEM, *VARIANCES)
+    if run not in runs:
+        current = breaks(rows).select(*ITEM, *VARIANCES)
         merged = _merge_breaks(current, register.read() if runs else current.limit(0))
-        register.replace(merged, bookmark={"runs": [*runs, until.isoformat()]})
+        register.replace(merged, bookmark={"runs": [*runs, run]})
     return register.read()
 
 
-def _just_after(latest_arrival: datetime | None) -> datetime:
-    return (latest_arrival or datetime.min) + timedelta(microseconds=1)
-
-
 def _merge_breaks(current: DataFrame, stored: DataFrame) -> DataFrame:
     earlier = [f"earlier_{name}" for name in VARIANCES]
     known = stored.select(*ITEM, *VARIANCES).toDF(*ITEM, *earlier)

@@ -80,7 +80,7 @@ class KeySummary:
         """The source's keys that the summary proves absent from the target, with their revenue."""
         summary = self._table.read()
         sizes = summary.select(DAY, "buckets").distinct()
-        marks = broadcast_if_small(summary.drop("buckets"), 64 + 2 * F.size("marks"))
+        marks = broadcast_if_small(summary.drop("buckets"))
         return (
             side_entries(source, SOURCE)
             .where(has_keys())

@@ -13,7 +13,7 @@ from tieout.streaming.arrivals import reconcile_on_arrival
 from tieout.streaming.monitors import keep_day_totals, monitor_loads
 from tieout.streaming.open_breaks import keep_open_breaks
 from tieout.streaming.overdue import OverdueWatch
-from tieout.streaming.replay import replay_files, replay_rows
+from tieout.streaming.replay import replay_files, replay_rows, state_partitions_for
 from tieout.streaming.runner import result_table
 
 
@@ -36,9 +36,10 @@ def stream_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_open_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live list of open breaks, opened and closed as rows arrive on either side."""
-    store = scratch_folder(spark, "open-breaks")
-    for source, target in replay_rows(_side_feeds(spark, data_dir)):
-        keep_open_breaks(source, target, store).awaitTermination()
+    feeds, store = _side_feeds(spark, data_dir), scratch_folder(spark, "open-breaks")
+    partitions = state_partitions_for(feeds)
+    for source, target in replay_rows(feeds):
+        keep_open_breaks(source, target, store, state_partitions=partitions).awaitTermination()
     return result_table(spark, store).read()
 
 
@@ -63,8 +64,10 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions answered from the archive as they come in, each exactly once."""
     tables, store = Tables(spark, data_dir), scratch_folder(spark, "answers")
     reports = report_lookup(reconcile(archive_entries(*tables.archive())))
-    for (requests,) in replay_rows([(tables.read("chat_requests"), "asked_at")]):
-        answer_continuously(requests, reports, store).awaitTermination()
+    feeds = [(tables.read("chat_requests"), "asked_at")]
+    partitions = state_partitions_for(feeds)
+    for (requests,) in replay_rows(feeds):
+        answer_continuously(requests, reports, store, state_partitions=partitions).awaitTermination()
     return stored_answers(spark, store).drop("report")
 
 

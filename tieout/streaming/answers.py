@@ -9,13 +9,18 @@ from tieout.operators.answers import with_reports
 from tieout.operators.questions import DEFAULT_YEAR
 from tieout.sales import DAY
 from tieout.sources.filesystem import without_globbing
-from tieout.streaming.runner import GROWING_STATE, start
+from tieout.streaming.runner import growing_state, start
 
 _ANSWER = f"request_id bigint, {DAY} date, status string, report string"
 
 
 def answer_continuously(
-    requests: DataFrame, reports: DataFrame, store: str, default_year: int = DEFAULT_YEAR, interval: str | None = None
+    requests: DataFrame,
+    reports: DataFrame,
+    store: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+    default_year: int = DEFAULT_YEAR,
 ) -> StreamingQuery:
     """Append one answer per request and named day, from the ``reports`` of a ``report_lookup``.
 
@@ -26,7 +31,7 @@ def answer_continuously(
     first_seen = requests.select(F.col("request_id").cast("bigint"), days).dropDuplicates(["request_id"])
     answers = with_reports(first_seen.select("request_id", F.explode_outer("days").alias(DAY)), reports)
     writer = answers.writeStream.format("parquet").option("path", f"{store}/answers")
-    return start(requests.sparkSession, writer, store, interval, GROWING_STATE)
+    return start(requests.sparkSession, writer, store, interval, growing_state(state_partitions))
 
 
 def stored_answers(spark: SparkSession, store: str) -> DataFrame:

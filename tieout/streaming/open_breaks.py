@@ -9,10 +9,12 @@ from tieout.operators.entries import entries, has_variance
 from tieout.operators.joins import collect_days, null_safe_join
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
 from tieout.sources.scratch import materialized
-from tieout.streaming.runner import GROWING_STATE, result_table, start
+from tieout.streaming.runner import growing_state, result_table, start
 
 
-def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
+def keep_open_breaks(
+    source: DataFrame, target: DataFrame, store: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Open, update and close breaks in a stored list as rows arrive on either side.
 
     A row may come however late, and whether it breaks its item depends on the item's unrounded sums. These
@@ -30,4 +32,4 @@ def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval:
             table.replace(unchanged.unionByName(changed.where(has_variance())), days)
 
     writer = balances.writeStream.outputMode("update").foreachBatch(merge)
-    return start(spark, writer, store, interval, GROWING_STATE)
+    return start(spark, writer, store, interval, growing_state(state_partitions))

@@ -91,7 +91,7 @@ class OverdueWatch:
             .agg(F.min(_AT).alias("first"), F.max(_AT).alias("last"))
         )
         loads = spans.selectExpr(*ITEM, "stack(2, own, last, own - 1, first) AS (period, loaded_at)").alias("load")
-        arrivals = events.where(on_side(SOURCE)).withColumn("period", period).alias("arrival")
+        arrivals = events.where(on_side(SOURCE)).distinct().withColumn("period", period).alias("arrival")
         same = [F.col(f"arrival.{name}") == F.col(f"load.{name}") for name in (*ITEM, "period")]
         in_time = F.col("loaded_at").between(F.col(_AT), self._due())
-        return arrivals.join(loads, [*same, in_time], "left_anti").drop("period").distinct()
+        return arrivals.join(loads, [*same, in_time], "left_anti").drop("period")

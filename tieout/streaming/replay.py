@@ -15,6 +15,8 @@ from tieout.sources.scratch import scratch_folder
 from tieout.sources.snapshot import restore_folder
 from tieout.streaming.runner import ANY_FILE_AGE
 
+ROWS_PER_STATE_PARTITION = 10_000_000
+
 
 def replay_rows(feeds: Sequence[tuple[DataFrame, str]], waves: int = 2) -> Iterator[list[DataFrame]]:
     """Yield one stream per (table, time column). Waves are equal spans of time, the same for all tables."""
@@ -37,6 +39,12 @@ def replay_rows(feeds: Sequence[tuple[DataFrame, str]], waves: int = 2) -> Itera
         yield streams
 
 
+def state_partitions_for(feeds: Sequence[tuple[DataFrame, str]]) -> int:
+    """Enough partitions for state with an entry per row. Each costs a store and a commit in every batch."""
+    rows = sum(table.count() for table, _ in feeds)
+    return max(feeds[0][0].sparkSession.sparkContext.defaultParallelism, rows // ROWS_PER_STATE_PARTITION)
+
+
 def replay_files(files: DataFrame, lines: DataFrame, waves: int = 2) -> Iterator[str]:
     """Yield a folder into which the files of a landing snapshot arrive, oldest first."""
     spark = files.sparkSession

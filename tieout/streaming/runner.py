@@ -5,13 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tieout.session import session_settings
 from tieout.sources.stored import StoredTable
 
 # State with one row per day or hour is tiny. Rows are summed before the shuffle, so few partitions suffice.
 CALENDAR_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 # State that grows with the data belongs on disk, and only its changes belong in each checkpoint.
-GROWING_STATE = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,6 +28,11 @@ def result_table(spark: SparkSession, store: str, partition_by: str | None = Non
     return StoredTable(spark, f"{store}/result", partition_by)
 
 
+def growing_state(partitions: int | None) -> dict[str, str]:
+    """Settings for large state. Its ``partitions``, by default the session's, are fixed at the first start."""
+    return STATE_ON_DISK | ({"spark.sql.shuffle.partitions": str(partitions)} if partitions else {})
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -37,18 +43,8 @@ def start(
     """Start a query under ``settings`` of its own. A query copies the session's settings as it starts."""
     writer = writer.option("checkpointLocation", f"{store}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    conf = spark.conf
-    before = {key: conf.get(key, None) for key in settings or {}}
-    try:
-        for key in before:
-            conf.set(key, settings[key])
+    with session_settings(spark, settings or {}):
         return writer.start()
-    finally:
-        for key, value in before.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
 
 
 def keep_calendar_table(sums: DataFrame, keys: Sequence[str], store: str, interval: str | None) -> StreamingQuery:
