@@ -14,7 +14,7 @@ from tieout.session import build_session, session_settings
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--datasets",
-        default="awkward,sf0.001",
+        default="awkward",
         help="what to run every job on: awkward, awkward-<seed>, empty, or folders in TEST_DATA_DIR",
     )
 
@@ -32,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, to show that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

@@ -13,8 +13,27 @@ STATEMENTS = {
     if (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
+# The main jobs, and those that take another path when their tables are small.
+ON_SAMPLE_TABLES = [
+    "reconcile_day",
+    "reconcile_dates",
+    "reconcile_folder_detail",
+    "strict_breaks",
+    "stale_answers",
+    "duplicate_loads",
+    "multi_pass_matching",
+    "unit_price_outliers",
+    "break_aging",
+]
+
 
 @pytest.mark.usefixtures("awkward_as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, data_dir, name):
     assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+
+
+@pytest.mark.parametrize("name", ON_SAMPLE_TABLES)
+def test_job_returns_what_its_sql_states_on_the_sample_tables(spark, sample_root, name):
+    data_dir = str(sample_root / "sf0.001")
+    assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))

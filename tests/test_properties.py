@@ -15,7 +15,8 @@ from tieout.operators.breaks import score_days
 from tieout.operators.entries import SOURCE, TARGET, entries
 from tieout.operators.items import paired_items, reconcile, unpaired_items
 from tieout.operators.payloads import item_pages, payloads
-from tieout.operators.screens import KeySummary, fingerprint_days, monetary_unit_sample
+from tieout.operators.sampling import monetary_unit_sample
+from tieout.operators.screens import KeySummary, fingerprint_days
 from tieout.operators.totals import archive_entries
 
 AMOUNTS = st.decimals(-(10**15), 10**15, places=6) | st.sampled_from([Decimal("0.005"), Decimal(0), Decimal(1)])

@@ -80,7 +80,7 @@ def test_running_totals_spread_a_busy_group_and_stay_exact(skewed, settings):
     for rows in groups.values():
         amounts, running, total, _ = zip(*rows)
         assert running == tuple(accumulate(amounts)) and set(total) == {sum(amounts)}
-    assert max(Counter(task for *_, task in groups[None]).values()) < len(groups[None]) / 3
+    assert max(Counter(task for *_, task in groups[None]).values()) < len(groups[None]) / 6
 
 
 @pytest.mark.usefixtures("as_if_large")

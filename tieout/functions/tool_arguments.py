@@ -16,7 +16,13 @@ def requested_token(arguments: Column) -> Column:
     therefore parsed as the first element of an array, and count only if our own mark comes next.
     """
     framed = F.concat(F.lit("["), arguments, F.lit(f',{{"{TOOL_ARGUMENT}":"{_END_MARK}"}}]'))
-    texts = F.from_json(framed, f"array<struct<{TOOL_ARGUMENT}: string>>", _STANDARD_JSON)[TOOL_ARGUMENT]
-    value = F.from_json(arguments, f"{TOOL_ARGUMENT} variant", _STANDARD_JSON)[TOOL_ARGUMENT]
-    is_text_or_number = F.schema_of_variant(value).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)")
-    return F.when((F.get(texts, 1) == _END_MARK) & is_text_or_number, F.get(texts, 0))
+    parsed = F.from_json(framed, f"array<struct<{TOOL_ARGUMENT}: string>>", _STANDARD_JSON)[TOOL_ARGUMENT]
+
+    def token_among(texts: Column) -> Column:
+        # Booleans, arrays and objects come back as text too. Only what looks like one is parsed again for its type.
+        token = F.get(texts, 0)
+        typed = F.from_json(arguments, f"{TOOL_ARGUMENT} variant", _STANDARD_JSON)[TOOL_ARGUMENT]
+        is_text_or_number = ~token.rlike(r"^(true|false|\[|\{)") | (F.schema_of_variant(typed) == "STRING")
+        return F.when((F.get(texts, 1) == _END_MARK) & is_text_or_number, token)
+
+    return F.transform(F.array(parsed), token_among)[0]

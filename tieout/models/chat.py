@@ -12,6 +12,7 @@ import json
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -101,7 +102,7 @@ def _with_reply(rows: DataFrame, name: str, model: ChatModel | None, default_yea
     if model is None:
         return rows.withColumn(name, F.from_json(F.lit(None).cast("string"), _REPLY))
     # Waiting for the model is the cost, so the rows are spread over all cores however few bytes they have.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "question_id", "today")
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "question_id")
     return spread.withColumn(name, F.from_json(_asking(model, default_year)(F.to_json(turn)), _REPLY))
 
 
@@ -109,7 +110,7 @@ def _asking(model: ChatModel, default_year: int) -> Callable[[Column], Column]:
     def ask(turn: str | None) -> str | None:
         try:
             return turn and json.dumps(model(*conversation(json.loads(turn), default_year)))
-        except (OSError, ValueError, LookupError) as error:
+        except (OSError, HTTPException, ValueError, LookupError) as error:
             logging.getLogger(__name__).warning("the model failed, so the rules answer: %r", error)
             return None
 

@@ -72,6 +72,7 @@ def drill_down(rows: DataFrame, steps: int = 30, shortlist: int = 120) -> DataFr
         picks += more
 
     names = [(number, *segment) for number, segment in enumerate(picks, start=1)]
+    # The window runs over one row per pick, and a last one for the breaks that none covers.
     later = Window.orderBy(F.asc_nulls_last("round_no")).rowsBetween(1, Window.unboundedFollowing)
     return (
         found.groupBy(_first_cover(picks).alias("round_no"))

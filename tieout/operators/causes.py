@@ -30,7 +30,7 @@ SIGNATURES = {
 }
 
 _ROW = (*ITEM, *MEASURES)
-_STATUS = Field("status", "transaction_status", "transaction_status")
+_STATUS = Field.named("transaction_status")
 
 
 def classify_breaks(rows: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def unsettled_loads(source: DataFrame, target: DataFrame) -> DataFrame:
     unsettled = with_zero_measures(side_entries(source, SOURCE, carry=[_STATUS], excluded=True))
     unsettled = unsettled.where(on_side(EXCLUDED))
     loaded = narrow_to(with_zero_measures(side_entries(target, TARGET)), unsettled, _ROW).select(*_ROW).distinct()
-    statuses = F.array_join(F.sort_array(F.collect_set(F.coalesce("status", F.lit("(null)")))), "|")
+    statuses = F.array_join(F.sort_array(F.collect_set(F.coalesce(_STATUS.name, F.lit("(null)")))), "|")
     taken_in = materialize(lookup(unsettled, loaded, _ROW).groupBy(*ITEM).agg(statuses.alias("statuses")))
     sums = {f"unsettled_{name}": total(F.when(on_side(EXCLUDED), F.col(name))) for name in MEASURES}
     found = breaks(narrow_to(entries(source, target, excluded=True), taken_in, ITEM), **sums)

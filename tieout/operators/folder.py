@@ -8,19 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tieout.functions.dates import among_days, parse_token, token_day
-from tieout.operators.entries import (
-    DELIVERY,
-    MALFORMED,
-    SOURCE,
-    TARGET,
-    figure_names,
-    on_side,
-    side_entries,
-    stack,
-)
+from tieout.operators.entries import DELIVERY, MALFORMED, SOURCE, TARGET, figure_names, on_side, side_entries, stack
 from tieout.operators.items import Reconciliation, differing_items, reconcile
 from tieout.operators.joins import collect_days
 from tieout.operators.totals import (
@@ -41,7 +31,9 @@ from tieout.sources.scratch import materialize
 from tieout.sources.tables import local_table
 from tieout.spec import Field
 
-_REASON = Field("reason", "reason", "reason")
+SUMMARY_SCHEMA = f"{DAY} date, status string, error_kind string, error_detail string, " + ", ".join(
+    f"{name} decimal(38,2)" for name in figure_names()
+)
 
 
 def reconcile_day(spark: SparkSession, token: str, folder: str, table: str) -> Reconciliation:
@@ -85,10 +77,6 @@ def summarize_files(landing: LandingFolder, files: Sequence[LandingFile], target
     return _summarize(landing, files, lambda extracts: _both_sides(landing, extracts, target))
 
 
-def summary_schema(spark: SparkSession) -> StructType:
-    return _error_rows(spark, []).schema.toNullable()
-
-
 def reconcile_tokens(tokens: DataFrame, folder: str, table: str) -> DataFrame:
     """The summary for each distinct value in the column ``token``; a bad token gives an error row."""
     landing, requested = LandingFolder(tokens.sparkSession, folder), _requested_days(tokens)
@@ -111,7 +99,7 @@ def _requested_days(tokens: DataFrame) -> DataFrame:
 
 def _source_entries(landing: LandingFolder, extracts: Sequence[LandingFile]) -> DataFrame:
     """The extracts' settled rows, the malformed among them on neither side, and a delivery for each file."""
-    settled = side_entries(landing.typed_rows(extracts), SOURCE, carry=[_REASON])
+    settled = side_entries(landing.typed_rows(extracts), SOURCE, carry=[Field.named("reason")])
     rows = settled.withColumn("side", F.when(F.isnull("reason"), SOURCE).otherwise(MALFORMED)).drop("reason")
     deliveries = local_table(landing.spark, [(DELIVERY, file.day) for file in extracts], f"side string, {DAY} date")
     return rows.unionByName(deliveries, allowMissingColumns=True)
@@ -161,9 +149,8 @@ def _file_error(file: LandingFile) -> tuple[date, str, str]:
 
 
 def _error_rows(spark: SparkSession, errors: Iterable[tuple[date | None, str, str]]) -> DataFrame:
-    rows = local_table(spark, errors, f"{DAY} date, error_kind string, error_detail string")
-    no_figures = (F.lit(None).cast("decimal(38,2)").alias(name) for name in figure_names())
-    return rows.select(DAY, F.lit(ERROR).alias("status"), "error_kind", "error_detail", *no_figures)
+    no_figures = [None] * len(figure_names())
+    return local_table(spark, [(day, ERROR, kind, detail, *no_figures) for day, kind, detail in errors], SUMMARY_SCHEMA)
 
 
 def _failure(landing: LandingFolder, day: date | None, kind: str, detail: str | None = None) -> Reconciliation:

@@ -27,12 +27,12 @@ class Reconciliation:
 
     summary: DataFrame
     items: DataFrame
+    spec: ReconSpec = SALES
 
     def flattened(self) -> DataFrame:
         """One table: each item, its sums prefixed ``item_``, with its day's summary; a day without items once."""
-        day = self.summary.columns[0]
-        sums = set(self.items.columns) & set(self.summary.columns) - {day}
-        items = materialize(self.items).withColumnsRenamed({name: f"item_{name}" for name in sums})
+        day = self.spec.day.name
+        items = materialize(self.items).withColumnsRenamed({name: f"item_{name}" for name in sum_names(self.spec)})
         bare_days = self.summary.join(items.select(day).distinct(), day, "left_anti")
         return broadcast_days(self.summary).join(items, day).unionByName(bare_days, allowMissingColumns=True)
 
@@ -44,7 +44,7 @@ def reconcile(rows: DataFrame, spec: ReconSpec = SALES) -> Reconciliation:
     """
     summary = materialize(day_summary(rows, spec))
     failing = collect_days(summary.where(has_status(MISMATCH)), spec.day.name)
-    return Reconciliation(summary, differing_items(rows.where(among_days(spec.day.name, failing)), spec))
+    return Reconciliation(summary, differing_items(rows.where(among_days(spec.day.name, failing)), spec), spec)
 
 
 def line_items(rows: DataFrame, spec: ReconSpec = SALES) -> DataFrame:

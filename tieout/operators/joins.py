@@ -54,6 +54,7 @@ def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> Data
     Only a 64-bit hash of each key travels. A collision lets all rows of one more key through, so the step
     that follows must be right for any key.
     """
+    # Equal numbers of different types hash differently, so both tables hash the keys in the type of one.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     hashes = materialize(suspects.select(key_hash.alias("_suspect")).distinct())
     return rows.join(broadcast_if_small(hashes), key_hash == F.col("_suspect"), "left_semi")

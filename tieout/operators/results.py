@@ -61,7 +61,8 @@ def update_register(source: DataFrame, target: DataFrame, store: str, until: dat
     if until:
         rows, run = rows.where(F.col(ARRIVAL.name) < moment(until)), f"before {until}"
     else:
-        run = f"through {rows.agg(F.max(ARRIVAL.name)).first()[0]}"
+        count, latest = rows.agg(F.count("*"), F.max(ARRIVAL.name)).first()
+        run = f"{count} rows through {latest}"
     runs = register.bookmark().get("runs", [])
     if run not in runs:
         current = breaks(rows).select(*ITEM, *VARIANCES)

@@ -26,20 +26,9 @@ def running_totals(
     Nulls count 0. No two rows of a group may tie in ``order``: aggregate ties first, which is also what keeps
     the slices even. An empty ``group`` makes the whole table one sequence.
     """
-    if group:
-        rows = materialize(rows)
-        if not _overloads_a_task(rows, group):
-            return _accumulate(rows, group, order, amounts)
-
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = ["_slice", *group]
-    carried = {}
-    for name in amounts:
-        carried[f"running_{name}"] = F.col(f"running_{name}") + or_zero(f"_opening_{name}")
-        carried[f"total_{name}"] = F.coalesce(f"_total_{name}", f"total_{name}")
-    within = _accumulate(sliced, piece, order, amounts)
-    across = F.broadcast(_across_cuts(sliced, group, amounts))
-    return null_safe_join(within, across, piece, "left").withColumns(carried).select(*rows.columns, *carried)
+    rows = materialize(rows)
+    accumulate = _accumulate_in_slices if _overloads_a_task(rows, group) else _accumulate
+    return accumulate(rows, group, order, amounts)
 
 
 def exact_percentiles(counts: DataFrame, group: Sequence[str], value: str, **percents: int) -> DataFrame:
@@ -55,6 +44,8 @@ def exact_percentiles(counts: DataFrame, group: Sequence[str], value: str, **per
 
 def _overloads_a_task(rows: DataFrame, group: Sequence[str]) -> bool:
     """Count, without shuffling the rows, how many of them each task of a plain window would get."""
+    if not group:
+        return rows.count() > LIGHT_TASK_ROWS
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     loads = rows.groupBy(F.pmod(F.hash(*group), F.lit(tasks))).count()
     heaviest, everything = loads.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
@@ -74,6 +65,22 @@ def _accumulate(
     )
 
 
+def _accumulate_in_slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], amounts: Sequence[str]
+) -> DataFrame:
+    # Spark picks the cuts from a sample. Materializing fixes them for the two reads below.
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    (last_slice,) = sliced.agg(or_zero(F.max("_slice"))).first()
+    piece = ["_slice", *group]
+    within = _accumulate(sliced.repartitionById(last_slice + 1, "_slice"), piece, order, amounts)
+    carried = {}
+    for name in amounts:
+        carried[f"running_{name}"] = F.col(f"running_{name}") + or_zero(f"_opening_{name}")
+        carried[f"total_{name}"] = F.coalesce(f"_total_{name}", f"total_{name}")
+    across = F.broadcast(_across_cuts(sliced, group, amounts))
+    return null_safe_join(within, across, piece, "left").withColumns(carried).select(*rows.columns, *carried)
+
+
 def _across_cuts(sliced: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """For each piece of a group that was cut, the sums of the pieces before it and of all pieces.
 

@@ -1,4 +1,4 @@
-"""Cheap first checks, from sketches, hashes and samples."""
+"""Cheap first checks, from sketches and hashes."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import or_zero, total
 from tieout.operators.breaks import item_balances
 from tieout.operators.entries import SIDES, SOURCE, TARGET, on_side, side_entries
-from tieout.operators.joins import broadcast_days, broadcast_if_small, null_safe_join
+from tieout.operators.joins import broadcast_days, broadcast_if_small
 from tieout.operators.periods import roll_up
-from tieout.operators.running import running_totals
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, has_keys
-from tieout.sources.scratch import materialize
 from tieout.sources.stored import StoredTable
 
 
@@ -100,23 +98,3 @@ def _bucket_and_mark() -> dict[str, Column]:
         "bucket": F.coalesce(F.pmod(key_hash, F.col("buckets")), key_hash),
         "mark": F.shiftright(key_hash, 48).cast("smallint"),
     }
-
-
-def monetary_unit_sample(source: DataFrame, target: DataFrame, points: int = 1000) -> DataFrame:
-    """Lay the source's items end to end by absolute revenue, and pick those under evenly spaced points.
-
-    ``hits`` counts an item's points. The target is only probed for the picked items, and never shuffled.
-    """
-    items = side_entries(source, SOURCE).groupBy(*ITEM).agg(total("revenue").alias("source_revenue"))
-    lengths = items.withColumn("length", F.abs("source_revenue")).where("length > 0")
-    laid_out = running_totals(lengths, [], ITEM, ["length"])
-
-    def points_through(position: str) -> Column:
-        return F.expr(f"({2 * points:d} * ({position}) + total_length) div (2 * total_length)")
-
-    hits = points_through("running_length") - points_through("running_length - length")
-    sample = materialize(laid_out.select(*ITEM, hits.alias("hits"), "source_revenue").where("hits > 0"))
-    # The sample has at most one row per point.
-    booked = null_safe_join(side_entries(target, TARGET), F.broadcast(sample), ITEM, "left_semi")
-    booked = booked.groupBy(*ITEM).agg(total("revenue").alias("target_revenue"))
-    return null_safe_join(sample, booked, ITEM, "left").fillna(0, "target_revenue")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import screens
 from tieout.operators.entries import entries
+from tieout.operators.sampling import monetary_unit_sample
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import Tables
 
@@ -33,4 +34,4 @@ def day_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """An auditor's monetary-unit sample of 1000 points, with what the table holds for each item."""
-    return screens.monetary_unit_sample(*Tables(spark, data_dir).sides())
+    return monetary_unit_sample(*Tables(spark, data_dir).sides())

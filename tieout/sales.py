@@ -14,7 +14,7 @@ VARIANCES = ("volume_variance", "revenue_variance")
 
 SALES = ReconSpec(
     day=Field(DAY, "business_date", "settlement_date"),
-    keys=(Field("order_id", "order_id", "order_id"), Field("product_id", "product_id", "product_id")),
+    keys=(Field.named("order_id"), Field.named("product_id")),
     measures=(
         Field("volume", "quantity", "processed_quantity"),
         Field("revenue", "revenue", "processed_revenue"),

@@ -96,6 +96,8 @@ class LandingFile:
 
 
 class LandingFolder:
+    """Lists the files under ``path``, and reads the rows of any of them."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path = spark, path.rstrip("/")
         self._fs = FileSystem(spark, path)

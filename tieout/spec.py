@@ -1,6 +1,7 @@
 """What is compared with what: the keys, measures, filters and rounding of a reconciliation."""
 
 from dataclasses import dataclass
+from typing import Self
 
 
 class SpecError(ValueError):
@@ -15,6 +16,11 @@ class Field:
     source: str
     target: str
 
+    @classmethod
+    def named(cls, name: str) -> Self:
+        """A value that has the same name everywhere."""
+        return cls(name, name, name)
+
 
 @dataclass(frozen=True)
 class ReconSpec:

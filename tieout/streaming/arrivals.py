@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tieout.functions.dates import extract_day
-from tieout.operators.folder import summarize_files, summary_schema
+from tieout.operators.folder import SUMMARY_SCHEMA, summarize_files
 from tieout.operators.joins import collect_days
 from tieout.sales import DAY
 from tieout.sources.filesystem import without_globbing
@@ -24,7 +25,8 @@ def reconcile_on_arrival(
     looks for those. Which edition of a file was judged is committed with the results. A broken file gives an
     error row.
     """
-    landing, results = LandingFolder(spark, folder), result_table(spark, store).created(summary_schema(spark))
+    landing = LandingFolder(spark, folder)
+    results = result_table(spark, store).created(StructType.fromDDL(SUMMARY_SCHEMA))
 
     def reconcile_batch(arrivals: DataFrame, _batch_id: int) -> None:
         days, judged = set(collect_days(arrivals)), results.bookmark()
