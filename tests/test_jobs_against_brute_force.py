@@ -13,6 +13,8 @@ from tieout.operators.cases import drill_down
 from tieout.operators.entries import entries
 from tieout.plans import assistant, assistant_sql, daily, diagnosis, learning, learning_sql, screens, screens_sql
 from tieout.plans.daily_sql import RECONCILE_HISTORY
+from tieout.plans.intake_sql import LANDING_FOLDER_AUDIT
+from tieout.plans.steps import csv_scan
 from tieout.plans.steps_sql import MISMATCH_PROJECTION
 from tieout.plans.strict_sql import STRICT_BREAKS
 from tieout.sources.tables import Tables
@@ -84,6 +86,28 @@ def test_every_request_gets_its_days_status_and_a_report(spark, data_dir):
         assert ("Which day" if status == "no_date" else str(day)) in report
 
 
+def test_the_chat_answers_each_request_about_at_least_the_days_it_names_or_implies(spark, data_dir):
+    named = tuples(run_sql(data_dir, assistant_sql.REQUEST_DATES))
+    implied = tuples(run_sql(data_dir, assistant_sql.REQUEST_DATE_RANGES))
+    meant = tuples(assistant.request_meant_days(spark, data_dir))
+    assert set(meant) >= {(request, day) for request, day, _ in named if day} | {(r, day) for r, _, day in implied}
+
+    days = {request: [] for request, *_ in named}
+    for request, day in meant:
+        days[request].append(str(day))
+    answers = tuples(assistant.model_chat_answers(spark, data_dir))
+    assert [answer[:2] for answer in answers] == [(request, ",".join(listed)) for request, listed in days.items()]
+    assert all(day in answer for request, _, answer, _ in answers for day in days[request])
+
+
+def test_the_inferring_scan_reads_every_line_of_every_extract(spark, data_dir):
+    audit = run_sql(data_dir, LANDING_FOLDER_AUDIT).to_pylist()
+    days = {file["file_name"]: file["business_date"] for file in audit if file["verdict"] in ("ok", "header_only")}
+    lines = tuples(run_sql(data_dir, "SELECT file_name, line_text FROM landing_lines"))
+    expected = Counter(days[name] for name, text in lines if name in days and text.strip())
+    assert Counter(day for day, *_ in tuples(csv_scan(spark, data_dir))) == expected
+
+
 def test_cases_are_the_closure_of_all_pairwise_links(spark, data_dir):
     breaks = all_breaks(data_dir)
     cases = {item: {item} for item in breaks}

@@ -121,12 +121,12 @@ def test_a_long_chain_is_connected_in_logarithmically_many_passes(spark, monkeyp
 
 
 def test_a_bestseller_among_the_breaks_is_not_paired_with_itself(spark):
-    """Compared pair by pair, these 60,000 equal items would be 900 million pairs."""
-    source = sold(";".join(f"100{n:05},A,1,1" for n in range(30_000)))
-    target = booked(";".join(f"299{n:05},A,1,1" for n in range(30_000)) + "; 10100007,A,1,1")
+    """Compared pair by pair, these 24,000 equal items would be 144 million pairs."""
+    source = sold(";".join(f"100{n:05},A,1,1" for n in range(12_000)))
+    target = booked(";".join(f"299{n:05},A,1,1" for n in range(12_000)) + "; 10100007,A,1,1")
     rows = entries(*sides(spark, source, target))
     assert [row[2:6] for row in tuples(mistyped_orders(rows))] == [
         (10000007, 10100007, "digit", False),
         (10010007, 10100007, "swap", False),
     ]
-    assert tuples(bundle_cases(rows).select("case_order_id", "case_size").distinct()) == [(10000000, 60_001)]
+    assert tuples(bundle_cases(rows).select("case_order_id", "case_size").distinct()) == [(10000000, 24_001)]

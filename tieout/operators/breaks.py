@@ -10,8 +10,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.amounts import or_zero, share, total
+from tieout.functions.amounts import share, total
 from tieout.operators.entries import (
+    SIDES,
     SOURCE,
     TARGET,
     by_presence,
@@ -24,6 +25,7 @@ from tieout.operators.entries import (
     sum_names,
     variance,
     with_variances,
+    with_zero_measures,
 )
 from tieout.operators.joins import broadcast_days, lookup
 from tieout.operators.running import running_totals
@@ -48,9 +50,8 @@ def item_balances(rows: DataFrame, spec: ReconSpec = SALES, **extra: Column) ->
 
 def breaks(rows: DataFrame, spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
     """The items that disagree, with their ``kind``: source_only, target_only or differs."""
-    kind = by_presence("source_only", "target_only", "differs").alias("kind")
     found = item_balances(rows, spec, **extra).where(has_variance(spec))
-    return found.select(*spec.item_names, kind, "source_rows", "target_rows", *figure_names(spec), *extra)
+    return found.select(*spec.item_names, _kind(), "source_rows", "target_rows", *figure_names(spec), *extra)
 
 
 def compare_tables(source: DataFrame, target: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -58,12 +59,11 @@ def compare_tables(source: DataFrame, target: DataFrame, spec: ReconSpec) -> Dat
     balances = item_balances(entries(source, target, spec), spec)
     shown = {
         f"{side}_{name}": F.when(has_rows(side), F.col(f"{side}_{name}"))
-        for side in (SOURCE, TARGET)
+        for side in SIDES
         for name in spec.measure_names
     }
-    kind = by_presence("source_only", "target_only", "differs").alias("kind")
     differing = balances.where(has_variance(spec) | ~has_rows(SOURCE) | ~has_rows(TARGET))
-    return differing.withColumns(shown).select(*spec.item_names, kind, *figure_names(spec))
+    return differing.withColumns(shown).select(*spec.item_names, _kind(), *figure_names(spec))
 
 
 def score_days(rows: DataFrame) -> DataFrame:
@@ -108,14 +108,9 @@ def bridge_variances(rows: DataFrame) -> DataFrame:
     return days.withColumn("rounding", F.expr(" - ".join(["total_variance", *parts])))
 
 
-def with_zero_measures(rows: DataFrame) -> DataFrame:
-    """Entries with null measures as 0, for comparing single rows."""
-    return rows.withColumns({name: or_zero(name) for name in MEASURES})
-
-
 def row_copies(rows: DataFrame) -> DataFrame:
     """How often each distinct row occurs on either side, null measures counting as 0."""
-    counts = (F.count_if(on_side(side)).alias(f"{side}_count") for side in (SOURCE, TARGET))
+    counts = (F.count_if(on_side(side)).alias(f"{side}_count") for side in SIDES)
     return with_zero_measures(rows).groupBy(*ITEM, *MEASURES).agg(*counts)
 
 
@@ -127,19 +122,23 @@ def row_differences(rows: DataFrame) -> DataFrame:
 
 def apply_tolerance(rows: DataFrame, limits: Tolerance = Tolerance()) -> DataFrame:
     """Per day, the breaks small enough to write off and the material ones."""
-    # Left at 38 digits, the product would be rounded to six places.
-    allowance = F.abs("source_revenue").cast("decimal(30,2)") * F.lit(limits.revenue_share)
-    small = (F.abs("volume_variance") <= limits.volume) & (
-        (F.abs("revenue_variance") <= limits.revenue) | (F.abs("revenue_variance").cast("decimal(30,2)") <= allowance)
-    )
-    sorts = ("tolerated", "material")
-    items = item_balances(rows).withColumn("sort", F.when(has_variance(), F.when(small, sorts[0]).otherwise(sorts[1])))
-    days = items.groupBy(DAY).agg(
-        *(F.count_if(F.col("sort") == sort).alias(f"{sort}_breaks") for sort in sorts),
-        *(total(F.when(F.col("sort") == sort, F.col("revenue_variance"))).alias(f"{sort}_revenue") for sort in sorts),
+    # Comparing decimals of 38 digits, Spark would first round the allowance to cents.
+    gap, base = (F.abs(name).cast("decimal(30,2)") for name in ("revenue_variance", "source_revenue"))
+    allowance = F.greatest(F.lit(limits.revenue), base * limits.revenue_share)
+    small = (F.abs("volume_variance") <= limits.volume) & (gap <= allowance)
+    tolerated, material, revenue = has_variance() & small, ~small, F.col("revenue_variance")
+    status = F.when(F.bool_or(material), "material").when(F.bool_or(tolerated), "tolerated").otherwise("clean")
+    return (
+        item_balances(rows)
+        .groupBy(DAY)
+        .agg(
+            status.alias("status"),
+            F.count_if(tolerated).alias("tolerated_breaks"),
+            F.count_if(material).alias("material_breaks"),
+            total(F.when(tolerated, revenue)).alias("tolerated_revenue"),
+            total(F.when(material, revenue)).alias("material_revenue"),
+        )
     )
-    status = F.when(F.col("material_breaks") > 0, "material").when(F.col("tolerated_breaks") > 0, "tolerated")
-    return days.select(DAY, status.otherwise("clean").alias("status"), *days.columns[1:])
 
 
 def order_breaks(rows: DataFrame) -> DataFrame:
@@ -186,3 +185,7 @@ def rank_products(rows: DataFrame) -> DataFrame:
         share(F.col("running_gross"), F.col("total_gross")).alias("cumulative_share"),
     )
     return lookup(products, places, [gross])
+
+
+def _kind() -> Column:
+    return by_presence("source_only", "target_only", "differs").alias("kind")

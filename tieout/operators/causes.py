@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import AMOUNT_SUM, total
-from tieout.operators.breaks import breaks, row_copies, with_zero_measures
-from tieout.operators.entries import EXCLUDED, SOURCE, TARGET, entries, on_side, side_entries, side_sums
+from tieout.operators.breaks import breaks, row_copies
+from tieout.operators.entries import (
+    EXCLUDED,
+    SOURCE,
+    TARGET,
+    entries,
+    on_side,
+    side_entries,
+    side_sums,
+    with_zero_measures,
+)
 from tieout.operators.joins import lookup, narrow_to, null_safe_join
 from tieout.operators.running import running_totals
 from tieout.sales import ARRIVAL, DAY, ITEM, MEASURES, VARIANCES

@@ -91,6 +91,11 @@ def stack(left: DataFrame, right: DataFrame, spec: ReconSpec = SALES) -> DataFra
     return left.unionByName(right)
 
 
+def with_zero_measures(rows: DataFrame, spec: ReconSpec = SALES) -> DataFrame:
+    """Entries with null measures as 0, for comparing single rows."""
+    return rows.withColumns({name: or_zero(name) for name in spec.measure_names})
+
+
 def side_sums(rows: DataFrame, by: Sequence[str], spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
     """Group entries into ``<side>_rows`` and ``<side>_<measure>``, plus any ``extra`` aggregates.
 

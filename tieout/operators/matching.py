@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import AMOUNT_SUM, total
 from tieout.functions.text import ascii_lower
-from tieout.operators.breaks import item_balances, row_copies, with_zero_measures
-from tieout.operators.entries import SIDES, SOURCE, TARGET, has_rows, on_side, side_sums
+from tieout.operators.breaks import item_balances, row_copies
+from tieout.operators.entries import SIDES, SOURCE, TARGET, has_rows, on_side, side_sums, with_zero_measures
 from tieout.operators.joins import narrow_to
 from tieout.operators.running import running_totals
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, has_keys
@@ -81,11 +81,12 @@ def mistyped_orders(rows: DataFrame) -> DataFrame:
     sale = [DAY, "product_id", *MEASURES]
     lone = materialize(lone_items(rows))
     contested = lone.groupBy(*sale).agg((F.bool_or(on_side(SOURCE)) & F.bool_or(on_side(TARGET))).alias("both"))
-    patterns = narrow_to(lone, contested.where("both"), sale).select("*", F.inline(_typing_patterns("order_id")))
-    meetings = patterns.groupBy(*sale, "error_kind", "pattern").agg(
-        *(F.collect_list(F.when(on_side(side), F.col("order_id"))).alias(side) for side in SIDES)
+    patterns = _with_typing_patterns(narrow_to(lone, contested.where("both"), sale))
+    sold, booked = (
+        patterns.where(on_side(side)).drop("side").withColumnRenamed("order_id", f"{side}_order_id") for side in SIDES
     )
-    pairs = meetings.withColumn("source_order_id", F.explode(SOURCE)).withColumn("target_order_id", F.explode(TARGET))
+    # The planner overlooks that patterns multiply the rows, so it must not choose a broadcast.
+    pairs = sold.hint("merge").join(booked, ["pattern", "error_kind", *sale])
     rivals = [F.count("*").over(Window.partitionBy(DAY, "product_id", f"{side}_order_id")) for side in SIDES]
     return pairs.select(
         DAY,
@@ -98,20 +99,18 @@ def mistyped_orders(rows: DataFrame) -> DataFrame:
     )
 
 
-def _typing_patterns(column: str) -> Column:
+def _with_typing_patterns(items: DataFrame) -> DataFrame:
     """Two different ids share a pattern exactly if one typing error parts them: 1?3, or 1[23] for a swap."""
-    text = F.col(column).cast("string")
-
-    def pattern(kind: str, at: Column, width: int, *middle: Column) -> Column:
-        spelled = F.concat(F.left(text, at - 1), *middle, F.substr(text, at + width))
-        return F.struct(F.lit(kind).alias("error_kind"), spelled.alias("pattern"))
-
-    def at_position(at: Column) -> Column:
-        this, following = F.substring(text, at, 1), F.substring(text, at + 1, 1)
-        either_way = F.lit("["), F.least(this, following), F.greatest(this, following), F.lit("]")
-        return F.array(pattern("digit", at, 1, F.lit("?")), pattern("swap", at, 2, *either_way))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), F.length(text)), at_position))
+    text, at = F.col("order_id").cast("string"), F.col("at")
+    neighbours = F.substring(text, at, 1), F.substring(text, at + 1, 1)
+    either_way = F.concat(F.lit("["), F.least(*neighbours), F.greatest(*neighbours), F.lit("]"))
+    patterns = {"digit": F.overlay(text, F.lit("?"), at, 1), "swap": F.overlay(text, either_way, at, 2)}
+    return (
+        items.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(text))))
+        # Ids mostly start alike, so they sort faster from the end.
+        .withColumns({kind: F.reverse(pattern) for kind, pattern in patterns.items()})
+        .unpivot(items.columns, list(patterns), "error_kind", "pattern")
+    )
 
 
 def match_in_passes(rows: DataFrame) -> DataFrame:

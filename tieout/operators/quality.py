@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tieout.conventions import SETTLED
 from tieout.functions.amounts import share, total
 from tieout.functions.text import ascii_lower
-from tieout.operators.breaks import with_zero_measures
-from tieout.operators.entries import SIDES, SOURCE, on_side, side_entries
+from tieout.operators.entries import SIDES, SOURCE, on_side, side_entries, with_zero_measures
 from tieout.operators.joins import lookup, narrow_to
 from tieout.operators.running import exact_percentiles
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, has_keys, is_settled

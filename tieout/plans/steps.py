@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, rounded
 from tieout.functions.dates import among_days, extract_name, token_day
-from tieout.operators.breaks import with_zero_measures
-from tieout.operators.entries import SOURCE, TARGET, entries, side_entries, side_sums, sum_names, with_variances
+from tieout.operators.entries import (
+    SOURCE,
+    TARGET,
+    entries,
+    side_entries,
+    side_sums,
+    sum_names,
+    with_variances,
+    with_zero_measures,
+)
 from tieout.operators.folder import load_errors
 from tieout.operators.items import line_items, paired_items, reconcile
 from tieout.operators.joins import collect_days

@@ -4,11 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.sources.filesystem import FileSystem, without_globbing
 
+_WRITTEN: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-machine session may go without one."""
@@ -31,8 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a Parquet table in scratch space.
 
     This cuts the lineage, and unlike a cache it survives the loss of executors. Later steps can prune its
-    columns, and the planner knows its true size.
+    columns, and the planner knows its true size. A table that came from here is returned as it is.
     """
+    if rows in _WRITTEN:
+        return rows
     return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "step"))
 
 
@@ -51,4 +56,6 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(without_globbing(f"{folder}/rows"))
+    table = spark.read.schema(rows.schema).parquet(without_globbing(f"{folder}/rows"))
+    _WRITTEN.add(table)
+    return table
