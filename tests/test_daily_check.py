@@ -12,7 +12,8 @@ from tests.builders import HEADER, MAY_27, booked, catalog_table, sold, write_ex
 from tests.compare import tuples
 from tieout import day_payload, day_reports, reconcile_day, reconcile_folder, reconcile_tokens
 from tieout.sources.filesystem import FileSystem
-from tieout.sources.tables import local_table
+from tieout.sources.snapshot import restored_landing
+from tieout.sources.tables import Tables, local_table
 
 EXTRACT = ["1045,A-101,settled,6,600.00", "1045,A-101,settled,4,400.00", "1046,B-202,settled,140,14000.00"]
 UNSETTLED = "1047,C-303,pending,3,300.00"
@@ -158,6 +159,17 @@ def test_files_are_bound_by_their_own_headers_and_broken_ones_stop_no_other(spar
     ]
 
 
+def test_one_day_alone_gives_what_it_gives_among_all_days(spark, sample_root):
+    tables = Tables(spark, str(sample_root / "sf0.001"))
+    inputs = restored_landing(tables), tables.in_catalog("processed_rows")
+    together = tuples(reconcile_folder(spark, *inputs).flattened())
+    one_day_per_outcome = {row[1:3]: row[0] for row in together}
+    assert len(one_day_per_outcome) == 4
+    for day in one_day_per_outcome.values():
+        alone = reconcile_day(spark, f"{day:%y%m%d}", *inputs).flattened()
+        assert tuples(alone) == [row for row in together if row[0] == day]
+
+
 def test_only_the_files_of_mismatching_days_are_read_for_items(spark, tmp_path, table):
     write_extract(tmp_path, "240526", "1044,A-101,settled,9,900")
     write_extract(tmp_path, "240527", *EXTRACT)

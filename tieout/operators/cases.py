@@ -1,9 +1,10 @@
 """Bundle many breaks into a few things to look at."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero
@@ -16,7 +17,19 @@ from tieout.sources.tables import local_lookup
 
 DIMENSIONS = {"day": DAY, "order": "order_id", "product": "product_id"}
 
-Segment = tuple[str, str]
+
+class Segment(NamedTuple):
+    """The breaks of one day, order or product."""
+
+    dimension: str
+    value: str
+
+
+class Standing(NamedTuple):
+    """Sorts segments in the order of picking: the largest first, then by dimension and value."""
+
+    minus_size: int
+    segment: Segment
 
 
 def bundle_cases(rows: DataFrame) -> DataFrame:
@@ -83,32 +96,40 @@ def drill_down(rows: DataFrame, steps: int = 30, shortlist: int = 120) -> DataFr
     )
 
 
-def _first_cover(segments: Sequence[Segment], dimensions: Iterable[str] = DIMENSIONS) -> Column:
-    """The number, from 1, of the first segment that holds a break; null if none does."""
-    positions = [F.lit(None)]
-    for dimension in dimensions:
-        values = F.lit([value if of == dimension else None for of, value in segments]).cast("array<string>")
-        positions.append(F.nullif(F.array_position(values, F.col(dimension)), F.lit(0)))
-    return F.least(*positions).cast("int")
+def _first_cover(picks: Sequence[Segment]) -> Column:
+    """The number, from 1, of the first pick that holds a break; null if none does."""
+    numbers = (F.when(F.col(pick.dimension) == pick.value, number) for number, pick in enumerate(picks, start=1))
+    return F.coalesce(*numbers, F.lit(None).cast("int"))
 
 
 def _certain_picks(remaining: DataFrame, wanted: int, shortlist: int) -> list[Segment]:
-    sizes = remaining.unpivot([], list(DIMENSIONS), "dimension", "segment").dropna().groupBy("dimension", "segment")
-    leaders = sizes.count().orderBy(F.desc("count"), "dimension", "segment").take(shortlist + 1)
-    listed = [(leader.dimension, leader.segment) for leader in leaders[:shortlist]]
-    left_off = [(-leader["count"], (leader.dimension, leader.segment)) for leader in leaders[shortlist:]]
-    overlap = F.array_compact(F.array(*(_first_cover(listed, [dimension]) for dimension in DIMENSIONS)))
-    cells: list[Row] = remaining.groupBy(overlap.alias("numbers")).count().collect()
-
+    """The next picks that one shortlist decides: at least one, unless no break remains."""
+    leaders = _largest_segments(remaining, shortlist + 1)
+    cells = _overlaps(remaining, [leader.segment for leader in leaders[:shortlist]])
     picks = []
     while len(picks) < wanted:
-        counts = Counter()
-        for numbers, count in cells:
-            counts.update(dict.fromkeys(numbers, count))
-        best = min(((-count, listed[number - 1], number) for number, count in counts.items()), default=None)
-        if best is None or (left_off and left_off[0] < best):
+        sizes = Counter()
+        for segments, count in cells.items():
+            sizes.update(dict.fromkeys(segments, count))
+        best = min((Standing(-size, segment) for segment, size in sizes.items()), default=None)
+        if best is None or any(left_off < best for left_off in leaders[shortlist:]):
             break
-        _, segment, number = best
-        picks.append(segment)
-        cells = [cell for cell in cells if number not in cell.numbers]
+        picks.append(best.segment)
+        cells = {segments: count for segments, count in cells.items() if best.segment not in segments}
     return picks
+
+
+def _largest_segments(remaining: DataFrame, limit: int) -> list[Standing]:
+    sizes = remaining.unpivot([], list(DIMENSIONS), "dimension", "value").dropna().groupBy("dimension", "value").count()
+    leaders = sizes.orderBy(F.desc("count"), "dimension", "value").take(limit)
+    return [Standing(-count, Segment(dimension, value)) for dimension, value, count in leaders]
+
+
+def _overlaps(remaining: DataFrame, listed: Sequence[Segment]) -> dict[tuple[Segment, ...], int]:
+    """The number of breaks in each combination of the listed segments."""
+    values = {name: [segment.value for segment in listed if segment.dimension == name] for name in DIMENSIONS}
+    cells = remaining.groupBy(*(F.when(F.col(name).isin(values[name]), F.col(name)).alias(name) for name in DIMENSIONS))
+    return {
+        tuple(Segment(name, cell[name]) for name in DIMENSIONS if cell[name] is not None): cell["count"]
+        for cell in cells.count().collect()
+    }

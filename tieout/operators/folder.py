@@ -1,5 +1,6 @@
 """Reconcile the CSV extracts in a folder against a table in the catalog."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -31,6 +32,8 @@ from tieout.sources.scratch import materialize
 from tieout.sources.tables import local_table
 from tieout.spec import Field
 
+logger = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = f"{DAY} date, status string, error_kind string, error_detail string, " + ", ".join(
     f"{name} decimal(38,2)" for name in figure_names()
 )
@@ -132,12 +135,14 @@ def _materialize_readable(
     """
     while True:
         extracts = [file for file in files if file.is_extract]
+        logger.info("reading %d of %d dated files in %s", len(extracts), len(files), landing.path)
         try:
             return materialize(plan(extracts)), files
         except (Py4JJavaError, PySparkException) as error:
             broken = landing.blamed_file(error, extracts)
             if broken is None:
                 raise
+            logger.warning("going on without %s: %s", broken.path, error)
             marked = replace(broken, read_error="the extract could not be read to its end")
             files = [marked if file is broken else file for file in files]
 

@@ -51,6 +51,7 @@ def ingest_folder(landing: LandingFolder, store: str) -> DataFrame:
             rows.where(~rejected).select(DAY, *EXTRACT_COLUMNS),
             [file.day for file in files if file.is_extract],
             bookmark=loaded | {file.name: file.edition for file in files},
+            clustered=True,
         )
     return table.read()
 
@@ -68,7 +69,7 @@ def refresh_archive(landing: LandingFolder, archive: DataFrame, store: str) -> D
     rows = materialize(landing.typed_rows(extracts).drop("line_text"))
     sound = {file.day for file in extracts} - set(collect_days(rows.where(blocks_day())))
     fresh = rows.where(F.isnull("reason") & among_days(DAY, sound)).withColumnRenamed("modified_at", "received_at")
-    copy.replace(fresh.to(archive.schema), sound)
+    copy.replace(fresh.to(archive.schema), sound, clustered=True)
     return _refresh_summary(archive, copy.read(), sound)
 
 

@@ -164,8 +164,8 @@ def recover_undated(rows: DataFrame) -> DataFrame:
     undated = F.isnull(DAY)
     candidate = F.when(has_keys(), F.col(DAY))
     return (
-        side_sums(rows, ITEM)
-        .where(undated == has_rows(TARGET))
+        side_sums(narrow_to(rows, rows.where(undated), KEYS), ITEM)
+        .where(undated | ~has_rows(TARGET))
         .groupBy(*KEYS)
         .agg(
             F.sum("target_rows").alias("row_count"),

@@ -46,7 +46,9 @@ def _overloads_a_task(rows: DataFrame, group: Sequence[str]) -> bool:
     """Count, without shuffling the rows, how many of them each task of a plain window would get."""
     if not group:
         return rows.count() > LIGHT_TASK_ROWS
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    tasks = int(initial or conf.get("spark.sql.shuffle.partitions"))
     loads = rows.groupBy(F.pmod(F.hash(*group), F.lit(tasks))).count()
     heaviest, everything = loads.agg(or_zero(F.max("count")), or_zero(F.sum("count"))).first()
     return heaviest > max(LIGHT_TASK_ROWS, 2 * everything / tasks)

@@ -28,7 +28,10 @@ _DAY_AMOUNTS = (*sum_names(), "deliveries")
 
 
 def status_periods(source: DataFrame, target: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each day's successive statuses, valid from one moment until the next change."""
+    """Each day's successive statuses, valid from one moment until the next change.
+
+    Only the changes of status, not the moments, meet in the window that finds the next one.
+    """
     moments = _day_moments(source, target, deliveries).withColumn("moments", F.lit(1))
     status = _status("running")
     changes = _replay(moments, [DAY], [_AT], [*_DAY_AMOUNTS, "moments"]).where(

@@ -39,11 +39,14 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """A folder's entries in order, leaving out those that Spark hides: names starting with _ or a dot."""
-        names = (status.getPath().getName() for status in self._listing(folder))
+        listing = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def count(self, folder: str) -> int:
-        return len(self._listing(folder))
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern."""
+        matches = self._fs.globStatus(self._path(f"{without_globbing(folder)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def info(self, path: str) -> FileInfo:
         """A folder's size is that of everything in it."""
@@ -96,6 +99,3 @@ class FileSystem:
 
     def set_modified(self, path: str, modified_at: datetime) -> None:
         self._fs.setTimes(self._path(path), (modified_at - _EPOCH) // _MILLISECOND, -1)
-
-    def _listing(self, folder: str) -> list:
-        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []

@@ -7,6 +7,7 @@ appears. A job's bookmark travels in the same file, so rows and bookmark always
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,6 +22,16 @@ from tieout.sources.tables import local_table
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """One state of a table: the folder that holds each partition, and the writer's bookmark."""
+
+    number: int = 0
+    schema: dict[str, Any] | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+    bookmark: dict[str, Any] = field(default_factory=dict)
+
+
 class StoredTable:
     """A table in the folder ``path``, divided by one column if wanted. It has one writer at a time."""
 
@@ -29,24 +40,24 @@ class StoredTable:
         self._fs = FileSystem(spark, path)
 
     def exists(self) -> bool:
-        return self._commit_count() > 0
+        return self._latest().number > 0
 
     def created(self, schema: StructType) -> Self:
         """This table, committed as an empty one if nothing has been written yet."""
         if not self.exists():
-            self._publish({"schema": schema.jsonValue(), "folders": {}, "bookmark": {}}, 1)
+            self._publish(_Commit(1, schema.jsonValue()))
         return self
 
     def bookmark(self) -> dict[str, Any]:
         """What the last write noted about how far its job has got; empty before the first."""
-        return self._commit(self._commit_count())["bookmark"]
+        return self._latest().bookmark
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they stand now, of all partitions or some. Later writes don't affect the result."""
-        count = self._commit_count()
-        if not count:
+        commit = self._latest()
+        if not commit.number:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._rows(self._commit(count), partitions)
+        return self._rows(commit, partitions)
 
     def replace(
         self,
@@ -55,34 +66,34 @@ class StoredTable:
         *,
         bookmark: Mapping[str, Any] | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        clustered: bool = False,
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of the listed ``partitions``, all at once.
 
         A listed partition without rows becomes empty. ``check`` sees the table as it would then stand, and
-        calls the change off by raising.
+        calls the change off by raising. Rows are shuffled by partition, so that a small one gets one file and a
+        large one many tasks, unless they are ``clustered`` that way already.
         """
-        count = self._commit_count()
-        previous = self._commit(count)
-        replaced = previous["folders"].keys() if partitions is None else _labels(partitions)
+        previous = self._latest()
+        replaced = previous.folders.keys() if partitions is None else _labels(partitions)
+        if self.partition_by and not clustered:
+            rows = rows.hint("rebalance", self.partition_by)
         written = self._write(rows)
         if partitions is not None and written.keys() - replaced:
             raise ValueError(f"rows fall outside the replaced partitions: {sorted(written.keys() - replaced)}")
-        kept = {label: folder for label, folder in previous["folders"].items() if label not in replaced}
-        commit = {
-            "schema": rows.schema.jsonValue(),
-            "folders": kept | written,
-            "bookmark": previous["bookmark"] if bookmark is None else dict(bookmark),
-        }
+        kept = {label: folder for label, folder in previous.folders.items() if label not in replaced}
+        bookmark = previous.bookmark if bookmark is None else dict(bookmark)
+        commit = _Commit(previous.number + 1, rows.schema.jsonValue(), kept | written, bookmark)
         if check:
             check(self._rows(commit))
-        self._publish(commit, count + 1)
+        self._publish(commit)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], bookmark: Mapping[str, Any] | None = None) -> None:
         """Insert or replace rows by their non-null keys.
 
         This rewrites the table, which suits results with one row per day or hour.
         """
-        if not self._commit(self._commit_count())["folders"]:
+        if not self._latest().folders:
             self.replace(rows, bookmark=bookmark)
             return
         with materialized(self.spark, rows) as new:
@@ -90,43 +101,34 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes. Nothing removes them but the owner's retention policy."""
-        live = {folder.partition("/")[0] for folder in self._commit(self._commit_count())["folders"].values()}
-        return [f"{self.path}/{name}" for name in self._fs.names(self.path) if name not in live]
+        live = {folder.partition("/")[0] for folder in self._latest().folders.values()}
+        writes = (name for name in self._fs.names(self.path) if name.startswith("write="))
+        return [f"{self.path}/{name}" for name in writes if name not in live]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         version = f"write={uuid4().hex}"
         folder = f"{self.path}/{version}"
+        rows.write.parquet(folder, partitionBy=self.partition_by)
         if not self.partition_by:
-            rows.write.parquet(folder)
             return {"": version}
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
         return {unquote(name.partition("=")[2]): f"{version}/{name}" for name in self._fs.names(folder)}
 
-    def _rows(self, commit: Mapping[str, Any], partitions: Iterable | None = None) -> DataFrame:
-        schema, folders = StructType.fromJson(commit["schema"]), commit["folders"]
-        labels = folders.keys() if partitions is None else folders.keys() & _labels(partitions)
+    def _rows(self, commit: _Commit, partitions: Iterable | None = None) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        labels = commit.folders.keys() if partitions is None else commit.folders.keys() & _labels(partitions)
         if not labels:
             return local_table(self.spark, [], schema)
-        paths = [without_globbing(f"{self.path}/{folders[label]}") for label in sorted(labels)]
+        paths = [without_globbing(f"{self.path}/{commit.folders[label]}") for label in sorted(labels)]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
-    def _publish(self, commit: Mapping[str, Any], number: int) -> None:
-        draft = f"{self.path}/_draft-{uuid4().hex}"
-        self._fs.make_folder(f"{self.path}/_commits")
-        self._fs.write_new(draft, json.dumps(commit))
-        self._fs.move(draft, self._commit_path(number))
-
-    def _commit_count(self) -> int:
-        return self._fs.count(f"{self.path}/_commits")
-
-    def _commit_path(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:010}.json"
+    def _latest(self) -> _Commit:
+        name = self._fs.last_name(f"{self.path}/_commits", "[0-9]*.json")
+        return _Commit(**json.loads(self._fs.first_line(f"{self.path}/_commits/{name}"))) if name else _Commit()
 
-    def _commit(self, number: int) -> dict[str, Any]:
-        if not number:
-            return {"folders": {}, "bookmark": {}}
-        return json.loads(self._fs.first_line(self._commit_path(number)))
+    def _publish(self, commit: _Commit) -> None:
+        draft = f"{self.path}/_commits/_draft-{uuid4().hex}"
+        self._fs.write_new(draft, json.dumps(asdict(commit)))
+        self._fs.move(draft, f"{self.path}/_commits/{commit.number:010}.json")
 
 
 def _labels(partitions: Iterable) -> set[str]:
