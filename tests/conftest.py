@@ -57,9 +57,11 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(settings: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few rows take the paths of a large table: many partitions, sliced windows, no optional broadcast."""
+    """Make a few rows take the paths of a large table: many partitions, sliced windows, split joins."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("tieout.sources.tables.BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr("tieout.operators.joins.BUSY_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr("tieout.operators.joins.BUSY_KEY_ROWS", 3)
     monkeypatch.setattr("tieout.operators.running._overloads_a_task", lambda rows, group: True)
 
 

@@ -31,6 +31,7 @@ ON_SAMPLE_TABLES = [
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_returns_what_its_sql_states(spark, data_dir, name):
     assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+    assert not spark.sparkContext._jsc.getPersistentRDDs(), "nothing may be left to live on the executors"
 
 
 @pytest.mark.parametrize("name", ON_SAMPLE_TABLES)

@@ -18,7 +18,7 @@ from tieout.operators import components
 from tieout.operators.breaks import breaks
 from tieout.operators.cases import bundle_cases
 from tieout.operators.entries import entries
-from tieout.operators.joins import broadcast_if_small, lookup, narrow_to
+from tieout.operators.joins import broadcast_if_small, lookup, null_safe_join
 from tieout.operators.matching import mistyped_orders
 from tieout.operators.running import running_totals
 from tieout.sources.tables import Tables, local_table
@@ -83,20 +83,20 @@ def test_running_totals_spread_a_busy_group_and_stay_exact(skewed, settings):
     assert max(Counter(task for *_, task in groups[None]).values()) < len(groups[None]) / 6
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("join", [lookup, narrow_to])
-def test_a_join_too_large_to_broadcast_splits_its_busy_key(skewed, settings, join):
-    settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10kb",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10kb",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.shuffle.partitions": "32",
-        }
-    )
-    joined = join(skewed, skewed.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum("id"))
-    assert "skew=true" in executed_plan(joined)
-    assert tuples(joined) == tuples(skewed.groupBy("key").agg(F.sum("id")))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_too_large_to_broadcast_never_gathers_its_busy_key(skewed, settings, monkeypatch, how):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("tieout.sources.tables.BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr("tieout.operators.joins.BUSY_KEY_ROWS", 20_000)
+    table = skewed.groupBy("key").count().where("key < 500" if how == "left_anti" else "key < 500 OR key IS NULL")
+    joined = lookup(skewed, table, ["key"], how)
+    busy_rows_per_task = joined.where("key IS NULL").groupBy(F.spark_partition_id()).count()
+    assert [rows for _, rows in tuples(busy_rows_per_task)] == [7500] * 8
+
+    def checksum(rows):
+        return rows.agg(F.count("*"), F.sum(F.hash("*"))).first()
+
+    assert checksum(joined) == checksum(null_safe_join(skewed, table, ["key"], how))
 
 
 @pytest.mark.parametrize("nesting", ["{}", "struct({})", "array(NULL, {})"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import or_zero
 from tieout.operators.breaks import breaks
 from tieout.operators.components import connected_components
-from tieout.operators.joins import broadcast_if_small, lookup, null_safe_join
+from tieout.operators.joins import lookup
 from tieout.sales import DAY, ITEM, VARIANCES
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import local_lookup
@@ -42,12 +42,8 @@ def bundle_cases(rows: DataFrame) -> DataFrame:
     orderless = F.isnull("order_id")
     node = F.struct("order_id", *(F.when(orderless, F.col(name)).alias(name) for name in (DAY, "product_id")))
     found = materialize(breaks(rows).select(*ITEM, *VARIANCES)).withColumn("node", node)
-    roots = broadcast_if_small(connected_components(_mirror_links(found)))
-    members = materialize(
-        null_safe_join(found, roots, ["node"], "left").select(
-            *ITEM, "revenue_variance", F.coalesce("root", "node").alias("root")
-        )
-    )
+    linked = lookup(found, connected_components(_mirror_links(found)), ["node"], "left")
+    members = materialize(linked.select(*ITEM, "revenue_variance", F.coalesce("root", "node").alias("root")))
     first = F.min(F.struct(*ITEM))
     cases = members.groupBy("root").agg(
         first[DAY].alias("case_date"),

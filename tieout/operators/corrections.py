@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import AMOUNT_SUM, or_zero
 from tieout.operators.breaks import breaks
 from tieout.operators.entries import by_presence, entries, has_variance, side_sums, with_variances
-from tieout.operators.joins import broadcast_days, broadcast_if_small, collect_days, null_safe_join
+from tieout.operators.joins import broadcast_days, collect_days, join_per_key
 from tieout.sales import ARRIVAL, DAY, KEYS, SALES
 from tieout.sources.scratch import materialize
 from tieout.sources.stored import StoredTable
@@ -70,8 +70,8 @@ def repair_copy(source: DataFrame, target: DataFrame, deliveries: DataFrame, sto
     )
     days = collect_days(fixes, _BOOKED_ON)
     if days:
-        wrong = broadcast_if_small(fixes.select(_BOOKED_ON, *KEYS))
-        kept = null_safe_join(copy.read(days), wrong, wrong.columns, "left_anti")
+        wrong = fixes.select(_BOOKED_ON, *KEYS)
+        kept = join_per_key(copy.read(days), wrong, wrong.columns, "left_anti")
         repaired = kept.unionByName(fixes.where("action != 'deleted'").drop("action"), allowMissingColumns=True)
         copy.replace(repaired, days, check=lambda table: confirm_match(source, table, deliveries))
     return _repair_summary(before, fixes, copy.read())

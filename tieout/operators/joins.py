@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows.
 
-A side is broadcast only if the calendar bounds it or its size has been measured. Otherwise both sides reach
-the join straight from a shuffle, which is the shape in which adaptive execution splits a busy partition.
+A side is broadcast only if the calendar bounds it or its size has been measured. When it is too large, the busy
+keys are split off and joined by broadcast, and only the other rows are shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,11 @@ from tieout.sales import DAY
 from tieout.sources import tables
 from tieout.sources.scratch import materialize
 
+# A key is busy if it has about this many rows, as estimated from this share of them.
+BUSY_KEY_ROWS = 100_000
+BUSY_KEY_SAMPLE = 0.001
+MOST_BUSY_KEYS = 10_000
+
 
 def broadcast_days(per_day: DataFrame) -> DataFrame:
     """Broadcast a table with one narrow row per day: 366 rows a year, however large the data."""
@@ -28,24 +33,37 @@ def collect_days(rows: DataFrame, column: str = DAY) -> list[date]:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a materialized table, and mark it for broadcast if it is within the limit."""
-    (size,) = rows.agg(F.sum(_bytes_in_memory(F.struct("*"), rows.schema))).first()
-    return F.broadcast(rows) if (size or 0) <= tables.BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same name, null matching null, and keep the left side's copy of them."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    condition = [
+        F.col(key).eqNullSafe(F.col(alias)) if left.schema[key].nullable else F.col(key) == F.col(alias)
+        for key, alias in aliases.items()
+    ]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join possibly skewed ``rows`` to an aggregate with one row per key.
+def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Null-safe inner, left, semi or anti join of skewed ``rows`` to a stored ``table`` with one row per key.
 
-    Spark can't split a busy partition of a join that shares a stage with an aggregation, so the aggregate
-    is materialized first. That also lets it be measured for a broadcast.
+    The sample that finds the busy keys only chooses each row's route, and has no effect on the result.
     """
-    return null_safe_join(rows, broadcast_if_small(materialize(per_key)), keys, how)
+    if _is_small(table):
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+    key_hash = _key_hash(rows, keys)
+    sampled = rows.select(key_hash.alias("key")).sample(BUSY_KEY_SAMPLE, seed=0).groupBy("key").count()
+    busiest = sampled.where(F.col("count") >= BUSY_KEY_ROWS * BUSY_KEY_SAMPLE).orderBy(F.desc("count"))
+    is_busy = key_hash.isin([key for key, _ in busiest.take(MOST_BUSY_KEYS)])
+    busy = null_safe_join(rows.where(is_busy), F.broadcast(table.where(is_busy)), keys, how)
+    return busy.unionByName(null_safe_join(rows.where(~is_busy), table, keys, how))
+
+
+def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`join_per_key` to an aggregate, which is materialized first so that it is computed only once."""
+    return join_per_key(rows, materialize(per_key), keys, how)
 
 
 def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,10 +72,18 @@ def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> Data
     Only a 64-bit hash of each key travels. A collision lets all rows of one more key through, so the step
     that follows must be right for any key.
     """
-    # Equal numbers of different types hash differently, so both tables hash the keys in the type of one.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hashes = materialize(suspects.select(key_hash.alias("_suspect")).distinct())
-    return rows.join(broadcast_if_small(hashes), key_hash == F.col("_suspect"), "left_semi")
+    key_hash = _key_hash(rows, keys).alias("_key")
+    return lookup(rows.select("*", key_hash), suspects.select(key_hash).distinct(), ["_key"], "left_semi").drop("_key")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal numbers of different types hash differently, so any table's keys are hashed as those of ``rows``."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    (size,) = rows.agg(F.sum(_bytes_in_memory(F.struct("*"), rows.schema))).first()
+    return (size or 0) <= tables.BROADCAST_LIMIT_BYTES
 
 
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import or_zero, total
 from tieout.operators.breaks import item_balances
 from tieout.operators.entries import SIDES, SOURCE, TARGET, on_side, side_entries
-from tieout.operators.joins import broadcast_days, broadcast_if_small
+from tieout.operators.joins import broadcast_days, join_per_key
 from tieout.operators.periods import roll_up
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, has_keys
 from tieout.sources.stored import StoredTable
@@ -78,13 +78,10 @@ class KeySummary:
         """The source's keys that the summary proves absent from the target, with their revenue."""
         summary = self._table.read()
         sizes = summary.select(DAY, "buckets").distinct()
-        marks = broadcast_if_small(summary.drop("buckets"))
+        keys = side_entries(source, SOURCE).where(has_keys())
+        marked = keys.join(broadcast_days(sizes), DAY, "left").withColumns(_bucket_and_mark())
         return (
-            side_entries(source, SOURCE)
-            .where(has_keys())
-            .join(broadcast_days(sizes), DAY, "left")
-            .withColumns(_bucket_and_mark())
-            .join(marks, [DAY, "bucket"], "left")
+            join_per_key(marked, summary.drop("buckets"), [DAY, "bucket"], "left")
             .where("marks IS NULL OR NOT array_contains(marks, mark)")
             .groupBy(*ITEM)
             .agg(total("revenue").alias("source_revenue"))
