@@ -2,11 +2,12 @@
 
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import delivered, frame, sold
-from tests.compare import assert_same, tuples
+from tests.compare import assert_same, run_sql, tuples
 from tieout.models.classifier import TermClassifier
 from tieout.models.extract_size import forecast_sizes
 from tieout.models.intent import score_intent, train_intent
@@ -50,6 +51,26 @@ def test_the_risk_model_ranks_breaks_higher_from_the_extract_alone(spark, sample
     assert_same(score_risk(saved, unloaded_items(june)), scored.drop_columns("label"))
 
 
+@pytest.mark.parametrize(
+    ("job", "inputs", "outcomes", "earlier"),
+    [
+        (
+            learning.request_intent_model,
+            "chat_requests",
+            "tool_calls",
+            "request_id IN (SELECT request_id FROM chat_requests WHERE asked_at < '2024-05-01')",
+        ),
+        (learning.break_risk_model, "extract_rows", "processed_rows", "settlement_date < '2024-06-01'"),
+    ],
+    ids=["intent", "risk"],
+)
+def test_the_outcomes_of_scored_rows_change_no_score(spark, sample_root, tmp_path, job, inputs, outcomes, earlier):
+    whole = str(sample_root / "sf0.001")
+    for table, condition in ((inputs, "true"), (outcomes, earlier)):
+        pq.write_table(run_sql(whole, f"FROM {table} WHERE {condition}"), tmp_path / f"{table}.parquet")
+    assert_same(job(spark, str(tmp_path)).drop("label"), job(spark, whole).drop("label"))
+
+
 def test_the_size_forecast_is_typically_within_twelve_percent(spark, sample):
     days = learning.expected_extract_size(spark, sample).where("settled_rows > 0").toArrow().to_pandas()
     assert ((days.expected_rows - days.settled_rows).abs() / days.settled_rows).median() <= 0.12

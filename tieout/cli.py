@@ -31,7 +31,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             print(f"{name:29}{job.__doc__}")
         return 0
     if options.command == "run" and options.store and "store" not in inspect.signature(JOBS[options.job]).parameters:
-        parser.error(f"{options.job} stores nothing; use --out to keep its result")
+        parser.error(f"{options.job} takes no --store; use --out to keep its result")
     return options.action(spark or build_session(), options) or 0
 
 

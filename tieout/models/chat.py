@@ -61,29 +61,39 @@ def chat_answers(
     asked = asked.withColumn("question_id", F.sha2(F.concat_ws(" ", "today", "text"), 256))
     questions = asked.drop("request_id").dropDuplicates(["question_id"])
     read = materialize(_with_reply(questions, "reading", model, default_year, F.struct("today", "text")))
+    results = _day_results(read, folder, table, default_year)
+    answers = _written_answers(read.join(results, "question_id"), model, default_year)
+    return lookup(asked.select("request_id", "question_id").distinct(), answers, ["question_id"]).drop("question_id")
+
+
+def _tool_calls() -> Column:
+    """The model's calls of the reconciliation tool. Calls of tools that it made up are ignored."""
+    return F.filter(F.col("reading.tool_calls.function"), lambda call: call["name"] == TOOL_NAME)
 
-    calls = F.filter(F.col("reading.tool_calls.function"), lambda call: call["name"] == TOOL_NAME)
-    called_days = F.array_distinct(F.transform(calls, lambda call: token_day(requested_token(call["arguments"]))))
-    days = F.when(F.isnull("reading"), all_days(F.col("text"), F.col("today"), default_year)).otherwise(called_days)
-    reports = answer_days(materialize(read.select("question_id", F.explode_outer(days).alias(DAY))), folder, table)
-    # A question has one bounded report for each day that it names.
+
+def _day_results(read: DataFrame, folder: str, table: str, default_year: int) -> DataFrame:
+    """Per question, one report of bounded length for each day that the model, or else the rules, chose."""
+    called = F.array_distinct(F.transform(_tool_calls(), lambda call: token_day(requested_token(call["arguments"]))))
+    days = F.when(F.isnull("reading"), all_days(F.col("text"), F.col("today"), default_year)).otherwise(called)
+    reports = answer_days(read.select("question_id", F.explode_outer(days).alias(DAY)), folder, table)
     result = F.struct(DAY, day_token(DAY).alias("token"), "report")
-    results = reports.groupBy("question_id").agg(F.sort_array(F.collect_list(result)).alias("results"))
+    return reports.groupBy("question_id").agg(F.sort_array(F.collect_list(result)).alias("results"))
+
 
-    used_tool = F.size(calls) > 0
+def _written_answers(questions: DataFrame, model: ChatModel | None, default_year: int) -> DataFrame:
+    """A question that needed the tool goes back to the model; any other has its answer in the first reply."""
+    used_tool = F.size(_tool_calls()) > 0
     follow_up = F.when(used_tool, F.struct("today", "text", "results"))
-    written = _with_reply(read.join(results, "question_id"), "summary", model, default_year, follow_up)
     own_words = F.when(used_tool, F.col("summary.content")).otherwise(F.col("reading.content"))
-    answers = written.select(
+    return _with_reply(questions, "summary", model, default_year, follow_up).select(
         "question_id",
         F.array_join(F.col(f"results.{DAY}").cast("array<string>"), ",").alias("business_dates"),
         F.coalesce(own_words, F.array_join("results.report", "\n\n")).alias("answer"),
         F.when(own_words.isNull(), "rules").otherwise("model").alias("answered_by"),
     )
-    return lookup(asked.select("request_id", "question_id").distinct(), answers, ["question_id"]).drop("question_id")
 
 
-def conversation(turn: dict, default_year: int) -> tuple[list[Message], list[dict]]:
+def _conversation(turn: dict, default_year: int) -> tuple[list[Message], list[dict]]:
     """The messages and tools for one model call: the tool is on offer until the turn has its ``results``."""
     messages = [
         {"role": "system", "content": INSTRUCTIONS.format(today=turn["today"], year=default_year)},
@@ -109,7 +119,7 @@ def _with_reply(rows: DataFrame, name: str, model: ChatModel | None, default_yea
 def _asking(model: ChatModel, default_year: int) -> Callable[[Column], Column]:
     def ask(turn: str | None) -> str | None:
         try:
-            return turn and json.dumps(model(*conversation(json.loads(turn), default_year)))
+            return turn and json.dumps(model(*_conversation(json.loads(turn), default_year)))
         except (OSError, HTTPException, ValueError, LookupError) as error:
             logging.getLogger(__name__).warning("the model failed, so the rules answer: %r", error)
             return None

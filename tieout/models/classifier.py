@@ -26,7 +26,8 @@ class TermClassifier:
         Without both labels, the score is a constant. ``shrinkage`` is the weight, in examples, of the belief that
         a term doesn't matter. ``balanced`` gives both labels the same total weight.
         """
-        examples = materialize(examples)
+        # Sums of floats depend on their order, so a fixed order makes training repeatable.
+        examples = materialize(examples.sortWithinPartitions("terms", "label"))
         counts = dict(examples.groupBy("label").sum("count").collect())
         if len(counts) < 2:
             constant = SQLTransformer(statement=f"SELECT *, {int(1 in counts)}D AS score FROM __THIS__")

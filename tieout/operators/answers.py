@@ -26,11 +26,12 @@ def day_payload(spark: SparkSession, token: str, folder: str, table: str) -> str
 
 def answer_requests(requests: DataFrame, folder: str, table: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
     """One ``status`` and Markdown ``report`` per request and day that it names, from the folder's extracts."""
-    return answer_days(materialize(named_days(requests, default_year)), folder, table)
+    return answer_days(named_days(requests, default_year), folder, table)
 
 
 def answer_days(asked: DataFrame, folder: str, table: str) -> DataFrame:
-    """Add ``status`` and ``report`` to materialized rows that each ask about one day, or none."""
+    """Add ``status`` and ``report`` to rows that each ask about one day, or none."""
+    asked = materialize(asked)
     result = reconcile_folder(asked.sparkSession, folder, table, collect_days(asked.where(has_token(DAY))))
     return with_reports(asked, report_lookup(result))
 

@@ -29,7 +29,8 @@ def update_results(
 
     The run sees what arrived before ``until``, or everything. ``last_run`` is the number of the run that wrote
     a day, and ``previous_status`` its status before the latest run. How far a run has read is committed
-    together with its results.
+    together with its results. If rows can appear after others with a later arrival time, keep ``until`` that
+    far in the past.
     """
     rows = archive_entries(source, target, deliveries, carry=[ARRIVAL])
     table = StoredTable(source.sparkSession, store)

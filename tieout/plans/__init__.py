@@ -1,7 +1,7 @@
 """Complete jobs over a folder of input tables. Each is called as ``job(spark, data_dir)`` and returns a DataFrame.
 
-Jobs that keep results take a ``store`` folder as well, and use scratch space without one. Jobs on the landing
-folder first restore it from its snapshot among the tables, and then work on the real files.
+Batch jobs that keep results take a ``store`` folder as well, and use scratch space without one. Jobs on the
+landing folder first restore it from its snapshot among the tables, and then work on the real files.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL. The tests compare the two.
 """

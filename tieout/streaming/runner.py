@@ -1,6 +1,7 @@
 """Start streaming queries in one uniform way."""
 
 from collections.abc import Mapping, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +25,9 @@ STATE_ON_DISK = {
 # By default a file stream ignores files a week older than the newest it has seen. Nothing here is too late.
 ANY_FILE_AGE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
+# Queries that start at the same time would otherwise copy each other's settings.
+_STARTING = Lock()
+
 
 def result_table(spark: SparkSession, store: str, partition_by: str | None = None) -> StoredTable:
     """The table that the job with this ``store`` keeps current."""
@@ -45,7 +49,7 @@ def start(
     """Start a query under ``settings`` of its own. A query copies the session's settings as it starts."""
     writer = writer.option("checkpointLocation", f"{store}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with session_settings(spark, settings or {}):
+    with _STARTING, session_settings(spark, settings or {}):
         return writer.start()
 
 
