@@ -99,7 +99,7 @@ def test_a_join_too_large_to_broadcast_never_gathers_its_busy_key(skewed, settin
     assert checksum(joined) == checksum(null_safe_join(skewed, table, ["key"], how))
 
 
-@pytest.mark.parametrize("nesting", ["{}", "struct({})", "array(NULL, {})"])
+@pytest.mark.parametrize("nesting", ["{}", "struct({})", "array(NULL, {})", "array_repeat(1S, length({}))"])
 def test_a_table_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, settings, monkeypatch, nesting):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("tieout.sources.tables.BROADCAST_LIMIT_BYTES", 1000)

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, ShortType, StringType, StructType
 
 from tieout.sales import DAY
 from tieout.sources import tables
@@ -92,6 +92,8 @@ def _bytes_in_memory(value: Column, data_type: DataType) -> Column:
     match data_type:
         case StructType(fields=fields):
             return sum((_bytes_in_memory(value[field.name], field.dataType) for field in fields), slot)
+        case ArrayType(elementType=ShortType()):
+            return F.nvl(slot + 2 * F.array_size(value), slot)
         case ArrayType(elementType=element):
             return F.nvl(F.aggregate(value, slot, lambda size, item: size + _bytes_in_memory(item, element)), slot)
         case StringType() | BinaryType():
