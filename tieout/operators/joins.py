@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows.
 
-A side is broadcast only if the calendar bounds it or its size has been measured. When it is too large, the busy
-keys are split off and joined by broadcast, and only the other rows are shuffled.
+A side is broadcast only if the calendar bounds it or its size has been measured. When it is too large, both
+sides are shuffled, and the rows of each busy key are spread over all partitions.
 """
 
 from collections.abc import Sequence
@@ -49,7 +49,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Null-safe inner, left, semi or anti join of skewed ``rows`` to a stored ``table`` with one row per key.
 
-    The sample that finds the busy keys only chooses each row's route, and has no effect on the result.
+    The sample that finds the busy keys only chooses each row's route, and has no effect on the result. A key that
+    is not among the ``MOST_BUSY_KEYS`` busiest holds less than that fraction of the rows.
     """
     if _is_small(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
@@ -57,8 +58,10 @@ def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     sampled = rows.select(key_hash.alias("key")).sample(BUSY_KEY_SAMPLE, seed=0).groupBy("key").count()
     busiest = sampled.where(F.col("count") >= BUSY_KEY_ROWS * BUSY_KEY_SAMPLE).orderBy(F.desc("count"))
     is_busy = key_hash.isin([key for key, _ in busiest.take(MOST_BUSY_KEYS)])
-    busy = null_safe_join(rows.where(is_busy), F.broadcast(table.where(is_busy)), keys, how)
-    return busy.unionByName(null_safe_join(rows.where(~is_busy), table, keys, how))
+    salts = F.when(is_busy, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

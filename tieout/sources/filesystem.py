@@ -70,10 +70,10 @@ class FileSystem:
             raise OSError(f"the first line of {path} is longer than {limit} bytes")
         return line.toString() if consumed else None
 
-    def write_new(self, path: str, text: str) -> None:
+    def write_new(self, path: str, content: str | bytes) -> None:
         """Write a small file that must not exist yet."""
         with closing(self._fs.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

@@ -1,8 +1,9 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.sources.filesystem import FileSystem, without_globbing
 
 _WRITTEN: WeakSet[DataFrame] = WeakSet()
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -18,18 +20,34 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def application_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts until the application ends."""
     path = f"{shared_root(spark)}/tieout-{purpose}-{uuid4().hex}"
     FileSystem(spark, path).make_temporary_folder(path)
     return path
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that lasts until the enclosing :func:`scratch_scope`, or else the application, ends."""
+    path = application_folder(spark, purpose)
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(FileSystem(spark, path).remove_temporary_folder, path)
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block when the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as a Parquet table in scratch space.
 
@@ -43,15 +61,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for one block only, so that a stream's batches don't pile up in scratch space.
+    """:func:`materialize` in a :func:`scratch_scope`, so that a stream's batches don't pile up in scratch space.
 
     The table is read in ``spark``. A stateful stream's own session has adaptive execution switched off.
     """
-    folder = scratch_folder(spark, "batch")
-    try:
-        yield _write_and_read(spark, rows, folder)
-    finally:
-        FileSystem(spark, folder).remove_temporary_folder(folder)
+    with scratch_scope():
+        yield _write_and_read(spark, rows, scratch_folder(spark, "batch"))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the scratch tables that it needed on the way."""
+    folder = scratch_folder(spark, "step")
+    with scratch_scope():
+        return _write_and_read(spark, compute(), folder)
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
