@@ -94,3 +94,27 @@ def containments(texts: Corpus, items: Corpus, threshold: float, width: int = 5)
         for item_id, item in wanted.items()
         if item and (share := len(item & document) / len(item)) >= threshold
     }
+
+
+def pattern_matches(text: str) -> list[tuple[str, int, int]]:
+    """Kind, start and end of each match that passes its check, by start and then by kind."""
+
+    def digits(match: str) -> list[int]:
+        return [int(character) for character in match if character.isdigit()]
+
+    def passes_luhn(number: list[int]) -> bool:
+        return (sum(number[::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in number[-2::-2])) % 10 == 0
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda match: 14 <= len(digits(match)) <= 19 and passes_luhn(digits(match))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 10 <= len(digits(match)) <= 15),
+    }
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, passes) in rules.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
+    return sorted(found, key=lambda span: span[1])

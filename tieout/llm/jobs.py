@@ -9,6 +9,9 @@ from tieout.llm.language import identify_languages, train_language_model
 from tieout.llm.line_dedup import remove_similar_lines
 from tieout.llm.mixing import mix_sources
 from tieout.llm.neighbours import nearest_neighbours
+from tieout.llm.pages.extraction import extract_main_text, train_extractor
+from tieout.llm.pii.detection import find_personal_data, train_detector
+from tieout.llm.pii.patterns import PATTERN_KINDS
 from tieout.llm.substring_dedup import remove_repeated_passages
 from tieout.llm.suffix_dedup import remove_repeated_bytes
 from tieout.sources.tables import Tables
@@ -47,6 +50,12 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_similar_lines(Tables(spark, data_dir).read("documents"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = Tables(spark, data_dir).read("pages")
+    return extract_main_text(pages, train_extractor(pages))
+
+
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, and how many documents it is similar to."""
     return similar_documents(Tables(spark, data_dir).read("documents"))
@@ -65,5 +74,24 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the patterns' matches counted by kind and as a digest, and all spans of personal data."""
+    docs = Tables(spark, data_dir).read("documents")
+    return find_personal_data(docs, train_detector(docs)).select(
+        "doc_id",
+        *(_count_of(kind, "pattern_spans").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed("pattern_spans"), 256).alias("base_sha256"),
+        _listed("spans").alias("spans"),
+    )
+
+
+def _count_of(kind: str, spans: str) -> Column:
+    return F.array_size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint")
+
+
+def _listed(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
