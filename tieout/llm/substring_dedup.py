@@ -68,9 +68,9 @@ def _estimated_repeats(piece: pa.RecordBatch, may_repeat: KeyTest, window: int)
     anchors = sliding_minima(rolling_hashes(hashes.values, anchor_words), window - anchor_words + 1)[starts]
     text = np.searchsorted(offsets, starts, "right") - 1
     head, size = runs_of(anchors, text, starts - np.arange(len(starts)), starts // LONGEST_RUN)
-    first, text = starts[head], text[head]
-    tokens = slices_column(words.data, words.starts[first], words.ends[first + size + window - 2])
-    return anchors[head].view(np.int64), piece["doc_id"].take(text), first - offsets[text], tokens
+    start, end, text = starts[head], starts[head] + size - 1 + window, text[head]
+    place = piece["doc_id"].take(text), start - offsets[text], end - offsets[text]
+    return anchors[head].view(np.int64), *place, slices_column(words.data, words.starts[start], words.ends[end - 1])
 
 
 def _in_later_documents(runs: pa.RecordBatch, window: int) -> Sequence:

@@ -123,8 +123,9 @@ def _runs_to_sort(piece: pa.RecordBatch, may_repeat: KeyTest, threshold: int) ->
     head, joined = runs_of(anchors, text, (first - offsets[text]) // LONGEST_RUN)
     wanted = may_repeat(anchors[head])
     head, last = head[wanted], (head + joined - 1)[wanted]
-    tokens = slices_column(texts.values, first[head], first[last] + size[last] - 1 + threshold)
-    return anchors[head].view(np.int64), piece["doc_id"].take(text[head]), first[head] - offsets[text[head]], tokens
+    start, end, text = first[head], first[last] + size[last] - 1 + threshold, text[head]
+    place = piece["doc_id"].take(text), start - offsets[text], end - offsets[text]
+    return anchors[head].view(np.int64), *place, slices_column(texts.values, start, end)
 
 
 def _later_occurrences(runs: pa.RecordBatch, threshold: int) -> Sequence:

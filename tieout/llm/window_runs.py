@@ -5,6 +5,7 @@ Neighbouring windows mostly share their anchor, and travel as one *run* that hol
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,10 @@ from tieout.llm.tokens import binary_column
 from tieout.operators.joins import join_per_key, lookup
 from tieout.sources.scratch import materialize
 
-RUNS = "anchor long, doc_id long, start long, tokens binary"
+type RepeatRule = Callable[[Column, Column], Column]
+
+RUNS = "anchor long, doc_id long, start long, end long, tokens binary"
+_SPANS = "doc_id long, start long, end long"
 SPAN_LIST = "array<struct<start: long, end: long>>"
 
 # A longer run of windows with one anchor, as periodic text has, is cut into several.
@@ -28,39 +32,46 @@ BUSY_ANCHOR_BYTES = 8 * 2**20
 
 
 def repeated_spans(
-    runs: DataFrame,
-    width: int,
-    find_repeats: Kernel,
-    windows_of_run: Column,
-    is_repeat: Callable[[Column, Column], Column],
+    runs: DataFrame, width: int, find_repeats: Kernel, windows_of_run: Column, is_repeat: RepeatRule
 ) -> DataFrame:
     """Per ``doc_id``, the ``spans`` of tokens that repeated windows cover. They are unordered and may overlap.
 
-    ``find_repeats`` gets all runs of some anchors, in the order of the corpus. The runs of a busy anchor are taken
-    apart by ``windows_of_run`` and grouped window by window, which spreads them over all tasks; there,
-    ``is_repeat`` judges a window by its place and the first place of its tokens.
+    ``find_repeats`` gets all runs of some anchors, in the order of the corpus. ``is_repeat`` judges tokens by their
+    place and the first place that they have.
+
+    An anchor is mostly busy because its passage has many copies. So a busy anchor's runs that repeat an earlier run
+    whole are settled by aggregation. If what remains is still too much for a task, it is taken apart by
+    ``windows_of_run`` and grouped window by window.
     """
-    runs = materialize(runs)
+    runs, found = materialize(runs), []
+    if not (busy := _busy_anchors(runs)).isEmpty():
+        runs, crowded = _split(runs, busy)
+        judged = _judged(crowded, is_repeat)
+        originals = materialize(judged.where(~F.col("repeat")).drop("repeat"))
+        relieved, crowded = _split(originals, _busy_anchors(originals))
+        apart = crowded.select("doc_id", "start", F.posexplode(windows_of_run).alias("step", "tokens"))
+        single = apart.selectExpr("doc_id", "start + step AS start", f"start + step + {width:d} AS end", "tokens")
+        found = [judged.where("repeat"), _judged(single, is_repeat).where("repeat")]
+        runs = runs.unionByName(relieved)
+    found.append(map_groups(runs.drop("end"), ["anchor"], find_repeats, _SPANS, order=["doc_id", "start"]))
+    spans = reduce(DataFrame.union, (some.select("doc_id", F.struct("start", "end").alias("span")) for some in found))
+    return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+
+
+def _busy_anchors(runs: DataFrame) -> DataFrame:
     sizes = runs.groupBy("anchor").agg(F.sum(F.length("tokens")).alias("size"))
-    busy = materialize(sizes.where(F.col("size") > BUSY_ANCHOR_BYTES).select("anchor"))
-
-    def by_anchor(some: DataFrame) -> DataFrame:
-        return map_groups(some, ["anchor"], find_repeats, "doc_id long, start long, end long", ["doc_id", "start"])
-
-    def by_window(some: DataFrame) -> DataFrame:
-        apart = some.select("doc_id", "start", F.posexplode(windows_of_run).alias("step", "window"))
-        place = F.struct("doc_id", (F.col("start") + F.col("step")).alias("start"))
-        placed = apart.select("window", place.alias("place"))
-        judged = lookup(placed, placed.groupBy("window").agg(F.min("place").alias("first")), ["window"])
-        repeats = judged.where(is_repeat(F.col("place"), F.col("first"))).select("place.*")
-        return repeats.withColumn("end", F.col("start") + width)
-
-    if busy.isEmpty():
-        spans = by_anchor(runs)
-    else:
-        quiet_runs, busy_runs = (join_per_key(runs, busy, ["anchor"], how) for how in ("left_anti", "left_semi"))
-        spans = by_anchor(quiet_runs).unionByName(by_window(busy_runs))
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return materialize(sizes.where(F.col("size") > BUSY_ANCHOR_BYTES).select("anchor"))
+
+
+def _split(runs: DataFrame, busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return join_per_key(runs, busy, ["anchor"], "left_anti"), join_per_key(runs, busy, ["anchor"], "left_semi")
+
+
+def _judged(stretches: DataFrame, is_repeat: RepeatRule) -> DataFrame:
+    """Add ``repeat``, from the first place of equal ``tokens``."""
+    place = F.struct("doc_id", "start")
+    with_first = lookup(stretches, stretches.groupBy("tokens").agg(F.min(place).alias("first")), ["tokens"])
+    return with_first.withColumn("repeat", is_repeat(place, F.col("first"))).drop("first")
 
 
 def spans_of_repeats(runs: pa.RecordBatch, counts: np.ndarray, repeated: np.ndarray, width: int) -> list[np.ndarray]:
