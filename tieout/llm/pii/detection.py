@@ -32,7 +32,8 @@ def train_detector(
     """
     fitting = docs.select(valid_text()).where(F.length("text").between(1, longest_text))
     sample = sorted({row.text for row in fitting.orderBy(F.xxhash64("text")).take(sample_texts)})
-    return fit_examples([*starter_examples(starter_texts), *annotated, *((text, pattern_spans(text)) for text in sample)])
+    labelled_by_patterns = [(text, pattern_spans(text)) for text in sample]
+    return fit_examples([*starter_examples(starter_texts), *annotated, *labelled_by_patterns])
 
 
 def find_personal_data(docs: DataFrame, model: SkipChain) -> DataFrame:

@@ -1,6 +1,6 @@
 """Labelled texts that teach what the patterns can't find: names, local phone numbers and mistyped card numbers.
 
-All people, addresses and numbers in them are drawn at random.
+Each sentence is a value after a lead-in, among random words. All people, addresses and numbers are drawn at random.
 """
 
 import random
@@ -11,80 +11,16 @@ from tieout.llm.pii.patterns import KINDS, Span, luhn_sum
 
 type Example = tuple[str, list[Span]]
 
-# Sentences that introduce a person.
-_INTRODUCTIONS = [
-    "My name is {name}.",
-    "Her name is {name} and she lives nearby.",
-    "Please contact {name} about it.",
-    "Dear {name},\nthank you for your letter.",
-    "Kind regards,\n{name}\n",
-    "Sincerely, {name}\n",
-    "Name: {name}\n",
-    "The form was signed by {name} last week.",
-    "We asked Dr. {name} for advice.",
-    "Prof. {name} teaches there.",
-    "It belongs to Mr. {name}.",
-    "Mrs. {name} has moved.",
-    "Ask Ms. {name}, who knows.",
-    "Gestern kam Herr {name} vorbei.",
-    "Frau {name} ist zuständig.",
-    "Voici Monsieur {name}.",
-    "Madame {name} est absente.",
-    "Lo dijo el señor {name} ayer.",
-    "Write to {email} for details.",
-    "The address is {email}.",
-]
-
-# Sentences whose capitalised word may or may not be a person. Only another mention can tell.
-_MENTIONS = [
-    "{} was not mentioned again.",
-    "Everyone talked about {} that day.",
-    "We have not heard from {}.",
-    "In the end, {} made the difference.",
-    "Nobody expected {} to be so popular.",
-    "It was {}, as before.",
-    "Later {} changed a lot.",
-    "So I told {} everything.",
-    "{} and others followed.",
-]
-
-_NUMBERS = [
-    "Call {phone} today.",
-    "Phone: {phone}\n",
-    "Tel. {phone}\n",
-    "Her mobile is {phone}.",
-    "You can call us on {phone} at any time.",
-    "Paid with card {card} online.",
-    "The card number is {card}.",
-    "The parcel {serial} left the depot.",
-    "{thing} {filler} {serial} {filler} {number} {filler}.",
-    "{thing} {filler} {number} {serial} {filler}.",
-    "Its serial is {serial}.",
-    "{serial} is printed below {serial}\n",
-    "The request came from {ip} at night.",
-    "Order {number} was shipped.",
-    "The total is {number} this year.",
-    "It happened on {number}.",
-    "{thing} {number} appeared in {number}.",
-    "About {number} of {number} are left.",
-    "See version {number}, or the next.",
-]
-
-_OTHERS = [
-    "The office in {thing} is closed.",
-    "They visited {thing} and {thing}.",
-    "This is licensed under the {thing} License.",
-    "{thing} is a large company.",
-    "It was made by {thing}.",
-    "The best one is {thing}.",
-    "Please contact us if the name is wrong.",
-    "That was very dear. {thing} is cheaper.",
-    "{thing}. {thing}. {thing} came next.",
-    "{thing} {thing}\n",
-    "{thing}, {thing}, {thing}, {thing} and {thing} are on the list.",
-    "Yes, {thing} is open. No. {thing} is not.",
-    "BUY NOW!! ONLY TODAY.",
-]
+# Lead-ins that announce a kind of personal data, and lead-ins that announce nothing.
+_CUES = {
+    "name": [
+        *("Dr.", "Prof.", "Mr.", "Mrs.", "Ms.", "Herr", "Frau", "Monsieur", "Madame", "señor", "señora", "Dear"),
+        *("my name is", "Name:", "please contact", "signed by", "regards,", "Sincerely,"),
+    ],
+    "phone": ["call", "call us on", "Phone:", "Tel.", "Fax:", "mobile is"],
+    "card": ["card", "Card:", "card number", "card is"],
+}
+_NEUTRAL = [*[""] * 10, *"is is by by on us number the in of at from about and to was told order dear. No. Yes,".split()]
 
 # In these forms, each # is a random digit.
 _PHONE_FORMS = ["###-###-####", "(###) ###-####", "###-####", "0## #### ####", "0### ######", "+## ## #### ####"]
@@ -92,50 +28,64 @@ _NUMBER_FORMS = "## ### #### ##### ####### ########## ###,### ###.## #.#.# ####-
 
 
 def starter_examples(count: int) -> list[Example]:
-    return [_example(random.Random(number)) for number in range(count)]
-
-
-def _example(draw: random.Random) -> Example:
-    first, last, thing = _word(draw), _word(draw), _word(draw)
-    name = draw.choice([f"{first} {last}", last])
-    sentences = [*draw.sample(_INTRODUCTIONS, draw.choice([1, 1, 1, 2])), *draw.sample(_NUMBERS, 2)]
-    sentences += draw.sample(_OTHERS, 2)
-    for slot in "{mention}", "{repeated}":
-        sentences += [draw.choice(_MENTIONS).format(slot) for _ in range(draw.choice([0, 0, 1, 2, 3]))]
-    if draw.random() < 0.3:
-        sentences += [f"We noted {slot} down." for slot in ("{phone}", "{card}") if slot in "".join(sentences)]
-    draw.shuffle(sentences)
+    return [_Writer(random.Random(number)).example() for number in range(count)]
+
+
+class _Writer:
+    def __init__(self, draw: random.Random) -> None:
+        self._draw = draw
+
+    def example(self) -> Example:
+        statements = [*self._person(), *self._personal_number(), *self._harmless()]
+        self._draw.shuffle(statements)
+        text, spans = "", []
+        for lead_in, value, kind in statements:
+            opening = f"{self._words(0, 3)} {lead_in}".strip()
+            text += opening and f"{opening[0].upper()}{opening[1:]} "
+            if kind:
+                spans.append(Span(len(text), KINDS.index(kind), len(text) + len(value)))
+            text += value + self._draw.choice(["", "", f" {self._words(1, 2)}", f", {self._words(1, 2)}"])
+            text += self._draw.choice([". ", ". ", ".\n", "\n", "!! ", " | "])
+        return text, spans
+
+    def _person(self) -> list[tuple]:
+        """Someone who is introduced once, by a cue or by a mailbox, and may be mentioned again without."""
+        name = self._words(1, 2).title()
+        mailbox = f"{name.replace(' ', '.')}@{self._words(1, 1)}.example".lower()
+        introduction = self._plain(mailbox, "email") if self._draw.random() < 0.12 else self._announced(name, "name")
+        mentions = (self._draw.choice([name, *name.split()]) for _ in range(self._draw.choice([0, 1, 1, 2, 3])))
+        return [introduction, *(self._plain(mention, "name") for mention in mentions)]
+
+    def _personal_number(self) -> list[tuple]:
+        kind = self._draw.choice(["phone", "phone", "card", "ip"])
+        if kind == "ip":
+            return [self._plain(".".join(str(self._draw.randrange(256)) for _ in range(4)), kind)]
+        number = self._digits(*_PHONE_FORMS) if kind == "phone" else self._card_like(self._draw.randrange(2))
+        return [self._announced(number, kind), self._plain(number, kind)][: self._draw.randint(1, 2)]
+
+    def _harmless(self) -> list[tuple]:
+        """Things that look like personal data: repeated proper nouns, lists, headings and long numbers."""
+        nouns = [self._words(1, 3).title()] * self._draw.choice([1, 1, 2, 3, 4])
+        words = self._draw.choices([*self._words(9, 9).split(), *filter(None, _NEUTRAL)], k=self._draw.randint(4, 14))
+        heading = self._draw.choice([" ", " ", ", "]).join(words)
+        heading = self._draw.choice([heading.title(), heading.title(), heading.upper()])
+        others = self._draw.sample([heading, self._card_like(1), self._words(1, 2).title()], 2)
+        return [self._plain(value) for value in (*nouns, *others, self._digits(*_NUMBER_FORMS))]
+
+    def _announced(self, value: str, kind: str) -> tuple:
+        return self._draw.choice(_CUES[kind]), value, kind
+
+    def _plain(self, value: str, kind: str | None = None) -> tuple:
+        return self._draw.choice(_NEUTRAL), value, kind
+
+    def _card_like(self, check_error: int) -> str:
+        body = self._digits("#" * 15)
+        number = body + str((check_error - luhn_sum(body + "0")) % 10)
+        return self._draw.choice(["", "", " ", "-"]).join(re.findall("....", number))
 
-    def digits(form: str) -> str:
-        return re.sub("#", lambda _: draw.choice(string.digits), form)
+    def _digits(self, *forms: str) -> str:
+        return re.sub("#", lambda _: self._draw.choice(string.digits), self._draw.choice(forms))
 
-    def card_like(check_error: int) -> str:
-        body = digits("#" * 15)
-        number = body + str((check_error - luhn_sum(body + "0")) % 10)
-        return draw.choice(["", "", " ", "-"]).join(re.findall("....", number))
-
-    fillings = {
-        "name": (name, "name"),
-        "mention": (draw.choice([name, *name.split()]), "name"),
-        "email": (f"{first}.{last}@{_word(draw)}.example".lower(), "email"),
-        "phone": (digits(draw.choice(_PHONE_FORMS)), "phone"),
-        "card": (card_like(draw.randrange(2)), "card"),
-        "serial": (card_like(1), None),
-        "ip": (".".join(str(draw.randrange(256)) for _ in range(4)), "ip"),
-        "repeated": (draw.choice([thing, thing, f"{thing} {_word(draw)}"]), None),
-    }
-    text, spans = "", []
-    for literal, slot, _, _ in string.Formatter().parse(" ".join(sentences).replace("\n ", "\n")):
-        text += literal
-        if slot:
-            fillings["thing"] = " ".join(_word(draw) for _ in range(draw.choice([1, 1, 2, 3]))), None
-            fillings["filler"] = f"{_word(draw)} {_word(draw)}".lower(), None
-            fillings["number"] = digits(draw.choice(_NUMBER_FORMS)), None
-            filling, kind = fillings[slot]
-            spans += [Span(len(text), KINDS.index(kind), len(text) + len(filling))] if kind else []
-            text += filling
-    return text, spans
-
-
-def _word(draw: random.Random) -> str:
-    return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 10))).title()
+    def _words(self, fewest: int, most: int) -> str:
+        lengths = [self._draw.randint(3, 10) for _ in range(self._draw.randint(fewest, most))]
+        return " ".join("".join(self._draw.choices(string.ascii_lowercase, k=length)) for length in lengths)

@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from tieout.llm.arrays import HashSet, Lists, offsets_of, ranges, runs_of
+from tieout.llm.arrays import GOLDEN, HashSet, Lists, offsets_of, ranges, runs_of
 from tieout.llm.pii.patterns import KINDS, Span
 from tieout.llm.tokens import code_points, hash_slices, marked_words
 
@@ -22,16 +22,24 @@ _LINE_BREAK, _BLANK, _SIGN_COUNT = 0, 1, len(_SIGNS) + 1
 # Shapes: no token; lower-case, capitalised and upper-case words; then numbers by their length.
 _NUMBER_SHAPES = np.array([0, 4, 5, 6, 7, 8, 9, 9, 9, 10, 10, 10, 10, 11])
 _SHAPES = 12
+_LONG_RUN = 4
 _GAPS = 3 * _SIGN_COUNT**2
 _WORDS = MOST_WORDS + 1
-_TEMPLATE_SIZES = [_SHAPES * LABELS, 2 * _GAPS, 2 * _GAPS, _WORDS, 6 * _WORDS, 2 * _WORDS, *[3 * _SHAPES**2] * 2]
-FEATURE_COUNT = sum(_TEMPLATE_SIZES)
+_TEMPLATE_SIZES = [_SHAPES * LABELS, 2 * _GAPS, 2 * _GAPS, _WORDS, 6 * _WORDS, 6 * _WORDS, *[3 * _SHAPES**2] * 2, 4]
+_OFFSETS = offsets_of(_TEMPLATE_SIZES)
+
+# How far each feature's weight is expected to stray from 0. Known cue words and long runs are decisive, whereas
+# capitals and punctuation also abound in headings and junk.
+FEATURE_SCALES = np.full((_OFFSETS[-1], 1), 0.5, np.float32)
+FEATURE_SCALES[np.r_[: _OFFSETS[1]]] = 1
+FEATURE_SCALES[np.r_[_OFFSETS[4] + 6 : _OFFSETS[5], _OFFSETS[5] + 6 : _OFFSETS[6], _OFFSETS[8] + 2 : _OFFSETS[9]]] = 3
 
 
 class Tokens:
     """The runs of letters and digits that may be personal data: capitalised words, numbers and pattern matches.
 
-    Other words only serve as their context. ``starts`` and ``ends`` count code points through all the texts.
+    Other words only serve as their context: ``cues`` hashes the word, and the two words, before each token.
+    ``starts`` and ``ends`` count code points through all the texts.
     """
 
     def __init__(self, texts: pa.Array, matches: Sequence[Sequence[Span]]) -> None:
@@ -45,7 +53,8 @@ class Tokens:
         self._places = np.flatnonzero((self._classes[self._all.starts] != _LOWER) | (matched > 0))
         self.starts, self.ends, self.matched = (column[self._places] for column in (*self._all[1:3], matched))
         self.text = np.searchsorted(self.text_offsets, self.starts, "right") - 1
-        self.words, self.words_before = self._words_at(0), [self._words_at(-1), self._words_at(-2)]
+        self.words, previous = self._words_at(0), self._words_at(-1)
+        self.cues = [previous, previous + self._words_at(-2) * GOLDEN]
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """Each token's label, if every text has just these spans."""
@@ -53,26 +62,28 @@ class Tokens:
 
     def features(self, vocabulary: HashSet) -> np.ndarray:
         """One feature per template (row) and token (column)."""
-        word, previous, second = (_numbers_in(vocabulary, words) for words in (self.words, *self.words_before))
+        word, previous, previous_two = (_numbers_in(vocabulary, words) for words in (self.words, *self.cues))
         (gap, pause), (next_gap, next_pause) = self._gaps_before(0), self._gaps_before(1)
         shape, is_number = self._shapes_at(0), self._classes[self.starts] == _DIGIT
+        run_lengths = runs_of(np.cumsum(~self.follows_closely()), is_number)[1]
         templates = [
             shape * LABELS + self.matched,
             gap * 2 + is_number,
             next_gap * 2 + is_number,
             word,
             (previous * 3 + pause) * 2 + is_number,
-            second * (pause == 0) * 2 + is_number,
+            (previous_two * 3 + pause) * 2 + is_number,
             (self._shapes_at(-1) * _SHAPES + shape) * 3 + pause,
             (self._shapes_at(1) * _SHAPES + shape) * 3 + next_pause,
+            np.repeat(run_lengths > _LONG_RUN, run_lengths) * 2 + is_number,
         ]
-        return np.array(templates) + offsets_of(_TEMPLATE_SIZES)[:-1, None]
+        return np.array(templates) + _OFFSETS[:-1, None]
 
     def follows_closely(self) -> np.ndarray:
-        """Whether each token could go on with the one before: at most two signs apart, and no comma or line break."""
+        """Whether each token could go on with the one before: after one sign on the same line, or a bracket."""
         first, last, width = self._signs_before(0)
-        adjacent = np.diff(self._places, prepend=-2) == 1
-        return adjacent & (width <= 2) & (first != _LINE_BREAK) & (last != _LINE_BREAK) & (first != _SIGNS.index(","))
+        adjacent = (np.diff(self._places, prepend=-2) == 1) & (last != _LINE_BREAK)
+        return adjacent & (width <= 1 + (first == _SIGNS.index(")")))
 
     def chain_edges(self) -> np.ndarray:
         later = np.flatnonzero(self.follows_closely())
@@ -129,9 +140,9 @@ class Tokens:
         return first * between, last * between, np.where(between, end - start, 1)
 
     def _gaps_before(self, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """The signs in detail, and coarsely: 0 after a blank, 1 after punctuation and a blank, 2 if written solid."""
+        """The signs in detail, and coarsely: 0 after a blank, 1 after one sign and white space, and 2 otherwise."""
         first, last, width = self._signs_before(step)
-        pause = np.where(first == _BLANK, 0, 1 + (last > _BLANK))
+        pause = np.where(first == _BLANK, 0, 1 + ((last > _BLANK) | (width > 2)))
         return (first * _SIGN_COUNT + last) * 3 + np.minimum(width, 3) - 1, pause
 
 

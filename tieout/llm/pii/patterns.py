@@ -16,7 +16,7 @@ _ANY_SIGN = re.compile(r"[0-9@]")
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``. ``kind`` is a position in ``KINDS``, so spans sort by start and kind."""
+    """Code points from ``start`` up to ``end``. ``kind`` is a position in ``KINDS``. Spans sort by start and kind."""
 
     start: int
     kind: int

@@ -16,7 +16,7 @@ import numpy as np
 
 from tieout.llm.arrays import HashSet
 from tieout.llm.fitting import Weights, feature_sums, maximize, node_scores, softmax
-from tieout.llm.pii.features import FEATURE_COUNT, LABELS, MOST_WORDS, Tokens
+from tieout.llm.pii.features import FEATURE_SCALES, LABELS, MOST_WORDS, Tokens
 from tieout.llm.pii.patterns import KINDS
 
 # A fixed number, so that a document's result doesn't depend on which others are processed with it.
@@ -59,13 +59,13 @@ class SkipChain:
             given, free = graph.infer(weights, given_labels), graph.infer(weights)
             nodes, chain, skip = (one - other for one, other in zip(given, free))
             return [
-                feature_sums(graph.features, nodes[1:LABELS], FEATURE_COUNT),
+                feature_sums(graph.features, nodes[1:LABELS], len(FEATURE_SCALES)) * FEATURE_SCALES,
                 _SEEN_BY_NEIGHBOURS.T @ chain @ _SEEN_BY_NEIGHBOURS,
                 skip[_DISAGREE].sum(),
                 nodes[LABELS:, graph.first_mentions].sum(),
             ]
 
-        shapes = [(FEATURE_COUNT, len(KINDS)), (LABELS, LABELS), (), ()]
+        shapes = [(len(FEATURE_SCALES), len(KINDS)), (LABELS, LABELS), (), ()]
         return cls(vocabulary, maximize(gradient_of, shapes, steps, rate=0.6, decay=0.03))
 
     def decode(self, tokens: Tokens) -> np.ndarray:
@@ -84,7 +84,7 @@ class _Graph:
         """The marginals of the tokens' states, and the expected pairs of states on chain edges and on skip edges."""
         by_feature, by_neighbour, disagreement, unintroduced = weights
         scores = np.zeros((len(_LABEL_OF_STATE), self.features.shape[1]), np.float32)
-        scores[1:LABELS] = _PRIOR + node_scores(by_feature, self.features)
+        scores[1:LABELS] = _PRIOR + node_scores(by_feature * FEATURE_SCALES, self.features)
         scores[LABELS:] = _RULED_OUT
         scores[LABELS:, self._skips[1]], scores[LABELS:, self.first_mentions] = 0, unintroduced
         edge_weights = [_SEEN_BY_NEIGHBOURS @ by_neighbour @ _SEEN_BY_NEIGHBOURS.T, disagreement * _DISAGREE]
@@ -121,8 +121,8 @@ def propagate(
 
 
 def _common_words(tokens: Tokens) -> HashSet:
-    """The words that most texts have. Rare ones, such as the names in the examples, would be learned by heart."""
-    seen = np.stack([np.concatenate([tokens.words, *tokens.words_before]), np.tile(tokens.text, 3).astype(np.uint64)])
+    """The words and cues that most texts have. Rare ones, such as the examples' names, would be learned by heart."""
+    seen = np.stack([np.concatenate([tokens.words, *tokens.cues]), np.tile(tokens.text, 3).astype(np.uint64)])
     words, counts = np.unique(np.unique(seen, axis=1)[0], return_counts=True)
     commonest = np.argsort(-counts, kind="stable")[:MOST_WORDS]
     return HashSet(words[commonest[counts[commonest] >= _LEAST_WORD_COUNT]])
