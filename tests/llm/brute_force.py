@@ -54,7 +54,7 @@ def shingle_set(tokens: Sequence, width: int) -> set[tuple]:
 
 def similar_pairs(sets: Mapping[Hashable, set], threshold: float) -> list[tuple]:
     pairs = combinations(sets.items(), 2)
-    return [(one, other) for (one, a), (other, b) in pairs if (both := len(a & b)) / (len(a) + len(b) - both) >= threshold]
+    return [(one, other) for (one, a), (other, b) in pairs if len(a & b) / len(a | b) >= threshold]
 
 
 def least_members(nodes: Iterable, links: Iterable[tuple]) -> dict:

@@ -17,7 +17,8 @@ def test_items_of_all_sizes_are_found_in_long_documents(spark, either_size):
     texts = {}
     for doc_id in range(120):
         item = items[doc_id % len(items)]
-        planted = draw.choice([item, item.upper().replace(" ", ",\n“"), edited(item, doc_id, 1), item[: len(item) // 3], ""])
+        reformatted = item.upper().replace(" ", ",\n“")
+        planted = draw.choice([item, reformatted, edited(item, doc_id, 1), item[: len(item) // 3], ""])
         texts[doc_id] = f"{prose(doc_id, draw.choice([0, 7, 3000]))} {planted} {prose(-doc_id, draw.choice([0, 500]))}"
     texts[500] = f"{prose('long', 200_000)} {items[3]}"
     found = contained_items(documents(spark, texts), benchmark(spark, items)).collect()

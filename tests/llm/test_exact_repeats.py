@@ -42,7 +42,8 @@ def test_repeated_bytes_match_brute_force(spark, either_size, threshold):
     texts = overlapping_texts(threshold)
     found = by_id(remove_repeated_bytes(documents(spark, texts), threshold))
     assert {key: (row.spans, row.kept) for key, row in found.items()} == brute_force.repeated_bytes(texts, threshold)
-    assert all(row.n_bytes == len((texts[key] or "").encode()) == row.n_removed + len(row.kept) for key, row in found.items())
+    for key, row in found.items():
+        assert row.n_bytes == len((texts[key] or "").encode()) == row.n_removed + len(row.kept)
 
 
 @pytest.mark.parametrize("window", [13, 2])

@@ -66,7 +66,8 @@ def test_recall_of_embedding_neighbours(spark, sample_root):
 
 
 def test_main_text_of_pages_is_their_article(spark, sample):
-    articles = {key: re.search("(?s)<article>.*</article>", page)[0] for key, page in column(sample, "pages", "html").items()}
+    pages = column(sample, "pages", "html")
+    articles = {key: re.search("(?s)<article>.*</article>", page)[0] for key, page in pages.items()}
     expected = {key: " ".join(html.unescape(re.sub("<[^>]*>", " ", text)).split()) for key, text in articles.items()}
     assert {key: row.text for key, row in by_id(jobs.html_extraction(spark, sample)).items()} == expected
 
@@ -99,7 +100,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         survivors.append(sorted(row.doc_id for row in docs.select("doc_id").collect() if row.doc_id not in clean))
     assert survivors == [[4, 5, 6, 7, 8], [4, 6, 7, 8], [4, 7, 8], [4, 7]]
     kept = {key: (row.text, row.n_chars) for key, row in by_id(docs).items()}
-    assert kept == {key: (text, len(text)) for key, text in (clean | {4: f"{story}\n{footer}", 7: prose(7, 60)}).items()}
+    expected = clean | {4: f"{story}\n{footer}", 7: prose(7, 60)}
+    assert kept == {key: (text, len(text)) for key, text in expected.items()}
 
     mixed = corpus_pipeline.mix_to_target_weights(spark, docs, str(tmp_path))
     assert Counter(corpus_pipeline.run(spark, str(tmp_path)).collect()) == Counter(mixed.collect()) != Counter()

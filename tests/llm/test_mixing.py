@@ -38,21 +38,22 @@ def test_sources_reach_their_weights_by_poisson_counts_in_shuffled_order(spark,
     assert all(0 <= row["copy"] < row.n_copies == copies[row.doc_id] for row in mixed)
     assert len({(row.doc_id, row["copy"]) for row in mixed}) == len(mixed)
     frequency = Counter(copies[doc_id] for doc_id in range(6000))
-    assert [frequency[count] / 6000 for count in range(5)] == pytest.approx([poisson(71 / 60, n) for n in range(5)], abs=0.02)
+    assert all(frequency[count] / 6000 == pytest.approx(poisson(71 / 60, count), abs=0.02) for count in range(5))
     assert [row.shuffle_key for row in mixed] == sorted(row.shuffle_key for row in mixed)
     assert abs(np.corrcoef([row.doc_id for row in mixed], range(len(mixed)))[0, 1]) < 0.03
 
 
 def test_result_depends_on_the_seed_and_not_on_partitioning(spark):
     docs = sourced(spark, [(number, "ab"[number % 10 == 0], "text") for number in range(300)])
-    first, again, other = (mix_sources(docs.repartition(n), seed=seed).collect() for n, seed in [(1, 0), (7, 0), (1, 1)])
+    runs = [(1, 0), (7, 0), (1, 1)]
+    first, again, other = (mix_sources(docs.repartition(parts), seed=seed).collect() for parts, seed in runs)
     assert first == again != other
     assert {row.source: row.target_weight for row in first} == pytest.approx({"a": 0.75, "b": 0.25})
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a", "x" * 10**6), (2, "a", None), (2, "a", None), (None, "a", "x"), (3, "blank", ""), (4, "blank", None)]
-    docs = sourced(spark, rows)
+    rows = [(1, "a", "x" * 10**6), (2, "a", None), (2, "a", None), (None, "a", "x")]
+    docs = sourced(spark, [*rows, (3, "blank", ""), (4, "blank", None)])
     mixed = mix_sources(docs, epochs=20)
     assert sorted(mixed.columns) == sorted({*docs.columns, *ADDED_COLUMNS})
     found = mixed.groupBy("doc_id", "n_copies", "rate", "row").count().collect()

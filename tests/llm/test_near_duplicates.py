@@ -72,7 +72,8 @@ def test_similar_documents_by_hand(spark):
     rows = [(1, "a b c d e f g h"), (2, "a b c d e f g h i"), (3, "a b c d e f g h i j"), (3, "a b c d e f g h i j")]
     rows += [(None, "a b c d e f g h"), (5, long), (6, edited(long, 0, 50)), (7, f"{long[:9000]} {prose(7, 5000)}")]
     found = Counter(map(tuple, similar_documents(documents(spark, rows)).collect()))
-    assert found == Counter([(1, 1, 1), (2, 1, 2), (3, 1, 1), (3, 1, 1), (None, None, 0), (5, 5, 1), (6, 5, 1), (7, 7, 0)])
+    chain = [(1, 1, 1), (2, 1, 2), (3, 1, 1), (3, 1, 1)]
+    assert found == Counter([*chain, (None, None, 0), (5, 5, 1), (6, 5, 1), (7, 7, 0)])
 
 
 def test_similar_lines_match_brute_force(spark, either_size):

@@ -46,9 +46,9 @@ def test_recall_against_brute_force_with_a_crowded_bucket(spark, either_size):
 
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
-    sound = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (5, [1.0, 3.0]), (2, [4.0, 0.0]), (9, [1.0, 2.0**100]), (7, [1.0] * 5000)]
+    sound = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (5, [1.0, 3.0]), (2, [4.0, 0.0]), (9, [1.0, 2.0**100])]
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
-    vectors = embeddings(spark, [*sound, *enumerate(unsound, 10), (None, [1.0, 0.0])])
+    vectors = embeddings(spark, [*sound, (7, [1.0] * 5000), *enumerate(unsound, 10), (None, [1.0, 0.0])])
     found = sorted(map(tuple, nearest_neighbours(vectors, vectors).collect()))
     assert found[:3] == [(0, 1, 2, 3.0), (0, 2, 5, 3.0), (0, 3, 9, 2.0**100)]
     assert [row[0] for row in found] == sorted([0, 2, 5, 9] * 3)

@@ -23,7 +23,8 @@ LAYOUTS = {
         <div class="ad-slot">{ASIDE}</div><form><label>Mail</label><button>Join</button></form></article>
         <section id="comments"><h2>Replies</h2>{f"<article><p>{ASIDE}</p></article>" * 9}</section></main>
         <aside><p>{ASIDE}</p></aside><footer>{ASIDE}</footer>""",
-    "named": f"""<div id="cookieBanner"><p>{ASIDE}</p></div><div class="page has-sidebar"><div class=topMenu>{LINKS}</div>
+    "named": f"""<div id="cookieBanner"><p>{ASIDE}</p></div>
+        <div class="page has-sidebar"><div class=topMenu>{LINKS}</div>
         <div class="entry-content">{STORY}<p style="display: none">{ASIDE}</p></div>
         <div class="comment-list"><div><p>{ASIDE}</p><p>{ASIDE}</p></div></div><div class="widget">{ASIDE}</div></div>
         <div role=contentinfo>All rights reserved</div>""",

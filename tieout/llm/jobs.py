@@ -90,7 +90,8 @@ def _count_of(kind: str, spans: str) -> Column:
 
 
 def _listed(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _is_held_out() -> Column:

@@ -50,7 +50,8 @@ def remove_similar_lines(
     similarity = Similarity(partial(character_shingles, width=shingle_characters), threshold)
     bands, rows = banding(threshold, recall)
     text = F.when(F.col("text").isNotNull(), valid_text()).alias("text")
-    kept = run_steps(docs.sparkSession, lambda: _kept_lines(docs.select(doc_id(), text).dropna(), similarity, bands, rows))
+    texts = docs.select(doc_id(), text).dropna()
+    kept = run_steps(docs.sparkSession, lambda: _kept_lines(texts, similarity, bands, rows))
 
     joined = docs.select(doc_id(), text, F.struct(F.lit(0), *carry).alias("carried")).join(kept, "doc_id", "left")
     if drop_blank:

@@ -13,6 +13,8 @@ from tieout.operators.joins import join_per_key, null_safe_join
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import local_lookup
 
+type Weights = Mapping[str | None, float]
+
 ADDED_COLUMNS = ("target_weight", "rate", "n_copies", "copy", "shuffle_key")
 
 # Where a source is repeated more often than this, the copies of one document are made by several tasks.
@@ -21,7 +23,7 @@ COPIES_PER_TASK = 1024
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | None = None,
+    weights: Weights | None = None,
     temperature: float = 2.0,
     epochs: float = 1.0,
     size: Column | None = None,
@@ -61,7 +63,7 @@ def mix_sources(
     rates = _rates(materialize(rows.groupBy("source").agg(F.sum("size").alias("size"))), weights, temperature, epochs)
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
     n_copies = F.col("fewest") + F.array_size(F.filter("cumulative", lambda below: below < uniform))
-    counted = join_per_key(rows, rates, ["source"]).select("row", "draw", "target_weight", "rate", n_copies.alias("n_copies"))
+    counted = join_per_key(rows, rates, ["source"]).withColumn("n_copies", n_copies)
     copies = _replicate(counted, spread=not rates.where(F.col("rate") > COPIES_PER_TASK).isEmpty())
     keyed = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy"))
     return keyed.select("row.*", *ADDED_COLUMNS).orderBy("shuffle_key")
@@ -82,7 +84,7 @@ def poisson_table(mean: float) -> tuple[int, np.ndarray]:
     return fewest, cumulative / cumulative[-1]
 
 
-def _rates(sizes: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, epochs: float) -> DataFrame:
+def _rates(sizes: DataFrame, weights: Weights | None, temperature: float, epochs: float) -> DataFrame:
     sizes = sizes.where(F.col("size") > 0)
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
     if weights is None:

@@ -18,7 +18,7 @@ PROBES_PER_TABLE = 128
 
 @dataclass(frozen=True)
 class HashTables:
-    """``tables`` tables, each keyed by ``hashes`` cells of size ``width``, in which a query visits ``probes`` buckets."""
+    """Tables that are each keyed by ``hashes`` cells of a ``width``, in which a query visits ``probes`` buckets."""
 
     width: float
     hashes: int

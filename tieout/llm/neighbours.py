@@ -75,7 +75,7 @@ def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k:
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("vector")
-    typed = rows.select(F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>")).toDF("id", "vector")
     sound = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
     return typed.where(F.col("id").isNotNull() & sound).groupBy("id").agg(F.min(vector).alias("vector"))
 
@@ -84,8 +84,8 @@ def _fit(vectors: DataFrame, sample: DataFrame, k: int, recall: float, tables: i
     """The most selective tables, and the fewest probes, with which the sample finds enough of its neighbours."""
     truth = _search(vectors, sample, k, None).join(sample.toDF("query_id", "query"), "query_id")
     pairs = vectors.toDF("vec_id", "vector").join(F.broadcast(truth), "vec_id")
-    per_query = pairs.groupBy("query_id", "query").agg(F.collect_list("vector").alias("near"), F.max("score").alias("radius"))
-    cases = [(np.array(row.query), np.array(row.near), row.radius) for row in per_query.collect()]
+    per_query = pairs.groupBy("query_id", "query").agg(F.collect_list("vector"), F.max("score"))
+    cases = [(np.array(query), np.array(near), radius) for _, query, near, radius in per_query.collect()]
     radii = [radius for _, _, radius in cases if 0 < radius < math.inf]
     width = _WIDTH_IN_RADII * float(np.quantile(radii, 0.9)) if radii else 1.0
     every_probe = tables * PROBES_PER_TABLE

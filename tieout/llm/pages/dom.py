@@ -39,7 +39,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
-      | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]){_ATTRIBUTES}(?:(?<=/)>|.*?(?:</\1\b[^>]*+>?|\Z))
+      | (script|style|title|textarea|noscript|template|iframe)(?=[\s/>]){_ATTRIBUTES}
+        (?:(?<=/)>|.*?(?:</\1\b[^>]*+>?|\Z))
       | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?
       | [!?/][^>]*+>?
     )""",

@@ -32,14 +32,15 @@ class _Page:
     def _article(self) -> str:
         if self._style != "bare" and self._draw.random() < 0.15:
             return self._loose_article()
-        blocks = [self._draw.choice([self._paragraph(), self._block()]), *(self._block() for _ in range(self._draw.choice([0, 1, 2, 4, 7, 12])))]
+        blocks = [self._draw.choice([self._paragraph(), self._block()])]
+        blocks += [self._block() for _ in range(self._draw.choice([0, 1, 2, 4, 7, 12]))]
         if self._style != "bare":
             for insert in self._advert, self._sidebar, self._form, self._hidden, self._notice, self._menu:
                 blocks.insert(self._draw.randint(0, len(blocks)), self._some(insert(), chance=0.12))
             blocks.append(self._some(self._footer(), self._comments(), chance=0.2))
-        body = self._draw.choice(["{}", "{}", "<div>{}</div>", '<section class="text">{}</section>']).format("".join(blocks))
+        body = self._draw.choice(["{}", "{}", "<div>{}</div>", '<section class="text">{}</section>'])
         headings = ["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "", "<header><h1>{}</h1></header>"]
-        content = self._draw.choice(headings).format(self._words(1, 10)) + body
+        content = self._draw.choice(headings).format(self._words(1, 10)) + body.format("".join(blocks))
         if self._style == "semantic":
             return self._element(self._draw.choice(["article", "article", "main"]), _YES, content)
         return self._element("div", _YES + self._name("content"), content)
@@ -47,7 +48,8 @@ class _Page:
     def _loose_article(self) -> str:
         """A headline and paragraphs that have no element of their own around them."""
         paragraphs = (self._words(1, self._draw.choice([3, 80, 80])) for _ in range(self._draw.randint(1, 8)))
-        return self._element("h1", _YES, self._words(1, 10)) + "".join(self._element("p", _YES, text) for text in paragraphs)
+        headline = self._element("h1", _YES, self._words(1, 10))
+        return headline + "".join(self._element("p", _YES, text) for text in paragraphs)
 
     def _block(self) -> str:
         return self._draw.choice(
@@ -76,7 +78,8 @@ class _Page:
 
     def _sidebar(self) -> str:
         teaser = self._element(self._item_tag(), "", f"<h3>{self._link()}</h3>{self._aside_text()}")
-        return self._part("sidebar", self._some(f"<h3>{self._words(1, 3)}</h3>", self._aside_text(), teaser, self._links()))
+        heading = f"<h3>{self._words(1, 3)}</h3>"
+        return self._part("sidebar", self._some(heading, self._aside_text(), teaser, self._links()))
 
     def _comments(self) -> str:
         if self._style == "bare":

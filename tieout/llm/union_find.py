@@ -43,7 +43,7 @@ def components(links: DataFrame, level: int = 0) -> DataFrame:
         return roots
     chosen = materialize(roots.groupBy("id").agg(F.min("component").alias("root")))
     disputed = join_per_key(roots, chosen, ["id"]).where(F.col("component") != F.col("root"))
-    above = components(disputed.select(F.col("component").alias("id"), F.col("root").alias("other")).distinct(), level + 1)
+    above = components(disputed.select("component", "root").distinct().toDF("id", "other"), level + 1)
     resolved = lookup(chosen, above.withColumnRenamed("id", "root"), ["root"], "left")
     return materialize(resolved.select("id", F.coalesce("component", "root").alias("component")))
 
