@@ -10,12 +10,16 @@ from tieout.operators.entries import (
     SOURCE,
     TARGET,
     entries,
+    has_rows,
+    has_variance,
     on_side,
     side_entries,
     side_sums,
+    sum_names,
+    with_variances,
     with_zero_measures,
 )
-from tieout.operators.joins import lookup, narrow_to, null_safe_join
+from tieout.operators.joins import flag_suspects, narrow_to
 from tieout.operators.running import running_totals
 from tieout.sales import ARRIVAL, DAY, ITEM, MEASURES, VARIANCES
 from tieout.sources.scratch import materialize
@@ -54,13 +58,18 @@ def classify_breaks(rows: DataFrame) -> DataFrame:
 
 
 def surplus_loads(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The loads that wrote a row more often than the source holds it. The earliest copies are the good ones."""
+    """The loads that wrote a row more often than the source holds it. The earliest copies are the good ones.
+
+    One pass finds the rows with too many copies. A second counts those by load, and all others only by day and load.
+    """
     rows = with_zero_measures(entries(source, target, carry=[ARRIVAL]))
     overloaded = row_copies(rows).where("source_count > 0 AND target_count > source_count")
-    suspects = narrow_to(rows, overloaded, _ROW).withColumn("loaded_at", F.when(on_side(TARGET), F.col(ARRIVAL.name)))
-    per_load = side_sums(suspects, [*_ROW, "loaded_at"]).select(*_ROW, "loaded_at", "source_rows", "target_rows")
+    values = {name: F.when(F.col("suspect"), F.col(name)) for name in _ROW if name != DAY}
+    loaded_at = F.when(on_side(TARGET), F.col(ARRIVAL.name))
+    flagged = flag_suspects(rows, overloaded, _ROW).withColumns(values | {"loaded_at": loaded_at})
+    per_load = materialize(side_sums(flagged, ["suspect", *_ROW, "loaded_at"]).drop(*sum_names()))
     surplus = (
-        running_totals(per_load, _ROW, ["loaded_at"], ["source_rows", "target_rows"])
+        running_totals(per_load.where("suspect"), _ROW, ["loaded_at"], ["source_rows", "target_rows"])
         .withColumn("copies", F.least("target_rows", F.expr("running_target_rows - total_source_rows")))
         .where("total_source_rows > 0 AND copies > 0")
         .groupBy(DAY, "loaded_at")
@@ -69,17 +78,26 @@ def surplus_loads(source: DataFrame, target: DataFrame) -> DataFrame:
             *(F.sum(F.col("copies") * F.col(name)).cast(AMOUNT_SUM).alias(f"surplus_{name}") for name in MEASURES),
         )
     )
-    loads = rows.where(on_side(TARGET)).groupBy(DAY, F.col(ARRIVAL.name).alias("loaded_at"))
-    return loads.agg(F.count("*").alias("load_rows")).join(surplus, [DAY, "loaded_at"])
+    loads = per_load.groupBy(DAY, "loaded_at").agg(F.sum("target_rows").alias("load_rows"))
+    return loads.join(surplus, [DAY, "loaded_at"])
 
 
 def unsettled_loads(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The breaks with a target row equal to one of the item's unsettled rows, and those rows' ``statuses``."""
-    unsettled = with_zero_measures(side_entries(source, SOURCE, carry=[_STATUS], excluded=True))
-    unsettled = unsettled.where(on_side(EXCLUDED))
-    loaded = narrow_to(with_zero_measures(side_entries(target, TARGET)), unsettled, _ROW).select(*_ROW).distinct()
-    statuses = F.array_join(F.sort_array(F.collect_set(F.coalesce(_STATUS.name, F.lit("(null)")))), "|")
-    taken_in = materialize(lookup(unsettled, loaded, _ROW).groupBy(*ITEM).agg(statuses.alias("statuses")))
-    sums = {f"unsettled_{name}": total(F.when(on_side(EXCLUDED), F.col(name))) for name in MEASURES}
-    found = breaks(narrow_to(entries(source, target, excluded=True), taken_in, ITEM), **sums)
-    return null_safe_join(found, taken_in, ITEM).select(*ITEM, "statuses", *sums, *VARIANCES)
+    """The breaks with a target row equal to one of the item's unsettled rows, and those rows' ``statuses``.
+
+    The items that have unsettled rows are summed by row value, where equal rows meet, and then by item.
+    """
+    sold = side_entries(source, SOURCE, carry=[_STATUS], excluded=True)
+    stacked = sold.unionByName(side_entries(target, TARGET), allowMissingColumns=True)
+    rows = with_zero_measures(narrow_to(stacked, sold.where(on_side(EXCLUDED)), ITEM))
+    unsettled = {f"unsettled_{name}": F.sum(F.when(on_side(EXCLUDED), F.col(name))) for name in MEASURES}
+    status = F.when(on_side(EXCLUDED), F.coalesce(_STATUS.name, F.lit("(null)")))
+    per_value = side_sums(rows, _ROW, statuses=F.collect_set(status), **unsettled)
+    taken_in = F.array_distinct(F.flatten(F.collect_set(F.when(has_rows(TARGET), F.sort_array("statuses")))))
+    per_item = per_value.groupBy(*ITEM).agg(
+        F.sort_array(taken_in).alias("statuses"),
+        *(F.sum(name).alias(name) for name in sum_names()),
+        *(total(name).alias(name) for name in unsettled),
+    )
+    found = with_variances(per_item).where(has_variance() & (F.array_size("statuses") > 0))
+    return found.select(*ITEM, F.array_join("statuses", "|").alias("statuses"), *unsettled, *VARIANCES)

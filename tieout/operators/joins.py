@@ -1,11 +1,13 @@
 """Joins that hold up when one key has a large share of the rows.
 
-A side is broadcast only if the calendar bounds it or its size has been measured. When it is too large, both
-sides are shuffled, and the rows of each busy key are spread over all partitions.
+A side is broadcast only if the calendar bounds it or its size has been measured. When it is too large, the busy
+keys are split off and joined by broadcast, and only the other rows are shuffled. If even the busy keys' rows are too
+large for that, those keys are salted.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ from tieout.sources.scratch import materialize
 BUSY_KEY_ROWS = 100_000
 BUSY_KEY_SAMPLE = 0.001
 MOST_BUSY_KEYS = 10_000
+BUSY_ROWS_BYTES = 16 * 2**20
+
+# A Bloom filter is a table of at most so many 64-bit words.
+BLOOM_WORDS = 2**21
 
 
 def broadcast_days(per_day: DataFrame) -> DataFrame:
@@ -58,6 +64,9 @@ def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     sampled = rows.select(key_hash.alias("key")).sample(BUSY_KEY_SAMPLE, seed=0).groupBy("key").count()
     busiest = sampled.where(F.col("count") >= BUSY_KEY_ROWS * BUSY_KEY_SAMPLE).orderBy(F.desc("count"))
     is_busy = key_hash.isin([key for key, _ in busiest.take(MOST_BUSY_KEYS)])
+    if _measured_bytes(table.where(is_busy)) <= BUSY_ROWS_BYTES:
+        busy = null_safe_join(rows.where(is_busy), F.broadcast(table.where(is_busy)), keys, how)
+        return busy.unionByName(null_safe_join(rows.where(~is_busy), table, keys, how))
     salts = F.when(is_busy, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -69,14 +78,28 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     return join_per_key(rows, materialize(per_key), keys, how)
 
 
-def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep all rows of the suspects' keys, so that a costly step runs on a small part of a table.
+def flag_suspects(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``suspect``, which is true on all rows of the suspects' keys and on all rows of a few other keys.
 
-    Only a 64-bit hash of each key travels. A collision lets all rows of one more key through, so the step
-    that follows must be right for any key.
+    The keys travel as a Bloom filter of fixed size, so no row is shuffled however many suspects there are. Past some
+    ten million, more and more other keys are flagged: the step that follows must be right for any key.
     """
-    key_hash = _key_hash(rows, keys).alias("_key")
-    return lookup(rows.select("*", key_hash), suspects.select(key_hash).distinct(), ["_key"], "left_semi").drop("_key")
+    key_hash = _key_hash(rows, keys)
+    word = F.pmod(key_hash, F.lit(BLOOM_WORDS)).alias("_word")
+    flags = [F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(key_hash, at)) for at in (40, 46, 52, 58)]
+    pattern = reduce(lambda bits, flag: bits.bitwiseOR(flag), flags)
+    bloom_filter = F.broadcast(suspects.groupBy(word).agg(F.bit_or(pattern).alias("_bits")))
+    probed = rows.select("*", word, pattern.alias("_pattern")).join(bloom_filter, "_word", "left")
+    return probed.select(*rows.columns, F.expr("(_bits & _pattern) <=> _pattern").alias("suspect"))
+
+
+def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows that :func:`flag_suspects` flags, so that a costly step runs on a small part of a table."""
+    return flag_suspects(rows, suspects, keys).where("suspect").drop("suspect")
+
+
+def _six_bits(value: Column, at: int) -> Column:
+    return F.shiftrightunsigned(value, at).bitwiseAND(63).cast("int")
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -85,8 +108,12 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _is_small(rows: DataFrame) -> bool:
+    return _measured_bytes(rows) <= tables.BROADCAST_LIMIT_BYTES
+
+
+def _measured_bytes(rows: DataFrame) -> int:
     (size,) = rows.agg(F.sum(_bytes_in_memory(F.struct("*"), rows.schema))).first()
-    return (size or 0) <= tables.BROADCAST_LIMIT_BYTES
+    return size or 0
 
 
 def _bytes_in_memory(value: Column, data_type: DataType) -> Column:

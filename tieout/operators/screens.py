@@ -1,15 +1,26 @@
 """Cheap first checks, from sketches and hashes."""
 
+from datetime import date
+from functools import reduce
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, total
+from tieout.functions.dates import among_days
 from tieout.operators.breaks import item_balances
 from tieout.operators.entries import SIDES, SOURCE, TARGET, on_side, side_entries
-from tieout.operators.joins import broadcast_days, join_per_key
+from tieout.operators.joins import broadcast_days
 from tieout.operators.periods import roll_up
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, has_keys
+from tieout.sources import tables
+from tieout.sources.scratch import materialize
 from tieout.sources.stored import StoredTable
+from tieout.sources.tables import local_lookup
+
+# What a bucket of a key summary takes in memory besides its marks.
+_BUCKET_BYTES = 64
 
 
 def order_coverage(rows: DataFrame, precision: int = 14) -> DataFrame:
@@ -75,17 +86,48 @@ class KeySummary:
         self._table.replace(marked.groupBy(DAY, "buckets", "bucket").agg(F.collect_set("mark").alias("marks")))
 
     def missing(self, source: DataFrame) -> DataFrame:
-        """The source's keys that the summary proves absent from the target, with their revenue."""
-        summary = self._table.read()
-        sizes = summary.select(DAY, "buckets").distinct()
-        keys = side_entries(source, SOURCE).where(has_keys())
-        marked = keys.join(broadcast_days(sizes), DAY, "left").withColumns(_bucket_and_mark())
-        return (
-            join_per_key(marked, summary.drop("buckets"), [DAY, "bucket"], "left")
-            .where("marks IS NULL OR NOT array_contains(marks, mark)")
-            .groupBy(*ITEM)
-            .agg(total("revenue").alias("source_revenue"))
-        )
+        """The source's keys that the summary proves absent from the target, with their revenue.
+
+        The summary is broadcast to the source, a measured run of days at a time, and only the missing rows are
+        shuffled. A day too large for that is first summed by item, so its raw rows aren't shuffled either.
+        """
+        summary, keys = self._table.read(), side_entries(source, SOURCE).where(has_keys())
+        size = F.sum(_BUCKET_BYTES + 2 * F.array_size("marks"))
+        days = sorted(summary.groupBy(DAY, "buckets").agg(size).collect())
+        buckets = local_lookup(source.sparkSession, [day[:2] for day in days], f"{DAY} date, buckets bigint")
+        runs, too_large = _broadcast_runs({day: size for day, _, size in days})
+
+        def unmarked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+            marked = rows.join(buckets, DAY, "left").withColumns(_bucket_and_mark())
+            joined = marked.join(marks.drop("buckets"), [DAY, "bucket"], "left")
+            return joined.where("marks IS NULL OR NOT array_contains(marks, mark)").select(rows.columns)
+
+        def by_item(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*ITEM).agg(total("revenue").alias("source_revenue"))
+
+        def by_broadcast(chosen: Column) -> DataFrame:
+            return by_item(unmarked(keys.where(chosen), F.broadcast(summary.where(chosen))))
+
+        # The last run also takes the days that the summary lacks. The others are finished one after another.
+        found = [materialize(by_broadcast(among_days(DAY, run))) for run in runs[:-1]]
+        found.append(by_broadcast(~among_days(DAY, chain(too_large, *runs[:-1]))))
+        large = among_days(DAY, too_large)
+        return reduce(DataFrame.unionByName, found, unmarked(by_item(keys.where(large)), summary.where(large)))
+
+
+def _broadcast_runs(sizes: dict[date, int]) -> tuple[list[list[date]], list[date]]:
+    """Runs of consecutive days that each fit into a broadcast, and the days that don't fit on their own."""
+    runs, too_large, room = [], [], 0
+    for day, size in sizes.items():
+        if size > tables.BROADCAST_LIMIT_BYTES:
+            too_large.append(day)
+            continue
+        if size > room:
+            runs.append([])
+            room = tables.BROADCAST_LIMIT_BYTES
+        runs[-1].append(day)
+        room -= size
+    return runs, too_large
 
 
 def _bucket_and_mark() -> dict[str, Column]:

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, rounded
 from tieout.functions.dates import seconds_between
-from tieout.operators.breaks import breaks
+from tieout.operators.breaks import item_balances
 from tieout.operators.entries import DELIVERY, entries, has_variance, on_side, side_sums, sum_names, with_variances
 from tieout.operators.joins import lookup, narrow_to
 from tieout.operators.questions import reconciliation_calls
 from tieout.operators.running import running_totals
 from tieout.operators.totals import ERROR, MATCH, MISMATCH, archive_entries
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
+from tieout.sources.scratch import materialize
 
 # The last age in days of each band; older breaks fall into an open-ended one.
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
@@ -81,9 +82,15 @@ def overturned_answers(
 
 
 def age_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Every open break with the moment since which it has been one, and its age at the latest arrival of all."""
+    """Every open break with the moment since which it has been one, and its age at the latest arrival of all.
+
+    One pass finds the breaks, and folds all other items into one row for their latest arrival. A second sums the
+    breaks' rows by moment.
+    """
     rows = entries(source, target, carry=[ARRIVAL])
-    moments = side_sums(narrow_to(rows, breaks(rows), ITEM), [*ITEM, _AT])
+    if_break = (F.when(has_variance(), F.col(name)).alias(name) for name in ITEM)
+    screened = materialize(item_balances(rows, latest=F.max(_AT)).groupBy(*if_break).agg(F.max("latest").alias(_AT)))
+    moments = side_sums(narrow_to(rows, screened, ITEM), [*ITEM, _AT])
     # A break that is still open began at the last moment that found its item in balance.
     items = (
         _replay(moments, ITEM, [_AT], sum_names())
@@ -93,7 +100,7 @@ def age_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
             *(F.sum(name).alias(name) for name in sum_names()),
         )
     )
-    now = rows.agg(F.max(_AT)).scalar()
+    now = screened.agg(F.max(_AT)).scalar()
     bands = [F.when(F.col("age_days") <= last, name) for name, last in AGE_BANDS.items()]
     return (
         with_variances(items)
