@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from tieout.jobs import JOBS
 from tieout.models.chat import chat_answers
 from tieout.models.chat_client import ChatEndpoint
+from tieout.operators.answers import result_payload
 from tieout.operators.folder import reconcile_day
-from tieout.operators.payloads import item_pages, payloads
 from tieout.operators.reports import day_reports
 from tieout.operators.totals import ERROR, MATCH, MISMATCH
 from tieout.session import build_session
@@ -37,13 +36,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _check_day(spark: SparkSession, options: argparse.Namespace) -> int:
     result = reconcile_day(spark, options.token, options.folder, options.table)
-    if options.json:
-        rendered = payloads(result.summary, item_pages(result.items), F.lit(options.token)).select("status", "payload")
+    if options.json or options.page:
+        print(result_payload(result, options.token, options.page))
     else:
-        rendered = day_reports(result).select("status", "report")
-    status, text = rendered.first()
-    print(text)
-    return EXIT_CODES[status]
+        print(day_reports(result).first().report)
+    return EXIT_CODES[result.summary.first().status]
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     day = commands.add_parser("day", parents=[sides], help="reconcile one day; exit 3 on a mismatch, 4 on an error")
     day.add_argument("token", help="the day as yyMMdd")
     day.add_argument("--json", action="store_true", help="print the assistant's JSON instead of a report")
+    day.add_argument("--page", type=int, help="print the JSON with only this page of the mismatched orders")
     day.set_defaults(action=_check_day)
 
     ask = commands.add_parser("ask", parents=[sides], help="answer a question in plain words")

@@ -1,5 +1,6 @@
 """Small string helpers."""
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -21,6 +22,11 @@ def parsed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def joined_in_order(text: Column, order: Column, separator: str) -> Column:
     """Aggregate: a group's texts joined in the given order. The caller keeps the groups bounded."""
     ordered = F.sort_array(F.collect_list(F.struct(order.alias("place"), text.alias("text"))))

@@ -4,18 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tieout.conventions import TOOL_ARGUMENT
+from tieout.functions.text import with_value
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of the arguments"
 
 
 def requested_token(arguments: Column) -> Column:
     """The top-level date argument as untrimmed text, if it is a string or number in a valid JSON object.
 
     Spark's parser stops at the end of the first value and overlooks whatever trails it. The arguments are
-    therefore parsed as the first element of an array, and count only if our own mark comes next.
+    therefore parsed as the first element of an array, and count only if nothing but our own mark follows. The
+    mark is the arguments' hash, so they can't contain it.
     """
-    framed = F.concat(F.lit("["), arguments, F.lit(f',{{"{TOOL_ARGUMENT}":"{_END_MARK}"}}]'))
+    mark = F.xxhash64(arguments).cast("string")
+    framed = F.concat(F.lit("["), arguments, F.lit(f',{{"{TOOL_ARGUMENT}":"'), mark, F.lit('"}]'))
     parsed = F.from_json(framed, f"array<struct<{TOOL_ARGUMENT}: string>>", _STANDARD_JSON)[TOOL_ARGUMENT]
 
     def token_among(texts: Column) -> Column:
@@ -23,6 +25,6 @@ def requested_token(arguments: Column) -> Column:
         token = F.get(texts, 0)
         typed = F.from_json(arguments, f"{TOOL_ARGUMENT} variant", _STANDARD_JSON)[TOOL_ARGUMENT]
         is_text_or_number = ~token.rlike(r"^(true|false|\[|\{)") | (F.schema_of_variant(typed) == "STRING")
-        return F.when((F.get(texts, 1) == _END_MARK) & is_text_or_number, token)
+        return F.when((F.array_size(texts) == 2) & (F.get(texts, 1) == mark) & is_text_or_number, token)
 
-    return F.transform(F.array(parsed), token_among)[0]
+    return with_value(parsed, token_among)

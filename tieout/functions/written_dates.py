@@ -1,4 +1,4 @@
-"""Find the days that a piece of free text names. Each finder gives an array of distinct dates."""
+"""Find the days that a piece of free text writes out formally. Each finder gives an array of distinct dates."""
 
 from collections.abc import Callable
 
@@ -11,45 +11,32 @@ from tieout.functions.dates import TOKEN_PATTERN, real_day, token_day
 MONTHS = "january february march april may june july august september october november december".split()
 WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
 
-LONGEST_RANGE_DAYS = 366
-
-_ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
-_YEAR = "(?:,? +[0-9]{4})?"
-_MONTH = f"(?:{'|'.join(MONTHS)})"
-_ANY_MONTH = rf"(?:{_MONTH}|(?:sept|{'|'.join(month[:3] for month in MONTHS)})\.?)"
+ISO_DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DAY_NUMBER = "[0-9]{1,2}(?:st|nd|rd|th)?"
+ANY_YEAR = "(?:,? +[0-9]{4})?"
+FULL_MONTH = f"(?:{'|'.join(MONTHS)})"
 
 # 2024-05-27, 240527, May 27th, May 27, 2024.
-FORMAL = f"(?:{_ISO}|{TOKEN_PATTERN}|{_MONTH} +{_DAY}{_YEAR})"
-# Also Jun 3, 27 May 2024, 3rd of June and, with the month first, 5/27/24.
-CASUAL = (
-    f"(?:{_ISO}|{TOKEN_PATTERN}|{_ANY_MONTH} +{_DAY}{_YEAR}"
-    f"|(?<![-/]){_DAY} +(?:of +)?{_ANY_MONTH}(?! +{_DAY}(?![A-Za-z0-9])){_YEAR}"
-    "|(?<!/)[0-9]{1,2}/[0-9]{1,2}/(?:[0-9]{4}|[0-9]{2}))"
-)
+_FORMAL = f"(?:{ISO_DAY}|{TOKEN_PATTERN}|{FULL_MONTH} +{DAY_NUMBER}{ANY_YEAR})"
 
 
-def single_days(text: Column, default_year: int, forms: str = FORMAL) -> Column:
+def single_days(text: Column, default_year: int, forms: str = _FORMAL) -> Column:
     """Days written out in one of the ``forms``. Impossible ones, such as February 30, are left out."""
-    return _days_of(_phrases(text, forms), lambda phrase: _read_day(phrase, default_year))
+    return days_of(phrases(text, forms), lambda phrase: read_day(phrase, F.lit(default_year)))
 
 
-def range_days(text: Column, default_year: int, forms: str = FORMAL) -> Column:
-    """Every day of each "<day> through <day>", unless it runs backwards or for more than a year."""
+def range_days(text: Column, default_year: int, longest: int) -> Column:
+    """Every day of each "<day> through <day>", unless it runs backwards or ends over ``longest`` days later."""
 
     def span(phrase: Column) -> Column:
-        ends = F.split(phrase, " +through +")
-        first, last = _read_day(ends[0], default_year), _read_day(ends[1], default_year)
-        length = F.datediff(last, first)
-        days = F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
-        return F.when(length.between(0, LONGEST_RANGE_DAYS), days)
+        first, last = (read_day(F.split(phrase, " +through +")[end], F.lit(default_year)) for end in (0, 1))
+        return F.when(F.datediff(last, first) <= longest, days_from(first, last))
 
-    spans = F.transform(_phrases(text, f"{forms} +through +{forms}"), span)
-    return F.array_distinct(F.flatten(F.array_compact(spans)))
+    return spans_of(phrases(text, f"{_FORMAL} +through +{_FORMAL}"), span)
 
 
 def yesterdays(text: Column, today: Column) -> Column:
-    return _days_of(_phrases(text, "yesterday"), lambda _: F.date_sub(today, 1))
+    return days_of(phrases(text, "yesterday"), lambda _: F.date_sub(today, 1))
 
 
 def last_weekdays(text: Column, today: Column) -> Column:
@@ -58,21 +45,15 @@ def last_weekdays(text: Column, today: Column) -> Column:
     def latest(phrase: Column) -> Column:
         return F.call_function("next_day", F.date_sub(today, 8), F.substring_index(phrase, " ", -1))
 
-    return _days_of(_phrases(text, f"last +(?:{'|'.join(WEEKDAYS)})"), latest)
+    return days_of(phrases(text, f"last +(?:{'|'.join(WEEKDAYS)})"), latest)
 
 
-def all_days(text: Column, today: Column, default_year: int) -> Column:
-    """Everything that the finders above can read, casual forms included, in ascending order."""
-    days = F.concat(
-        single_days(text, default_year, CASUAL),
-        range_days(text, default_year, CASUAL),
-        yesterdays(text, today),
-        last_weekdays(text, today),
-    )
-    return F.sort_array(F.array_distinct(days))
+def days_from(first: Column, last: Column) -> Column:
+    """Every day from the first to the last; null if they are the wrong way round."""
+    return F.when(first <= last, F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date))
 
 
-def _phrases(text: Column, pattern: str) -> Column:
+def phrases(text: Column, pattern: str) -> Column:
     """All matches that touch no ASCII letter or digit, in lower case.
 
     The match is captured inside a lookahead and consumes nothing, so phrases may overlap: the middle day
@@ -82,25 +63,29 @@ def _phrases(text: Column, pattern: str) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(standing_alone), 1), F.lower)
 
 
-def _days_of(phrases: Column, read: Callable[[Column], Column]) -> Column:
-    return F.array_distinct(F.array_compact(F.transform(phrases, read)))
+def days_of(found: Column, read: Callable[[Column], Column]) -> Column:
+    return F.array_distinct(F.array_compact(F.transform(found, read)))
+
+
+def spans_of(found: Column, read: Callable[[Column], Column]) -> Column:
+    return F.array_distinct(F.flatten(F.array_compact(F.transform(F.array_distinct(found), read))))
 
 
-def _read_day(phrase: Column, default_year: int) -> Column:
-    """The date of one lower-case phrase that is known to have one of the forms."""
+def read_day(phrase: Column, default_year: Column) -> Column:
+    """The date of one lower-case phrase that is known to have a formal or casual form."""
 
     def part(pattern: str) -> Column:
         return F.regexp_substr(phrase, F.lit(pattern))
 
-    month_first = real_day(F.lpad(part("[0-9]+$"), 4, "20"), part("^[0-9]+"), part("(?<=/)[0-9]+"))
+    leading, middle, trailing = part("^[0-9]+"), part("(?<=[-/])[0-9]+"), part("[0-9]+$")
     in_words = real_day(
-        F.coalesce(part("[0-9]{4}"), F.lit(f"{default_year:04}")),
+        F.coalesce(part("[0-9]{4}"), F.lpad(default_year.cast("string"), 4, "0")),
         F.find_in_set(part(r"\b[a-z]{3}"), F.lit(",".join(month[:3] for month in MONTHS))),
         part("[0-9]+"),
     )
     return (
         F.when(phrase.contains(" "), in_words)
-        .when(phrase.contains("/"), month_first)
-        .when(phrase.contains("-"), real_day(phrase.substr(1, 4), phrase.substr(6, 2), phrase.substr(9, 2)))
+        .when(phrase.rlike("^[0-9]{4}[-/]"), real_day(leading, middle, trailing))
+        .when(phrase.contains("/"), real_day(F.lpad(trailing, 4, "20"), leading, middle))
         .otherwise(token_day(phrase))
     )

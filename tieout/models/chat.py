@@ -1,127 +1,159 @@
 """The chat turn, for a whole log of questions at once.
 
-A language model reads each distinct question and asks for the days it needs. Spark reconciles each of those
-days once. The model then puts the day reports into its own words. Its calls run on the executors and their
-results are materialized, so no later step repeats them.
+A language model reads each distinct question and calls the reconciliation tool. Spark answers all calls together
+with the tool's JSON, and the model then asks for further pages or puts the results into its own words. Its calls
+run on the executors and their results are materialized, so no later step repeats them.
 
-Where there is no model, or it fails on a question, the date rules choose the days and the reports themselves
-are the answer. ``answered_by`` tells the two apart.
+Where there is no model, or it refuses a question or gives no answer, the date rules choose the days and the day
+reports are the answer. ``answered_by`` tells the two apart. A model that can't be reached or rejects the key fails
+the job.
 """
 
 import json
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from http.client import HTTPException
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.conventions import TOOL_ARGUMENT, TOOL_NAME
-from tieout.functions.dates import day_token, token_day
-from tieout.functions.tool_arguments import requested_token
-from tieout.functions.written_dates import all_days
+from tieout.functions.casual_dates import all_days
+from tieout.functions.dates import has_token
+from tieout.functions.text import joined_in_order
 from tieout.models.chat_client import ChatModel, Message
-from tieout.operators.answers import answer_days
-from tieout.operators.joins import lookup
+from tieout.models.chat_tool import TOOL, ReconciliationTool, call_of
+from tieout.operators.answers import report_lookup
+from tieout.operators.folder import reconcile_folder
+from tieout.operators.joins import collect_days, join_per_key, lookup
+from tieout.operators.payloads import PAGE_ARGUMENT
 from tieout.operators.questions import DEFAULT_YEAR
+from tieout.operators.reports import NO_DATE_REPLY, missing_files_report
 from tieout.sales import DAY
-from tieout.sources.scratch import materialize
+from tieout.sources.landing import Folder
+from tieout.sources.scratch import materialize, materialize_result
 
 INSTRUCTIONS = (
     "You help a finance team check whether each day's sales extract agrees with the processed table. "
     "Today is {today}; a date without a year lies in {year}. Call the tool once for every day that the user "
-    "wants checked, and not at all if they want none. Then sum up the results briefly in the user's language, "
-    "keep every figure exactly as given, show mismatched orders as a small table, and say so if a day's file "
-    "has not arrived yet."
+    "wants checked, and not at all if they want none. Fetch further pages only if the question needs them. Then sum "
+    "up the results briefly in the user's language, keep every figure exactly as given, show mismatched orders as a "
+    "small table, and say so if a day's file has not arrived yet."
 )
-TOOL = {
-    "type": "function",
-    "function": {
-        "name": TOOL_NAME,
-        "description": "Reconcile one business day and report its totals, variances and differing orders.",
-        "parameters": {
-            "type": "object",
-            "properties": {TOOL_ARGUMENT: {"type": "string", "description": "The day as six digits, yyMMdd."}},
-            "required": [TOOL_ARGUMENT],
-        },
-    },
-}
 CALLS_IN_FLIGHT_PER_TASK = 8
 
 _REPLY = "content string, tool_calls array<struct<function: struct<name: string, arguments: string>>>"
+_RESULTS = f"array<struct<call: struct<token: string, page_no: bigint>, {DAY}: date, payload: string>>"
+_QUESTION = ["question_id", "today", "text"]
 
 
 def chat_answers(
-    requests: DataFrame, folder: str, table: str, model: ChatModel | None, default_year: int = DEFAULT_YEAR
+    requests: DataFrame, folder: Folder, table: str, model: ChatModel | None, default_year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """One row per request: the ``business_dates`` reconciled for it, the ``answer``, and ``answered_by``."""
     asked = requests.select("request_id", F.col("asked_at").cast("date").alias("today"), "text").fillna("", "text")
     asked = asked.withColumn("question_id", F.sha2(F.concat_ws(" ", "today", "text"), 256))
-    questions = asked.drop("request_id").dropDuplicates(["question_id"])
-    read = materialize(_with_reply(questions, "reading", model, default_year, F.struct("today", "text")))
-    results = _day_results(read, folder, table, default_year)
-    answers = _written_answers(read.join(results, "question_id"), model, default_year)
+    questions = asked.select(_QUESTION).dropDuplicates(["question_id"])
+    days_by_rule = all_days(F.col("text"), F.col("today"), default_year)
+
+    def answer() -> DataFrame:
+        if model is None:
+            return _by_rules(questions, days_by_rule, folder, table)
+        ended = _converse(questions, model, ReconciliationTool(folder, table), default_year)
+        called = F.sort_array(F.array_distinct(F.array_compact(F.col("results")[DAY])))
+        own_words = F.col("reply.content")
+        by_model = ended.where(own_words.isNotNull()).select(_answer(called, own_words, "model"))
+        days = F.when(F.array_size("results") > 0, called).otherwise(days_by_rule)
+        return by_model.unionByName(_by_rules(ended.where(own_words.isNull()), days, folder, table))
+
+    answers = materialize_result(requests.sparkSession, answer)
     return lookup(asked.select("request_id", "question_id").distinct(), answers, ["question_id"]).drop("question_id")
 
 
-def _tool_calls() -> Column:
-    """The model's calls of the reconciliation tool. Calls of tools that it made up are ignored."""
-    return F.filter(F.col("reading.tool_calls.function"), lambda call: call["name"] == TOOL_NAME)
+def _answer(days: Column, text: Column, author: str) -> list[Column]:
+    listed = F.array_join(days.cast("array<string>"), ",").alias("business_dates")
+    return [F.col("question_id"), listed, text.alias("answer"), F.lit(author).alias("answered_by")]
 
 
-def _day_results(read: DataFrame, folder: str, table: str, default_year: int) -> DataFrame:
-    """Per question, one report of bounded length for each day that the model, or else the rules, chose."""
-    called = F.array_distinct(F.transform(_tool_calls(), lambda call: token_day(requested_token(call["arguments"]))))
-    days = F.when(F.isnull("reading"), all_days(F.col("text"), F.col("today"), default_year)).otherwise(called)
-    reports = answer_days(read.select("question_id", F.explode_outer(days).alias(DAY)), folder, table)
-    result = F.struct(DAY, day_token(DAY).alias("token"), "report")
-    return reports.groupBy("question_id").agg(F.sort_array(F.collect_list(result)).alias("results"))
-
-
-def _written_answers(questions: DataFrame, model: ChatModel | None, default_year: int) -> DataFrame:
-    """A question that needed the tool goes back to the model; any other has its answer in the first reply."""
-    used_tool = F.size(_tool_calls()) > 0
-    follow_up = F.when(used_tool, F.struct("today", "text", "results"))
-    own_words = F.when(used_tool, F.col("summary.content")).otherwise(F.col("reading.content"))
-    return _with_reply(questions, "summary", model, default_year, follow_up).select(
-        "question_id",
-        F.array_join(F.col(f"results.{DAY}").cast("array<string>"), ",").alias("business_dates"),
-        F.coalesce(own_words, F.array_join("results.report", "\n\n")).alias("answer"),
-        F.when(own_words.isNull(), "rules").otherwise("model").alias("answered_by"),
+def _by_rules(questions: DataFrame, days: Column, folder: Folder, table: str) -> DataFrame:
+    """Only days with an extract get a report, so the folder bounds an answer's reports. The others are just named."""
+    asked = materialize(questions.select("question_id", F.explode_outer(days).alias(DAY)))
+    result = reconcile_folder(asked.sparkSession, folder, table, collect_days(asked.where(has_token(DAY))))
+    gathered = (
+        join_per_key(asked, report_lookup(result), [DAY], "left")
+        .groupBy("question_id")
+        .agg(
+            F.sort_array(F.collect_list(DAY)).alias("days"),
+            F.sort_array(F.collect_list(F.when(F.isnull("report"), F.col(DAY)))).alias("missing"),
+            F.nullif(joined_in_order(F.col("report"), F.col(DAY), "\n\n"), F.lit("")).alias("reports"),
+        )
     )
-
-
-def _conversation(turn: dict, default_year: int) -> tuple[list[Message], list[dict]]:
-    """The messages and tools for one model call: the tool is on offer until the turn has its ``results``."""
+    notice = F.when(F.array_size("missing") > 0, missing_files_report(F.col("missing")))
+    text = F.concat_ws("\n\n", "reports", notice.when(F.array_size("days") == 0, NO_DATE_REPLY))
+    return gathered.select(_answer(F.col("days"), text, "rules"))
+
+
+def _converse(questions: DataFrame, model: ChatModel, tool: ReconciliationTool, default_year: int) -> DataFrame:
+    """Each question with the tool's ``results`` and the model's last ``reply``.
+
+    The tool is on offer at first, and again after a result that has a further page. A call made before counts for
+    nothing, so every conversation ends.
+    """
+    turns, ended = questions.withColumns({"results": F.array().cast(_RESULTS), "may_call": F.lit(True)}), []
+    functions = F.filter(F.col("reply.tool_calls.function"), lambda function: function["name"] == TOOL_NAME)
+    new_calls = F.array_except(F.transform(functions["arguments"], call_of), F.col("results")["call"])
+    goes_on = F.col("may_call") & (F.array_size("calls") > 0).eqNullSafe(True)
+    while True:
+        replied = materialize(_with_reply(turns, model, default_year)).withColumn("calls", new_calls)
+        ended.append(replied.where(~goes_on))
+        calling = replied.where(goes_on)
+        if calling.isEmpty():
+            return reduce(DataFrame.unionByName, ended)
+        result = F.struct(F.struct("token", "page_no").alias("call"), DAY, "payload")
+        answered = (
+            tool.answer(calling.select("question_id", F.inline("calls")))
+            .groupBy("question_id")
+            .agg(
+                F.sort_array(F.collect_list(result)).alias("latest"),
+                F.bool_or(F.col("page_no").between(1, F.col("page_count") - 1)).alias("may_call"),
+            )
+        )
+        resumed = calling.drop("may_call").join(answered, "question_id")
+        turns = resumed.select(*_QUESTION, F.concat("results", "latest").alias("results"), "may_call")
+
+
+def _messages(turn: dict, default_year: int) -> list[Message]:
     messages = [
         {"role": "system", "content": INSTRUCTIONS.format(today=turn["today"], year=default_year)},
         {"role": "user", "content": turn["text"]},
     ]
-    for number, result in enumerate(turn.get("results", [])):
-        function = {"name": TOOL_NAME, "arguments": json.dumps({TOOL_ARGUMENT: result.get("token")})}
+    for number, result in enumerate(turn["results"]):
+        arguments = {TOOL_ARGUMENT: result["call"].get("token"), PAGE_ARGUMENT: result["call"]["page_no"]}
+        function = {"name": TOOL_NAME, "arguments": json.dumps(arguments)}
         call = {"id": f"call_{number}", "type": "function", "function": function}
         messages.append({"role": "assistant", "content": None, "tool_calls": [call]})
-        messages.append({"role": "tool", "tool_call_id": call["id"], "content": result["report"]})
-    return messages, [] if "results" in turn else [TOOL]
+        messages.append({"role": "tool", "tool_call_id": call["id"], "content": result["payload"]})
+    return messages
 
 
-def _with_reply(rows: DataFrame, name: str, model: ChatModel | None, default_year: int, turn: Column) -> DataFrame:
-    """Add the model's reply to each non-null ``turn``; null where there is no model or its call fails."""
-    if model is None:
-        return rows.withColumn(name, F.from_json(F.lit(None).cast("string"), _REPLY))
+def _with_reply(turns: DataFrame, model: ChatModel, default_year: int) -> DataFrame:
+    """Add the model's ``reply`` to each turn; null where it refuses or its reply can't be read."""
     # Waiting for the model is the cost, so the rows are spread over all cores however few bytes they have.
-    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "question_id")
-    return spread.withColumn(name, F.from_json(_asking(model, default_year)(F.to_json(turn)), _REPLY))
+    spread = turns.repartition(turns.sparkSession.sparkContext.defaultParallelism, "question_id")
+    turn = F.to_json(F.struct("today", "text", "results", "may_call"))
+    return spread.withColumn("reply", F.from_json(_asking(model, default_year)(turn), _REPLY))
 
 
 def _asking(model: ChatModel, default_year: int) -> Callable[[Column], Column]:
-    def ask(turn: str | None) -> str | None:
+    def ask(written: str) -> str | None:
+        turn = json.loads(written)
+        messages = _messages(turn, default_year)
         try:
-            return turn and json.dumps(model(*_conversation(json.loads(turn), default_year)))
-        except (OSError, HTTPException, ValueError, LookupError) as error:
-            logging.getLogger(__name__).warning("the model failed, so the rules answer: %r", error)
+            return json.dumps(model(messages, [TOOL] if turn["may_call"] else []))
+        except (ValueError, LookupError) as error:
+            logging.getLogger(__name__).warning("the model gave no answer, so the rules do: %r", error)
             return None
 
     @F.pandas_udf("string")

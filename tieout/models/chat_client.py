@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 from time import sleep
 from typing import Any, Self
 from urllib.error import HTTPError
@@ -17,40 +18,51 @@ Message = dict[str, Any]
 ChatModel = Callable[[Sequence[Message], Sequence[dict]], Message]
 
 _WORTH_RETRYING = (408, 429, 500, 502, 503, 504)
+_ABOUT_THE_QUESTION = (400, 413, 422)
+
+
+class QuestionRefused(ValueError):
+    """The service works, but won't take this conversation, for instance because it is too long."""
 
 
 @dataclass(frozen=True)
 class ChatEndpoint:
     """A :data:`ChatModel` behind a URL.
 
-    The key is read from the executors' environment variable ``key_variable``, so it enters no plan or log.
+    The key is read from the executors' environment variable ``key_variable``, so it enters no plan or log. It is
+    sent in the header ``key_header``: as a bearer token in ``Authorization``, and bare in any other.
     """
 
     url: str
     model: str
+    key_header: str = "Authorization"
     key_variable: str = "TIEOUT_CHAT_KEY"
     timeout_seconds: float = 60
     attempts: int = 4
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self | None:
-        """The endpoint that ``spark.tieout.chat.url`` and ``spark.tieout.chat.model`` name, if any."""
+        """The endpoint that ``spark.tieout.chat.url``, ``.model`` and optionally ``.keyHeader`` name, if any."""
         url = spark.conf.get("spark.tieout.chat.url", None)
-        return cls(url, spark.conf.get("spark.tieout.chat.model")) if url else None
+        key_header = spark.conf.get("spark.tieout.chat.keyHeader", cls.key_header)
+        return cls(url, spark.conf.get("spark.tieout.chat.model"), key_header) if url else None
 
     def __call__(self, messages: Sequence[Message], tools: Sequence[dict]) -> Message:
+        """Only a busy service is tried again. One that can't be reached or rejects the key raises at once."""
         body = {"model": self.model, "messages": messages} | ({"tools": tools} if tools else {})
         request = Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if key := os.environ.get(self.key_variable):
-            request.add_unredirected_header("Authorization", f"Bearer {key}")
-        for attempt in range(1, self.attempts):
+            scheme = "Bearer " if self.key_header.lower() == "authorization" else ""
+            request.add_unredirected_header(self.key_header, scheme + key)
+        for attempt in count(1):
             try:
                 return self._send(request)
-            except OSError as error:
-                if isinstance(error, HTTPError) and error.code not in _WORTH_RETRYING:
+            except HTTPError as error:
+                if error.code in _ABOUT_THE_QUESTION:
+                    raise QuestionRefused(str(error)) from error
+                if error.code not in _WORTH_RETRYING or attempt >= self.attempts:
                     raise
                 sleep(2**attempt)
-        return self._send(request)
 
     def _send(self, request: Request) -> Message:
         with urlopen(request, timeout=self.timeout_seconds) as response:

@@ -1,50 +1,58 @@
 """Answer whole logs of questions and tool calls. However many ask about a day, it is reconciled once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import among_days, has_token
 from tieout.operators.folder import reconcile_day, reconcile_folder
 from tieout.operators.items import Reconciliation, reconcile
-from tieout.operators.joins import broadcast_if_small, collect_days
-from tieout.operators.payloads import item_pages, payloads
+from tieout.operators.joins import broadcast_days, broadcast_if_small, collect_days, join_per_key
+from tieout.operators.payloads import item_pages, paged_payloads, payloads
 from tieout.operators.questions import DEFAULT_YEAR, named_days, reconciliation_calls
 from tieout.operators.reports import NO_DATE_REPLY, day_reports, missing_file_report
 from tieout.operators.totals import ERROR, archive_entries, with_day_results
 from tieout.sales import DAY
-from tieout.sources.scratch import materialize
+from tieout.sources.landing import Folder
+from tieout.sources.scratch import materialize, scratch_scope
 from tieout.sources.stored import StoredTable
 
 NO_DATE = "no_date"
 
 
-def day_payload(spark: SparkSession, token: str, folder: str, table: str) -> str:
-    """The assistant's tool: reconcile the day ``yyMMdd`` from the folder and return the result as JSON."""
-    result = reconcile_day(spark, token, folder, table)
-    return payloads(result.summary, item_pages(result.items), F.lit(token)).first().payload
+def day_payload(spark: SparkSession, token: str, folder: Folder, table: str, page: int | None = None) -> str:
+    """The assistant's tool: reconcile the day ``yyMMdd`` from the folder and return the result as JSON.
 
+    It lists all mismatched orders, or only one ``page`` of them, counted from 1. No scratch data stays behind.
+    """
+    with scratch_scope():
+        return result_payload(reconcile_day(spark, token, folder, table), token, page)
 
-def answer_requests(requests: DataFrame, folder: str, table: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
-    """One ``status`` and Markdown ``report`` per request and day that it names, from the folder's extracts."""
-    return answer_days(named_days(requests, default_year), folder, table)
+
+def result_payload(result: Reconciliation, token: str, page: int | None = None) -> str:
+    """One day's result as JSON, whole or by ``page``."""
+    return _fetch(result.summary, materialize(item_pages(result.items)), F.lit(token), page).payload
 
 
-def answer_days(asked: DataFrame, folder: str, table: str) -> DataFrame:
-    """Add ``status`` and ``report`` to rows that each ask about one day, or none."""
-    asked = materialize(asked)
+def answer_requests(requests: DataFrame, folder: Folder, table: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
+    """One ``status`` and Markdown ``report`` per request and day that it names, from the folder's extracts."""
+    asked = materialize(named_days(requests, default_year))
     result = reconcile_folder(asked.sparkSession, folder, table, collect_days(asked.where(has_token(DAY))))
     return with_reports(asked, report_lookup(result))
 
 
 def report_lookup(result: Reconciliation) -> DataFrame:
     """Each day's status and report, rendered once, for :func:`with_reports`."""
-    return broadcast_if_small(materialize(day_reports(result).select(DAY, "status", "report")))
+    return materialize(day_reports(result).select(DAY, "status", "report"))
 
 
 def with_reports(asked: DataFrame, reports: DataFrame) -> DataFrame:
     """Add ``status`` and ``report`` to a table or stream of asked days. A day without a report has no extract."""
     no_date = F.isnull(DAY)
-    return asked.join(reports, DAY, "left").select(
+    if asked.isStreaming:
+        joined = asked.join(broadcast_if_small(reports), DAY, "left")
+    else:
+        joined = join_per_key(asked, reports, [DAY], "left")
+    return joined.select(
         *asked.columns,
         F.when(no_date, NO_DATE).otherwise(F.coalesce("status", F.lit(ERROR))).alias("status"),
         F.when(no_date, NO_DATE_REPLY).otherwise(F.coalesce("report", missing_file_report())).alias("report"),
@@ -66,17 +74,24 @@ class ToolAnswers:
     ) -> DataFrame:
         """Store and return each call's summary. Broken arguments give that call an error."""
         calls = materialize(reconciliation_calls(tool_calls).drop("called_at").distinct())
-        result = reconcile(archive_entries(source, target, deliveries).where(among_days(DAY, collect_days(calls))))
+        days = collect_days(calls.join(broadcast_days(deliveries.select(DAY)), DAY, "left_semi"))
+        result = reconcile(archive_entries(source, target, deliveries, excluded=False).where(among_days(DAY, days)))
         # Sorted files let a lookup of one call or day skip nearly all row groups.
         self.pages.replace(item_pages(result.items).sortWithinPartitions(DAY, "page_no"))
         self.calls.replace(with_day_results(calls, result.summary).sortWithinPartitions("call_id"))
         return self.calls.read()
 
-    def payload(self, call_id: int) -> str:
-        """The JSON result of one call, with all its mismatched orders."""
+    def payload(self, call_id: int, page: int | None = None) -> str:
+        """The JSON result of one call, with all its mismatched orders or one ``page`` of them."""
         call = self.calls.read().where(F.col("call_id") == call_id)
-        pages = self.pages.read().where(among_days(DAY, collect_days(call)))
-        found = payloads(call, pages, F.col("token")).select("payload").first()
+        with scratch_scope():
+            found = _fetch(call, self.pages.read().where(among_days(DAY, collect_days(call))), F.col("token"), page)
         if found is None:
             raise KeyError(call_id)
         return found.payload
+
+
+def _fetch(summary: DataFrame, pages: DataFrame, token: Column, page: int | None) -> Row | None:
+    if page is None:
+        return payloads(summary, pages, token).select("payload").first()
+    return paged_payloads(summary.withColumn("page_no", F.lit(page)), pages, token).select("payload").first()

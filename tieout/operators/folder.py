@@ -27,7 +27,7 @@ from tieout.operators.totals import (
     with_day_results,
 )
 from tieout.sales import DAY
-from tieout.sources.landing import LandingFile, LandingFolder
+from tieout.sources.landing import Folder, LandingFile, LandingFolder, named_for
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import local_table
 from tieout.spec import Field
@@ -39,19 +39,19 @@ SUMMARY_SCHEMA = f"{DAY} date, status string, error_kind string, error_detail st
 )
 
 
-def reconcile_day(spark: SparkSession, token: str, folder: str, table: str) -> Reconciliation:
+def reconcile_day(spark: SparkSession, token: str, folder: Folder, table: str) -> Reconciliation:
     """Check one day, given as ``yyMMdd``. If its extract can't be loaded, the table is never touched.
 
     Each side is read once into scratch space, so totals and items describe the same state of the input even
     if the file is sent again or a load commits meanwhile.
     """
-    landing, day = LandingFolder(spark, folder), parse_token(token)
+    day = parse_token(token)
+    landing, files = _open(spark, folder, [day] if day else [])
     if day is None:
         return _failure(landing, day, INVALID_DATE)
-    files = landing.dated_files([day])
     if not files:
         return _failure(landing, day, MISSING_FILE)
-    source, (file,) = _materialize_readable(landing, files, lambda sound: _source_entries(landing, sound))
+    source, (file,) = read_extracts(landing, files)
     if not file.is_extract:
         return _failure(landing, *_file_error(file))
     if not source.where(on_side(MALFORMED)).isEmpty():
@@ -60,42 +60,52 @@ def reconcile_day(spark: SparkSession, token: str, folder: str, table: str) -> R
 
 
 def reconcile_folder(
-    spark: SparkSession, folder: str, table: str, days: Iterable[date] | None = None
+    spark: SparkSession, folder: Folder, table: str, days: Iterable[date] | None = None
 ) -> Reconciliation:
     """Check every day that has a file in the folder, or those of them among ``days``, in one job.
 
     A broken file gives an error row and doesn't affect the others. One pass yields all totals; only the files
     and table partitions of mismatching days are read again for their items.
     """
-    landing, target = LandingFolder(spark, folder), spark.table(table)
-    files = landing.dated_files(days)
+    (landing, files), target = _open(spark, folder, days), spark.table(table)
     summary = summarize_files(landing, files, target)
     failing_days = set(collect_days(summary.where(has_status(MISMATCH))))
     failing = [file for file in files if file.day in failing_days]
     return Reconciliation(summary, differing_items(_both_sides(landing, failing, target)))
 
 
+def read_extracts(landing: LandingFolder, files: Sequence[LandingFile]) -> tuple[DataFrame, Sequence[LandingFile]]:
+    """The stored entries of the extracts among ``files``, and the files again, marked if they failed in mid-read."""
+    return _materialize_readable(landing, files, lambda extracts: _source_entries(landing, extracts))
+
+
 def summarize_files(landing: LandingFolder, files: Sequence[LandingFile], target: DataFrame) -> DataFrame:
     """One summary row for each of the dated ``files``."""
     return _summarize(landing, files, lambda extracts: _both_sides(landing, extracts, target))
 
 
-def reconcile_tokens(tokens: DataFrame, folder: str, table: str) -> DataFrame:
+def reconcile_tokens(tokens: DataFrame, folder: Folder, table: str) -> DataFrame:
     """The summary for each distinct value in the column ``token``; a bad token gives an error row."""
-    landing, requested = LandingFolder(tokens.sparkSession, folder), _requested_days(tokens)
-    files = landing.dated_files(collect_days(requested))
+    requested = _requested_days(tokens)
+    landing, files = _open(tokens.sparkSession, folder, collect_days(requested))
     return with_day_results(requested, summarize_files(landing, files, landing.spark.table(table)))
 
 
-def load_errors(tokens: DataFrame, folder: str) -> DataFrame:
+def load_errors(tokens: DataFrame, folder: Folder) -> DataFrame:
     """The distinct tokens whose extract can't be loaded, and why. This needs no processed table."""
-    landing, requested = LandingFolder(tokens.sparkSession, folder), _requested_days(tokens)
-    files = landing.dated_files(collect_days(requested))
+    requested = _requested_days(tokens)
+    landing, files = _open(tokens.sparkSession, folder, collect_days(requested))
     summary = _summarize(landing, files, lambda extracts: _source_entries(landing, extracts))
     failed = with_day_results(requested, summary).where(has_status(ERROR))
     return failed.select("token", DAY, "error_kind", "error_detail")
 
 
+def _open(spark: SparkSession, folder: Folder, days: Iterable[date] | None) -> tuple[LandingFolder, list[LandingFile]]:
+    days = None if days is None else list(days)
+    landing = LandingFolder(spark, folder if isinstance(folder, str) else folder(named_for(days)))
+    return landing, landing.dated_files(days)
+
+
 def _requested_days(tokens: DataFrame) -> DataFrame:
     return materialize(tokens.select("token").dropna().distinct().withColumn(DAY, token_day(F.col("token"))))
 
@@ -123,6 +133,8 @@ def _summarize(
 ) -> DataFrame:
     summary, files = _materialize_readable(landing, files, lambda extracts: day_summary(entries_of(extracts)))
     errors = [_file_error(file) for file in files if not file.is_extract]
+    for day, _, detail in errors:
+        logger.warning("the extract of %s is not reconciled: %s", day, detail)
     return summary.unionByName(_error_rows(landing.spark, errors))
 
 

@@ -38,18 +38,19 @@ def ingest_folder(landing: LandingFolder, store: str) -> DataFrame:
     """Load new and re-sent files into ``<store>/rows``, divided by day, and return that table.
 
     Every row goes either there or to ``<store>/quarantine``. The list of loaded files is committed with the
-    rows, after the quarantine, so a rerun or a restart loads nothing twice.
+    rows, after the quarantine, so a rerun or a restart loads nothing twice. A re-sent file replaces its day even if
+    all its rows are now rejected. A file that can't be opened fails the job before anything is written.
     """
     table = StoredTable(landing.spark, f"{store}/rows", partition_by=DAY)
     loaded = table.bookmark()
-    files = [file for file in landing.files() if not file.read_error and loaded.get(file.name) != file.edition]
+    files = [file for file in landing.files() if loaded.get(file.name) != file.edition]
     if files or not table.exists():
         rejected = F.isnotnull("reason")
         rows = materialize(landing.typed_rows(files).withColumn("line_text", F.when(rejected, F.col("line_text"))))
         Quarantine(landing.spark, f"{store}/quarantine").store(rows, files)
         table.replace(
             rows.where(~rejected).select(DAY, *EXTRACT_COLUMNS),
-            [file.day for file in files if file.is_extract],
+            [file.day for file in files if file.day],
             bookmark=loaded | {file.name: file.edition for file in files},
             clustered=True,
         )
@@ -65,7 +66,7 @@ def refresh_archive(landing: LandingFolder, archive: DataFrame, store: str) -> D
     copy = StoredTable(landing.spark, store, partition_by=DAY)
     if not copy.exists():
         copy.replace(archive)
-    extracts = [file for file in landing.dated_files() if file.is_extract]
+    extracts = landing.extracts()
     rows = materialize(landing.typed_rows(extracts).drop("line_text"))
     sound = {file.day for file in extracts} - set(collect_days(rows.where(blocks_day())))
     fresh = rows.where(F.isnull("reason") & among_days(DAY, sound)).withColumnRenamed("modified_at", "received_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.conventions import EXTRACT_COLUMNS
 from tieout.functions.csv_fields import INFERRED_TYPES, type_rank
 from tieout.functions.dates import among_days
-from tieout.operators.totals import INVALID_DATE, SCHEMA_MISMATCH, UNREADABLE
+from tieout.operators.totals import INVALID_DATE, SCHEMA_MISMATCH
 from tieout.sales import DAY, is_settled
 from tieout.sources.landing import LandingFile, LandingFolder, name_token
 from tieout.sources.tables import local_table
@@ -26,7 +26,7 @@ def audit_folder(landing: LandingFolder) -> DataFrame:
     files = landing.files()
     listing = local_table(
         landing.spark,
-        [(f.name, f.day, _listing_verdict(f), ",".join(f.missing_columns), len(f.columns)) for f in files],
+        [(f.name, f.day, listing_verdict(f), ",".join(f.missing_columns), len(f.columns)) for f in files],
         f"file_name string, {DAY} date, verdict string, missing_columns string, header_fields int",
     )
     counts = (
@@ -81,7 +81,7 @@ def rejected_rows(typed_rows: DataFrame) -> DataFrame:
 
 def resent_differences(landing: LandingFolder, archive: DataFrame) -> DataFrame:
     """The rows that a day's extract in the folder holds more or less often than the archive does."""
-    extracts = [file for file in landing.dated_files() if file.is_extract]
+    extracts = landing.extracts()
     values = [DAY, *EXTRACT_COLUMNS]
     in_file = landing.typed_rows(extracts).where(F.isnull("reason")).select(*values, F.lit(True).alias("resent"))
     archived = archive.where(_on_days_of(extracts)).select(*values, F.lit(False).alias("resent"))
@@ -98,11 +98,10 @@ def _on_days_of(files: Sequence[LandingFile]) -> Column:
     return among_days(DAY, (file.day for file in files))
 
 
-def _listing_verdict(file: LandingFile) -> str | None:
+def listing_verdict(file: LandingFile) -> str | None:
+    """What is wrong with a file's name or header, if anything."""
     if name_token(file.name) is None:
         return "foreign_name"
     if file.day is None:
         return INVALID_DATE
-    if file.read_error:
-        return UNREADABLE
     return SCHEMA_MISMATCH if file.missing_columns else None

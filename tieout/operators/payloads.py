@@ -15,11 +15,13 @@ from tieout.conventions import (
 from tieout.functions.amounts import or_zero
 from tieout.functions.dates import day_token
 from tieout.functions.text import joined_in_order
+from tieout.operators.joins import broadcast_days, lookup
 from tieout.operators.running import running_totals
 from tieout.operators.totals import ERROR, MATCH, has_status
 from tieout.sales import DAY, KEYS
 
 PAGE_ITEMS = 1000
+PAGE_ARGUMENT = "page"
 
 
 def item_pages(items: DataFrame, page_items: int = PAGE_ITEMS) -> DataFrame:
@@ -45,16 +47,35 @@ def payloads(summary: DataFrame, pages: DataFrame, token: Column | None = None)
         F.sum("item_count").alias("listed_items"),
         joined_in_order(F.btrim("records", F.lit("[]")), F.col("page_no"), ",").alias("records"),
     )
+    # The lists grow with the data, whatever the planner makes of their few rows: never broadcast them.
+    joined = summary.join(lists.hint("merge"), DAY, "left")
+    listed = or_zero("listed_items").alias("listed_items")
+    return joined.select(*summary.columns, listed, _payload(token, F.col("records")).alias("payload"))
+
+
+def paged_payloads(asked: DataFrame, pages: DataFrame, token: Column) -> DataFrame:
+    """Add ``page_count`` and the ``payload`` of one page to summary rows that each have a ``page_no``.
+
+    ``pages`` is a stored table. Where a day's list is not just this page, the payload also says which ``page`` of
+    how many ``pages`` it holds. A page that doesn't exist has no items.
+    """
+    counts = pages.groupBy(DAY).agg(F.max("page_no").alias("page_count"))
+    wanted = pages.join(asked.select(DAY, "page_no").distinct(), [DAY, "page_no"], "left_semi")
+    joined = lookup(asked, wanted, [DAY, "page_no"], "left").join(broadcast_days(counts), DAY, "left")
+    records, page, page_count = F.btrim("records", F.lit("[]")), F.col("page_no"), F.coalesce("page_count", F.lit(1))
+    numbered = _payload(token, records, page.alias(PAGE_ARGUMENT), page_count.alias("pages"))
+    payload = F.when((page == 1) & (page_count == 1), _payload(token, records)).otherwise(numbered)
+    return joined.select(*asked.columns, page_count.alias("page_count"), payload.alias("payload"))
+
+
+def _payload(token: Column, records: Column, *paging: Column) -> Column:
     opening = [F.col("status"), token.alias("date")]
-    totals = F.rtrim(_object(*opening, *_renamed(MISMATCH_KEYS)), F.lit("}"))
-    payload = (
+    totals = F.rtrim(_object(*opening, *_renamed(MISMATCH_KEYS), *paging), F.lit("}"))
+    return (
         F.when(has_status(ERROR), _object(F.format_string(LOAD_ERROR_MESSAGE, token, "error_detail").alias("error")))
         .when(has_status(MATCH), _object(*opening, F.lit(MATCH_MESSAGE).alias("message")))
-        .otherwise(F.concat_ws("", totals, F.lit(f',"{MISMATCH_LIST_KEY}":['), "records", F.lit("]}")))
+        .otherwise(F.concat_ws("", totals, F.lit(f',"{MISMATCH_LIST_KEY}":['), records, F.lit("]}")))
     )
-    # The lists grow with the data, whatever the planner makes of their few rows: never broadcast them.
-    joined = summary.join(lists.hint("merge"), DAY, "left")
-    return joined.select(*summary.columns, or_zero("listed_items").alias("listed_items"), payload.alias("payload"))
 
 
 def _renamed(keys: Mapping[str, str]) -> list[Column]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.conventions import TOOL_NAME
 from tieout.functions import written_dates
+from tieout.functions.casual_dates import all_days
 from tieout.functions.dates import extract_day, extract_name, token_day
 from tieout.functions.text import parsed_once
 from tieout.functions.tool_arguments import requested_token
@@ -25,11 +26,14 @@ def named_days(requests: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFra
     return requests.select("request_id", F.explode_outer(days).alias(DAY)).distinct()
 
 
-def implied_days(requests: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
-    """One row per request, ``form`` and day that a range or a phrase relative to ``asked_at`` stands for."""
+def implied_days(requests: DataFrame, default_year: int = DEFAULT_YEAR, longest_range: int = 366) -> DataFrame:
+    """One row per request, ``form`` and day that a range or a phrase relative to ``asked_at`` stands for.
+
+    A range that ends more than ``longest_range`` days after its start is taken for a typing error.
+    """
     text, today = F.col("text"), F.col("asked_at").cast("date")
     forms = {
-        "range": written_dates.range_days(text, default_year),
+        "range": written_dates.range_days(text, default_year, longest_range),
         "yesterday": written_dates.yesterdays(text, today),
         "weekday": written_dates.last_weekdays(text, today),
     }
@@ -39,7 +43,7 @@ def implied_days(requests: DataFrame, default_year: int = DEFAULT_YEAR) -> DataF
 
 def meant_days(requests: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
     """One row per request and day that it names in any way the rules know, casual spellings included."""
-    days = written_dates.all_days(F.col("text"), F.col("asked_at").cast("date"), default_year)
+    days = all_days(F.col("text"), F.col("asked_at").cast("date"), default_year)
     return requests.select("request_id", F.explode(days).alias(DAY)).distinct()
 
 

@@ -17,6 +17,7 @@ NO_DATE_REPLY = "Which day should I reconcile? Please name a date, such as May 2
 
 _BAD_DATE = "That day could not be reconciled: %s."
 _MISSING = "The source file for %s hasn't arrived yet, so that day can't be reconciled. Please ask again later."
+_ALL_MISSING = "The source file hasn't arrived yet for %s, so there is nothing to reconcile. Please ask again later."
 _BROKEN = "The source file for %s has arrived but could not be loaded: %s."
 _MATCH = "The reconciliation for %s shows a **match**: settled volume and revenue agree with the table."
 _MISMATCH = """The reconciliation for %s shows a **mismatch**.
@@ -64,6 +65,11 @@ def missing_file_report() -> Column:
     return F.format_string(_MISSING, _day_in_words())
 
 
+def missing_files_report(days: Column) -> Column:
+    """One notice for an array of days."""
+    return F.format_string(_ALL_MISSING, F.array_join(days.cast("array<string>"), ", "))
+
+
 def _day_in_words() -> Column:
     return F.date_format(DAY, "MMMM d, yyyy '('yyyy-MM-dd')'")
 

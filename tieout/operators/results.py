@@ -40,14 +40,16 @@ def update_results(
     news = rows.where((arrived >= moment(since)) & (arrived < moment(until or datetime.max)))
     touched, latest = news.agg(F.collect_set(DAY), F.max(arrived)).first()
     run = bookmark.get("run", 0)
-    if touched or not run:
+    # A run that finds nothing new still counts, unless it only repeats how far an earlier one was to read.
+    reads_further = until > since if until else not bookmark.get("read_all")
+    if touched or reads_further or not run:
         run += 1
-        until = until or (latest or since) + timedelta(microseconds=1)
+        position = {"run": run, "read_all": until is None}
+        until = until or (latest + timedelta(microseconds=1) if latest else since)
         summary = day_summary(rows.where(among_days(DAY, touched) & (arrived < moment(until))))
         stored = table.read() if bookmark else summary.limit(0)
         rewritten = summary.join(stored.select(DAY, F.col("status").alias("previous_status")), DAY, "left")
-        position = {"run": run, "read_until": until.isoformat()}
-        table.upsert(rewritten.withColumn("last_run", F.lit(run)), [DAY], position)
+        table.upsert(rewritten.withColumn("last_run", F.lit(run)), [DAY], position | {"read_until": until.isoformat()})
     return table.read().withColumn("previous_status", F.expr(f"if(last_run = {run}, previous_status, status)"))
 
 

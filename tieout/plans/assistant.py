@@ -10,7 +10,7 @@ from tieout.operators.entries import figure_names
 from tieout.operators.timeline import overturned_answers
 from tieout.sales import DAY
 from tieout.sources.scratch import scratch_folder
-from tieout.sources.snapshot import restored_landing
+from tieout.sources.snapshot import landing_on_demand
 from tieout.sources.tables import Tables
 
 
@@ -48,14 +48,14 @@ def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A status and a report for every day that each question names, from the extracts in the folder."""
     tables = Tables(spark, data_dir)
     table = tables.in_catalog("processed_rows")
-    return answers.answer_requests(tables.read("chat_requests"), restored_landing(tables), table)
+    return answers.answer_requests(tables.read("chat_requests"), landing_on_demand(tables), table)
 
 
 def model_chat_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per question, by the language model that the session names, or else by rules and templates."""
     tables = Tables(spark, data_dir)
     table, model = tables.in_catalog("processed_rows"), ChatEndpoint.from_session(spark)
-    return chat_answers(tables.read("chat_requests"), restored_landing(tables), table, model)
+    return chat_answers(tables.read("chat_requests"), landing_on_demand(tables), table, model)
 
 
 def tool_call_audit(spark: SparkSession, data_dir: str) -> DataFrame:

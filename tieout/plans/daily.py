@@ -1,9 +1,7 @@
 """The daily check: do a day's totals agree, and if not, which line items differ?"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tieout.conventions import EXTRACT_NAME
 from tieout.operators import folder
 from tieout.operators.breaks import compare_tables
 from tieout.operators.entries import SOURCE, TARGET, entries, figure_names, sum_names
@@ -15,7 +13,7 @@ from tieout.operators.results import backfill_results
 from tieout.operators.totals import archive_entries
 from tieout.sales import DAY, KEYS
 from tieout.sources.scratch import scratch_folder
-from tieout.sources.snapshot import restore_folder, restored_landing
+from tieout.sources.snapshot import landing_on_demand
 from tieout.sources.tables import Tables
 from tieout.spec import Field, ReconSpec
 
@@ -28,9 +26,7 @@ LINES_AGAINST_HEADERS = ReconSpec(
 def reconcile_day(spark: SparkSession, data_dir: str, token: str = "240527") -> DataFrame:
     """One day's extract against the table: its verdict and totals, repeated for each item that differs."""
     tables = Tables(spark, data_dir)
-    extract = tables.read("landing_files").where(F.col("file_name") == EXTRACT_NAME % token)
-    landing = restore_folder(extract, tables.read("landing_lines"))
-    result = folder.reconcile_day(spark, token, landing, tables.in_catalog("processed_rows"))
+    result = folder.reconcile_day(spark, token, landing_on_demand(tables), tables.in_catalog("processed_rows"))
     return result.flattened().select(DAY, "status", *figure_names(), *KEYS, *(f"item_{name}" for name in sum_names()))
 
 
@@ -38,14 +34,14 @@ def reconcile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date token that the assistant asked for, in one job; bad dates and files become error rows."""
     tables = Tables(spark, data_dir)
     calls = reconciliation_calls(tables.read("tool_calls"))
-    results = folder.reconcile_tokens(calls, restored_landing(tables), tables.in_catalog("processed_rows"))
+    results = folder.reconcile_tokens(calls, landing_on_demand(tables), tables.in_catalog("processed_rows"))
     return results.select("token", DAY, "status", "error_kind", *figure_names())
 
 
 def reconcile_folder_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differing line items of every extract in the folder whose totals differ."""
     tables = Tables(spark, data_dir)
-    return folder.reconcile_folder(spark, restored_landing(tables), tables.in_catalog("processed_rows")).items
+    return folder.reconcile_folder(spark, landing_on_demand(tables), tables.in_catalog("processed_rows")).items
 
 
 def reconcile_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

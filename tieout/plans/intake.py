@@ -1,12 +1,16 @@
 """Checking and loading the landing folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.ingest import Quarantine, ingest_folder, refresh_archive
 from tieout.operators.intake import audit_folder, inferred_types, resent_differences
-from tieout.sources.landing import LandingFolder
+from tieout.operators.restatements import reconcile_three_ways
+from tieout.sources.landing import LandingFolder, NameFilter, any_name, named_for
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.snapshot import restored_landing
+from tieout.sources.stored import StoredTable
 from tieout.sources.tables import Tables
 
 
@@ -28,21 +32,32 @@ def landing_ingest(spark: SparkSession, data_dir: str, store: str | None = None)
 def landing_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Validate every raw row, and store the rejected ones with their reason for the producer."""
     landing, quarantine = _landing(spark, data_dir), Quarantine(spark, store or scratch_folder(spark, "quarantine"))
-    files = [file for file in landing.files() if not file.read_error]
+    files = landing.files()
     quarantine.store(landing.typed_rows(files), files)
     return quarantine.read()
 
 
 def resent_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed between each day's archived extract and its later export in the folder."""
-    return resent_differences(_landing(spark, data_dir), Tables(spark, data_dir).read("extract_rows"))
+    return resent_differences(_landing(spark, data_dir, named_for()), Tables(spark, data_dir).read("extract_rows"))
 
 
 def archive_refresh_merge(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge re-sent extracts into a copy of the archive, each sound file replacing its whole day."""
     archive = Tables(spark, data_dir).read("extract_rows")
-    return refresh_archive(_landing(spark, data_dir), archive, store or scratch_folder(spark, "archive"))
+    return refresh_archive(_landing(spark, data_dir, named_for()), archive, store or scratch_folder(spark, "archive"))
+
+
+def three_way_reconcile(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Archive, re-sent file and table side by side: is each difference the loader's fault or a restatement?"""
+    tables = Tables(spark, data_dir)
+    archive = tables.read("extract_rows"), tables.read("extract_deliveries")
+    result = reconcile_three_ways(_landing(spark, data_dir), *archive, tables.in_catalog("processed_rows"))
+    StoredTable(spark, f"{store or scratch_folder(spark, 'three-way')}/left_out").replace(result.left_out)
+    for name, reason in result.left_out.collect():
+        logging.getLogger(__name__).warning("%r is left out: %s", name, reason)
+    return result.findings
 
 
-def _landing(spark: SparkSession, data_dir: str) -> LandingFolder:
-    return LandingFolder(spark, restored_landing(Tables(spark, data_dir)))
+def _landing(spark: SparkSession, data_dir: str, wanted: NameFilter = any_name) -> LandingFolder:
+    return LandingFolder(spark, restored_landing(Tables(spark, data_dir), wanted))

@@ -1,6 +1,6 @@
 """The results of :mod:`tieout.plans.intake` in DuckDB's SQL."""
 
-from tieout.plans.shared_sql import LANDING
+from tieout.plans.shared_sql import FOLDER, LANDING
 
 _VALUES = "business_date, order_id, product_id, transaction_status, quantity, revenue"
 
@@ -69,3 +69,29 @@ SELECT d.business_date, CASE WHEN d.business_date IN (FROM sound) THEN 'landing'
        round(coalesce(sum(revenue) FILTER (transaction_status = 'settled'), 0), 2) AS settled_revenue
 FROM (FROM sound UNION SELECT business_date FROM extract_rows) d
 LEFT JOIN merged m ON m.business_date = d.business_date GROUP BY d.business_date"""
+
+_THREE_SUMS = ", ".join(
+    f"round(coalesce(sum({column}) FILTER (side = '{side}'), 0), 2) AS {side}_{measure}"
+    for measure, column in (("volume", "q"), ("revenue", "r"))
+    for side in ("archive", "file", "target")
+)
+
+THREE_WAY_RECONCILE = f"""
+WITH {FOLDER},
+three AS (
+    SELECT business_date, order_id, product_id, {_THREE_SUMS}
+    FROM (SELECT 'archive' AS side, * FROM src UNION ALL BY NAME SELECT 'file' AS side, * FROM file_src
+          UNION ALL BY NAME SELECT 'target' AS side, * FROM tgt)
+    WHERE business_date IN (SELECT business_date FROM extracts WHERE error_kind IS NULL)
+      AND business_date IN (SELECT business_date FROM extract_deliveries)
+    GROUP BY ALL
+), compared AS (
+    SELECT *, [archive_volume, archive_revenue] AS a, [file_volume, file_revenue] AS f,
+           [target_volume, target_revenue] AS t
+    FROM three
+)
+SELECT business_date, order_id, product_id,
+       CASE WHEN a = f THEN 'load_fault' WHEN a = t THEN 'restated' WHEN f = t THEN 'archive_stale'
+            ELSE 'all_differ' END AS finding,
+       archive_volume, file_volume, target_volume, archive_revenue, file_revenue, target_revenue
+FROM compared WHERE a <> f OR f <> t"""

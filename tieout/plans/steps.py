@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, rounded
-from tieout.functions.dates import among_days, extract_name, token_day
+from tieout.functions.dates import among_days, extract_name, parse_token, token_day
 from tieout.operators.entries import (
     SOURCE,
     TARGET,
@@ -22,8 +22,8 @@ from tieout.operators.payloads import item_pages
 from tieout.operators.questions import reconciliation_calls
 from tieout.operators.totals import archive_entries, control_totals
 from tieout.sales import DAY, ITEM, MEASURES, VARIANCES, is_settled
-from tieout.sources.landing import LandingFolder
-from tieout.sources.snapshot import restored_landing
+from tieout.sources.landing import LandingFolder, named_for
+from tieout.sources.snapshot import landing_on_demand, restore_headers, restored_landing
 from tieout.sources.tables import Tables, local_lookup
 
 
@@ -36,22 +36,22 @@ def parse_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_file_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested day, the name of its extract, and whether the folder holds it."""
     tables = Tables(spark, data_dir)
-    files = LandingFolder(spark, restored_landing(tables)).dated_files()
+    files = LandingFolder(spark, restore_headers(tables.read("landing_files"), named_for())).dated_files()
     present = local_lookup(spark, [(file.day, True) for file in files], f"{DAY} date, found boolean")
     days = _calls(tables).select(DAY).dropna().distinct()
     return days.withColumn("file_name", extract_name(DAY)).join(present, DAY, "left").fillna(False)
 
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all extracts as Spark's CSV reader infers them, each file bound by its own header."""
-    landing = LandingFolder(spark, restored_landing(Tables(spark, data_dir)))
-    return landing.inferred_rows([file for file in landing.dated_files() if file.is_extract])
+def csv_scan(spark: SparkSession, data_dir: str, token: str = "240527") -> DataFrame:
+    """The rows of one day's extract, bound by its header, in the types that its own values suggest."""
+    day = parse_token(token)
+    return LandingFolder(spark, restored_landing(Tables(spark, data_dir), named_for([day]))).inferred_rows(day)
 
 
 def source_load_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested tokens whose extract can't be loaded, and why, without reading the processed table."""
     tables = Tables(spark, data_dir)
-    return load_errors(_calls(tables), restored_landing(tables))
+    return load_errors(_calls(tables), landing_on_demand(tables))
 
 
 def catalog_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

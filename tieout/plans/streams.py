@@ -1,11 +1,13 @@
 """The streaming jobs, fed with the stored history in order of arrival. Each returns its table as it ends up."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.answers import report_lookup
 from tieout.operators.items import reconcile
 from tieout.operators.totals import archive_entries
-from tieout.sales import ARRIVAL
+from tieout.sales import ARRIVAL, KEYS, SALES, is_settled
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import Tables
 from tieout.streaming.answers import answer_continuously, stored_answers
@@ -29,24 +31,24 @@ def stream_reconcile_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live control totals and a verdict per day, while rows arrive on both sides."""
     store = scratch_folder(spark, "day-totals")
-    for source, target in replay_rows(_side_feeds(spark, data_dir)):
+    for source, target in replay_rows(_side_feeds(spark, data_dir, unused=KEYS)):
         keep_day_totals(source, target, store).awaitTermination()
     return result_table(spark, store).read()
 
 
 def stream_open_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live list of open breaks, opened and closed as rows arrive on either side."""
-    feeds, store = _side_feeds(spark, data_dir), scratch_folder(spark, "open-breaks")
-    partitions = state_partitions_for(feeds)
-    for source, target in replay_rows(feeds):
-        keep_open_breaks(source, target, store, state_partitions=partitions).awaitTermination()
+    store = scratch_folder(spark, "open-breaks")
+    for source, target in replay_rows(_side_feeds(spark, data_dir)):
+        keep_open_breaks(source, target, store).awaitTermination()
     return result_table(spark, store).read()
 
 
 def stream_overdue_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each settled item that hasn't reached the table within a day of its arrival."""
     watch = OverdueWatch(spark, scratch_folder(spark, "overdue"))
-    for source, target in replay_rows(_side_feeds(spark, data_dir)):
+    amounts = [name for measure in SALES.measures for name in (measure.source, measure.target)]
+    for source, target in replay_rows(_side_feeds(spark, data_dir, unused=amounts)):
         watch.start(source, target).awaitTermination()
     watch.declare_loaded()
     return watch.alerts()
@@ -64,13 +66,14 @@ def stream_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions answered from the archive as they come in, each exactly once."""
     tables, store = Tables(spark, data_dir), scratch_folder(spark, "answers")
     reports = report_lookup(reconcile(archive_entries(*tables.archive())))
-    feeds = [(tables.read("chat_requests"), "asked_at")]
+    feeds = [(tables.read("chat_requests").select("request_id", "asked_at", "text"), "asked_at")]
     partitions = state_partitions_for(feeds)
     for (requests,) in replay_rows(feeds):
         answer_continuously(requests, reports, store, state_partitions=partitions).awaitTermination()
     return stored_answers(spark, store).drop("report")
 
 
-def _side_feeds(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, str]]:
-    source, target = Tables(spark, data_dir).sides()
-    return [(source, ARRIVAL.source), (target, ARRIVAL.target)]
+def _side_feeds(spark: SparkSession, data_dir: str, unused: Sequence[str] = ()) -> list[tuple[DataFrame, str]]:
+    """Both sides, without the rows that count on neither and the columns that the job has no use for."""
+    source, target = (side.drop(*unused) for side in Tables(spark, data_dir).sides())
+    return [(source.where(is_settled()), ARRIVAL.source), (target.dropna(subset=SALES.day.target), ARRIVAL.target)]

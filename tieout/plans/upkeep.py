@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators.corrections import repair_copy, write_corrections
+from tieout.operators.release import ReleaseGate
 from tieout.operators.results import update_register, update_results
 from tieout.sales import DAY, VARIANCES
 from tieout.sources.scratch import scratch_folder
@@ -39,3 +40,10 @@ def correction_entries(spark: SparkSession, data_dir: str, store: str | None = N
 def repair_processed_table(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Repair a copy of the processed table by inserting, replacing and deleting only the wrong line items."""
     return repair_copy(*Tables(spark, data_dir).archive(), store or scratch_folder(spark, "repair"))
+
+
+def publish_reconciled_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Publish the processed rows of the days that reconcile, and hold back all others with their reason."""
+    gate = ReleaseGate(spark, store or scratch_folder(spark, "release"))
+    gate.release(*Tables(spark, data_dir).archive())
+    return gate.read()

@@ -67,3 +67,10 @@ SELECT business_date AS settlement_date, count(*) FILTER (action = 'insert') AS
        count(*) FILTER (action = 'kept') AS rows_before, sum(row_change)::BIGINT AS rows_after,
        sum(q) AS volume_after, sum(r) AS revenue_after
 FROM changes GROUP BY 1"""
+
+PUBLISH_RECONCILED_DAYS = f"""
+WITH {DAYS}
+SELECT settlement_date, order_id, product_id, processed_quantity, processed_revenue, loaded_at,
+       CASE WHEN settlement_date IS NULL THEN 'undated' WHEN status = 'error' THEN 'no_extract'
+            WHEN status = 'mismatch' THEN 'mismatch' END AS hold_reason
+FROM processed_rows LEFT JOIN days ON business_date = settlement_date"""

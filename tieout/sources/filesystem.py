@@ -5,6 +5,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _EPOCH = datetime(1970, 1, 1)
@@ -24,6 +25,11 @@ def without_globbing(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name, even when it is named to them."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 class FileSystem:
     """The Hadoop file system that holds ``path``. Times are UTC, without a zone."""
 
@@ -37,11 +43,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """A folder's entries in order, leaving out those that Spark hides: names starting with _ or a dot."""
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """A folder's entries in order. Those that Spark's readers pass over are left out unless ``hidden`` is set."""
         listing = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         names = (status.getPath().getName() for status in listing)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not is_hidden(name))
 
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest name in a folder that matches a glob pattern."""
@@ -59,17 +65,18 @@ class FileSystem:
         """The path as Spark spells it in ``_metadata.file_path``."""
         return self._path(self._fs.makeQualified(self._path(path)).toString()).toUri().toString()
 
-    def first_line(self, path: str, limit: int = 2**31 - 1) -> str | None:
+    def first_line(self, path: str) -> str | None:
         """The first line of a text file, compressed or not; None if the file is empty."""
-        location, line = self._path(path), self._text()
-        codec = self._codecs.getCodec(location)
-        with closing(self._fs.open(location)) as stream:
-            reader = self._line_reader(codec.createInputStream(stream) if codec else stream)
-            consumed = reader.readLine(line, limit, limit)
-        if consumed >= limit:
-            raise OSError(f"the first line of {path} is longer than {limit} bytes")
+        line = self._text()
+        with closing(self._open(path)) as stream:
+            consumed = self._line_reader(stream).readLine(line)
         return line.toString() if consumed else None
 
+    def copy_text(self, path: str, target: "FileSystem", destination: str) -> None:
+        """Copy a file, uncompressed, to a new one."""
+        with closing(self._open(path)) as stream, closing(target._fs.create(self._path(destination), False)) as copy:
+            stream.transferTo(copy)
+
     def write_new(self, path: str, content: str | bytes) -> None:
         """Write a small file that must not exist yet."""
         with closing(self._fs.create(self._path(path), False)) as stream:
@@ -88,7 +95,11 @@ class FileSystem:
     def remove_temporary_folder(self, path: str) -> None:
         """Remove a folder from :meth:`make_temporary_folder` early. Any other path is left alone."""
         if self._fs.cancelDeleteOnExit(self._path(path)):
-            self._fs.delete(self._path(path), True)
+            self.remove_own_folder(path)
+
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder that the caller itself has made, under a new name, since the application started."""
+        self._fs.delete(self._path(path), True)
 
     def move(self, path: str, destination: str) -> None:
         """Rename to a name that must be free."""
@@ -99,3 +110,8 @@ class FileSystem:
 
     def set_modified(self, path: str, modified_at: datetime) -> None:
         self._fs.setTimes(self._path(path), (modified_at - _EPOCH) // _MILLISECOND, -1)
+
+    def _open(self, path: str) -> JavaObject:
+        location = self._path(path)
+        codec, stream = self._codecs.getCodec(location), self._fs.open(location)
+        return codec.createInputStream(stream) if codec else stream

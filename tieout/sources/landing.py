@@ -1,35 +1,39 @@
 """The landing folder: one headed CSV extract per day, among whatever else was dropped there.
 
-An extract is a file or, when it is large, a directory of part files that all start with the same header.
-Only listings and first lines are read outside Spark. The rows of any number of files then come from one
-splittable text scan, and each is bound to its own file's header. Spark's CSV reader would bind all files by
-position, silently swapping the columns of one whose producer reordered them.
+An extract is a file or, when it is large, a directory of headed part files. Only listings and first lines are read
+outside Spark. The rows of any number of files then come from one splittable text scan, and each is bound to the
+header of its own file or part. Spark's CSV reader would bind all files by position, silently swapping the columns
+of one whose producer reordered them.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from functools import cached_property
+from hashlib import sha256
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tieout.conventions import EXTRACT_COLUMNS
 from tieout.functions import csv_fields
 from tieout.functions.dates import EXTRACT_PATTERN, parse_token
 from tieout.functions.text import parsed_once
 from tieout.sales import DAY
-from tieout.sources.filesystem import FileSystem, without_globbing
+from tieout.sources.filesystem import FileInfo, FileSystem, is_hidden, without_globbing
+from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import local_lookup, local_table
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-LONGEST_HEADER_BYTES = 2**20
+
+type NameFilter = Callable[[str], bool]
+
+# A folder's path, or a function that first fetches the wanted files into a folder, as from a snapshot.
+type Folder = str | Callable[[NameFilter], str]
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9 ()_.-]*\.(csv|txt|tmp|bak)", re.IGNORECASE | re.ASCII)
 _ENCODED_NAME = re.compile(r"%%(.*)%%")
@@ -55,15 +59,48 @@ def name_day(name: str) -> date | None:
     return parse_token(name_token(name))
 
 
+def any_name(name: str) -> bool:
+    return True
+
+
+def named_for(days: Iterable[date | None] | None = None) -> NameFilter:
+    """Accept the names of the given days' extracts, or of any day's. No request ever becomes part of a path."""
+    wanted = None if days is None else set(days)
+    return lambda name: (day := name_day(name)) is not None and (wanted is None or day in wanted)
+
+
+class UnreadableFile(OSError):
+    """A file in the landing folder can't be opened, and the job's result has no place to say so."""
+
+
+@dataclass(frozen=True)
+class Part:
+    """A physical file that has at least a header."""
+
+    path: str
+    modified_at: datetime
+    header: str
+
+    @cached_property
+    def columns(self) -> list[str]:
+        return csv_fields.split_header(self.header)
+
+    @cached_property
+    def positions(self) -> dict[str, int | None]:
+        """Where each required column stands, ignoring case. Of two equal names the first counts."""
+        names = [column.lower() for column in self.columns]
+        return {column: names.index(column) if column in names else None for column in EXTRACT_COLUMNS}
+
+
 @dataclass(frozen=True)
 class LandingFile:
-    """What is known about a file without reading its rows. ``header`` is None if it is empty."""
+    """What is known about a file without reading its rows. An empty one has no ``parts``."""
 
     name: str
     path: str
     size: int = 0
     modified_at: datetime | None = None
-    header: str | None = None
+    parts: tuple[Part, ...] = ()
     read_error: str | None = None
 
     @property
@@ -72,17 +109,13 @@ class LandingFile:
 
     @property
     def columns(self) -> list[str]:
-        return [] if self.header is None else csv_fields.split_header(self.header)
+        return self.parts[0].columns if self.parts else []
 
-    @property
-    def positions(self) -> dict[str, int | None]:
-        """Where each required column stands, ignoring case. Of two equal names the first counts."""
-        names = [column.lower() for column in self.columns]
-        return {column: names.index(column) if column in names else None for column in EXTRACT_COLUMNS}
-
-    @property
+    @cached_property
     def missing_columns(self) -> list[str]:
-        return sorted(column for column, position in self.positions.items() if position is None)
+        """The required columns that any part lacks."""
+        lacking = {column for part in self.parts for column, position in part.positions.items() if position is None}
+        return sorted(lacking if self.parts else EXTRACT_COLUMNS)
 
     @property
     def is_extract(self) -> bool:
@@ -91,8 +124,8 @@ class LandingFile:
 
     @property
     def edition(self) -> str:
-        """Changes when the file is sent again."""
-        return f"{self.size} bytes at {self.modified_at}"
+        """Changes when the file, or one of its parts, is sent again."""
+        return f"{self.size} bytes at {max((part.modified_at for part in self.parts), default=self.modified_at)}"
 
 
 class LandingFolder:
@@ -102,10 +135,10 @@ class LandingFolder:
         self.spark, self.path = spark, path.rstrip("/")
         self._fs = FileSystem(spark, path)
 
-    def files(self, wanted: Callable[[str], bool] = lambda name: True) -> list[LandingFile]:
-        """The files whose names are wanted, empty ones included. An absent folder has none."""
+    def listing(self, wanted: NameFilter = any_name) -> list[LandingFile]:
+        """The files whose names are wanted, also empty, hidden and unreadable ones. An absent folder has none."""
         paths = {}
-        for entry in self._fs.names(self.path):
+        for entry in self._fs.names(self.path, hidden=True):
             encoded = _ENCODED_NAME.fullmatch(entry)
             name = unquote(encoded[1]) if encoded else entry
             if wanted(name):
@@ -113,12 +146,20 @@ class LandingFolder:
         with ThreadPoolExecutor(max_workers=8) as pool:
             return list(pool.map(self._inspect, paths, paths.values()))
 
+    def files(self, wanted: NameFilter = any_name) -> list[LandingFile]:
+        """The :meth:`listing` for a job that needs every file, and would rather fail than go without one."""
+        files = self.listing(wanted)
+        if failures := [f"{file.path}: {file.read_error}" for file in files if file.read_error]:
+            raise UnreadableFile("; ".join(failures))
+        return files
+
+    def extracts(self, days: Iterable[date | None] | None = None) -> list[LandingFile]:
+        """Those of the :meth:`files` that are named for the given days, or for any, and have all columns."""
+        return [file for file in self.files(named_for(days)) if file.is_extract]
+
     def dated_files(self, days: Iterable[date] | None = None) -> list[LandingFile]:
-        """The files named for the given days, or for any. No request ever becomes part of a path."""
-        if days is None:
-            return self.files(lambda name: name_day(name) is not None)
-        days = set(days) - {None}
-        return self.files(lambda name: name_day(name) in days)
+        """The files named for the given days, or for any, for a caller that reports each one's ``read_error``."""
+        return self.listing(named_for(days))
 
     def raw_rows(self, files: Sequence[LandingFile]) -> DataFrame:
         """Every line but blank ones and repeats of the header.
@@ -126,15 +167,17 @@ class LandingFolder:
         Columns: ``line_text`` and its ``fields``, and of its file ``file_name``, ``business_date``,
         ``modified_at``, ``header_fields`` and, for each required column, ``<column>_at``.
         """
-        files = [file for file in files if file.header is not None]
-        line, header = F.col("line_text"), F.col("header")
-        repeats_header = (line == header) | (line == F.concat(F.lit(BYTE_ORDER_MARK), header))
+        parts = {self._visible_uri(part): (file, part) for file in files for part in file.parts}
+        line = F.col("line_text")
+        # A header may be of any length, so it travels as its size and digest. Few lines have the same size and start.
+        bare = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
+        like_header = (F.octet_length(bare) == F.col("header_bytes")) & bare.startswith(F.col("header_start"))
         return (
-            self._lines(files)
-            .join(self._layouts(files), "entry")
-            .where((F.trim(line) != "") & ~repeats_header)
+            self._lines(list(parts))
+            .join(self._layouts(parts), "uri")
+            .where((F.trim(line) != "") & ~(like_header & (F.sha2(bare, 256) == F.col("header_digest"))))
             .withColumn("fields", parsed_once(csv_fields.split_line(line)))
-            .drop("entry", "header")
+            .drop("uri", "header_bytes", "header_start", "header_digest")
         )
 
     def typed_rows(self, files: Sequence[LandingFile]) -> DataFrame:
@@ -159,26 +202,18 @@ class LandingFolder:
             .select("file_name", "modified_at", "line_text", DAY, *EXTRACT_COLUMNS, reason.alias("reason"))
         )
 
-    def inferred_rows(self, files: Sequence[LandingFile]) -> DataFrame:
-        """The required columns of extracts as Spark's CSV reader sees them, with the types it infers.
+    def inferred_rows(self, day: date | None) -> DataFrame:
+        """The required columns of one day's extract, each in the narrowest type that holds that file's own values.
 
-        This is for exploring. Reconciliation uses :meth:`typed_rows`, because inference costs another pass
-        and lets one ``n/a`` turn a measure into text. Files with equal headers are scanned together.
+        This is for exploring. Reconciliation uses :meth:`typed_rows`, because inference costs another pass and lets
+        one ``n/a`` turn a measure into text. A column without values is text, and a day without an extract has no
+        rows.
         """
-        by_header = defaultdict(list)
-        for file in files:
-            by_header[file.header].append(file)
-        scans = [self._inferred_scan(alike) for alike in by_header.values()]
-        if not scans:
-            as_text = ", ".join(f"{name} string" for name in EXTRACT_COLUMNS)
-            return local_table(self.spark, [], f"{DAY} date, {as_text}")
-        textual = {
-            name: F.col(name).cast("string")
-            for name in EXTRACT_COLUMNS
-            if not all(isinstance(scan.schema[name].dataType, NumericType) for scan in scans)
-        }
-        rows = reduce(DataFrame.unionByName, (scan.withColumns(textual) for scan in scans))
-        return rows.join(self._layouts(files), "entry").select(DAY, *EXTRACT_COLUMNS)
+        fields = (csv_fields.field_at(F.col("fields"), F.col(f"{name}_at")).alias(name) for name in EXTRACT_COLUMNS)
+        rows = self.raw_rows(self.extracts([day])).select(DAY, *fields)
+        widest = (F.max(F.when(F.isnotnull(name), csv_fields.type_rank(F.col(name)))) for name in EXTRACT_COLUMNS)
+        types = ["string" if rank is None else csv_fields.INFERRED_TYPES[rank] for rank in rows.agg(*widest).first()]
+        return rows.withColumns({name: F.col(name).cast(kind) for name, kind in zip(EXTRACT_COLUMNS, types)})
 
     def entry_of(self) -> Column:
         """The file or directory in this folder that a scanned file belongs to, as it stands in a URI."""
@@ -193,44 +228,53 @@ class LandingFolder:
     def _inspect(self, name: str, path: str) -> LandingFile:
         try:
             info = self._fs.info(path)
-            parts = [f"{path}/{part}" for part in self._fs.names(path)] if info.is_folder else [path]
-            first_lines = (self._fs.first_line(part, LONGEST_HEADER_BYTES) for part in parts)
-            header = next((line.removeprefix(BYTE_ORDER_MARK) for line in first_lines if line is not None), None)
+            return LandingFile(name, path, info.size, info.modified_at, tuple(self._parts(info)))
         except Py4JJavaError as error:
             return LandingFile(name, path, read_error=error.java_exception.toString())
-        except OSError as error:
-            return LandingFile(name, path, read_error=str(error))
-        return LandingFile(name, path, info.size, info.modified_at, header)
-
-    def _lines(self, files: Sequence[LandingFile]) -> DataFrame:
-        if not files:
-            return local_table(self.spark, [], "entry string, line_text string")
-        lines = self.spark.read.text([without_globbing(file.path) for file in files])
-        return lines.select(self.entry_of().alias("entry"), F.col("value").alias("line_text"))
 
-    def _layouts(self, files: Sequence[LandingFile]) -> DataFrame:
+    def _parts(self, info: FileInfo) -> Iterator[Part]:
+        """Within a directory, hidden names are the writer's own markers and no parts."""
+        if info.is_folder:
+            for name in self._fs.names(info.path):
+                yield from self._parts(self._fs.info(f"{info.path}/{name}"))
+        elif (line := self._fs.first_line(info.path)) is not None:
+            yield Part(info.path, info.modified_at, line.removeprefix(BYTE_ORDER_MARK))
+
+    def _visible_uri(self, part: Part) -> str:
+        """No reader of Spark opens a stray file with a hidden name, so that one is read from a copy."""
+        if not is_hidden(part.path.rpartition("/")[2]):
+            return self._fs.uri(part.path)
+        copy = f"{scratch_folder(self.spark, 'hidden')}/lines.txt"
+        target = FileSystem(self.spark, copy)
+        self._fs.copy_text(part.path, target, copy)
+        return target.uri(copy)
+
+    def _lines(self, uris: Sequence[str]) -> DataFrame:
+        if not uris:
+            return local_table(self.spark, [], "uri string, line_text string")
+        lines = self.spark.read.text([without_globbing(unquote(uri)) for uri in uris])
+        return lines.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("line_text"))
+
+    def _layouts(self, parts: dict[str, tuple[LandingFile, Part]]) -> DataFrame:
         rows = [
             (
-                self._fs.uri(file.path).rpartition("/")[2],
+                uri,
                 file.name,
                 file.day,
                 file.modified_at,
-                file.header,
-                len(file.columns),
                 bool(file.missing_columns),
-                *file.positions.values(),
+                len(part.header.encode()),
+                part.header[:8],
+                sha256(part.header.encode()).hexdigest(),
+                len(part.columns),
+                *part.positions.values(),
             )
-            for file in files
+            for uri, (file, part) in parts.items()
         ]
         positions = ", ".join(f"{name}_at int" for name in EXTRACT_COLUMNS)
         return local_lookup(
             self.spark,
             rows,
-            f"entry string, file_name string, {DAY} date, modified_at timestamp_ntz, header string, "
-            f"header_fields int, lacks_columns boolean, {positions}",
+            f"uri string, file_name string, {DAY} date, modified_at timestamp_ntz, lacks_columns boolean, "
+            f"header_bytes int, header_start string, header_digest string, header_fields int, {positions}",
         )
-
-    def _inferred_scan(self, alike: Sequence[LandingFile]) -> DataFrame:
-        scan = self.spark.read.csv([without_globbing(file.path) for file in alike], header=True, inferSchema=True)
-        required = (scan[position].alias(name) for name, position in alike[0].positions.items())
-        return scan.select(self.entry_of().alias("entry"), *required)

@@ -4,63 +4,85 @@ A snapshot is two tables: ``files`` (file_name, modified_at, header_line) and ``
 file_name, line_text).
 """
 
+from functools import partial
+from itertools import accumulate, count
 from math import ceil
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tieout.sources.filesystem import FileSystem
-from tieout.sources.landing import stored_name
+from tieout.sources.landing import Folder, NameFilter, any_name, stored_name
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.tables import Tables, local_lookup, local_table
 
-MOST_FILES = 100_000
 SMALLEST_PART_LINES, LARGEST_PART_LINES = 100_000, 5_000_000
 
 
-def restored_landing(tables: Tables) -> str:
-    """The landing folder whose snapshot lies among the input tables."""
-    return restore_folder(tables.read("landing_files"), tables.read("landing_lines"))
+def restored_landing(tables: Tables, wanted: NameFilter = any_name) -> str:
+    """The landing folder whose snapshot lies among the input tables, with those files that a job will look at."""
+    return restore_folder(tables.read("landing_files"), tables.read("landing_lines"), wanted)
 
 
-def restore_folder(files: DataFrame, lines: DataFrame, part_lines: int | None = None) -> str:
-    """Write the files into a new scratch folder and return its path.
+def landing_on_demand(tables: Tables) -> Folder:
+    """That folder, to be restored once the job knows which days it needs."""
+    return partial(restored_landing, tables)
+
+
+def restore_headers(files: DataFrame, wanted: NameFilter = any_name) -> str:
+    """A new scratch folder in which the wanted files end after their header, for jobs that read no rows."""
+    folder = scratch_folder(files.sparkSession, "landing")
+    _place_files(FileSystem(files.sparkSession, folder), _listing(files, wanted), {}, folder)
+    return folder
+
+
+def restore_folder(
+    files: DataFrame, lines: DataFrame, wanted: NameFilter = any_name, part_lines: int | None = None
+) -> str:
+    """Write the wanted files into a new scratch folder and return its path. Their names reach the scan of ``lines``.
 
     A file of up to ``part_lines`` lines comes back byte for byte. A longer one becomes a directory of headed
     parts that separate tasks write. Lines of unlisted or zero-byte files belong to no file.
     """
-    spark = files.sparkSession
-    listing = files.join(lines.groupBy("file_name").count(), "file_name", "left").take(MOST_FILES + 1)
-    if len(listing) > MOST_FILES:
-        raise ValueError(f"a folder of daily extracts can't hold more than {MOST_FILES} files")
-    all_lines = sum(file["count"] or 0 for file in listing)
-    cores = spark.sparkContext.defaultParallelism
+    spark, listing = files.sparkSession, _listing(files, wanted)
+    lines = lines.where(F.col("file_name").isin([file.file_name for file in listing if file.header_line is not None]))
+    counts = dict(lines.groupBy("file_name").count().collect())
+    filled = [file for file in listing if file.file_name in counts]
+    all_lines, cores = sum(counts.values()), spark.sparkContext.defaultParallelism
     part_lines = part_lines or min(max(all_lines // (2 * cores), SMALLEST_PART_LINES), LARGEST_PART_LINES)
-    parts = [ceil((file["count"] or 1) / part_lines) for file in listing]
-    tasks = max(min(cores, sum(parts)), ceil(all_lines / part_lines), 1)
+    parts = [ceil(counts[file.file_name] / part_lines) for file in filled]
 
     root = scratch_folder(spark, "landing")
-    staging, folder = f"{root}/staging", f"{root}/files"
-    _write_parts(listing, parts, lines, tasks, staging)
-    fs = FileSystem(spark, root)
+    fs, staging, folder, written = FileSystem(spark, root), f"{root}/staging", f"{root}/files", {}
+    if filled:
+        _write_parts(filled, parts, lines, max(min(cores, sum(parts)), ceil(all_lines / part_lines)), staging)
+    for number, file in enumerate(filled):
+        path = f"{staging}/file_no={number}"
+        written[file.file_name] = path if parts[number] > 1 else f"{path}/{fs.names(path)[0]}"
     fs.make_folder(folder)
-    for number, file in enumerate(listing):
-        written, path = f"{staging}/file_no={number}", f"{folder}/{stored_name(file.file_name)}"
-        if file.header_line is None:
-            fs.write_new(path, "")
+    _place_files(fs, listing, written, folder)
+    return folder
+
+
+def _listing(files: DataFrame, wanted: NameFilter) -> list[Row]:
+    """Like any listing of a folder that Spark is to read, this is held by the application."""
+    return [file for file in files.collect() if wanted(file.file_name)]
+
+
+def _place_files(fs: FileSystem, listing: list[Row], written: dict[str, str], folder: str) -> None:
+    for file in listing:
+        path = f"{folder}/{stored_name(file.file_name)}"
+        if file.file_name in written:
+            fs.move(written[file.file_name], path)
         else:
-            fs.move(written if parts[number] > 1 else f"{written}/{fs.names(written)[0]}", path)
+            fs.write_new(path, "" if file.header_line is None else f"{file.header_line}\n")
         fs.set_modified(path, file.modified_at)
-    return folder
 
 
 def _write_parts(listing: list[Row], parts: list[int], lines: DataFrame, tasks: int, staging: str) -> None:
     """Deal the parts out to the tasks in turn, so that no task gets two parts of one file."""
-    plan, first_part = [], 0
-    for number, file in enumerate(listing):
-        if file.header_line is not None:
-            plan.append((file.file_name, number, file.header_line, first_part, parts[number]))
-            first_part += parts[number]
+    numbered = zip(listing, count(), accumulate(parts, initial=0), parts)
+    plan = [(file.file_name, number, file.header_line, first, size) for file, number, first, size in numbered]
     schema = "file_name string, file_no int, header_line string, first_part int, parts int"
     files = local_lookup(lines.sparkSession, plan, schema)
     headers = local_table(lines.sparkSession, plan, schema).selectExpr(

@@ -8,6 +8,7 @@ appears. A job's bookmark travels in the same file, so rows and bookmark always
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from time import monotonic
 from typing import Any, Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,6 +20,8 @@ from tieout.sources.filesystem import FileSystem, without_globbing
 from tieout.sources.scratch import materialized
 from tieout.sources.tables import local_table
 
+RETENTION_SECONDS = 6 * 3600
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -31,13 +34,24 @@ class _Commit:
     folders: dict[str, str] = field(default_factory=dict)
     bookmark: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def versions(self) -> set[str]:
+        """The writes whose folders are in use."""
+        return {folder.partition("/")[0] for folder in self.folders.values()}
+
 
 class StoredTable:
-    """A table in the folder ``path``, divided by one column if wanted. It has one writer at a time."""
+    """A table in the folder ``path``, divided by one column if wanted. It has one writer at a time.
+
+    A writer that runs for long, such as a stream, would pile up replaced folders. So an object removes a folder that
+    it wrote itself once that has been out of use for ``RETENTION_SECONDS``, the time that readers have to finish.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark, self.path, self.partition_by = spark, path, partition_by
         self._fs = FileSystem(spark, path)
+        self._known = _Commit()
+        self._own_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -50,7 +64,7 @@ class StoredTable:
 
     def bookmark(self) -> dict[str, Any]:
         """What the last write noted about how far its job has got; empty before the first."""
-        return self._latest().bookmark
+        return dict(self._latest().bookmark)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The rows as they stand now, of all partitions or some. Later writes don't affect the result."""
@@ -87,6 +101,7 @@ class StoredTable:
         if check:
             check(self._rows(commit))
         self._publish(commit)
+        self._retire(previous.versions | commit.versions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], bookmark: Mapping[str, Any] | None = None) -> None:
         """Insert or replace rows by their non-null keys.
@@ -100,8 +115,8 @@ class StoredTable:
             self.replace(self.read().join(new, list(keys), "left_anti").unionByName(new), bookmark=bookmark)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes. Nothing removes them but the owner's retention policy."""
-        live = {folder.partition("/")[0] for folder in self._latest().folders.values()}
+        """Folders of replaced or unfinished writes. Those of earlier runs are left to the owner's retention policy."""
+        live = self._latest().versions
         writes = (name for name in self._fs.names(self.path) if name.startswith("write="))
         return [f"{self.path}/{name}" for name in writes if name not in live]
 
@@ -109,6 +124,7 @@ class StoredTable:
         version = f"write={uuid4().hex}"
         folder = f"{self.path}/{version}"
         rows.write.parquet(folder, partitionBy=self.partition_by)
+        self._own_last_used[version] = monotonic()
         if not self.partition_by:
             return {"": version}
         return {unquote(name.partition("=")[2]): f"{version}/{name}" for name in self._fs.names(folder)}
@@ -122,13 +138,28 @@ class StoredTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
 
     def _latest(self) -> _Commit:
-        name = self._fs.last_name(f"{self.path}/_commits", "[0-9]*.json")
-        return _Commit(**json.loads(self._fs.first_line(f"{self.path}/_commits/{name}"))) if name else _Commit()
+        """Commits are numbered without gaps, so they are only listed if one has appeared after the last known."""
+        if self._fs.exists(self._commit_file(self._known.number + 1)):
+            name = self._fs.last_name(f"{self.path}/_commits", "[0-9]*.json")
+            self._known = _Commit(**json.loads(self._fs.first_line(f"{self.path}/_commits/{name}")))
+        return self._known
 
     def _publish(self, commit: _Commit) -> None:
         draft = f"{self.path}/_commits/_draft-{uuid4().hex}"
         self._fs.write_new(draft, json.dumps(asdict(commit)))
-        self._fs.move(draft, f"{self.path}/_commits/{commit.number:010}.json")
+        self._fs.move(draft, self._commit_file(commit.number))
+        self._known = commit
+
+    def _commit_file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010}.json"
+
+    def _retire(self, just_used: set[str]) -> None:
+        for version, last_used in list(self._own_last_used.items()):
+            if version in just_used:
+                self._own_last_used[version] = monotonic()
+            elif monotonic() - last_used >= RETENTION_SECONDS:
+                self._fs.remove_own_folder(f"{self.path}/{version}")
+                del self._own_last_used[version]
 
 
 def _labels(partitions: Iterable) -> set[str]:

@@ -1,6 +1,7 @@
 """Reconcile each day as its extract lands."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -10,6 +11,7 @@ from tieout.operators.joins import collect_days
 from tieout.sales import DAY
 from tieout.sources.filesystem import without_globbing
 from tieout.sources.landing import LandingFolder
+from tieout.sources.scratch import scratch_scope
 from tieout.streaming.runner import ANY_FILE_AGE, result_table, start
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
@@ -21,9 +23,9 @@ def reconcile_on_arrival(
     """Keep one summary per day current while complete extracts arrive in ``folder``.
 
     The stream carries paths only; a batch's files are then read in full by as many tasks as they need. A file
-    stream yields no row for a zero-byte file, nor for one sent again under its old name, so each batch also
-    looks for those. Which edition of a file was judged is committed with the results. A broken file gives an
-    error row.
+    stream yields no row for a zero-byte file, nor for one sent again under its old name. So a heartbeat gives every
+    trigger a batch, the first after a start included, and each batch also looks for those. Which edition of a file
+    was judged is committed with the results. A broken file gives an error row.
     """
     landing = LandingFolder(spark, folder)
     results = result_table(spark, store).created(StructType.fromDDL(SUMMARY_SCHEMA))
@@ -39,8 +41,11 @@ def reconcile_on_arrival(
             editions = {file.name: file.edition for file in files}
             if spark.catalog.tableExists(table):
                 spark.catalog.refreshTable(table)
-            results.upsert(summarize_files(landing, files, spark.table(table)), [DAY], judged | editions)
+            with scratch_scope():
+                results.upsert(summarize_files(landing, files, spark.table(table)), [DAY], judged | editions)
 
     listing = spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**ANY_FILE_AGE)
     arrivals = listing.load(without_globbing(folder)).select(extract_day(landing.entry_of()).alias(DAY))
-    return start(spark, arrivals.writeStream.foreachBatch(reconcile_batch), store, interval)
+    heartbeat = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    triggers = arrivals.unionByName(heartbeat.select(F.lit(None).cast("date").alias(DAY)))
+    return start(spark, triggers.writeStream.foreachBatch(reconcile_batch), store, interval)

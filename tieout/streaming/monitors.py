@@ -4,6 +4,8 @@ Their state grows with the calendar only, so they need no watermark and never dr
 Running sums stay unrounded in the state; only what is stored is rounded.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.functions.amounts import total
 from tieout.operators.entries import TARGET, entries, figure_names, side_entries, side_sums, with_variances
 from tieout.operators.totals import totals_status
-from tieout.sales import ARRIVAL, DAY, ITEM, MEASURES
+from tieout.sales import ARRIVAL, DAY, ITEM, MEASURES, SALES
 from tieout.streaming.runner import keep_calendar_table
 
 BACKDATED_AFTER_DAYS = 3
@@ -20,8 +22,9 @@ ALERT_INCOMPLETE_PERCENT = 5
 
 
 def keep_day_totals(source: DataFrame, target: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each day's control totals and verdict current from streams of both sides."""
-    sums = side_sums(entries(source, target, carry=[ARRIVAL]), [DAY], last_arrival=F.max(ARRIVAL.name))
+    """Keep each day's control totals and verdict current from streams of both sides, which need no keys."""
+    rows = entries(source, target, replace(SALES, day=None, keys=(SALES.day,)), carry=[ARRIVAL]).dropna(subset=DAY)
+    sums = side_sums(rows, [DAY], last_arrival=F.max(ARRIVAL.name))
     totals = with_variances(sums).select(
         DAY, totals_status().alias("status"), "source_rows", "target_rows", *figure_names(), "last_arrival"
     )

@@ -4,32 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.operators.breaks import item_balances
-from tieout.operators.entries import entries, has_variance
-from tieout.operators.joins import collect_days, null_safe_join
+from tieout.operators.entries import entries, has_variance, side_sums, sum_names, with_variances
+from tieout.operators.joins import collect_days
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
 from tieout.sources.scratch import materialized
-from tieout.streaming.runner import growing_state, result_table, start
+from tieout.sources.stored import StoredTable
+from tieout.streaming.runner import result_table, start
 
 
-def keep_open_breaks(
-    source: DataFrame, target: DataFrame, store: str, interval: str | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
+def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval: str | None = None) -> StreamingQuery:
     """Open, update and close breaks in a stored list as rows arrive on either side.
 
-    A row may come however late, and whether it breaks its item depends on the item's unrounded sums. These
-    are therefore kept for every item, without a watermark. A batch rewrites only the days that it touches.
+    A row may come however late, and whether it breaks its item depends on the item's unrounded sums. The stream
+    keeps no state for that. The sums rest in a table divided by day, and a batch reads and rewrites only the days
+    that it touches. They are committed with the batch's number, so a batch that is repeated isn't added twice.
     """
-    spark = source.sparkSession
-    balances = item_balances(entries(source, target, carry=[ARRIVAL]), last_arrival=F.max(ARRIVAL.name))
-    balances = balances.select(*ITEM, *VARIANCES, "last_arrival")
-    table = result_table(spark, store, partition_by=DAY).created(balances.schema)
-
-    def merge(batch: DataFrame, _batch: int) -> None:
-        with materialized(spark, batch) as changed:
-            days = collect_days(changed)
-            unchanged = null_safe_join(table.read(days), changed, ITEM, "left_anti")
-            table.replace(unchanged.unionByName(changed.where(has_variance())), days)
-
-    writer = balances.writeStream.outputMode("update").foreachBatch(merge)
-    return start(spark, writer, store, interval, growing_state(state_partitions))
+    spark, rows = source.sparkSession, entries(source, target, carry=[ARRIVAL])
+    sums = StoredTable(spark, f"{store}/sums", partition_by=DAY).created(_item_sums(rows).schema)
+    listed = result_table(spark, store, partition_by=DAY).created(_breaks(sums.read([])).schema)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id > sums.bookmark().get("batch_id", -1):
+            with materialized(spark, _item_sums(batch)) as arrived:
+                days = [day.isoformat() for day in collect_days(arrived)]
+                added = _added_up(sums.read(days).unionByName(arrived))
+                sums.replace(added, days, bookmark={"batch_id": batch_id, "days": days})
+        days = sums.bookmark()["days"]
+        listed.replace(_breaks(sums.read(days)), days, clustered=True)
+
+    return start(spark, rows.writeStream.foreachBatch(merge), store, interval)
+
+
+def _item_sums(rows: DataFrame) -> DataFrame:
+    return side_sums(rows, ITEM, last_arrival=F.max(ARRIVAL.name)).select(*ITEM, *sum_names(), "last_arrival")
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in sum_names())
+    return sums.groupBy(*ITEM).agg(*totals, F.max("last_arrival").alias("last_arrival"))
+
+
+def _breaks(sums: DataFrame) -> DataFrame:
+    return with_variances(sums).where(has_variance()).select(*ITEM, *VARIANCES, "last_arrival")

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.dates import hours, moment, seconds_between
 from tieout.operators.entries import SIDES, SOURCE, TARGET, entries, on_side
+from tieout.operators.joins import lookup
 from tieout.sales import ARRIVAL, ITEM, has_keys
-from tieout.sources.scratch import materialized
+from tieout.sources.scratch import materialize, materialized, scratch_scope
 from tieout.sources.stored import StoredTable
 from tieout.streaming.runner import result_table, start
 
@@ -52,8 +53,9 @@ class OverdueWatch:
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self._undecided.bookmark().get("batch_id", -1):
-            latest = dict(batch.groupBy("side").agg(F.max(_AT)).collect())
-            self._settle(self._undecided.read().unionByName(batch), latest, batch_id=batch_id)
+            with materialized(self.spark, batch) as events:
+                latest = dict(events.groupBy("side").agg(F.max(_AT)).collect())
+                self._settle(self._undecided.read().unionByName(events), latest, batch_id=batch_id)
 
     def _settle(self, events: DataFrame, latest: Mapping[str, datetime], **progress: Any) -> None:
         """The alerts are committed first, under the step's number, so a step that is repeated replaces its own."""
@@ -67,7 +69,8 @@ class OverdueWatch:
         # Loads from the source's clock onwards may still serve arrivals that are yet to be read.
         early_loads = events.where(on_side(TARGET) & (F.col(_AT) >= moment(clocks[SOURCE])))
         bookmark |= {"step": step, **progress, **{side: clock.isoformat() for side, clock in clocks.items()}}
-        with materialized(self.spark, self._unserved(events)) as waiting:
+        with scratch_scope():
+            waiting = materialize(self._unserved(events))
             self._alerts.replace(self._as_alerts(waiting.where(overdue), step), [step])
             self._undecided.replace(waiting.where(~overdue).unionByName(early_loads), bookmark=bookmark)
 
@@ -82,16 +85,18 @@ class OverdueWatch:
         """The distinct arrivals without a load in their allowed time.
 
         Time is cut into periods of that length. An arrival's time covers the end of its period and the start of
-        the next, so only the last load of the one and the first load of the other can decide it.
+        the next, so only the last load of the one and the first load of the other can decide it. Those are one row
+        per item and period, and a busy item's arrivals are spread over the tasks to meet it.
         """
         period = F.floor(seconds_between(moment(datetime(2000, 1, 1)), F.col(_AT)) / (self.allowed_hours * 3600))
-        spans = (
+        events = events.withColumn("period", period)
+        both_periods = f"stack(2, period, {_AT}, NULL, period - 1, NULL, {_AT}) AS (period, own, following)"
+        loads = (
             events.where(on_side(TARGET))
-            .groupBy(*ITEM, period.alias("own"))
-            .agg(F.min(_AT).alias("first"), F.max(_AT).alias("last"))
+            .selectExpr(*ITEM, both_periods)
+            .groupBy(*ITEM, "period")
+            .agg(F.max("own").alias("last"), F.min("following").alias("next"))
         )
-        loads = spans.selectExpr(*ITEM, "stack(2, own, last, own - 1, first) AS (period, loaded_at)").alias("load")
-        arrivals = events.where(on_side(SOURCE)).distinct().withColumn("period", period).alias("arrival")
-        same = [F.col(f"arrival.{name}") == F.col(f"load.{name}") for name in (*ITEM, "period")]
-        in_time = F.col("loaded_at").between(F.col(_AT), self._due())
-        return arrivals.join(loads, [*same, in_time], "left_anti").drop("period")
+        served = (F.col("last") >= F.col(_AT)) | (F.col("next") <= self._due())
+        arrivals = lookup(events.where(on_side(SOURCE)), loads, [*ITEM, "period"], "left")
+        return arrivals.where(~served.eqNullSafe(True)).select("side", *ITEM, _AT).distinct()

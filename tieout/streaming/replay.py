@@ -5,12 +5,14 @@ caller runs its job, which resumes from its checkpoint.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import moment
 from tieout.sources.filesystem import FileSystem
+from tieout.sources.landing import named_for
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.snapshot import restore_folder
 from tieout.streaming.runner import ANY_FILE_AGE
@@ -23,8 +25,9 @@ def replay_rows(feeds: Sequence[tuple[DataFrame, str]], waves: int = 2) -> Itera
     spark = feeds[0][0].sparkSession
     root = scratch_folder(spark, "replay")
     fs = FileSystem(spark, root)
-    times = [time for rows, column in feeds for time in rows.agg(F.min(column), F.max(column)).first() if time]
-    cuts = [min(times) + (max(times) - min(times)) * wave / waves for wave in range(1, waves) if times]
+    times = reduce(DataFrame.union, (rows.select(F.col(column).alias("time")) for rows, column in feeds))
+    first, last = times.agg(F.min("time"), F.max("time")).first()
+    cuts = [first + (last - first) * wave / waves for wave in range(1, waves) if first]
 
     streams = []
     for feed, (rows, column) in enumerate(feeds):
@@ -46,9 +49,9 @@ def state_partitions_for(feeds: Sequence[tuple[DataFrame, str]]) -> int:
 
 
 def replay_files(files: DataFrame, lines: DataFrame, waves: int = 2) -> Iterator[str]:
-    """Yield a folder into which the files of a landing snapshot arrive, oldest first."""
+    """Yield a folder into which the dated files of a landing snapshot arrive, oldest first."""
     spark = files.sparkSession
-    held, folder = restore_folder(files, lines), scratch_folder(spark, "arrivals")
+    held, folder = restore_folder(files, lines, named_for()), scratch_folder(spark, "arrivals")
     fs = FileSystem(spark, folder)
     names = sorted(fs.names(held), key=lambda name: fs.info(f"{held}/{name}").modified_at)
     for wave in range(waves):
