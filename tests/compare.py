@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -36,5 +36,9 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert row == close, f"found {row}, expected {wanted_row}"
 
 
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).iterdir())
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]

@@ -57,11 +57,12 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 
 @pytest.fixture
 def as_if_large(settings: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a few rows take the paths of a large table: many partitions, sliced windows, split joins."""
+    """Make a few rows take the paths of a large table: many partitions, sliced windows, split joins, full filters."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr("tieout.sources.tables.BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr("tieout.operators.joins.BUSY_KEY_SAMPLE", 1.0)
     monkeypatch.setattr("tieout.operators.joins.BUSY_KEY_ROWS", 3)
+    monkeypatch.setattr("tieout.operators.joins.BLOOM_WORDS", 2)
     monkeypatch.setattr("tieout.operators.running._overloads_a_task", lambda rows, group: True)
 
 
@@ -74,6 +75,8 @@ def awkward_as_if_large(request: pytest.FixtureRequest, data_dir: str) -> None:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -6,15 +6,16 @@ from datetime import date, datetime
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PythonException
 
 from tests.builders import MAY_27, booked, catalog_table, delivered, frame, sides, sold, write_extract
 from tests.compare import tuples
-from tieout import answer_requests
+from tieout import answer_requests, day_payload
 from tieout.models import chat_client
 from tieout.models.chat import chat_answers
-from tieout.models.chat_client import ChatEndpoint
+from tieout.models.chat_client import ChatEndpoint, QuestionRefused
 from tieout.operators.answers import ToolAnswers
-from tieout.operators.questions import meant_days, named_days, reconciliation_calls
+from tieout.operators.questions import implied_days, meant_days, named_days, reconciliation_calls
 
 MONDAY = datetime(2024, 6, 3, 23, 59)
 
@@ -35,6 +36,20 @@ PHRASES = [
     ("jan 30 through 2/1/24", "", "2024-01-30 2024-01-31 2024-02-01"),
     ("top 10 May 27", "2024-05-27", ""),
     ("2024-03-04 may be wrong", "2024-03-04", ""),
+    ("the day before yesterday", "", "2024-06-01"),
+    ("the top 10 may differ, and 3 may not", "", ""),
+    ("from May 27 to May 30", "2024-05-27 2024-05-30", "2024-05-28 2024-05-29"),
+    ("between 2024-02-28 and March 1", "2024-02-28 2024-03-01", "2024-02-29"),
+    ("compare May 27 to May 30", "2024-05-27 2024-05-30", ""),
+    ("May 27-30", "2024-05-27", "2024-05-28 2024-05-29 2024-05-30"),
+    ("27\N{EN DASH}29 May 2023", "", "2023-05-27 2023-05-28 2023-05-29"),
+    ("Dec 30 through Jan 2", "", "2023-12-30 2023-12-31 2024-01-01 2024-01-02"),
+    ("Dec 31, 2020 - Jan 1", "", "2020-12-31 2021-01-01"),
+    ("June 2 through May 30", "2024-05-30 2024-06-02", ""),
+    ("today, 2024/05/27 or 3 days ago", "", "2024-05-27 2024-05-31 2024-06-03"),
+    ("last week", "", "2024-05-27 2024-05-28 2024-05-29 2024-05-30 2024-05-31 2024-06-01 2024-06-02"),
+    ("this month", "", "2024-06-01 2024-06-02 2024-06-03"),
+    ("the past 2 days", "", "2024-06-01 2024-06-02"),
 ]
 
 
@@ -68,6 +83,17 @@ def test_days_in_a_phrase(found_days, number):
     assert (named, meant) == (written.split(), sorted(written.split() + further.split()))
 
 
+def test_a_meant_range_may_be_of_any_length(spark):
+    asked = requests(spark, "2023-01-01 through 2024-06-30")
+    assert (meant_days(asked).count(), implied_days(asked).count()) == (365 + 182, 0)
+
+
+def test_arguments_that_close_the_surrounding_array_are_invalid(spark):
+    trailing = ['{"target_date":"end of the arguments"}]', '{"target_date":"end of the arguments"}', "{}"]
+    calls = tool_calls(spark, *(f'{{"target_date":"240527"}},{rest}' for rest in trailing))
+    assert tuples(reconciliation_calls(calls).select("token")) == [(None,)] * 3
+
+
 def test_a_repeated_argument_gives_one_of_its_values(spark):
     calls = reconciliation_calls(tool_calls(spark, '{"target_date": "240527", "target_date": 240528}'))
     assert calls.first().token in ("240527", "240528")
@@ -91,6 +117,7 @@ def test_each_calls_json_can_be_fetched_by_its_id(spark, tmp_path):
     assert [list(item.values()) for item in mismatch["mismatched_orders"]] == [[1, "A", 2, None, 20, 10]]
     assert "date 240528. Details: the extract has not arrived" in missing["error"]
     assert "date 24*." in invalid["error"] and list(broken) == ["error"]
+    assert stored.payload(0, page=1) == stored.payload(0)
     with pytest.raises(KeyError):
         stored.payload(99)
 
@@ -98,10 +125,10 @@ def test_each_calls_json_can_be_fetched_by_its_id(spark, tmp_path):
 def scripted_model(messages, tools):
     """Stands in for a language model."""
     question = messages[1]["content"]
-    if "outage" in question or ("flaky" in question and not tools):
-        raise OSError("the service is down")
+    if "refused" in question or ("flaky" in question and not tools):
+        raise QuestionRefused("the conversation is too long")
     if not tools:
-        return {"content": "In short: " + " / ".join(m["content"][:45] for m in messages if m["role"] == "tool")}
+        return {"content": "In short: " + " / ".join(m["content"] for m in messages if m["role"] == "tool")}
     if "Feiertag" in question:
         calls = [("reconciliation_menu", "240527"), ("reconciliation_menu", "24*"), ("list_files", "240528")]
         functions = [{"name": name, "arguments": json.dumps({"target_date": token})} for name, token in calls]
@@ -110,7 +137,7 @@ def scripted_model(messages, tools):
 
 
 def test_the_model_chooses_the_days_and_the_words_and_rules_cover_its_failures(spark, shop):
-    asked = requests(spark, "Stimmt der Feiertag?", "I am away on May 27", "outage: 230527?", "flaky Feiertag", None)
+    asked = requests(spark, "Stimmt der Feiertag?", "I am away on May 27", "refused: 230527?", "flaky Feiertag", None)
     answers = tuples(chat_answers(asked.union(asked), *shop, scripted_model))
     assert [(days, by) for _, days, _, by in answers] == [
         ("2024-05-27", "model"),
@@ -119,10 +146,35 @@ def test_the_model_chooses_the_days_and_the_words_and_rules_cover_its_failures(s
         ("2024-05-27", "rules"),
         ("", "model"),
     ]
-    assert answers[0][2].startswith("In short: Which day") and "reconciliation for May 27, 2024" in answers[0][2]
+    invalid, mismatch = map(json.loads, answers[0][2].removeprefix("In short: ").split(" / "))
+    assert invalid["error"].startswith("Could not load source file for date 24*.")
+    assert mismatch == json.loads(day_payload(spark, "240527", *shop))
     assert answers[1][2] == "Hello!" and "**match**" in answers[2][2] and "**mismatch**" in answers[3][2]
 
 
+def test_the_model_can_page_through_all_mismatched_orders(spark, tmp_path):
+    write_extract(tmp_path, "240527", *(f"{order},A,settled,2,2" for order in range(70)))
+    table = catalog_table(spark, booked(";".join(f"{order},A,1,1" for order in range(70))))
+
+    def thorough_model(messages, tools):
+        pages = [json.loads(message["content"]) for message in messages if message["role"] == "tool"]
+        if not tools:
+            return {"content": json.dumps([item["order_id"] for page in pages for item in page["mismatched_orders"]])}
+        arguments = json.dumps({"target_date": "240527", "page": pages[-1]["page"] + 1 if pages else 1})
+        return {"tool_calls": [{"function": {"name": "reconciliation_menu", "arguments": arguments}}]}
+
+    answer = chat_answers(requests(spark, "list them all"), str(tmp_path), table, thorough_model).first()
+    assert (answer.business_dates, json.loads(answer.answer)) == ("2024-05-27", list(range(70)))
+
+
+def test_a_wrong_key_fails_the_job(spark, shop):
+    def locked_model(messages, tools):
+        raise HTTPError("https://chat.example", 401, "made up", {}, None)
+
+    with pytest.raises(PythonException, match="HTTP Error 401"):
+        chat_answers(requests(spark, "240527"), *shop, locked_model)
+
+
 def test_the_model_is_asked_once_per_distinct_question_and_step(spark, shop, tmp_path):
     log = tmp_path / "calls.log"
 
@@ -137,13 +189,15 @@ def test_the_model_is_asked_once_per_distinct_question_and_step(spark, shop, tmp
 
 def test_without_a_model_the_rules_answer(spark, shop):
     assert ChatEndpoint.from_session(spark) is None
-    first, second = tuples(chat_answers(requests(spark, "last monday and 27 May 2023", "hi"), *shop, None))
+    asked = requests(spark, "last monday and 27 May 2023", "hi", "Jan 1-3")
+    first, second, third = tuples(chat_answers(asked, *shop, None))
     assert (first[1], first[3]) == (f"{date(2023, 5, 27)},{MAY_27}", "rules")
     assert first[2].index("**match**") < first[2].index("**mismatch**") and second[2].startswith("Which day")
+    assert "hasn't arrived yet for 2024-01-01, 2024-01-02, 2024-01-03," in third[2]
 
 
 def test_the_endpoint_retries_when_busy_but_not_when_refused(spark, settings, monkeypatch):
-    sent, codes = [], [429, 200, 401]
+    sent, codes = [], [429, 200, 401, 413]
 
     def respond(request, timeout):
         sent.append(request)
@@ -162,4 +216,8 @@ def test_the_endpoint_retries_when_busy_but_not_when_refused(spark, settings, mo
     assert sent[1].get_header("Authorization") == "Bearer made-up-key"
     with pytest.raises(HTTPError):
         endpoint(messages, [])
-    assert len(sent) == 3
+    settings({"spark.tieout.chat.keyHeader": "api-key"})
+    with pytest.raises(QuestionRefused):
+        ChatEndpoint.from_session(spark)(messages, [])
+    assert len(sent) == 4
+    assert (sent[3].get_header("Api-key"), sent[3].get_header("Authorization")) == ("made-up-key", None)

@@ -13,7 +13,7 @@ from tieout.operators.cases import drill_down
 from tieout.operators.entries import entries
 from tieout.plans import assistant, assistant_sql, daily, diagnosis, learning, learning_sql, screens, screens_sql
 from tieout.plans.daily_sql import RECONCILE_HISTORY
-from tieout.plans.intake_sql import LANDING_FOLDER_AUDIT
+from tieout.plans.intake_sql import CSV_INFERRED_TYPES, LANDING_FOLDER_AUDIT
 from tieout.plans.steps import csv_scan
 from tieout.plans.steps_sql import MISMATCH_PROJECTION
 from tieout.plans.strict_sql import STRICT_BREAKS
@@ -100,12 +100,14 @@ def test_the_chat_answers_each_request_about_at_least_the_days_it_names_or_impli
     assert all(day in answer for request, _, answer, _ in answers for day in days[request])
 
 
-def test_the_inferring_scan_reads_every_line_of_every_extract(spark, data_dir):
-    audit = run_sql(data_dir, LANDING_FOLDER_AUDIT).to_pylist()
-    days = {file["file_name"]: file["business_date"] for file in audit if file["verdict"] in ("ok", "header_only")}
-    lines = tuples(run_sql(data_dir, "SELECT file_name, line_text FROM landing_lines"))
-    expected = Counter(days[name] for name, text in lines if name in days and text.strip())
-    assert Counter(day for day, *_ in tuples(csv_scan(spark, data_dir))) == expected
+def test_the_inferring_scan_reads_an_extracts_rows_in_the_types_of_its_own_values(spark, data_dir):
+    audit, types = (run_sql(data_dir, sql).to_pylist() for sql in (LANDING_FOLDER_AUDIT, CSV_INFERRED_TYPES))
+    extracts = sorted((file for file in audit if file["verdict"] == "ok"), key=lambda file: file["row_count"])
+    for file in extracts[-3:]:
+        rows = csv_scan(spark, data_dir, f"{file['business_date']:%y%m%d}")
+        assert Counter(day for day, *_ in rows.collect()) == {file["business_date"]: file["row_count"]}
+        own = [column for column in types if column["file_name"] == file["file_name"] and column["column_name"]]
+        assert set(rows.dtypes[1:]) <= {(column["column_name"].lower(), column["inferred_type"]) for column in own}
 
 
 def test_cases_are_the_closure_of_all_pairwise_links(spark, data_dir):

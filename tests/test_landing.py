@@ -8,11 +8,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.builders import HEADER, MAY_27, frame, sold, write_extract
+from tests.builders import HEADER, MAY_27, booked, catalog_table, frame, sold, write_extract
 from tests.compare import tuples
 from tests.faults import Stop, stop_at_commit
+from tieout import reconcile_day
 from tieout.operators.ingest import Quarantine, ingest_folder, refresh_archive
-from tieout.sources.landing import LandingFolder
+from tieout.operators.intake import audit_folder, inferred_types, resent_differences
+from tieout.sources.landing import LandingFolder, UnreadableFile
 from tieout.sources.snapshot import restore_folder
 from tieout.sources.stored import StoredTable
 
@@ -41,7 +43,7 @@ def test_a_long_file_is_restored_as_headed_parts_and_read_as_one(spark):
     parts = [part.read_text().splitlines() for part in (folder / name).glob("part-*")]
     assert len(parts) == 4 and all(part[0] == HEADER and len(part) < 50 for part in parts)
     landing = LandingFolder(spark, str(folder))
-    for rows in (landing.typed_rows(landing.files()), landing.inferred_rows(landing.files())):
+    for rows in (landing.typed_rows(landing.files()), landing.inferred_rows(MAY_27)):
         assert tuples(rows.select("business_date", "order_id")) == [(MAY_27, n) for n in range(100)]
 
 
@@ -73,13 +75,57 @@ def test_a_file_read_in_many_splits_keeps_all_its_rows(spark, tmp_path, settings
     assert orders == tuple(range(1000)) and len(set(tasks)) > 5
 
 
-def test_inference_follows_the_values_and_each_files_header(spark, tmp_path):
-    write_extract(tmp_path, "240527", "1,007,settled,2,2.5")
-    write_extract(tmp_path, "240528", "n/a,1.5,settled,8,5000000000", header=",".join(HEADER.split(",")[::-1]))
-    landing = LandingFolder(spark, str(tmp_path))
-    rows = landing.inferred_rows(landing.files())
-    assert [kind for _, kind in rows.dtypes] == ["date", "bigint", "int", "string", "double", "string"]
-    assert tuples(rows) == [(MAY_27, 1, 7, "settled", 2.0, "2.5"), (MAY_28, 5000000000, 8, "settled", 1.5, "n/a")]
+def test_inference_follows_one_files_own_header_and_values(spark, tmp_path):
+    write_extract(tmp_path, "240527", "1,007,settled,2,2.5", HEADER, "2,8,,,NaN")
+    write_extract(tmp_path, "240528", "n/a,1.5,settled,A-1,5000000000", header=",".join(HEADER.split(",")[::-1]))
+    clean, other, absent = map(LandingFolder(spark, str(tmp_path)).inferred_rows, (MAY_27, MAY_28, MAY_29))
+    assert [kind for _, kind in clean.dtypes] == ["date", "int", "int", "string", "int", "double"]
+    assert tuples(clean.fillna(0, "revenue")) == [(MAY_27, 1, 7, "settled", 2, 2.5), (MAY_27, 2, 8, None, None, 0)]
+    assert [kind for _, kind in other.dtypes] == ["date", "bigint", "string", "string", "double", "string"]
+    assert (tuples(other), tuples(absent)) == ([(MAY_28, 5000000000, "A-1", "settled", 1.5, "n/a")], [])
+
+
+def test_each_part_is_bound_by_its_own_header(spark, tmp_path):
+    parts = tmp_path / "Sales_Out_240527.csv"
+    write_extract(parts, "a", "1,A,settled,1,10")
+    write_extract(parts, "b", "2,A,settled,20,2", header="order_id,product_id,transaction_status,revenue,quantity")
+    table = catalog_table(spark, booked("1,A,3,30"))
+    assert reconcile_day(spark, "240527", str(tmp_path), table).summary.first().status == "match"
+    write_extract(parts, "c", "3,A,settled,1", header="order_id,product_id,transaction_status,quantity")
+    assert reconcile_day(spark, "240527", str(tmp_path), table).summary.first().error_kind == "schema_mismatch"
+
+
+def test_every_audited_row_is_ingested_or_quarantined(spark, tmp_path):
+    folder, store, long_header = tmp_path / "in", str(tmp_path / "store"), f"{'n' * 2**21},{HEADER}"
+    write_extract(folder, "240527", ",1,A,settled,1,1", long_header, ",2,A,pending,?,1", header=long_header)
+    write_extract(folder, "240528", "1;A", "1;A", header="order_id;product_id")
+    (folder / "_SUCCESS").touch()
+    (folder / "_notes.txt").write_text("note\nfirst\nsecond\n")
+    (folder / ".upload.gz").write_bytes(gzip.compress(b"note\nthird\n"))
+    landing = LandingFolder(spark, str(folder))
+    assert tuples(audit_folder(landing).select("file_name", "verdict", "row_count")) == [
+        (".upload.gz", "foreign_name", 1),
+        ("Sales_Out_240527.csv", "ok", 2),
+        ("Sales_Out_240528.csv", "schema_mismatch", 2),
+        ("_SUCCESS", "foreign_name", 0),
+        ("_notes.txt", "foreign_name", 2),
+    ]
+    ingested = ingest_folder(landing, store).count()
+    assert (ingested, sum(row.copies for row in Quarantine(spark, f"{store}/quarantine").read().collect())) == (1, 6)
+    result = reconcile_day(spark, "240527", str(folder), catalog_table(spark, booked("1,A,1,1")))
+    assert result.summary.first().status == "match"
+
+
+def test_a_file_that_cannot_be_opened_fails_the_jobs_that_could_not_report_it(spark, tmp_path):
+    (tmp_path / "in" / "Sales_Out_240527.csv").mkdir(parents=True)
+    # Made up for the test: a part that only pretends to be compressed.
+    (tmp_path / "in" / "Sales_Out_240527.csv" / "part-0.csv.gz").write_text("not compressed")
+    landing, store = LandingFolder(spark, f"{tmp_path}/in"), f"{tmp_path}/store"
+    archive = frame(spark, "extract_rows", [])
+    jobs = {audit_folder: [], inferred_types: [], ingest_folder: [store]}
+    for job, arguments in (jobs | {resent_differences: [archive], refresh_archive: [archive, store]}).items():
+        with pytest.raises(UnreadableFile, match="Sales_Out_240527"):
+            job(landing, *arguments)
 
 
 def test_ingest_loads_each_edition_of_a_file_once(spark, tmp_path, monkeypatch):
@@ -105,6 +151,9 @@ def test_ingest_loads_each_edition_of_a_file_once(spark, tmp_path, monkeypatch):
     assert orders() == [(MAY_27, 2), (MAY_28, 3)]
     assert tuples(quarantine.read()) == []
 
+    write_extract(folder, "240527", "2,A", header="order_id,product_id")
+    assert orders() == [(MAY_28, 3)]
+
 
 def test_a_refresh_replaces_whole_days_or_nothing(spark, tmp_path, monkeypatch):
     folder, store = tmp_path / "in", str(tmp_path / "copy")

@@ -8,6 +8,7 @@ from math import log2
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import booked, catalog_table, sides, sold, write_extract
@@ -18,9 +19,10 @@ from tieout.operators import components
 from tieout.operators.breaks import breaks
 from tieout.operators.cases import bundle_cases
 from tieout.operators.entries import entries
-from tieout.operators.joins import broadcast_if_small, lookup, null_safe_join
+from tieout.operators.joins import broadcast_if_small, lookup, narrow_to, null_safe_join
 from tieout.operators.matching import mistyped_orders
 from tieout.operators.running import running_totals
+from tieout.operators.screens import KeySummary
 from tieout.sources.tables import Tables, local_table
 
 
@@ -29,6 +31,10 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def checksum(rows):
+    return rows.agg(F.count("*"), F.sum(F.hash("*"))).first()
+
+
 @pytest.fixture(autouse=True)
 def full_plan_text(settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
@@ -49,6 +55,69 @@ def test_a_comparison_is_one_scan_per_side_and_one_shuffle_of_partial_sums(spark
     assert ("order_id" in plan) == (name != "totals_match")
 
 
+@pytest.fixture
+def plans_of_job(spark, sample_root, monkeypatch):
+    """Run a job, and give the physical plans of all that it writes and of its result."""
+    plans, writer = [], DataFrameWriter.__init__
+
+    def note(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: note(rows) or writer(self, rows))
+    return lambda name: note(JOBS[name](spark, str(sample_root / "sf0.001"))) or "\n".join(plans)
+
+
+def steps_above_input_scans(plans):
+    """For each scan of one of the two sides, the plan nodes that its rows pass through, nearest first."""
+    ancestors = {}
+    for line in plans.splitlines():
+        depth = len(line) - len(node := line.lstrip(" :+-"))
+        ancestors = {level: above for level, above in ancestors.items() if level < depth} | {depth: node}
+        if table := re.match(r"FileScan.*/(extract_rows|processed_rows)\.parquet", node):
+            yield table[1], list(ancestors.values())[::-1]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "unsettled_rows_loaded",
+        "break_aging",
+        "duplicate_loads",
+        "missing_key_screen",
+        "undated_row_recovery",
+        "unmatched_reversals",
+    ],
+)
+def test_without_measured_broadcasts_a_side_is_read_twice_at_most_and_summed_before_any_shuffle(
+    as_if_large, plans_of_job, name
+):
+    scans = list(steps_above_input_scans(plans_of_job(name)))
+    assert 1 <= max(Counter(table for table, _ in scans).values()) <= 2
+    for _, steps in scans:
+        assert "Aggregate" in next(step for step in steps if re.match(r"Exchange|\w*Aggregate", step))
+
+
+def test_a_key_summary_in_several_broadcasts_finds_the_same_keys(spark, sample_root, tmp_path, monkeypatch):
+    source, target = Tables(spark, str(sample_root / "sf0.001")).sides()
+    summary = KeySummary(spark, str(tmp_path))
+    summary.build(target.where("settlement_date BETWEEN '2024-05-24' AND '2024-05-30'"))
+    at_once = tuples(summary.missing(source))
+    monkeypatch.setattr("tieout.sources.tables.BROADCAST_LIMIT_BYTES", 400)
+    assert tuples(summary.missing(source)) == at_once
+
+
+def test_only_the_requested_files_are_restored(plans_of_job):
+    assert "landing_lines" not in plans_of_job("daily_file_lookup")
+    assert "EqualTo(file_name,Sales_Out_240527.csv)" in plans_of_job("reconcile_day")
+
+
+def test_a_bloom_filter_flags_all_suspects_and_few_others(skewed, monkeypatch):
+    monkeypatch.setattr("tieout.operators.joins.BLOOM_WORDS", 16)
+    suspects = skewed.where("key < 50 OR key IS NULL")
+    flagged = {key for (key,) in tuples(narrow_to(skewed, suspects, ["key"]).select("key").distinct())}
+    assert {None, *range(50)} <= flagged and len(flagged) < 60
+
+
 def test_tables_bucketed_by_order_are_compared_without_any_shuffle(spark, sample_root):
     source, target = Tables(spark, str(sample_root / "sf0.001")).sides()
     source.write.bucketBy(4, "order_id").saveAsTable("bucketed_source")
@@ -92,12 +161,13 @@ def test_a_join_too_large_to_broadcast_never_gathers_its_busy_key(skewed, settin
     joined = lookup(skewed, table, ["key"], how)
     busy_rows_per_task = joined.where("key IS NULL").groupBy(F.spark_partition_id()).count()
     assert [rows for _, rows in tuples(busy_rows_per_task)] == [7500] * 8
-
-    def checksum(rows):
-        return rows.agg(F.count("*"), F.sum(F.hash("*"))).first()
-
     assert checksum(joined) == checksum(null_safe_join(skewed, table, ["key"], how))
 
+    monkeypatch.setattr("tieout.operators.joins.BUSY_ROWS_BYTES", -1)
+    salted = lookup(skewed, table, ["key"], how)
+    assert "Broadcast" not in executed_plan(salted.groupBy().count()) and checksum(salted) == checksum(joined)
+    assert salted.where("key IS NULL").select(F.spark_partition_id()).distinct().count() >= 4
+
 
 @pytest.mark.parametrize("nesting", ["{}", "struct({})", "array(NULL, {})", "array_repeat(1S, length({}))"])
 def test_a_table_is_broadcast_only_if_its_bytes_are_within_the_limit(spark, settings, monkeypatch, nesting):

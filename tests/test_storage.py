@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,9 +8,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.builders import MAY_27
-from tests.compare import tuples
+from tests.builders import MAY_27, booked, catalog_table, write_extract
+from tests.compare import scratch_folders, tuples
 from tests.faults import Stop, stop_at_commit
+from tieout import day_payload
 from tieout.sources.filesystem import FileSystem
 from tieout.sources.scratch import materialize, materialized, shared_root
 from tieout.sources.stored import StoredTable
@@ -59,6 +61,31 @@ def test_an_upsert_replaces_by_key(spark, tmp_path):
     assert tuples(table.read()) == [(MAY_27, 1), (MAY_28, 3)]
 
 
+def test_a_writer_removes_only_its_own_folders_and_only_after_their_retention(spark, tmp_path, monkeypatch):
+    StoredTable(spark, str(tmp_path)).replace(days(spark, (MAY_27, 0)))
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(days(spark, (MAY_27, 1)))
+    (of_an_earlier_run,) = table.unused_folders()
+    table.replace(days(spark, (MAY_27, 2)))
+    assert len(table.unused_folders()) == 2
+    monkeypatch.setattr("tieout.sources.stored.RETENTION_SECONDS", 0)
+    for value in range(3, 6):
+        previous = table.read()
+        table.replace(days(spark, (MAY_27, value)))
+    assert len(table.unused_folders()) == 2 and of_an_earlier_run in table.unused_folders()
+    assert (tuples(previous), tuples(table.read())) == ([(MAY_27, 4)], [(MAY_27, 5)])
+
+
+def test_a_days_result_can_be_fetched_by_page_and_leaves_no_scratch_data(spark, tmp_path):
+    write_extract(tmp_path, "240527", *(f"{order},A,settled,2,2" for order in range(1001)))
+    table = catalog_table(spark, booked(";".join(f"{order},A,1,1" for order in range(1001))))
+    before = scratch_folders(spark)
+    second = json.loads(day_payload(spark, "240527", str(tmp_path), table, page=2))
+    assert (second["page"], second["pages"], second["volume_variance"]) == (2, 2, 1001)
+    assert [item["order_id"] for item in second["mismatched_orders"]] == [1000]
+    assert scratch_folders(spark) == before
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(urlparse(path).path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
@@ -76,7 +103,7 @@ def test_only_a_folder_made_as_temporary_is_ever_removed(spark, tmp_path):
         fs.make_temporary_folder(str(tmp_path))
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host:443"])
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "spark://host:7077", "k8s://https://host:443"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from itertools import count
+from time import monotonic
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +20,7 @@ from tests.builders import (
     sold,
     write_extract,
 )
-from tests.compare import tuples
+from tests.compare import scratch_folders, tuples
 from tests.faults import stop_at_commit
 from tieout.operators.answers import report_lookup
 from tieout.operators.items import reconcile
@@ -176,14 +177,33 @@ def test_files_are_reconciled_as_they_land_even_empty_broken_or_sent_again(spark
     crash(run)
     assert run() == [(27, "unreadable"), (28, "schema_mismatch")]
 
+    before = scratch_folders(spark)
+    write_extract(folder, "240527", "1,A,settled,1,1")
+    assert run() == [(27, "match"), (28, "schema_mismatch")]
+    assert scratch_folders(spark) == before
+
+    def wait_for(expected):
+        deadline = monotonic() + 120
+        while results() != expected:
+            assert not query.awaitTermination(0.2) and monotonic() < deadline
+
     query = reconcile_on_arrival(spark, str(folder), table, store, interval="200 milliseconds")
     try:
-        write_extract(folder, "240527", "1,A,settled,1,1")
         write_extract(tmp_path, "240529", "2,A,settled,1,1").rename(folder / "Sales_Out_240529.csv")
-        query.processAllAvailable()
+        wait_for([(27, "match"), (28, "schema_mismatch"), (29, "mismatch")])
+        write_extract(folder, "240529")
+        wait_for([(27, "match"), (28, "schema_mismatch"), (29, "match")])
     finally:
         query.stop()
-    assert results() == [(27, "match"), (28, "schema_mismatch"), (29, "mismatch")]
+
+
+def test_batches_leave_neither_scratch_data_nor_a_state_store(spark, source, target, tmp_path):
+    source.add(sold("1,A,1,1"))
+    target.add(booked("2,A,1,1"))
+    before = scratch_folders(spark)
+    keep_open_breaks(source.stream, target.stream, str(tmp_path / "breaks")).awaitTermination()
+    OverdueWatch(spark, str(tmp_path / "overdue")).start(source.stream, target.stream).awaitTermination()
+    assert scratch_folders(spark) == before and not list(tmp_path.glob("*/checkpoint/state"))
 
 
 def test_a_streams_own_settings_do_not_stay_in_the_session(spark, source, target, tmp_path):

@@ -8,6 +8,7 @@ from tests.builders import MAY_27, NEXT_MORNING, booked, delivered, sides, sold
 from tests.compare import tuples
 from tests.faults import Stop, stop_at_commit
 from tieout.operators.corrections import StillMismatched, confirm_match, repair_copy, write_corrections
+from tieout.operators.release import ReleaseGate
 from tieout.operators.results import backfill_results, update_register, update_results
 from tieout.sources.stored import StoredTable
 
@@ -45,6 +46,29 @@ def test_an_incremental_run_rewrites_only_touched_days_however_often_it_starts(s
         assert run(until) == [(MAY_26, "mismatch", "mismatch", 1), (MAY_27, "match", "mismatch", 2)]
 
 
+def test_a_run_that_finds_nothing_new_still_counts_as_a_later_run(spark, tmp_path):
+    archive = *sides(spark, sold("1,A,1,1"), booked("1,A,1,1")), delivered(spark, MAY_27)
+    for _ in range(2):
+        update_results(*archive, str(tmp_path), JUNE)
+        results = update_results(*archive, str(tmp_path))
+        assert tuples(results.select("status", "previous_status", "last_run")) == [("match", "match", 1)]
+
+
+def test_the_gate_releases_and_withdraws_whole_days(spark, tmp_path, monkeypatch):
+    gate, source = ReleaseGate(spark, str(tmp_path)), sold("1,A,2,2") + sold("2,A,1,1", MAY_26)
+    target = booked("1,A,1,1") + booked("2,A,1,1", MAY_26) + booked("3,A,,", MAY_25) + booked("4,A,1,1", None)
+
+    def release(loaded):
+        gate.release(*sides(spark, source, loaded), delivered(spark, MAY_26, MAY_27))
+        return tuples(gate.read().select("order_id", "hold_reason"))
+
+    assert release(target) == [(1, "mismatch"), (2, None), (3, "no_extract"), (4, "undated")]
+    with stop_at_commit(monkeypatch, "/published"), pytest.raises(Stop):
+        release(target[:2] * 2)
+    assert tuples(gate.published.read().select("settlement_date", "order_id")) == [(MAY_26, 2)]
+    assert release(target[:2] * 2) == [(1, None), (1, None), (2, "mismatch"), (2, "mismatch")]
+
+
 def test_the_register_follows_breaks_over_three_runs(spark, tmp_path):
     source = sold("1,A,1,1; 2,A,1,1; 3,A,1,1; ,,2,2")
     target = booked("1,A,1,1; 2,A,1,1; ,,1,1", at=JUNE) + booked("2,A,-1,-1; 4,A,1,1", at=JULY)
