@@ -23,21 +23,21 @@ def model(spark):
     return train_language_model(labelled(spark, rows))
 
 
-def greedy_phrases(reference: str, text: str) -> int:
+def greedy_phrases(known: str, text: str) -> int:
     phrases = 0
     while text:
-        longest = max(length for length in range(len(text) + 1) if text[:length] in reference)
+        longest = max(length for length in range(len(text) + 1) if text[:length] in known)
         phrases, text = phrases + 1, text[max(longest, 1) :]
     return phrases
 
 
 @settings(deadline=None, max_examples=60)
 @given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1, max_size=4))
-def test_automaton_parses_into_longest_matches(reference, texts):
+def test_automaton_parses_into_longest_matches(known, texts):
     texts.append(texts[0] * 20)
-    found = phrase_counts([SuffixAutomaton.of(reference.encode())], bytes_of(pa.array(texts)))
+    found = phrase_counts([SuffixAutomaton.of(known.encode())], bytes_of(pa.array(texts)))
     segments = [[text[start : start + SEGMENT_BYTES] for start in range(0, len(text), SEGMENT_BYTES)] for text in texts]
-    assert found[0].tolist() == [sum(greedy_phrases(reference, part) for part in parts) for parts in segments]
+    assert found[0].tolist() == [sum(greedy_phrases(known, part) for part in parts) for parts in segments]
 
 
 def test_held_out_texts_get_their_language_however_little_of_it_was_seen(spark, model):

@@ -1,6 +1,6 @@
 """Identify languages by cross-parsing.
 
-A text is cut, from left to right, into the longest phrases that occur in a language's reference text. The number of
+A text is cut, from left to right, into the longest phrases that occur in a language's training text. The number of
 phrases, times the bits it takes to name one, estimates the text's cross entropy under that language (Ziv and
 Merhav, 1993). The language that needs the fewest bits wins.
 """
@@ -18,6 +18,7 @@ from tieout.llm.arrays import Lists, inside, offsets_of, owners_of
 from tieout.llm.suffix_automaton import FILLER, SuffixAutomaton
 from tieout.llm.tasks import as_batch, doc_id, pieces, prepare_tasks, valid_text
 from tieout.llm.tokens import bytes_of, in_range
+from tieout.operators.joins import join_per_key
 from tieout.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -25,9 +26,9 @@ UNDETERMINED = "und"
 # A text is parsed in segments of this many bytes, all of them side by side. A phrase ends with its segment.
 SEGMENT_BYTES = 256
 
-# All reference texts together are at most this long, and the model takes at most 36 times as much.
+# All training texts together are at most this long, and the model takes at most 36 times as much.
 MODEL_TEXT_BYTES = 4 * 2**20
-SHORTEST_REFERENCE = 1024
+SHORTEST_TRAINING_TEXT = 1024
 
 _PHRASE_LENGTH_BITS = 8
 _PIECE_BYTES = 4 * 2**20
@@ -37,11 +38,11 @@ _AUTOMATA = "lang string, text_bytes long, sources array<int>, symbols array<int
 type LanguageModel = Mapping[str, SuffixAutomaton]
 
 
-def train_language_model(labelled: DataFrame, sample_texts: int = 256, reference_bytes: int = 2**15) -> LanguageModel:
+def train_language_model(labelled: DataFrame, sample_texts: int = 256, training_bytes: int = 2**15) -> LanguageModel:
     """Build a suffix automaton for each ``lang`` from a bounded sample of its ``text``.
 
     The sample has at most ``sample_texts`` distinct texts per language, chosen by their hash, and they share a
-    reference text of at most ``reference_bytes``. Rows without a language or without a letter teach nothing, and
+    training text of at most ``training_bytes``. Rows without a language or without a letter teach nothing, and
     neither do other columns. No rows give a model of no languages.
     """
     layout = prepare_tasks(labelled.sparkSession, _AUTOMATA)
@@ -51,17 +52,17 @@ def train_language_model(labelled: DataFrame, sample_texts: int = 256, reference
     slots = usable.groupBy("lang", F.pmod("draw", F.lit(sample_texts)).alias("slot"))
     chosen = materialize(slots.agg(F.min("draw").alias("draw")))
     languages = chosen.select("lang").distinct().count()
-    if languages * SHORTEST_REFERENCE > MODEL_TEXT_BYTES:
+    if languages * SHORTEST_TRAINING_TEXT > MODEL_TEXT_BYTES:
         raise ValueError(f"lang has {languages} distinct values, too many to be languages")
-    budget = min(reference_bytes, MODEL_TEXT_BYTES // max(languages, 1))
+    budget = min(training_bytes, MODEL_TEXT_BYTES // max(languages, 1))
 
     def learn(sample: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.of(_reference(sample.sort_by("draw")["text"].combine_chunks(), budget))
+        automaton = SuffixAutomaton.of(_training_text(sample.sort_by("draw")["text"].combine_chunks(), budget))
         row = sample["lang"][0].as_py(), automaton.text_bytes, automaton.sources, automaton.symbols, automaton.targets
         return pa.table(as_batch([[value] for value in row], layout))
 
     excerpt = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), budget).alias("text")
-    sampled = usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").select("lang", "draw", excerpt)
+    sampled = join_per_key(usable, chosen, ["lang", "draw"], "left_semi").select("lang", "draw", excerpt)
     learned = sampled.distinct().groupBy("lang").applyInArrow(learn, _AUTOMATA).toArrow().sort_by("lang")
     return {
         lang.as_py(): SuffixAutomaton(size.as_py(), *(column.values.to_numpy() for column in edges))
@@ -131,7 +132,7 @@ def letters_of(texts: pa.Array) -> Lists:
     return Lists(np.maximum(data * is_letter, ord(" "))[kept], counts - dropped)
 
 
-def _reference(texts: pa.Array, budget: int) -> bytes:
+def _training_text(texts: pa.Array, budget: int) -> bytes:
     """An equal share of every text, where the long ones take up what the short ones leave."""
     data, counts = letters_of(texts)
     offsets, shares = offsets_of(counts), []

@@ -20,7 +20,7 @@ _CUES = {
     "phone": ["call", "call us on", "Phone:", "Tel.", "Fax:", "mobile is"],
     "card": ["card", "Card:", "card number", "card is"],
 }
-_NEUTRAL = [*[""] * 10, *"is is by by on us number the in of at from about and to was told order dear. No. Yes,".split()]
+_NEUTRAL = [""] * 10 + "is is by by on us number the in of at from about and to was told order dear. No. Yes,".split()
 
 # In these forms, each # is a random digit.
 _PHONE_FORMS = ["###-###-####", "(###) ###-####", "###-####", "0## #### ####", "0### ######", "+## ## #### ####"]

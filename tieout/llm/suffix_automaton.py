@@ -1,4 +1,4 @@
-"""A suffix automaton of a reference text, and the greedy parsing of other texts into its substrings."""
+"""A suffix automaton of one text, and the greedy parsing of other texts into its substrings."""
 
 from dataclasses import dataclass
 
