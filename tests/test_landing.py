@@ -12,6 +12,7 @@ from tests.builders import HEADER, MAY_27, booked, catalog_table, frame, sold, w
 from tests.compare import tuples
 from tests.faults import Stop, stop_at_commit
 from tieout import reconcile_day
+from tieout.operators.folder import all_differing_items
 from tieout.operators.ingest import Quarantine, ingest_folder, refresh_archive
 from tieout.operators.intake import audit_folder, inferred_types, resent_differences
 from tieout.sources.landing import LandingFolder, UnreadableFile
@@ -126,6 +127,8 @@ def test_a_file_that_cannot_be_opened_fails_the_jobs_that_could_not_report_it(sp
     for job, arguments in (jobs | {resent_differences: [archive], refresh_archive: [archive, store]}).items():
         with pytest.raises(UnreadableFile, match="Sales_Out_240527"):
             job(landing, *arguments)
+    with pytest.raises(UnreadableFile, match="2024-05-27"):
+        all_differing_items(spark, landing.path, catalog_table(spark, []))
 
 
 def test_ingest_loads_each_edition_of_a_file_once(spark, tmp_path, monkeypatch):

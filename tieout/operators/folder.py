@@ -27,7 +27,7 @@ from tieout.operators.totals import (
     with_day_results,
 )
 from tieout.sales import DAY
-from tieout.sources.landing import Folder, LandingFile, LandingFolder, named_for
+from tieout.sources.landing import Folder, LandingFile, LandingFolder, UnreadableFile, named_for
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import local_table
 from tieout.spec import Field
@@ -74,6 +74,15 @@ def reconcile_folder(
     return Reconciliation(summary, differing_items(_both_sides(landing, failing, target)))
 
 
+def all_differing_items(spark: SparkSession, folder: Folder, table: str) -> DataFrame:
+    """Only the items of :func:`reconcile_folder`. They can't show that a file failed to open, so that raises."""
+    result = reconcile_folder(spark, folder, table)
+    unread = (F.col("error_kind") == UNREADABLE) & (F.col("error_detail") != ERROR_DETAILS[UNREADABLE])
+    if failures := [f"the extract of {day[DAY]}: {day.error_detail}" for day in result.summary.where(unread).collect()]:
+        raise UnreadableFile("; ".join(failures))
+    return result.items
+
+
 def read_extracts(landing: LandingFolder, files: Sequence[LandingFile]) -> tuple[DataFrame, Sequence[LandingFile]]:
     """The stored entries of the extracts among ``files``, and the files again, marked if they failed in mid-read."""
     return _materialize_readable(landing, files, lambda extracts: _source_entries(landing, extracts))

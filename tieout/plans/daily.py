@@ -41,7 +41,7 @@ def reconcile_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_folder_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The differing line items of every extract in the folder whose totals differ."""
     tables = Tables(spark, data_dir)
-    return folder.reconcile_folder(spark, landing_on_demand(tables), tables.in_catalog("processed_rows")).items
+    return folder.all_differing_items(spark, landing_on_demand(tables), tables.in_catalog("processed_rows"))
 
 
 def reconcile_history(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.functions.dates import hours, moment, seconds_between
 from tieout.operators.entries import SIDES, SOURCE, TARGET, entries, on_side
 from tieout.operators.joins import lookup
-from tieout.sales import ARRIVAL, ITEM, has_keys
+from tieout.sales import ARRIVAL, ITEM, SALES, has_keys
 from tieout.sources.scratch import materialize, materialized, scratch_scope
 from tieout.sources.stored import StoredTable
 from tieout.streaming.runner import result_table, start
@@ -36,7 +36,10 @@ class OverdueWatch:
         self._undecided = StoredTable(spark, f"{store}/undecided")
 
     def start(self, source: DataFrame, target: DataFrame, interval: str | None = None) -> StreamingQuery:
-        events = entries(source, target, carry=[ARRIVAL]).where(has_keys()).select("side", *ITEM, _AT)
+        """Amounts don't matter here, so the streams need not have them."""
+        no_amounts = {name: F.lit(0) for measure in SALES.measures for name in (measure.source, measure.target)}
+        sides = source.withColumns(no_amounts), target.withColumns(no_amounts)
+        events = entries(*sides, carry=[ARRIVAL]).where(has_keys()).select("side", *ITEM, _AT)
         self._undecided.created(events.schema)
         self._alerts.created(self._as_alerts(events, step=0).schema)
         return start(self.spark, events.writeStream.foreachBatch(self._take_batch), self.store, interval)
