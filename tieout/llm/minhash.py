@@ -10,35 +10,40 @@ import numpy as np
 
 from tieout.llm.arrays import GOLDEN, Lists, odd_multipliers, scramble
 
-_EMPTY = np.iinfo(np.uint64).max
+_EMPTY = np.uint64(2**64 - 1)
 
 
 def signatures(sets: Lists, size: int) -> np.ndarray:
     """One row of ``size`` sampled shingles per set. The rows of empty sets are all alike and mean nothing."""
-    cells = np.full(len(sets.counts) * size, _EMPTY)
-    bins = ((sets.values >> 32) * size >> 32).view(np.int64)
-    np.minimum.at(cells, bins + np.repeat(np.arange(0, len(cells), size), sets.counts), sets.values)
-
-    filled = cells.copy()
-    empty = np.flatnonzero((cells == _EMPTY) & np.repeat(sets.counts > 0, size))
-    own_bin = empty % size
-    for distance_to_donor in _donors(size):
-        if not len(empty):
+    count = len(sets.counts)
+    cell = sets.values >> 32
+    cell *= size
+    cell >>= 32
+    cell += np.repeat(np.arange(count, dtype=np.uint64) * size, sets.counts)
+    bins = np.full((count, size), _EMPTY)
+    np.minimum.at(bins.ravel(), cell.view(np.int64), sets.values)
+
+    # An empty bin borrows from the first of its donors that is filled. Finding it only takes flags, a row per bin.
+    empty = np.ascontiguousarray((bins == _EMPTY).T) & (sets.counts > 0)
+    searching, attempts = empty.copy(), np.zeros(empty.shape, np.min_scalar_type(size))
+    for donors in _donors(size)[1:]:
+        if not searching.any():
             break
-        filled[empty] = borrowed = cells.take(empty + distance_to_donor.take(own_bin))
-        still = np.flatnonzero(borrowed == _EMPTY)
-        empty, own_bin = empty.take(still), own_bin.take(still)
-    return filled.reshape(-1, size)
+        attempts += searching.view(np.uint8)
+        searching &= empty.take(donors, axis=0)
+    chosen = _donors(size).T.take(np.ascontiguousarray(attempts.T) + np.arange(size) * (size + 1))
+    chosen += np.arange(count)[:, None] * size
+    return bins.take(chosen)
 
 
 def band_keys(sets: Lists, bands: int, rows: int) -> np.ndarray:
     """One hash per set and band. Sets of similarity s share at least one with probability 1 - (1 - s^rows)^bands."""
-    weighted = signatures(sets, bands * rows) * odd_multipliers(bands * rows)
-    return scramble(weighted.reshape(-1, rows, bands).sum(axis=1))
+    by_band = signatures(sets, bands * rows).reshape(-1, bands, rows)
+    return scramble(np.einsum("sbr,br->sb", by_band, odd_multipliers(bands * rows).reshape(bands, rows)))
 
 
 @cache
 def _donors(size: int) -> np.ndarray:
-    """Per attempt and bin, how far away the bin is that it tries to borrow from. Each bin tries all in the end."""
+    """Per attempt and bin, the bin whose value it tries to take: first its own, then all in a fixed random order."""
     draws = scramble(np.arange(1, size * size + 1, dtype=np.uint64) * GOLDEN).reshape(size, size)
-    return np.argsort(draws, axis=0) - np.arange(size)
+    return np.vstack([np.arange(size), np.argsort(draws, axis=0)])
