@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, overlapping_texts, prose
 from tieout.llm.arrays import Lists
-from tieout.llm.count_min import repeated_entries
+from tieout.llm.count_min import grid_for, repeated_entries
 from tieout.llm.substring_dedup import remove_repeated_passages
 from tieout.llm.suffix_dedup import remove_repeated_bytes, sort_suffixes
 
@@ -37,6 +37,13 @@ def test_merged_sketch_misses_no_repeat_and_lets_few_single_keys_through():
     assert answer.counts.tolist() == [len(estimated & block.keys()) for block in blocks]
 
 
+@pytest.mark.parametrize("size", [10**9, 10**12, 10**14])
+def test_blocks_and_shards_stay_bounded_and_their_messages_full(size):
+    keys = size / 6
+    blocks, shards = grid_for(size, keys)
+    assert size / blocks <= 2**26 and keys / shards <= 2**24 and keys / (blocks * shards) > 7
+
+
 @pytest.mark.parametrize("threshold", [100, 7])
 def test_repeated_bytes_match_brute_force(spark, either_size, threshold):
     texts = overlapping_texts(threshold)

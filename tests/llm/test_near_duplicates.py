@@ -93,10 +93,11 @@ def test_similar_lines_match_brute_force(spark, either_size):
 def test_similar_lines_by_hand(spark):
     long = prose("long", 100_000)
     rows = [(2, "abcdefghij\n\nnew\nnew"), (1, "abcdefgh"), (3, "abcdefghi"), (0, "top"), (0, "top"), (None, "top")]
-    rows += [(4, None), (5, long), (6, f"{edited(long, 0, 50)}\nend")]
+    rows += [(4, None), (5, long), (6, edited(long, 0, 50) + "\nend\n" * 50_000)]
     found = Counter(map(tuple, remove_similar_lines(documents(spark, rows), recall=0.99999).collect()))
     expected = [(2, 4, 2, "\nnew"), (1, 1, 0, "abcdefgh"), (3, 1, 1, ""), (0, 1, 0, "top"), (0, 1, 0, "top")]
-    assert found == Counter([*expected, (None, 1, 0, "top"), (4, 0, 0, None), (5, 1, 0, long), (6, 2, 1, "end")])
+    expected += [(None, 1, 0, "top"), (4, 0, 0, None), (5, 1, 0, long), (6, 100_001, 50_000, "end" + "\n" * 50_000)]
+    assert found == Counter(expected)
 
 
 @pytest.mark.parametrize("operator", [similar_documents, remove_similar_lines])

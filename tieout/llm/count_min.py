@@ -30,6 +30,9 @@ KEYS_PER_SHARD = 2**20
 SKETCH_DEPTH = 4
 COUNTERS_PER_KEY = 4
 
+_KEYS_PER_MESSAGE = 8
+_MOST_GROWTH = 16
+
 # An entry of a sparse sketch is a key's code within its shard, and then one bit for "more than once".
 _CODE_BITS = 31
 _SKETCHES = "shard long, block long, entries binary"
@@ -51,10 +54,8 @@ def scan_for_repeats(
     spark = texts.sparkSession
     layout, sketch_layout = prepare_tasks(spark, schema), prepare_tasks(spark, _SKETCHES)
     rows, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    keys = size * keys_per_byte + rows * keys_per_row
     tasks = min(4 * spark.sparkContext.defaultParallelism, size // PIECE_BYTES + 1)
-    blocks = max(math.ceil(max(size, 4 * keys) / BLOCK_BYTES), tasks)
-    shards = max(math.ceil(keys / KEYS_PER_SHARD), tasks)
+    blocks, shards = (max(count, tasks) for count in grid_for(size, size * keys_per_byte + rows * keys_per_row))
 
     def sketch(block: pa.Table) -> pa.Table:
         found = np.concatenate([keys_of(piece) for piece in pieces(block.to_batches())])
@@ -81,10 +82,21 @@ def scan_for_repeats(
     return by_block.cogroup(merged.where(F.length("entries") > 0).groupBy("block")).applyInArrow(rescan, schema)
 
 
+def grid_for(text_bytes: int, keys: float) -> tuple[int, int]:
+    """The numbers of blocks and of shards.
+
+    Every block writes to every shard. On a corpus of terabytes, both therefore grow in size, up to a bound, rather
+    than only in number. That keeps several keys in a message, and a key that is in every block small within its shard.
+    """
+    blocks, shards = max(text_bytes, 4 * keys) / BLOCK_BYTES, keys / KEYS_PER_SHARD
+    growth = min(max(math.sqrt(_KEYS_PER_MESSAGE * blocks / KEYS_PER_SHARD), 1), _MOST_GROWTH)
+    return math.ceil(blocks / growth), math.ceil(shards / growth)
+
+
 def repeated_entries(sketches: Lists) -> Lists:
     """Add up the sparse sketches of one shard, and keep of each the entries whose estimate is two or more."""
     codes, counts = (sketches.values >> 1).astype(np.uint64), 1 + (sketches.values & 1)
-    width_bits = (COUNTERS_PER_KEY * min(len(codes), 2 * KEYS_PER_SHARD)).bit_length()
+    width_bits = (COUNTERS_PER_KEY * min(len(codes), _MOST_GROWTH * KEYS_PER_SHARD)).bit_length()
     repeated = np.ones(len(codes), bool)
     for multiplier in odd_multipliers(SKETCH_DEPTH):
         cells = (codes * multiplier >> 64 - width_bits).view(np.int64)
