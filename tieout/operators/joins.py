@@ -24,7 +24,9 @@ MOST_BUSY_KEYS = 10_000
 BUSY_ROWS_BYTES = 16 * 2**20
 
 # A Bloom filter is a table of at most so many 64-bit words.
-BLOOM_WORDS = 2**21
+BLOOM_WORDS = 2**20
+
+_HASH_TABLE_BYTES_PER_ROW = 56
 
 
 def broadcast_days(per_day: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def flag_suspects(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) ->
     """Add ``suspect``, which is true on all rows of the suspects' keys and on all rows of a few other keys.
 
     The keys travel as a Bloom filter of fixed size, so no row is shuffled however many suspects there are. Past some
-    ten million, more and more other keys are flagged: the step that follows must be right for any key.
+    eight million, more and more other keys are flagged: the step that follows must be right for any key.
     """
     key_hash = _key_hash(rows, keys)
     word = F.pmod(key_hash, F.lit(BLOOM_WORDS)).alias("_word")
@@ -112,7 +114,7 @@ def _is_small(rows: DataFrame) -> bool:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    (size,) = rows.agg(F.sum(_bytes_in_memory(F.struct("*"), rows.schema))).first()
+    (size,) = rows.agg(F.sum(_HASH_TABLE_BYTES_PER_ROW + _bytes_in_memory(F.struct("*"), rows.schema))).first()
     return size or 0
 
 
