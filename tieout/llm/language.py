@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import Lists, inside, offsets_of, owners_of
+from tieout.llm.sampling import hash_sample
 from tieout.llm.suffix_automaton import FILLER, SuffixAutomaton
 from tieout.llm.tasks import as_batch, doc_id, pieces, prepare_tasks, valid_text
 from tieout.llm.tokens import bytes_of, in_range
-from tieout.operators.joins import join_per_key
 from tieout.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -48,22 +48,19 @@ def train_language_model(labelled: DataFrame, sample_texts: int = 256, training_
     layout = prepare_tasks(labelled.sparkSession, _AUTOMATA)
     usable = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("draw", F.xxhash64("text"))
-    slots = usable.groupBy("lang", F.pmod("draw", F.lit(sample_texts)).alias("slot"))
-    chosen = materialize(slots.agg(F.min("draw").alias("draw")))
-    languages = chosen.select("lang").distinct().count()
+    excerpt = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), training_bytes).alias("text")
+    sample = materialize(hash_sample(usable, "text", sample_texts, per=["lang"]).select("lang", excerpt).distinct())
+    languages = sample.select("lang").distinct().count()
     if languages * SHORTEST_TRAINING_TEXT > MODEL_TEXT_BYTES:
         raise ValueError(f"lang has {languages} distinct values, too many to be languages")
     budget = min(training_bytes, MODEL_TEXT_BYTES // max(languages, 1))
 
-    def learn(sample: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.of(_training_text(sample.sort_by("draw")["text"].combine_chunks(), budget))
-        row = sample["lang"][0].as_py(), automaton.text_bytes, automaton.sources, automaton.symbols, automaton.targets
+    def learn(texts: pa.Table) -> pa.Table:
+        automaton = SuffixAutomaton.of(_training_text(texts.sort_by("text")["text"].combine_chunks(), budget))
+        row = texts["lang"][0].as_py(), automaton.text_bytes, automaton.sources, automaton.symbols, automaton.targets
         return pa.table(as_batch([[value] for value in row], layout))
 
-    excerpt = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), budget).alias("text")
-    sampled = join_per_key(usable, chosen, ["lang", "draw"], "left_semi").select("lang", "draw", excerpt)
-    learned = sampled.distinct().groupBy("lang").applyInArrow(learn, _AUTOMATA).toArrow().sort_by("lang")
+    learned = sample.groupBy("lang").applyInArrow(learn, _AUTOMATA).toArrow().sort_by("lang")
     return {
         lang.as_py(): SuffixAutomaton(size.as_py(), *(column.values.to_numpy() for column in edges))
         for lang, size, *edges in zip(*learned.columns)

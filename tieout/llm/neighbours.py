@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import HashSet, ranges, runs_of
 from tieout.llm.multiprobe import PROBES_PER_TABLE, HashTables
+from tieout.llm.sampling import hash_sample
 from tieout.llm.tasks import as_batch, prepare_tasks, run_steps
 from tieout.sources.scratch import materialize
 
@@ -54,7 +55,7 @@ def nearest_neighbours(
 
     def steps() -> DataFrame:
         indexed, asked = materialize(_usable(vectors)), materialize(_usable(queries))
-        sample = materialize(asked.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(sample_queries))
+        sample = materialize(hash_sample(asked, "id", sample_queries))
         found = materialize(_search(indexed, asked, k, _fit(indexed, sample, k, recall, tables, seed)))
         served = found.where(F.col("rank") == k).select("query_id")
         short = materialize(asked.join(served, F.col("id") == F.col("query_id"), "left_anti"))

@@ -13,6 +13,7 @@ from tieout.llm.pii.examples import Example, starter_examples
 from tieout.llm.pii.features import Tokens
 from tieout.llm.pii.patterns import KINDS, Span, pattern_spans
 from tieout.llm.pii.skip_chain import SkipChain
+from tieout.llm.sampling import collect_sample
 from tieout.llm.tasks import doc_id, map_pieces, valid_text
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -31,8 +32,7 @@ def train_detector(
     patterns label them, which shows the model the corpus's ordinary words. Even no rows give a usable model.
     """
     fitting = docs.select(valid_text()).where(F.length("text").between(1, longest_text))
-    sample = sorted({row.text for row in fitting.orderBy(F.xxhash64("text")).take(sample_texts)})
-    labelled_by_patterns = [(text, pattern_spans(text)) for text in sample]
+    labelled_by_patterns = [(text, pattern_spans(text)) for text in collect_sample(fitting, sample_texts)]
     return fit_examples([*starter_examples(starter_texts), *annotated, *labelled_by_patterns])
 
 
