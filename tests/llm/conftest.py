@@ -1,4 +1,16 @@
+from collections.abc import Iterator
+
 import pytest
+from pyspark.sql import SparkSession
+
+from tieout.session import session_settings
+
+
+@pytest.fixture(autouse=True, scope="module")
+def few_tasks(spark: SparkSession) -> Iterator[None]:
+    """On a few rows, starting tasks is nearly all the cost."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "3"}):
+        yield
 
 
 @pytest.fixture(params=["small", "as_if_large"])
