@@ -7,8 +7,6 @@ The stages decide by ``doc_id``, so a row without one goes, and rows that share
 ``lang`` or ``source`` is carried along. No documents give no documents.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +66,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
-    docs = Tables(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = run_steps(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the ``documents`` table.
+
+    Each result is written as Parquet and read by the next stage, and removed once that one's result is written.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return Tables(spark, sf_dir).read("documents")
+        _, stage = STAGES[stages - 1]
+        return run_steps(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
 
 
 def _documents(docs: DataFrame) -> DataFrame:
