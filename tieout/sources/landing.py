@@ -172,10 +172,12 @@ class LandingFolder:
         # A header may be of any length, so it travels as its size and digest. Few lines have the same size and start.
         bare = F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
         like_header = (F.octet_length(bare) == F.col("header_bytes")) & bare.startswith(F.col("header_start"))
+        is_row = (F.trim(line) != "") & ~(like_header & (F.sha2(bare, 256) == F.col("header_digest")))
+        unlisted = F.raise_error(F.format_string("%s was read, but its header is not known", "uri"))
         return (
             self._lines(list(parts))
-            .join(self._layouts(parts), "uri")
-            .where((F.trim(line) != "") & ~(like_header & (F.sha2(bare, 256) == F.col("header_digest"))))
+            .join(self._layouts(parts), "uri", "left")
+            .where(F.when(F.isnull("file_name"), unlisted).otherwise(is_row))
             .withColumn("fields", parsed_once(csv_fields.split_line(line)))
             .drop("uri", "header_bytes", "header_start", "header_digest")
         )
