@@ -13,6 +13,7 @@ from tieout.llm.pages.dom import Tree, parse
 from tieout.llm.pages.features import LANDMARKS, SURROUNDINGS, Forest, node_features
 from tieout.llm.pages.layouts import starter_pages
 from tieout.llm.pages.tree_model import BOILERPLATE, CONTENT, FRAME, TreeModel
+from tieout.llm.sampling import collect_sample
 from tieout.llm.tasks import map_pieces, valid_text
 
 
@@ -27,8 +28,7 @@ def train_extractor(
     model the site's pages that lack it. Other pages are passed over, so even no rows give a usable model.
     """
     fitting = pages.select(valid_text("html")).where(F.octet_length("html").between(1, largest_page_bytes))
-    sample = [row.html for row in fitting.orderBy(F.xxhash64("html")).take(sample_pages)]
-    return fit_pages([*sample, *starter_pages(starter_layouts)])
+    return fit_pages([*collect_sample(fitting, sample_pages), *starter_pages(starter_layouts)])
 
 
 def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
