@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+BROADCAST_LIMIT_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
