@@ -21,14 +21,22 @@ from tieout.sources.tables import Tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# The winning language must save this share of the bits that the next one needs.
+# The winning language must save this share of the bits that the next one needs, or else fit the text this well.
 LEAST_LANGUAGE_SCORE = 0.05
+LEAST_LANGUAGE_FIT = 0.2
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that have no letter or fit none clearly."""
+    """Learn the languages from the labelled documents, and drop those that have no letter or fit none.
+
+    A text that fits two labels equally well, such as ``en`` and ``en-US``, stays. Without any labelled document there
+    is nothing to judge by, and every text with a letter stays.
+    """
     docs = _documents(docs)
-    return docs.where(language_of(spark, train_language_model(docs))["score"] >= LEAST_LANGUAGE_SCORE)
+    if not (model := train_language_model(docs)):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = (F.col("found.score") >= LEAST_LANGUAGE_SCORE) | (F.col("found.fit") >= LEAST_LANGUAGE_FIT)
+    return docs.withColumn("found", language_of(spark, model)).where(identified).drop("found")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

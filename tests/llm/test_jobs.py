@@ -107,6 +107,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(corpus_pipeline.run(spark, str(tmp_path)).collect()) == Counter(mixed.collect()) != Counter()
 
 
+@pytest.mark.parametrize(("labels", "also_kept"), [(["north", "NORTH"], []), ([None, None], [-3])])
+def test_doubled_or_absent_labels_cost_no_clean_document(spark, labels, also_kept):
+    rows = [(key, prose(key, 400), labels[key % 2] if key < 200 else None, "a", 0) for key in range(300)]
+    rows += [(-1, None, None, "a", 0), (-2, "12 34", None, "a", 0), (-3, "語" * 50, None, "a", 0)]
+    kept = corpus_pipeline.keep_identified_languages(spark, local_table(spark, rows, DOCUMENTS), "")
+    assert sorted(by_id(kept)) == [*also_kept, *range(300)]
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     local_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     local_table(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

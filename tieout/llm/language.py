@@ -32,7 +32,7 @@ SHORTEST_TRAINING_TEXT = 1024
 
 _PHRASE_LENGTH_BITS = 8
 _PIECE_BYTES = 4 * 2**20
-_PREDICTION = "lang_pred string, score double"
+_PREDICTION = "lang_pred string, score double, fit double"
 _AUTOMATA = "lang string, text_bytes long, sources array<int>, symbols array<int>, targets array<int>"
 
 type LanguageModel = Mapping[str, SuffixAutomaton]
@@ -68,12 +68,15 @@ def train_language_model(labelled: DataFrame, sample_texts: int = 256, training_
 
 
 def language_of(spark: SparkSession, model: LanguageModel, column: str = "text") -> Column:
-    """A struct of ``lang_pred`` and ``score`` for the whole text in ``column``.
+    """A struct of ``lang_pred``, ``score`` and ``fit`` for the whole text in ``column``.
 
     The score is the share of bits that the winner saves against the runner-up, or against a phrase per byte if that
-    is cheaper. It is near 0 for a text in no known language or in two of them. A text that is null or has no letter
-    is ``und`` with a score of 0, as is every text under a model of no languages. Of languages that tie, the first in
-    alphabetical order wins.
+    is cheaper. It is near 0 for a text in no known language or in two of them, and also where two labels stand for
+    nearly the same language. The fit doesn't depend on rivals: it is the share of phrases that the winner saves
+    against the same bytes read backwards, which have the language's letters but not its words.
+
+    A text that is null or has no letter is ``und`` with a score and fit of 0, as is every text under a model of no
+    languages. Of languages that tie, the first in alphabetical order wins.
     """
     layout, shared = prepare_tasks(spark, _PREDICTION), spark.sparkContext.broadcast(dict(model))
 
@@ -89,21 +92,24 @@ def language_of(spark: SparkSession, model: LanguageModel, column: str = "text")
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row, by :func:`language_of` on its ``text`` alone."""
-    return docs.select(doc_id(), language_of(docs.sparkSession, model).alias("found")).select("doc_id", "found.*")
+    predicted = docs.select(doc_id(), language_of(docs.sparkSession, model).alias("found"))
+    return predicted.select("doc_id", "found.lang_pred", "found.score")
 
 
 def predict_languages(model: LanguageModel, texts: pa.Array) -> Sequence:
-    """The language and the score of each text."""
+    """The language, the score and the fit of each text."""
     if not model:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), *np.zeros((2, len(texts)))
     names, plain = sorted(model), letters_of(texts)
     phrase_bits = np.array([math.log2(model[name].text_bytes) + _PHRASE_LENGTH_BITS for name in names])
-    bits = phrase_counts([model[name] for name in names], plain) * phrase_bits[:, None]
+    automata = [model[name] for name in names]
+    bits = phrase_counts(automata, plain) * phrase_bits[:, None]
     winners = bits.argmin(axis=0)
+    backwards = _phrases_backwards(automata, winners, plain) * phrase_bits[winners]
     best, second = np.sort(np.vstack([bits, plain.counts * phrase_bits[winners]]), axis=0)[:2]
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     languages = pa.array([*names, UNDETERMINED]).take(np.where(has_letter, winners, len(names)))
-    return languages, np.where(has_letter, 1 - best / np.maximum(second, 1), 0)
+    return languages, *(np.maximum(1 - best / np.maximum(rival, 1), 0) * has_letter for rival in (second, backwards))
 
 
 def phrase_counts(automata: Sequence[SuffixAutomaton], texts: Lists) -> np.ndarray:
@@ -129,6 +135,16 @@ def letters_of(texts: pa.Array) -> Lists:
     return Lists(np.maximum(data * is_letter, ord(" "))[kept], counts - dropped)
 
 
+def _phrases_backwards(automata: Sequence[SuffixAutomaton], winners: np.ndarray, texts: Lists) -> np.ndarray:
+    """How many phrases each text's winning automaton needs for it when it is read from its end."""
+    phrases = np.zeros(len(winners))
+    for winner in np.unique(winners):
+        won = winners == winner
+        mirrored = Lists(texts.values[np.repeat(won, texts.counts)][::-1], texts.counts[won][::-1])
+        phrases[won] = phrase_counts([automata[winner]], mirrored)[0, ::-1]
+    return phrases
+
+
 def _training_text(texts: pa.Array, budget: int) -> bytes:
     """An equal share of every text, where the long ones take up what the short ones leave."""
     data, counts = letters_of(texts)
