@@ -31,8 +31,34 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}</table><div><a href=/>Imprint</a> | <a href=/>Terms</a></div>",
     "flat": f"<nav>{LINKS}</nav>{STORY}<footer>{ASIDE}</footer>",
     "alone": STORY,
+    "qualified names": f"""<div class="layout-with-sidebar"><article class="post has-comments category-ads">
+        {STORY.replace("h1", "h2")}</article><div class=sidebar>{ASIDE}</div></div>""",
+    "compound names": f"""<div id=topnav>{LINKS}</div><div id=maincontent>{STORY}<div class=sharebar>Tell all</div>
+        </div><div id=usercomments><p>{ASIDE}<p>{ASIDE}</div><div id=sitefooter><p>{ASIDE}</div>""",
+    "custom elements": f"""<site-header>Daily news {LINKS}</site-header><div>{STORY}</div>
+        <comment-list><p>{ASIDE}</p><p>{ASIDE}</p></comment-list><site-footer><p>{ASIDE}</p></site-footer>""",
+    "labelled regions": f"""<main>{STORY}<section aria-label="Reader comments"><p>{ASIDE}</section></main>""",
+    "headed regions": f"""<main>{STORY}<section><h2>3 Comments</h2>{f"<div><p>{ASIDE}</div>" * 3}</section></main>""",
+    "stray prose": f"<div>{LINKS}</div><main><article>{STORY}</article><div><p>{ASIDE}<p>{ASIDE}</div></main>",
+    "misnamed wrapper": f"""<div class=site-header><h1>Site</h1></div>
+        <div class=content-sidebar-wrap><main>{STORY.replace("h1", "h2")}</main><aside>{ASIDE}</aside></div>""",
+    "article header": f"""<div class=app__topbar>{LINKS}</div>
+        <div class=article><div class=article__header>{STORY.replace("</h1>", "</h1></div>")}</div>""",
+    "interrupted": f"""<nav>{LINKS}</nav><div class=story>
+        {STORY.replace("Yes.</p>", f"Yes.</p></div><div class=ad>{ASIDE}</div><div class=story>")}</div>""",
+    "open anchor": f"<nav>{LINKS}</nav><div class=content><a name=top>{STORY}</div>",
 }
 
+# Parts of an article whose markup resembles that of its surroundings.
+LOOKALIKES = [
+    "<pre><code>x = 1 <span class='token comment'># the first value</span></code></pre>",
+    "<h2 class=section-header>Second part</h2>",
+    "<table><tr class=header><th>Name<th>Size<tr><td>a<td>1</table>",
+    f"<p class='margin-bottom-2 overflow-hidden'>{ASIDE}</p>",
+    "<p><a href=/report>the full report</a></p>",
+    f"<section><h2>Comments on the method</h2><p>{ASIDE}</p></section>",
+]
+
 
 def pages(spark, rows):
     return with_clashing_columns(local_table(spark, rows, "page_id long, url string, html string"))
@@ -86,6 +112,12 @@ def test_only_the_article_stays(model, layout):
     assert main_texts(model, [LAYOUTS[layout]]) == [f"A headline {FIRST} Yes. {SECOND} one link"]
 
 
+@pytest.mark.parametrize("part", LOOKALIKES, ids=range(len(LOOKALIKES)))
+def test_the_whole_article_stays(model, part):
+    article = f"<article><h1><a href=/this>A headline</a></h1><p>{FIRST}</p>{part}<p>{SECOND}</p></article>"
+    assert main_texts(model, [f"<nav>{LINKS}</nav>{article}<footer>{ASIDE}</footer>"]) == [all_text(article)]
+
+
 def test_held_out_layouts_are_extracted_exactly(model):
     held_out = starter_pages(700)[400:]
     truth = [tree.text_of((node_states(tree) == CONTENT).tolist()) for tree in map(parse, held_out)]

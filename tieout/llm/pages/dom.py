@@ -3,34 +3,24 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 
+from tieout.llm.pages.hints import hint_of_heading, hint_of_names
+
 ROOT, TEXT = "#root", "#text"
 
 # In a labelled page, this attribute is "yes" on the main content, and "no" on what doesn't belong within it.
 LABEL_ATTRIBUTE = "data-main-text"
 
-# What the words in an element's class, id and role suggest. Where several fit, the first counts.
-HINT_WORDS = {
-    "hidden": "hidden invisible offscreen",
-    "comments": "comment comments commentlist reply replies respond discussion feedback",
-    "advert": "ad ads adv advert adverts advertisement advertising adslot sponsor sponsored promo promotion",
-    "notice": "cookie cookies consent gdpr notice alert alertdialog dialog modal popup overlay paywall disclaimer",
-    "form": "form search login signup newsletter subscribe subscription",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar skip tags links",
-    "sidebar": "sidebar side aside rail widget widgets complementary related recommended popular share sharing social",
-    "footer": "footer foot contentinfo copyright legal colophon bottom",
-    "header": "header head masthead banner topbar logo brand",
-    "content": "article main content post entry story body text prose",
-}
-
 _BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 CONTROLS = frozenset("audio button canvas label object select svg video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_CONTAINERS = frozenset(["div", "section"])
+_HEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+_TITLES = _HEADINGS | {"tr", "th", "thead", "caption"}
 _FRAMING = frozenset(["html", "head", "body"])
 _ENDS_OPEN = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"], "td": ["td", "th"], "th": ["td", "th"]}
 _ENDS_OPEN["tr"] = ["td", "th", "tr"]
@@ -103,11 +93,12 @@ class _Builder:
         self._open: Counter[str] = Counter()
         self._pending: list[str] = []
         self._pending_links = 0
+        self._anchor_is_link = False
 
     def write(self, text: str) -> None:
         text = _decoded(text) if "&" in text else text
         self._pending.append(text)
-        if self._open["a"]:
+        if self._open["a"] and self._anchor_is_link:
             self._pending_links += len(text.strip())
 
     def open(self, tag: str, attributes: str) -> None:
@@ -115,7 +106,11 @@ class _Builder:
             self._pending.append(" " if tag in ("br", "hr") else "")
             return
         self._close_implied_by(tag)
-        hint, mark = _read_attributes(attributes) if attributes else (None, None)
+        hint = mark = None
+        if attributes or "-" in tag:
+            hint, mark = _read_element(tag, attributes, in_code=self._open["pre"] + self._open["code"] > 0)
+        if tag == "a":
+            self._anchor_is_link = "href" in attributes.lower()
         self._outer.append((tag, self._node))
         self._open[tag] += 1
         if tag in _BLOCKS or tag in CONTROLS or hint or mark is not None:
@@ -145,9 +140,17 @@ class _Builder:
             elif text:
                 self.tree.texts.append((self.tree.add(self._node, TEXT), self._block, text))
                 self.tree.link_characters.append(self._pending_links)
+                self._name_container(text)
             self._pending, self._pending_links = [], 0
         self._block += ends_block
 
+    def _name_container(self, text: str) -> None:
+        """A container without a hint takes that of the heading which opens it."""
+        tree, container = self.tree, self.tree.parents[self._node]
+        opens_it = tree.tags[self._node] in _HEADINGS and container == self._node - 1
+        if opens_it and tree.tags[container] in _CONTAINERS and tree.hints[container] is None:
+            tree.hints[container] = hint_of_heading(text)
+
     def _close_implied_by(self, tag: str) -> None:
         if tag == "a":
             self.close("a")
@@ -163,17 +166,20 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#([0-9]{9,})", lambda number: f"&#0{number[1].lstrip('0')[:8]}", text))
 
 
-def _read_attributes(attributes: str) -> tuple[str | None, bool | None]:
-    """An element's hint, and its label if it has one."""
+def _read_element(tag: str, attributes: str, in_code: bool) -> tuple[str | None, bool | None]:
+    """An element's hint, and its label if it has one. Within code, names such as "comment" are those of its syntax."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     mark = {"yes": True, "no": False}.get(values.get(LABEL_ATTRIBUTE))
     unseen = "style" in values and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values["style"])
     if unseen or "hidden" in values or values.get("aria-hidden") == "true":
         return "hidden", mark
-    return _hint_of(" ".join(values[name] for name in ("class", "id", "role") if name in values)), mark
-
-
-@lru_cache(maxsize=4096)
-def _hint_of(names: str) -> str | None:
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
-    return next((hint for hint, cues in HINT_WORDS.items() if not words.isdisjoint(cues.split())), None)
+    if in_code and tag not in _BLOCKS:
+        return None, mark
+    names = [values[name] for name in ("class", "id", "role", "itemprop") if name in values]
+    if "-" in tag:
+        names.append(tag)
+    # A longer label is a title rather than a name.
+    if tag in _CONTAINERS and len(label := values.get("aria-label", "").split()) <= 2:
+        names += label
+    hint = hint_of_names(" ".join(names))
+    return None if hint == "header" and tag in _TITLES else hint, mark

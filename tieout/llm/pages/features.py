@@ -7,7 +7,8 @@ from itertools import chain
 import numpy as np
 
 from tieout.llm.arrays import offsets_of, owners_of, runs_of
-from tieout.llm.pages.dom import CONTROLS, HINT_WORDS, ROOT, TEXT, Tree
+from tieout.llm.pages.dom import CONTROLS, ROOT, TEXT, Tree
+from tieout.llm.pages.hints import HINT_WORDS
 
 LANDMARKS = ("article", "main")
 SURROUNDINGS = frozenset(["nav", "menu", "footer", "aside", "dialog", "form", *CONTROLS])
@@ -35,7 +36,7 @@ _NUMBER_OF_HINT = {hint: number for number, hint in enumerate([None, *HINT_WORDS
 
 # A template pairs two properties, each with fewer values than this.
 _VALUES = 16
-_TEMPLATES = 9
+_TEMPLATES = 12
 FEATURE_COUNT = _TEMPLATES * _VALUES**2
 
 
@@ -85,12 +86,12 @@ def node_features(trees: Sequence[Tree], forest: Forest) -> np.ndarray:
     leaves = [offset + node for offset, tree in zip(forest.offsets.tolist(), trees) for node, _, _ in tree.texts]
     own[leaves, 0] = [len(text.strip()) for tree in trees for _, _, text in tree.texts]
     own[leaves, 1] = [count for tree in trees for count in tree.link_characters]
-    own[:, 2], own[:, 3] = is_any("h1"), is_any(*LANDMARKS)
-    characters, linked, headlines, landmarks = forest.subtree_sums(own).T
+    own[:, 2], own[:, 3] = is_any("h1"), is_any("main")
+    characters, linked, headlines, mains = forest.subtree_sums(own).T
 
     # Text in parts that the markup sets aside doesn't compete with the article, however long it is.
     side_hint = (hint > 0) & (hint != _NUMBER_OF_HINT["content"])
-    wraps_page = (headlines > 0) | (characters >= np.where(is_any("form"), 0.6, 1) * characters[root])
+    wraps_page = (headlines + mains > 0) | (characters >= np.where(is_any("form"), 0.6, 1) * characters[root])
     set_aside = forest.within((side_hint | is_any(*SURROUNDINGS)) & ~wraps_page)
     prose = forest.subtree_sums(np.where(set_aside, 0, np.maximum(own[:, 0] - own[:, 1], 0)))
 
@@ -98,8 +99,9 @@ def node_features(trees: Sequence[Tree], forest: Forest) -> np.ndarray:
     link_density = np.digitize(linked / np.maximum(characters, 1), [0.01, 0.3, 0.6, 0.9])
     prose_share = np.digitize(prose / np.maximum(prose[root], 1), [1e-12, 0.1, 0.3, 0.6, 0.9])
     headline = _place(headlines, own[:, 2], root)
-    in_landmark = forest.within(own[:, 3] > 0) & (landmarks == 0)
-    landmark = np.where(in_landmark, 4, _place(landmarks, own[:, 3], root))
+    landmark = _place_by_innermost(forest, is_any(*LANDMARKS) & ~set_aside, headlines > 0, root)
+    holds_most = is_any("div", "form", ROOT, *LANDMARKS) & (prose > 0.7 * prose[root])
+    bulk = _place_by_innermost(forest, holds_most, headlines > 0, root)
     pairs = [
         (tag, length),
         (tag, link_density),
@@ -110,10 +112,25 @@ def node_features(trees: Sequence[Tree], forest: Forest) -> np.ndarray:
         (hint, headline),
         (2 * landmark + set_aside, link_density),
         (prose_share, headline),
+        (tag, bulk),
+        (bulk, length),
+        (tag, tag[forest.parents]),
     ]
     return np.array([(number * _VALUES + first) * _VALUES + second for number, (first, second) in enumerate(pairs)])
 
 
+def _place_by_innermost(forest: Forest, marked: np.ndarray, headed: np.ndarray, root: np.ndarray) -> np.ndarray:
+    """Each node's :func:`_place` by the innermost marked elements, or 4 within one.
+
+    Where some of a page's marked elements hold a headline, only those count.
+    """
+    page_has_headed = forest.subtree_sums((marked & headed).astype(int))[root] > 0
+    candidates = marked & (headed | ~page_has_headed)
+    innermost = candidates & (forest.subtree_sums(candidates.astype(int)) == 1)
+    outside = _place(forest.subtree_sums(innermost.astype(int)), innermost, root)
+    return np.where(forest.within(innermost) & ~innermost, 4, outside)
+
+
 def _place(held: np.ndarray, own: np.ndarray, root: np.ndarray) -> np.ndarray:
     """0 if a node's page has no such element, 1 if it comes before the first, 2 if after, and 3 if it holds one."""
     before = np.cumsum(own) - own

@@ -5,7 +5,8 @@ They are assembled at random from the usual parts of a page. Their words are fil
 
 import random
 
-from tieout.llm.pages.dom import HINT_WORDS, LABEL_ATTRIBUTE
+from tieout.llm.pages.dom import LABEL_ATTRIBUTE
+from tieout.llm.pages.hints import HINT_WORDS
 
 _YES, _NO = f' {LABEL_ATTRIBUTE}="yes"', f' {LABEL_ATTRIBUTE}="no"'
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
@@ -24,7 +25,10 @@ class _Page:
 
     def html(self) -> str:
         top = self._some(self._notice(), self._header(), self._menu(), self._advert())
-        column = self._some(self._menu(), chance=0.2) + self._article() + self._some(self._advert(), self._comments())
+        article = self._article()
+        if article.startswith(("<article", "<main")):
+            article = self._some(self._stray_prose(), chance=0.15) + article + self._some(self._stray_prose())
+        column = self._some(self._menu(), chance=0.2) + article + self._some(self._advert(), self._comments())
         columns = [self._frame(column, "main"), self._some(self._sidebar())]
         middle = self._frame("".join(self._draw.sample(columns, 2)))
         return self._frame(top + middle + self._some(self._form(), self._footer(), self._notice(), self._hidden()))
@@ -40,22 +44,31 @@ class _Page:
             blocks.append(self._some(self._footer(), self._comments(), chance=0.2))
         body = self._draw.choice(["{}", "{}", "<div>{}</div>", '<section class="text">{}</section>'])
         headings = ["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "", "<header><h1>{}</h1></header>"]
-        content = self._draw.choice(headings).format(self._words(1, 10)) + body.format("".join(blocks))
+        headline = self._link() if self._draw.random() < 0.2 else self._words(1, 10)
+        content = self._draw.choice(headings).format(headline) + body.format("".join(blocks))
         if self._style == "semantic":
             return self._element(self._draw.choice(["article", "article", "main"]), _YES, content)
-        return self._element("div", _YES + self._name("content"), content)
+        opening = self._element("div", _YES + self._name("content"), content)
+        if self._style == "bare" or self._draw.random() > 0.15:
+            return opening
+        return opening + self._some(self._advert()) + self._element("div", _YES + self._name("content"), self._block())
 
     def _loose_article(self) -> str:
         """A headline and paragraphs that have no element of their own around them."""
         paragraphs = (self._words(1, self._draw.choice([3, 80, 80])) for _ in range(self._draw.randint(1, 8)))
-        headline = self._element("h1", _YES, self._words(1, 10))
+        headline = self._element(self._draw.choice(["h1", "h1", "h2"]), _YES, self._words(1, 10))
         return headline + "".join(self._element("p", _YES, text) for text in paragraphs)
 
+    def _stray_prose(self) -> str:
+        """Text that only its place outside the article's element gives away."""
+        return self._element("div", _NO, "".join(self._paragraph() for _ in range(self._draw.randint(1, 4))))
+
     def _block(self) -> str:
         return self._draw.choice(
             [
                 *[self._paragraph()] * 6,
                 f"<p>{self._words(1, 3)}</p>" * self._draw.randint(1, 3),
+                f"{self._paragraph()}<p>{self._link()}</p>",
                 f"<div>{self._words(3, 60)}</div>",
                 f"<h2>{self._words(1, 6)}</h2>{self._words(0, 40)}",
                 f"<blockquote><p>{self._words(5, 30)}</p></blockquote>",
@@ -111,7 +124,8 @@ class _Page:
     def _frame(self, content: str, semantic_tag: str = "div") -> str:
         """Wrappers are often named after something else that they hold, and some sites put all inside a form."""
         tag = semantic_tag if self._style == "semantic" else self._draw.choice(["div"] * 9 + ["form"])
-        name = self._draw.choice(["", "", self._name("content"), self._name("sidebar") * ("<h1>" in content)])
+        misnamed = self._name("sidebar") * ("<h1>" in content or "<main" in content)
+        name = self._draw.choice(["", "", self._name("content"), misnamed])
         return self._draw.choice([content, self._element(tag, name, content)])
 
     def _aside_text(self) -> str:
