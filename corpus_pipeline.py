@@ -16,7 +16,8 @@ from tieout.llm.language import language_of, train_language_model
 from tieout.llm.line_dedup import remove_similar_lines
 from tieout.llm.mixing import mix_sources
 from tieout.llm.tasks import run_steps
-from tieout.operators.joins import lookup
+from tieout.operators.joins import join_per_key, lookup
+from tieout.sources.scratch import materialize
 from tieout.sources.tables import Tables
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -46,10 +47,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near duplicates, the one with the least id."""
+    """Keep one row of each class of near duplicates, the one with the least id.
+
+    Repeated ids are counted without their texts, so that only their own rows have to be grouped.
+    """
     docs = _documents(docs)
-    later = similar_documents(docs, count_links=False).where(F.col("doc_id") != F.col("class_id"))
-    return lookup(docs, later.select("doc_id").distinct(), ["doc_id"], "left_anti").dropDuplicates(["doc_id"])
+    counted = similar_documents(docs, count_links=False).groupBy("doc_id", "class_id").count()
+    leads = F.col("doc_id") == F.col("class_id")
+    losing = materialize(counted.where(~leads | (F.col("count") > 1)).select("doc_id", leads.alias("leads")))
+    untouched = join_per_key(docs, losing.select("doc_id"), ["doc_id"], "left_anti")
+    repeated = losing.where("leads").select("doc_id")
+    if repeated.isEmpty():
+        return untouched
+    return untouched.unionByName(join_per_key(docs, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,6 +115,13 @@ def test_doubled_or_absent_labels_cost_no_clean_document(spark, labels, also_kep
     assert sorted(by_id(kept)) == [*also_kept, *range(300)]
 
 
+def test_one_row_of_a_repeated_id_outlasts_near_duplicates(spark):
+    story = prose("story", 300)
+    texts = [(1, story), (1, story), (2, edited(story, 0, 1)), (2, edited(story, 0, 1)), (3, None), (3, None), (4, "")]
+    docs = local_table(spark, [(*row, None, None, None) for row in texts], DOCUMENTS)
+    assert sorted(by_id(corpus_pipeline.drop_near_duplicates(spark, docs, ""))) == [1, 3, 4]
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     local_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     local_table(spark, [], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
