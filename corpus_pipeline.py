@@ -10,7 +10,7 @@ The stages decide by ``doc_id``, so a row without one goes, and rows that share
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.decontamination import contained_items
+from tieout.llm.decontamination import contained_items, with_excerpts
 from tieout.llm.jaccard_join import similar_documents
 from tieout.llm.language import language_of, train_language_model
 from tieout.llm.line_dedup import remove_similar_lines
@@ -63,9 +63,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table."""
+    """Drop the documents that contain an item of the ``benchmark`` table, or a line or passage of one.
+
+    Removing repeated lines can leave any small part of a copied item, so whole items alone aren't enough to search.
+    """
     docs = _documents(docs)
-    leaks = contained_items(docs, Tables(spark, sf_dir).read("benchmark"))
+    leaks = contained_items(docs, with_excerpts(Tables(spark, sf_dir).read("benchmark")))
     return lookup(docs, leaks.select("doc_id").distinct(), ["doc_id"], "left_anti")
 
 

@@ -107,6 +107,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(corpus_pipeline.run(spark, str(tmp_path)).collect()) == Counter(mixed.collect()) != Counter()
 
 
+def test_what_line_dedup_leaves_of_an_item_is_still_contamination(spark, tmp_path):
+    first, inner, last = prose("first", 6), prose("inner", 60), prose("last", 5)
+    item = f"{first}\n{inner}\nYes.\n{last}"
+    planted = {1: item, 2: item, 3: "Yes.", 4: ""}
+    planted |= {10 + start: " ".join(inner.split()[start : start + 13]) for start in range(48)}
+    rows = [(key, f"{prose(key, 60)} {part} {prose(-key, 60)}", "north", "a", 0) for key, part in planted.items()]
+    items = local_table(spark, [(1, item), (2, None), (3, "")], "item_id long, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    trimmed = materialize(corpus_pipeline.drop_repeated_lines(spark, local_table(spark, rows, DOCUMENTS), ""))
+    left = by_id(trimmed)
+    assert left.keys() == planted.keys() and f"{first}\n{last}" in left[2].text
+    assert sorted(by_id(corpus_pipeline.drop_contaminated(spark, trimmed, str(tmp_path)))) == [3, 4]
+
+
 @pytest.mark.parametrize(("labels", "also_kept"), [(["north", "NORTH"], []), ([None, None], [-3])])
 def test_doubled_or_absent_labels_cost_no_clean_document(spark, labels, also_kept):
     rows = [(key, prose(key, 400), labels[key % 2] if key < 200 else None, "a", 0) for key in range(300)]

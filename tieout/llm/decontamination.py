@@ -17,12 +17,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.arrays import HashSet, Lists, odd_multipliers, offsets_of, owners_of, ranges, run_heads, runs_of
 from tieout.llm.tasks import doc_id, map_pieces, valid_text
-from tieout.llm.tokens import bare_words, windows
+from tieout.llm.tokens import bare_words, slices_column, windows
 from tieout.sources.scratch import materialize
 
 # A block of items weighs about this much: the bytes of their texts, and those of their signatures.
@@ -82,6 +83,17 @@ def contamination(docs: DataFrame, items: DataFrame, **search: float) -> DataFra
     )
 
 
+def with_excerpts(items: DataFrame, passage_words: int = 13, shingle_words: int = 5) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items, and of their lines and passages as items of their own.
+
+    Searching these finds a document that holds only a small part of an item. The passages have ``passage_words``
+    words, overlap by half and cover the whole item. A line of fewer than ``shingle_words`` words, such as "Yes.",
+    doesn't identify its item, and only counts within the passages.
+    """
+    texts = items.select(F.col("item_id").cast("bigint").alias("item_id"), valid_text())
+    return map_pieces(texts, lambda piece: _excerpts(piece, passage_words, shingle_words), "item_id long, text string")
+
+
 @dataclass(frozen=True)
 class _SizePartition:
     """Items of similar size, in buckets by each of their MinHash values."""
@@ -126,12 +138,13 @@ class ItemIndex:
         self._ids, self._threshold, self._shingle_words = items["item_id"].combine_chunks(), threshold, shingle_words
         self._sets = _distinct(self._shingles(items["text"].combine_chunks()))
         self._offsets = offsets_of(self._sets.counts)
+        self._known = HashSet(self._sets.values)
         size_class = np.frexp(self._sets.counts)[1]
         members = (np.flatnonzero(size_class == bits) for bits in np.unique(size_class[size_class > 0]))
         self._partitions = [_SizePartition.of(some, self._sets.take(some), threshold, recall) for some in members]
 
     def search(self, piece: pa.RecordBatch) -> Sequence:
-        documents = self._shingles(piece["text"])
+        documents = self._without_strangers(self._shingles(piece["text"]))
         offsets = offsets_of(documents.counts)
         rows, items, shares = [], [], []
         for partition in self._partitions:
@@ -145,6 +158,12 @@ class ItemIndex:
                 shares += containment[verified].tolist()
         return piece["doc_id"].take(np.array(rows, int)), self._ids.take(np.array(items, int)), shares
 
+    def _without_strangers(self, documents: Lists) -> Lists:
+        """Empty the documents that share no shingle with any item. They can't match, so they need no signatures."""
+        owner, related = owners_of(documents.counts), np.zeros(len(documents.counts), bool)
+        related[owner[self._known.holds(documents.values)]] = True
+        return Lists(documents.values[related[owner]], documents.counts * related)
+
     def _containment(self, items: np.ndarray, document: np.ndarray) -> np.ndarray:
         sizes = self._sets.counts[items]
         present = HashSet(document).holds(self._sets.values[ranges(self._offsets[items], sizes)])
@@ -154,6 +173,22 @@ class ItemIndex:
         return windows(bare_words(texts).hashes(), self._shingle_words)
 
 
+def _excerpts(items: pa.RecordBatch, passage_words: int, shingle_words: int) -> Sequence:
+    by_item = pc.split_pattern(items["text"], "\n")
+    lines, line_owner = by_item.flatten(), by_item.value_parent_indices().to_numpy()
+    telling = bare_words(lines).counts >= shingle_words
+
+    words, step = bare_words(items["text"]), max(passage_words // 2, 1)
+    last_start = words.counts - passage_words
+    counts = np.where(last_start > 0, 1 - (-last_start // step), 0)
+    owner = owners_of(counts)
+    first = offsets_of(words.counts)[owner] + np.minimum(step * ranges(0, counts), last_start[owner])
+    passages = slices_column(words.data, words.starts[first], words.ends[first + passage_words - 1])
+
+    ids = items["item_id"].take(np.concatenate([np.arange(len(items)), line_owner[telling], owner]))
+    return ids, pa.concat_arrays([items["text"], lines.filter(telling), passages.cast(lines.type)])
+
+
 def _minima(shingles: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray:
     return np.stack([np.minimum.reduceat(shingles * multiplier, starts) for multiplier in odd_multipliers(bands)])
 
