@@ -3,7 +3,7 @@ from collections import Counter
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose
-from tieout.llm.decontamination import contained_items, contamination
+from tieout.llm.decontamination import contained_items, contamination, with_excerpts
 
 
 def benchmark(spark, texts):
@@ -32,8 +32,27 @@ def test_contamination_by_hand(spark):
     rows = [(1, "x a b c d e f g h"), (2, "a b c d e f"), (3, "a b c d e"), (4, None), (5, ""), (2, "a b c d e f")]
     rows.append((None, "c d e f g h"))
     found = Counter(map(tuple, contamination(documents(spark, rows), benchmark(spark, items)).collect()))
-    clean = [(doc_id, False, 0, None, 0.0) for doc_id in (3, 4, 5)]
-    assert found == Counter([(1, True, 2, 7, 1.0), *[(doc_id, True, 2, 7, 0.5) for doc_id in (2, 2, None)], *clean])
+    clean = [(doc_id, False, 0, None, 0.0) for doc_id in (4, 5)]
+    with_all = [(doc_id, True, 3, 1, 1.0) for doc_id in (1, 2, 2)]
+    assert found == Counter([*with_all, (3, True, 1, 1, 1.0), (None, True, 2, 7, 0.5), *clean])
+
+
+def test_short_items_match_their_whole_word_sequence(spark):
+    items = {1: "Zugzwang", 2: "red fox", 3: "red fox runs", 4: "Who wrote the Iliad?", 5: "?!", 6: "red hen"}
+    texts = {1: "A RED,\nfox runs", 2: "zugzwang", 3: "so who wrote the iliad then", 4: "fox red"}
+    texts |= {5: "fox, red foxes?!", 6: "who wrote the", 7: "iliad", 8: f"{prose(1, 5000)} red fox red fox", 9: None}
+    found = contained_items(documents(spark, texts), benchmark(spark, items)).collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1.0), (1, 3, 1.0), (2, 1, 1.0), (3, 4, 1.0), (8, 2, 1.0)]
+
+
+def test_items_without_spaces_match_by_characters(spark):
+    items = {1: "法国的首都是哪里？", 2: "แมวกินปลา", 3: "春天，夏天，秋天，冬天，四季", 4: "这是一个很长很长的问题的第一行\n对"}
+    texts = {1: "请问法国的首都是哪里呢", 2: "วันนี้แมวกินปลาทู", 3: "有春天，夏天，秋天，冬天，四季分明", 4: items[3]}
+    texts |= {5: "法国的首都是巴黎，对", 6: "他说这是一个很长很长的问题的第一行吗"}
+    docs, items = documents(spark, texts), benchmark(spark, items)
+    found = contained_items(docs, items).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (4, 3, 1.0)]
+    assert {row.doc_id for row in contained_items(docs, with_excerpts(items)).collect()} == {1, 2, 3, 4, 6}
 
 
 def test_empty_tables(spark):

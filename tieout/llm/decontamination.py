@@ -6,12 +6,15 @@ containment threshold into a Jaccard threshold of its own. A partition of items
 document as passages of ``2n`` shingles that overlap by half. A copied item then lies within one passage, and the
 similarity to reach does not depend on the document's length.
 
+An item that is too short for a shingle, or whose script doesn't mark where its words end, is matched exactly in a
+partition of its own.
+
 The items are the queries. They are indexed in blocks of bounded size, and each block is broadcast to one scan of
 the corpus, so no document is shuffled.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tieout.llm.arrays import HashSet, Lists, odd_multipliers, offsets_of, owners_of, ranges, run_heads, runs_of
 from tieout.llm.tasks import doc_id, map_pieces, valid_text
-from tieout.llm.tokens import bare_words, slices_column, windows
+from tieout.llm.tokens import UNSPACED, bare_words, slices_column, windows, words_or_characters
 from tieout.sources.scratch import materialize
 
 # A block of items weighs about this much: the bytes of their texts, and those of their signatures.
@@ -41,9 +44,12 @@ def contained_items(
     whole item all but surely. Returns ``doc_id``, ``item_id`` and ``containment``, that share in the whole
     document, exactly.
 
-    A text that is null or has fewer than ``shingle_words`` words matches nothing, on either side. Repeated items
-    count once, and each row of ``docs`` is searched by itself. Null ids are reported as they are. Other columns are
-    ignored, and an empty table on either side gives no rows.
+    An item of fewer than ``shingle_words`` words has a containment of 1 in the documents that hold all its words in a
+    row. So has an item of any length in a script without spaces, whose characters then count as words.
+
+    A text that is null or has no word matches nothing, on either side. Repeated items count once, and each row of
+    ``docs`` is searched by itself. Null ids are reported as they are. Other columns are ignored, and an empty table on
+    either side gives no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must be between 0 and 1")
@@ -88,7 +94,8 @@ def with_excerpts(items: DataFrame, passage_words: int = 13, shingle_words: int
 
     Searching these finds a document that holds only a small part of an item. The passages have ``passage_words``
     words, overlap by half and cover the whole item. A line of fewer than ``shingle_words`` words, such as "Yes.",
-    doesn't identify its item, and only counts within the passages.
+    doesn't identify its item, and only counts within the passages, unless it has ``passage_words`` characters of a
+    script without spaces.
     """
     texts = items.select(F.col("item_id").cast("bigint").alias("item_id"), valid_text())
     return map_pieces(texts, lambda piece: _excerpts(piece, passage_words, shingle_words), "item_id long, text string")
@@ -131,8 +138,38 @@ class _SizePartition:
         return np.unique(self.items[ranges(self.bucket_starts[buckets], self.bucket_sizes[buckets])])
 
 
+@dataclass(frozen=True)
+class _ExactPartition:
+    """Items that must occur whole, in buckets by their first ``width`` words."""
+
+    width: int
+    openings: HashSet
+    buckets: list[list[tuple[int, bytes]]]
+
+    @classmethod
+    def of(cls, items: np.ndarray, words: Lists, width: int) -> "_ExactPartition":
+        hashed = windows(words, width)
+        keys = hashed.values[offsets_of(hashed.counts)[:-1]]
+        openings, sequences = HashSet(keys), np.split(words.values, offsets_of(words.counts)[1:-1])
+        buckets = [[] for _ in openings.members]
+        for bucket, item, sequence in zip(openings.find(keys)[1], items.tolist(), sequences):
+            buckets[bucket].append((item, sequence.tobytes()))
+        return cls(width, openings, buckets)
+
+    def matches(self, documents: Lists) -> Iterator[tuple[int, int]]:
+        """The distinct pairs of a document and an item whose words it holds in a row."""
+        hashed, offsets = windows(documents, self.width), offsets_of(documents.counts)
+        places, buckets = self.openings.find(hashed.values)
+        hit = owners_of(hashed.counts)[places]
+        for start, count in zip(*runs_of(hit)):
+            row = int(hit[start])
+            document = documents.values[offsets[row] : offsets[row + 1]].tobytes()
+            for bucket in np.unique(buckets[start : start + count]):
+                yield from ((row, item) for item, sequence in self.buckets[bucket] if sequence in document)
+
+
 class ItemIndex:
-    """One block of items: their shingles, and a MinHash table for each power of two of their number."""
+    """One block of items: their shingles, a MinHash table for each power of two of their number, and exact ones."""
 
     def __init__(self, items: pa.Table, threshold: float, shingle_words: int, recall: float) -> None:
         self._ids, self._threshold, self._shingle_words = items["item_id"].combine_chunks(), threshold, shingle_words
@@ -142,21 +179,24 @@ class ItemIndex:
         size_class = np.frexp(self._sets.counts)[1]
         members = (np.flatnonzero(size_class == bits) for bits in np.unique(size_class[size_class > 0]))
         self._partitions = [_SizePartition.of(some, self._sets.take(some), threshold, recall) for some in members]
+        self._exact = _exact_partitions(items["text"].combine_chunks(), self._sets.counts == 0, shingle_words)
 
     def search(self, piece: pa.RecordBatch) -> Sequence:
         documents = self._without_strangers(self._shingles(piece["text"]))
         offsets = offsets_of(documents.counts)
-        rows, items, shares = [], [], []
+        shares = {}
         for partition in self._partitions:
             hit, buckets = partition.probe(documents)
             for start, count in zip(*runs_of(hit)):
                 row, candidates = hit[start], partition.items_in(buckets[start : start + count])
                 containment = self._containment(candidates, documents.values[offsets[row] : offsets[row + 1]])
                 verified = containment >= self._threshold
-                rows += [row] * verified.sum()
-                items += candidates[verified].tolist()
-                shares += containment[verified].tolist()
-        return piece["doc_id"].take(np.array(rows, int)), self._ids.take(np.array(items, int)), shares
+                shares |= {(row, item): share for item, share in zip(candidates[verified], containment[verified])}
+        if self._exact:
+            words = words_or_characters(piece["text"]).hashes()
+            shares |= {pair: 1.0 for partition in self._exact for pair in partition.matches(words)}
+        rows, items = np.array(list(shares), int).reshape(-1, 2).T
+        return piece["doc_id"].take(rows), self._ids.take(items), list(shares.values())
 
     def _without_strangers(self, documents: Lists) -> Lists:
         """Empty the documents that share no shingle with any item. They can't match, so they need no signatures."""
@@ -173,10 +213,17 @@ class ItemIndex:
         return windows(bare_words(texts).hashes(), self._shingle_words)
 
 
+def _exact_partitions(texts: pa.Array, too_short: np.ndarray, shingle_words: int) -> list[_ExactPartition]:
+    words, unspaced = words_or_characters(texts).hashes(), pc.match_substring_regex(texts, UNSPACED)
+    widths = np.minimum(words.counts, shingle_words) * (too_short | unspaced.to_numpy(zero_copy_only=False))
+    members = {width: np.flatnonzero(widths == width) for width in np.unique(widths[widths > 0]).tolist()}
+    return [_ExactPartition.of(some, words.take(some), width) for width, some in members.items()]
+
+
 def _excerpts(items: pa.RecordBatch, passage_words: int, shingle_words: int) -> Sequence:
     by_item = pc.split_pattern(items["text"], "\n")
     lines, line_owner = by_item.flatten(), by_item.value_parent_indices().to_numpy()
-    telling = bare_words(lines).counts >= shingle_words
+    telling = (bare_words(lines).counts >= shingle_words) | (words_or_characters(lines).counts >= passage_words)
 
     words, step = bare_words(items["text"]), max(passage_words // 2, 1)
     last_start = words.counts - passage_words

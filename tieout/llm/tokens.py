@@ -8,6 +8,9 @@ import pyarrow.compute as pc
 
 from tieout.llm.arrays import GOLDEN, Lists, inside, offsets_of, ranges, scramble
 
+# A character of a script that is written without spaces between its words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -91,6 +94,11 @@ def bare_words(texts: pa.Array) -> Words:
     return marked_words(content, in_range(data, "a", "z") | in_range(data, "0", "9") | (data >= 0x80))
 
 
+def words_or_characters(texts: pa.Array) -> Words:
+    """As :func:`bare_words`, but in a script without spaces every character is a word of its own."""
+    return bare_words(pc.replace_substring_regex(texts, UNSPACED, r" \0 "))
+
+
 def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
