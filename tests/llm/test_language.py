@@ -49,6 +49,17 @@ def test_held_out_texts_get_their_language_however_little_of_it_was_seen(spark,
     assert all(0.2 < row.score <= 1 for row in found.values())
 
 
+@pytest.mark.parametrize("header_words", [60, 1000])
+def test_texts_teach_more_than_their_shared_header(spark, header_words):
+    header, truth = prose("header", header_words, "east"), dict(enumerate(["north", "south"] * 20))
+    rows = [(lang, f"{header}\n{prose(key, 2 * header_words, lang)}") for key, lang in truth.items()]
+    trained = train_language_model(labelled(spark, rows), training_bytes=4096)
+    assert [automaton.text_bytes for automaton in trained.values()] == [4096, 4096]
+    texts = {key: prose(("held out", key), 30, lang) for key, lang in truth.items()}
+    found = by_id(identify_languages(documents(spark, texts), trained))
+    assert {key: row.lang_pred for key, row in found.items()} == truth
+
+
 def test_odd_texts(spark, model):
     mostly_south = f"{prose(1, 3000)} {prose(2, 200_000, 'south')}"
     rows = [(1, None), (2, ""), (3, "12 + 3 — €"), (4, mostly_south), (5, "語語語"), (None, prose(3, 9)), (1, None)]

@@ -6,7 +6,9 @@ Merhav, 1993). The language that needs the fewest bits wins.
 """
 
 import math
+import random
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 from tieout.llm.arrays import Lists, inside, offsets_of, owners_of
 from tieout.llm.sampling import hash_sample
 from tieout.llm.suffix_automaton import FILLER, SuffixAutomaton
-from tieout.llm.tasks import as_batch, doc_id, pieces, prepare_tasks, valid_text
-from tieout.llm.tokens import bytes_of, in_range
+from tieout.llm.tasks import as_batch, doc_id, map_pieces, pieces, prepare_tasks, valid_text
+from tieout.llm.tokens import binary_column, bytes_of, in_range
 from tieout.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -31,6 +33,7 @@ MODEL_TEXT_BYTES = 4 * 2**20
 SHORTEST_TRAINING_TEXT = 1024
 
 _PHRASE_LENGTH_BITS = 8
+_SNIPPET_BYTES = 32
 _PIECE_BYTES = 4 * 2**20
 _PREDICTION = "lang_pred string, score double, fit double"
 _AUTOMATA = "lang string, text_bytes long, sources array<int>, symbols array<int>, targets array<int>"
@@ -42,21 +45,27 @@ def train_language_model(labelled: DataFrame, sample_texts: int = 256, training_
     """Build a suffix automaton for each ``lang`` from a bounded sample of its ``text``.
 
     The sample has at most ``sample_texts`` distinct texts per language, chosen by their hash, and they share a
-    training text of at most ``training_bytes``. Rows without a language or without a letter teach nothing, and
-    neither do other columns. No rows give a model of no languages.
+    training text of at most ``training_bytes``. Each text's share comes from places all over it, so a common header
+    doesn't crowd out the rest. Rows without a language or without a letter teach nothing, and neither do other
+    columns. No rows give a model of no languages.
     """
     layout = prepare_tasks(labelled.sparkSession, _AUTOMATA)
     usable = labelled.select(F.col("lang").cast("string").alias("lang"), valid_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    excerpt = F.substring("text", F.regexp_instr("text", F.lit(r"\p{L}")), training_bytes).alias("text")
-    sample = materialize(hash_sample(usable, "text", sample_texts, per=["lang"]).select("lang", excerpt).distinct())
+
+    def shorten(piece: pa.RecordBatch) -> Sequence:
+        texts = binary_column(letters_of(piece["text"])).to_pylist()
+        return piece["lang"], [_excerpt(text, training_bytes) for text in texts]
+
+    chosen = hash_sample(usable, "text", sample_texts, per=["lang"]).distinct()
+    sample = materialize(map_pieces(chosen, shorten, "lang string, text binary"))
     languages = sample.select("lang").distinct().count()
     if languages * SHORTEST_TRAINING_TEXT > MODEL_TEXT_BYTES:
         raise ValueError(f"lang has {languages} distinct values, too many to be languages")
     budget = min(training_bytes, MODEL_TEXT_BYTES // max(languages, 1))
 
     def learn(texts: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton.of(_training_text(texts.sort_by("text")["text"].combine_chunks(), budget))
+        automaton = SuffixAutomaton.of(_training_text(sorted(texts["text"].to_pylist()), budget))
         row = texts["lang"][0].as_py(), automaton.text_bytes, automaton.sources, automaton.symbols, automaton.targets
         return pa.table(as_batch([[value] for value in row], layout))
 
@@ -145,12 +154,21 @@ def _phrases_backwards(automata: Sequence[SuffixAutomaton], winners: np.ndarray,
     return phrases
 
 
-def _training_text(texts: pa.Array, budget: int) -> bytes:
+def _training_text(texts: Sequence[bytes], budget: int) -> bytes:
     """An equal share of every text, where the long ones take up what the short ones leave."""
-    data, counts = letters_of(texts)
-    offsets, shares = offsets_of(counts), []
-    for waiting, text in zip(range(len(counts), 0, -1), np.argsort(counts, kind="stable")):
-        size = min(counts[text], budget // waiting)
-        shares.append(data[offsets[text] : offsets[text] + size].tobytes())
-        budget -= size
+    shares = []
+    for waiting, text in zip(range(len(texts), 0, -1), sorted(texts, key=len)):
+        shares.append(_excerpt(text, budget // waiting))
+        budget -= len(shares[-1])
     return b"".join(shares)
+
+
+def _excerpt(text: bytes, size: int) -> bytes:
+    """At most ``size`` bytes: a snippet from each stretch of the whole text, at a place that its hash decides."""
+    if len(text) <= size:
+        return text
+    draw, spare, snippets = random.Random(text), len(text) - size, []
+    for start, end in pairwise([*range(0, size, _SNIPPET_BYTES), size]):
+        skipped = draw.randint(spare * start // size, spare * end // size)
+        snippets.append(text[start + skipped : end + skipped])
+    return b"".join(snippets)
