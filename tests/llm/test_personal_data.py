@@ -55,6 +55,13 @@ def test_one_introduction_reaches_every_distant_mention(model):
     assert marked(model, f"{mentions} We thank Dr. Okafor.") == [("name", "Okafor")] * 13
 
 
+@pytest.mark.parametrize(("title", "name"), [("Dr.", "Li"), ("Mr.", "Wu")])
+def test_a_name_of_two_letters_is_recognised_again(model, title, name):
+    mentions = f"Then {name} left for Lisbon, {prose(1, 50)}. " * 3
+    assert marked(model, mentions) == []
+    assert marked(model, f"We thank {title} {name} for this. {mentions}") == [("name", name)] * 4
+
+
 def test_a_name_is_recognised_by_a_similar_mailbox_but_not_by_a_domain(model):
     text = "Mail jose.doe@acme.example today. I told José Doe about Acme in 2019."
     assert marked(model, text) == [("email", "jose.doe@acme.example"), ("name", "José Doe")]

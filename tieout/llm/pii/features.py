@@ -93,13 +93,15 @@ class Tokens:
         """From the first occurrence of an uncommon token in a text to each later one, in any case and accents.
 
         An e-mail address takes part with what stands before its @. The stars have one edge per occurrence, and keep
-        any two occurrences two steps apart, however often a word is repeated.
+        any two occurrences two steps apart, however often a word is repeated. Single letters and numbers of under three
+        digits recur by chance, so they aren't linked. Neither are the common words in ``vocabulary``.
         """
         in_email = self.matched == KINDS.index("email") + 1
         _, last, _ = self._signs_before(0)
         after_at = last == _SIGNS.index("@")
         part_start = np.maximum.accumulate(np.arange(len(last)) * (after_at | (last <= _BLANK) | ~np.roll(in_email, 1)))
-        linkable = ~(in_email & after_at[part_start]) & (self.ends - self.starts >= 3) & ~vocabulary.holds(self.words)
+        distinctive = self.ends - self.starts >= np.where(self._classes[self.starts] == _DIGIT, 3, 2)
+        linkable = ~(in_email & after_at[part_start]) & distinctive & ~vocabulary.holds(self.words)
         nodes = np.flatnonzero(linkable)
         nodes = nodes[np.argsort(self.words[nodes], kind="stable")]
         starts, counts = runs_of(self.words[nodes], self.text[nodes])
