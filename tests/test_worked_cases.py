@@ -283,6 +283,15 @@ def test_three_way_reconcile(run, caplog):
     assert all(f"{name!r} is left out: {reason}" in caplog.messages for name, reason in left_out.items())
 
 
+def test_each_three_way_run_writes_its_left_out_files_as_plain_parquet(spark, tmp_path):
+    folder, store = write_tables(tmp_path, **landing({"notes.txt": ["hello"]})), tmp_path / "store"
+    for _ in range(2):
+        JOBS["three_way_reconcile"](spark, folder, str(store))
+    runs = list((store / "left_out").iterdir())
+    assert len(runs) == 2
+    assert all(tuples(spark.read.parquet(str(path))) == [("notes.txt", "foreign_name")] for path in runs)
+
+
 def test_unmatched_reversals(run):
     source = sold("1,A,-1,-5; 2,A,-1,-5; 2,A,1,5; 3,A,-0.001,; ,A,-1,-1") + sold("1,A,3,9; 3,A,,1", DAY[1])
     assert run("unmatched_reversals", source) == [

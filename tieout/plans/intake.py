@@ -1,6 +1,8 @@
 """Checking and loading the landing folder."""
 
 import logging
+from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +12,6 @@ from tieout.operators.restatements import reconcile_three_ways
 from tieout.sources.landing import LandingFolder, NameFilter, any_name, named_for
 from tieout.sources.scratch import scratch_folder
 from tieout.sources.snapshot import restored_landing
-from tieout.sources.stored import StoredTable
 from tieout.sources.tables import Tables
 
 
@@ -49,11 +50,15 @@ def archive_refresh_merge(spark: SparkSession, data_dir: str, store: str | None
 
 
 def three_way_reconcile(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Archive, re-sent file and table side by side: is each difference the loader's fault or a restatement?"""
+    """Archive, re-sent file and table side by side: is each difference the loader's fault or a restatement?
+
+    Each run writes the files that it left out, and why, to a new Parquet folder in ``left_out``, named by its time.
+    """
     tables = Tables(spark, data_dir)
     archive = tables.read("extract_rows"), tables.read("extract_deliveries")
     result = reconcile_three_ways(_landing(spark, data_dir), *archive, tables.in_catalog("processed_rows"))
-    StoredTable(spark, f"{store or scratch_folder(spark, 'three-way')}/left_out").replace(result.left_out)
+    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex}"
+    result.left_out.write.parquet(f"{store or scratch_folder(spark, 'three-way')}/left_out/run={run}")
     for name, reason in result.left_out.collect():
         logging.getLogger(__name__).warning("%r is left out: %s", name, reason)
     return result.findings
