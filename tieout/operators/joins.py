@@ -1,13 +1,15 @@
-"""Joins that hold up when one key has a large share of the rows.
+"""Joins and aggregations that hold up when keys are very many, or one has a large share of the rows.
 
 A side is broadcast only if the calendar bounds it or its size has been measured. When it is too large, the busy
 keys are split off and joined by broadcast, and only the other rows are shuffled. If even the busy keys' rows are too
-large for that, those keys are salted.
+large for that, those keys are salted. Large shuffles get their number of tasks from the size of the data.
 """
 
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +25,27 @@ BUSY_KEY_SAMPLE = 0.001
 MOST_BUSY_KEYS = 10_000
 BUSY_ROWS_BYTES = 16 * 2**20
 
+# What one task should hold: rows to aggregate or sort, or bytes of a table to look rows up in.
+ROWS_PER_TASK = 1_000_000
+TABLE_BYTES_PER_TASK = 64 * 2**20
+
+# Input of at most this size is aggregated without drawing a sample first.
+SMALL_INPUT_BYTES = 16 * 2**20
+
 # A Bloom filter is a table of at most so many 64-bit words.
 BLOOM_WORDS = 2**20
 
 _HASH_TABLE_BYTES_PER_ROW = 56
 
 
+class _Spread(NamedTuple):
+    """What a sample says of a table: its rows in all and in its largest partition, and which have a busy key."""
+
+    rows: float
+    largest_partition: float
+    is_busy: Column
+
+
 def broadcast_days(per_day: DataFrame) -> DataFrame:
     """Broadcast a table with one narrow row per day: 366 rows a year, however large the data."""
     return F.broadcast(per_day)
@@ -54,22 +71,42 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def aggregate_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group and aggregate by keys whose number grows with the data, in tasks of a fixed size.
+
+    Aggregating before the shuffle hardly shrinks such rows, yet keeps an entry for every key of an input partition.
+    So in a large table only the busy keys are treated that way. The other rows are first shuffled to as many tasks
+    as their number calls for. A sample, drawn at once, chooses each key's route and has no effect on the result.
+    """
+
+    def aggregated(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys).agg(*aggregates)
+
+    if rows.isStreaming or _input_bytes(rows) <= SMALL_INPUT_BYTES:
+        return aggregated(rows)
+    spread = _sample_spread(rows, keys)
+    tasks = ceil(spread.rows / ROWS_PER_TASK)
+    if spread.largest_partition <= ROWS_PER_TASK and tasks <= _shuffle_partitions(rows):
+        return aggregated(rows)
+    others = rows.where(~spread.is_busy).repartition(max(tasks, _fewest_tasks(rows)), *keys)
+    return aggregated(rows.where(spread.is_busy)).unionByName(aggregated(others))
+
+
 def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Null-safe inner, left, semi or anti join of skewed ``rows`` to a stored ``table`` with one row per key.
 
     The sample that finds the busy keys only chooses each row's route, and has no effect on the result. A key that
     is not among the ``MOST_BUSY_KEYS`` busiest holds less than that fraction of the rows.
     """
-    if _is_small(table):
+    table_bytes = _measured_bytes(table)
+    if table_bytes <= tables.BROADCAST_LIMIT_BYTES:
         return null_safe_join(rows, F.broadcast(table), keys, how)
-    key_hash = _key_hash(rows, keys)
-    sampled = rows.select(key_hash.alias("key")).sample(BUSY_KEY_SAMPLE, seed=0).groupBy("key").count()
-    busiest = sampled.where(F.col("count") >= BUSY_KEY_ROWS * BUSY_KEY_SAMPLE).orderBy(F.desc("count"))
-    is_busy = key_hash.isin([key for key, _ in busiest.take(MOST_BUSY_KEYS)])
+    row_count, _, is_busy = _sample_spread(rows, keys)
     if _measured_bytes(table.where(is_busy)) <= BUSY_ROWS_BYTES:
         busy = null_safe_join(rows.where(is_busy), F.broadcast(table.where(is_busy)), keys, how)
-        return busy.unionByName(null_safe_join(rows.where(~is_busy), table, keys, how))
-    salts = F.when(is_busy, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+        tasks = ceil(max(row_count / ROWS_PER_TASK, table_bytes / TABLE_BYTES_PER_TASK))
+        return busy.unionByName(_join_in_tasks(rows.where(~is_busy), table, keys, how, tasks))
+    salts = F.when(is_busy, _shuffle_partitions(rows)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
@@ -100,6 +137,49 @@ def narrow_to(rows: DataFrame, suspects: DataFrame, keys: Sequence[str]) -> Data
     return flag_suspects(rows, suspects, keys).where("suspect").drop("suspect")
 
 
+def _join_in_tasks(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, tasks: int) -> DataFrame:
+    """Null-safe join in at least so many tasks. Each holds its part of ``table``, and ``rows`` stream past it."""
+    if tasks <= _fewest_tasks(rows):
+        return null_safe_join(rows, table, keys, how)
+    tasks = max(tasks, _shuffle_partitions(rows))
+    # Nulls within structs are equal. With one type on both sides, the join needs no shuffle besides these two.
+    common = rows.select(*keys).unionByName(table.select(*keys)).schema
+    key = F.struct(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in common))
+    keyed = table.withColumn("_key", key).drop(*keys).repartition(tasks, "_key")
+    return rows.repartition(tasks, key).join(keyed.hint("shuffle_hash"), key == F.col("_key"), how).drop("_key")
+
+
+def _sample_spread(rows: DataFrame, keys: Sequence[str]) -> _Spread:
+    key_hash, count = _key_hash(rows, keys), F.col("count")
+    sampled = rows.select(*keys).sample(BUSY_KEY_SAMPLE, seed=0)
+    counts = (
+        sampled.select(key_hash.alias("key"), F.spark_partition_id().alias("part"))
+        .groupingSets([["key"], ["part"]], "key", "part")
+        .count()
+        .where(F.isnull("key") | (count >= BUSY_KEY_ROWS * BUSY_KEY_SAMPLE))
+    )
+    part_rows = F.when(F.isnull("key"), count / BUSY_KEY_SAMPLE)
+    ranked = F.sort_array(F.collect_list(F.when(F.isnotnull("key"), F.struct("count", "key"))), asc=False)
+    busiest = F.slice(ranked["key"], 1, MOST_BUSY_KEYS)
+    total, largest, busy_keys = counts.agg(F.sum(part_rows), F.max(part_rows), busiest).first()
+    return _Spread(total or 0, largest or 0, key_hash.isin(busy_keys))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _fewest_tasks(rows: DataFrame) -> int:
+    """The tasks that a plain shuffle can count on: adaptive execution merges them down to one per core."""
+    return min(_shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` come from, known without a job. One of unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+
+
 def _six_bits(value: Column, at: int) -> Column:
     return F.shiftrightunsigned(value, at).bitwiseAND(63).cast("int")
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tieout.functions.dates import hours, moment, seconds_between
 from tieout.operators.entries import SIDES, SOURCE, TARGET, entries, on_side
-from tieout.operators.joins import lookup
+from tieout.operators.joins import aggregate_per_key, lookup
 from tieout.sales import ARRIVAL, ITEM, SALES, has_keys
 from tieout.sources.scratch import materialize, materialized, scratch_scope
 from tieout.sources.stored import StoredTable
@@ -94,11 +94,11 @@ class OverdueWatch:
         period = F.floor(seconds_between(moment(datetime(2000, 1, 1)), F.col(_AT)) / (self.allowed_hours * 3600))
         events = events.withColumn("period", period)
         both_periods = f"stack(2, period, {_AT}, NULL, period - 1, NULL, {_AT}) AS (period, own, following)"
-        loads = (
-            events.where(on_side(TARGET))
-            .selectExpr(*ITEM, both_periods)
-            .groupBy(*ITEM, "period")
-            .agg(F.max("own").alias("last"), F.min("following").alias("next"))
+        loads = aggregate_per_key(
+            events.where(on_side(TARGET)).selectExpr(*ITEM, both_periods),
+            [*ITEM, "period"],
+            F.max("own").alias("last"),
+            F.min("following").alias("next"),
         )
         served = (F.col("last") >= F.col(_AT)) | (F.col("next") <= self._due())
         arrivals = lookup(events.where(on_side(SOURCE)), loads, [*ITEM, "period"], "left")

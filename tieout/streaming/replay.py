@@ -32,7 +32,10 @@ def replay_rows(feeds: Sequence[tuple[DataFrame, str]], waves: int = 2) -> Itera
     streams = []
     for feed, (rows, column) in enumerate(feeds):
         wave = sum(((F.col(column) >= moment(cut)).cast("int") for cut in cuts), F.lit(0))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{root}/held-{feed}")
+        # One write per wave, because a partitioned write would sort all rows of a task in memory.
+        for number in range(waves):
+            if not (arriving := rows.where(wave == number)).isEmpty():
+                arriving.write.parquet(f"{root}/held-{feed}/wave={number}")
         fs.make_folder(f"{root}/arrived-{feed}")
         streams.append(spark.readStream.schema(rows.schema).options(**ANY_FILE_AGE).parquet(f"{root}/arrived-{feed}"))
     for wave in range(waves):
