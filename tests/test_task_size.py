@@ -20,6 +20,7 @@ ROWS_PER_TASK = 30
 # Each job, and how many of its steps must at least be cut into tasks by their size.
 SIZED_STEPS = {
     "stream_overdue_items": 3,
+    "strict_breaks": 1,
 }
 
 

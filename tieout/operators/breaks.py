@@ -20,6 +20,7 @@ from tieout.operators.entries import (
     figure_names,
     has_rows,
     has_variance,
+    key_sums,
     on_side,
     side_sums,
     sum_names,
@@ -45,7 +46,7 @@ class Tolerance:
 
 def item_balances(rows: DataFrame, spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
     """Every item with its row counts, rounded sums and variances, and any ``extra`` aggregates."""
-    return with_variances(side_sums(rows, spec.item_names, spec, **extra), spec)
+    return with_variances(key_sums(rows, spec.item_names, spec, **extra), spec)
 
 
 def breaks(rows: DataFrame, spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
@@ -68,7 +69,7 @@ def compare_tables(source: DataFrame, target: DataFrame, spec: ReconSpec) -> Dat
 
 def score_days(rows: DataFrame) -> DataFrame:
     """Per day, how many items break and by how much. A day is 'masked' if its breaks cancel in the totals."""
-    items = side_sums(rows, ITEM).withColumns({f"{name}_variance": variance(name) for name in MEASURES})
+    items = key_sums(rows, ITEM).withColumns({f"{name}_variance": variance(name) for name in MEASURES})
     days = items.groupBy(DAY).agg(
         F.count("*").alias("item_count"),
         F.count_if(has_variance()).alias("break_count"),
@@ -143,7 +144,7 @@ def apply_tolerance(rows: DataFrame, limits: Tolerance = Tolerance()) -> DataFra
 
 def order_breaks(rows: DataFrame) -> DataFrame:
     """The orders that disagree over all days and products together: real gains and losses, not misplacements."""
-    orders = side_sums(rows.where(F.isnotnull("order_id")), ["order_id"], first_date=F.min(DAY), last_date=F.max(DAY))
+    orders = key_sums(rows.where(F.isnotnull("order_id")), ["order_id"], first_date=F.min(DAY), last_date=F.max(DAY))
     return with_variances(orders).where(has_variance()).select("order_id", "first_date", "last_date", *figure_names())
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
 from tieout.functions.amounts import as_amount, or_zero, rounded
+from tieout.operators.joins import aggregate_per_key
 from tieout.sales import SALES
 from tieout.spec import Field, ReconSpec, SpecError
 
@@ -101,12 +102,21 @@ def side_sums(rows: DataFrame, by: Sequence[str], spec: ReconSpec = SALES, **ext
 
     The sums are unrounded, and null where the side has no value.
     """
+    return rows.groupBy(*by).agg(*_side_aggregates(spec, extra))
+
+
+def key_sums(rows: DataFrame, by: Sequence[str], spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
+    """:func:`side_sums` for groups whose number grows with the data, such as items, in tasks of a fixed size."""
+    return aggregate_per_key(rows, by, *_side_aggregates(spec, extra))
+
+
+def _side_aggregates(spec: ReconSpec, extra: dict[str, Column]) -> list[Column]:
     aggregates = []
     for side in SIDES:
         here = on_side(side)
         aggregates.append(F.count_if(here).alias(f"{side}_rows"))
         aggregates += [F.sum(F.when(here, F.col(name))).alias(f"{side}_{name}") for name in spec.measure_names]
-    return rows.groupBy(*by).agg(*aggregates, *(value.alias(name) for name, value in extra.items()))
+    return [*aggregates, *(value.alias(name) for name, value in extra.items())]
 
 
 def sum_names(spec: ReconSpec = SALES) -> list[str]:

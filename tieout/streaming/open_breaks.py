@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.operators.entries import entries, has_variance, side_sums, sum_names, with_variances
-from tieout.operators.joins import collect_days
+from tieout.operators.entries import entries, has_variance, key_sums, sum_names, with_variances
+from tieout.operators.joins import aggregate_per_key, collect_days
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
 from tieout.sources.scratch import materialized
 from tieout.sources.stored import StoredTable
@@ -36,12 +36,12 @@ def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval:
 
 
 def _item_sums(rows: DataFrame) -> DataFrame:
-    return side_sums(rows, ITEM, last_arrival=F.max(ARRIVAL.name)).select(*ITEM, *sum_names(), "last_arrival")
+    return key_sums(rows, ITEM, last_arrival=F.max(ARRIVAL.name)).select(*ITEM, *sum_names(), "last_arrival")
 
 
 def _added_up(sums: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in sum_names())
-    return sums.groupBy(*ITEM).agg(*totals, F.max("last_arrival").alias("last_arrival"))
+    return aggregate_per_key(sums, ITEM, *totals, F.max("last_arrival").alias("last_arrival"))
 
 
 def _breaks(sums: DataFrame) -> DataFrame:
