@@ -21,6 +21,7 @@ ROWS_PER_TASK = 30
 SIZED_STEPS = {
     "stream_overdue_items": 3,
     "strict_breaks": 1,
+    "variance_bridge": 1,
 }
 
 

@@ -22,7 +22,6 @@ from tieout.operators.entries import (
     has_variance,
     key_sums,
     on_side,
-    side_sums,
     sum_names,
     variance,
     with_variances,
@@ -91,7 +90,7 @@ def score_days(rows: DataFrame) -> DataFrame:
 def bridge_variances(rows: DataFrame) -> DataFrame:
     """Split each day's variance, per measure, into parts that add up to it exactly."""
     parts = ("null_key", "source_only", "target_only", "null_target", "differing")
-    items = side_sums(rows, ITEM)
+    items = key_sums(rows, ITEM)
     bridges = []
     for name in MEASURES:
         part = (
