@@ -22,6 +22,7 @@ SIZED_STEPS = {
     "stream_overdue_items": 3,
     "strict_breaks": 1,
     "variance_bridge": 1,
+    "date_shifted_items": 1,
 }
 
 
