@@ -23,6 +23,7 @@ SIZED_STEPS = {
     "strict_breaks": 1,
     "variance_bridge": 1,
     "date_shifted_items": 1,
+    "line_item_join": 1,
 }
 
 

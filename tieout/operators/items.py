@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import or_zero, rounded
 from tieout.functions.dates import among_days
-from tieout.operators.entries import SOURCE, TARGET, has_rows, side_sums, sum_names
+from tieout.operators.entries import SOURCE, TARGET, has_rows, key_sums, sum_names
 from tieout.operators.joins import broadcast_days, collect_days
 from tieout.operators.totals import MISMATCH, day_summary, has_status
 from tieout.sales import SALES
@@ -54,7 +54,7 @@ def line_items(rows: DataFrame, spec: ReconSpec = SALES) -> DataFrame:
         totals[f"source_{name}"] = rounded(or_zero(f"source_{name}"), spec.places)
         totals[f"target_{name}"] = rounded(f"target_{name}", spec.places)
     counted = rows.where(F.col("side").isin(SOURCE, TARGET))
-    return side_sums(counted, spec.item_names, spec).withColumns(totals)
+    return key_sums(counted, spec.item_names, spec).withColumns(totals)
 
 
 def paired_items(rows: DataFrame, spec: ReconSpec = SALES) -> DataFrame:
