@@ -24,6 +24,7 @@ SIZED_STEPS = {
     "variance_bridge": 1,
     "date_shifted_items": 1,
     "line_item_join": 1,
+    "measure_differs": 1,
 }
 
 
