@@ -25,6 +25,7 @@ SIZED_STEPS = {
     "date_shifted_items": 1,
     "line_item_join": 1,
     "measure_differs": 1,
+    "mistyped_order_matches": 1,
 }
 
 
