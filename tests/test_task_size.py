@@ -26,6 +26,7 @@ SIZED_STEPS = {
     "line_item_join": 1,
     "measure_differs": 1,
     "mistyped_order_matches": 1,
+    "break_aging": 2,
 }
 
 

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import or_zero, rounded
 from tieout.functions.dates import seconds_between
 from tieout.operators.breaks import item_balances
-from tieout.operators.entries import DELIVERY, entries, has_variance, on_side, side_sums, sum_names, with_variances
+from tieout.operators.entries import (
+    DELIVERY,
+    entries,
+    has_variance,
+    key_sums,
+    on_side,
+    side_sums,
+    sum_names,
+    with_variances,
+)
 from tieout.operators.joins import lookup, narrow_to
 from tieout.operators.questions import reconciliation_calls
 from tieout.operators.running import running_totals
@@ -90,7 +99,7 @@ def age_breaks(source: DataFrame, target: DataFrame) -> DataFrame:
     rows = entries(source, target, carry=[ARRIVAL])
     if_break = (F.when(has_variance(), F.col(name)).alias(name) for name in ITEM)
     screened = materialize(item_balances(rows, latest=F.max(_AT)).groupBy(*if_break).agg(F.max("latest").alias(_AT)))
-    moments = side_sums(narrow_to(rows, screened, ITEM), [*ITEM, _AT])
+    moments = key_sums(narrow_to(rows, screened, ITEM), [*ITEM, _AT])
     # A break that is still open began at the last moment that found its item in balance.
     items = (
         _replay(moments, ITEM, [_AT], sum_names())
