@@ -27,6 +27,7 @@ SIZED_STEPS = {
     "measure_differs": 1,
     "mistyped_order_matches": 1,
     "break_aging": 2,
+    "miscoded_products": 1,
 }
 
 
