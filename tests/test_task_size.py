@@ -28,6 +28,7 @@ SIZED_STEPS = {
     "mistyped_order_matches": 1,
     "break_aging": 2,
     "miscoded_products": 1,
+    "repair_processed_table": 1,
 }
 
 
