@@ -29,6 +29,7 @@ SIZED_STEPS = {
     "break_aging": 2,
     "miscoded_products": 1,
     "repair_processed_table": 1,
+    "break_cases": 1,
 }
 
 
