@@ -30,6 +30,7 @@ SIZED_STEPS = {
     "miscoded_products": 1,
     "repair_processed_table": 1,
     "break_cases": 1,
+    "day_fingerprints": 1,
 }
 
 
