@@ -31,6 +31,7 @@ SIZED_STEPS = {
     "repair_processed_table": 1,
     "break_cases": 1,
     "day_fingerprints": 1,
+    "variance_drilldown": 1,
 }
 
 
