@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_args(arguments)
     if options.command == "jobs":
         for name, job in JOBS.items():
-            print(f"{name:29}{job.__doc__}")
+            print(f"{name:29}{job.__doc__.splitlines()[0]}")
         return 0
     if options.command == "run" and options.store and "store" not in inspect.signature(JOBS[options.job]).parameters:
         parser.error(f"{options.job} takes no --store; use --out to keep its result")
