@@ -32,6 +32,7 @@ SIZED_STEPS = {
     "break_cases": 1,
     "day_fingerprints": 1,
     "variance_drilldown": 1,
+    "top_breaks_per_day": 1,
 }
 
 
