@@ -121,3 +121,46 @@ def test_a_replay_writes_its_waves_one_by_one_and_skips_an_empty_one(spark, monk
         for _ in replay_rows([(rows, "loaded_at")], waves=3)
     ]
     assert arrived == [[(1,), (2,)], [(1,), (2,)], [(1,), (2,), (3,)]]
+
+
+@pytest.fixture
+def misplaced(tmp_path):
+    """Made up for the test: 300 items each under a wrong day, product and order, which makes 1,800 breaks."""
+
+    def items(first_order, product):
+        return ";".join(f"{first_order + at},{product}{at},1,{at + 1}" for at in range(300))
+
+    return write_tables(
+        tmp_path,
+        extract_rows=sold(f"{items(1000, 'A')};{items(2000, 'B')};{items(3000, 'C')}"),
+        processed_rows=booked(items(1000, "A"), date(2024, 5, 28)) + booked(f"{items(2000, 'b')};{items(4000, 'C')}"),
+        extract_deliveries=[(MAY_27, NEXT_MORNING)],
+    )
+
+
+@pytest.fixture
+def sized_shuffles(spark, misplaced, written_plans, monkeypatch):
+    """Run a job on the misplaced items, check its result, and give the tasks of its sized shuffles by their keys."""
+
+    def note_plans_of(action):
+        frame_type = type(spark.range(0))
+        act = getattr(frame_type, action)
+        monkeypatch.setattr(frame_type, action, lambda rows: written_plans.append(plan_of(rows)) or act(rows))
+
+    def run(name):
+        expected = run_sql(misplaced, STATEMENTS[name]) if name in STATEMENTS else JOBS[name](spark, misplaced)
+        set_limits(monkeypatch)
+        for action in ("collect", "isEmpty"):
+            note_plans_of(action)
+        result = JOBS[name](spark, misplaced)
+        plans = re.sub(r"#\d+L?", "", "\n".join([*written_plans, plan_of(result)]))
+        assert tuples(expected)
+        assert_same(result, expected)
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plans)
+        return {keys: max(int(tasks) for other, tasks in shuffles if other == keys) for keys, _ in shuffles}
+
+    return run
+
+
+def test_nearby_days_are_searched_in_as_many_tasks_as_the_lone_items_need(sized_shuffles):
+    assert sized_shuffles("date_shifted_items")["order_id, product_id, volume, revenue"] == 1800 / ROWS_PER_TASK

@@ -92,6 +92,16 @@ def aggregate_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return aggregated(rows.where(spread.is_busy)).unionByName(aggregated(others))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """Count a table that is cheap to read, such as a materialized one, and give the tasks that its rows call for."""
+    return ceil(rows.count() / ROWS_PER_TASK)
+
+
+def in_tasks(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Give the sort, window or join that follows at least so many tasks. A key must have few rows."""
+    return rows if tasks <= _fewest_tasks(rows) else rows.repartition(tasks, *keys)
+
+
 def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Null-safe inner, left, semi or anti join of skewed ``rows`` to a stored ``table`` with one row per key.
 

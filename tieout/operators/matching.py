@@ -9,7 +9,7 @@ from tieout.functions.amounts import AMOUNT_SUM, total
 from tieout.functions.text import ascii_lower
 from tieout.operators.breaks import item_balances, row_copies
 from tieout.operators.entries import SIDES, SOURCE, TARGET, has_rows, on_side, side_sums, with_zero_measures
-from tieout.operators.joins import narrow_to
+from tieout.operators.joins import in_tasks, narrow_to, tasks_for
 from tieout.operators.running import running_totals
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, has_keys
 from tieout.sources.scratch import materialize
@@ -31,7 +31,9 @@ def shifted_items(rows: DataFrame, max_days: int = 7) -> DataFrame:
 
     An order and product has at most one lone item a day, so the calendar bounds the window.
     """
-    alike = Window.partitionBy(*KEYS, *MEASURES).orderBy(F.unix_date(DAY))
+    sale = [*KEYS, *MEASURES]
+    lone = materialize(lone_items(rows))
+    alike = Window.partitionBy(*sale).orderBy(F.unix_date(DAY))
     booked = F.when(on_side(TARGET), F.col(DAY))
     neighbours = {
         "ahead": F.datediff(F.min(booked).over(alike.rangeBetween(1, max_days)), DAY),
@@ -39,7 +41,7 @@ def shifted_items(rows: DataFrame, max_days: int = 7) -> DataFrame:
         "candidates": F.count(booked).over(alike.rangeBetween(-max_days, max_days)),
     }
     return (
-        lone_items(rows)
+        in_tasks(lone, sale, tasks_for(lone))
         .withColumns(neighbours)
         .where(on_side(SOURCE) & (F.col("candidates") > 0))
         .withColumn("shift_days", F.expr("if(ahead IS NULL OR -behind < ahead, behind, ahead)"))
