@@ -164,3 +164,12 @@ def sized_shuffles(spark, misplaced, written_plans, monkeypatch):
 
 def test_nearby_days_are_searched_in_as_many_tasks_as_the_lone_items_need(sized_shuffles):
     assert sized_shuffles("date_shifted_items")["order_id, product_id, volume, revenue"] == 1800 / ROWS_PER_TASK
+
+
+def test_mistyped_orders_are_paired_in_as_many_tasks_as_their_patterns_need(sized_shuffles):
+    tasks, sale = sized_shuffles("mistyped_order_matches"), "business_date, product_id, volume, revenue"
+    patterns = 600 * 4 * 2
+    assert tasks[sale] == 1800 / ROWS_PER_TASK
+    assert tasks[f"pattern, error_kind, {sale}"] == patterns / ROWS_PER_TASK
+    for side in ("source", "target"):
+        assert tasks[f"business_date, product_id, {side}_order_id"] == patterns / ROWS_PER_TASK

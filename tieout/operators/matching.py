@@ -9,7 +9,7 @@ from tieout.functions.amounts import AMOUNT_SUM, total
 from tieout.functions.text import ascii_lower
 from tieout.operators.breaks import item_balances, row_copies
 from tieout.operators.entries import SIDES, SOURCE, TARGET, has_rows, on_side, side_sums, with_zero_measures
-from tieout.operators.joins import in_tasks, narrow_to, tasks_for
+from tieout.operators.joins import aggregate_per_key, in_tasks, narrow_to, tasks_for
 from tieout.operators.running import running_totals
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, has_keys
 from tieout.sources.scratch import materialize
@@ -82,21 +82,26 @@ def mistyped_orders(rows: DataFrame) -> DataFrame:
     """
     sale = [DAY, "product_id", *MEASURES]
     lone = materialize(lone_items(rows))
-    contested = lone.groupBy(*sale).agg((F.bool_or(on_side(SOURCE)) & F.bool_or(on_side(TARGET))).alias("both"))
-    patterns = _with_typing_patterns(narrow_to(lone, contested.where("both"), sale))
+    on_both_sides = F.bool_or(on_side(SOURCE)) & F.bool_or(on_side(TARGET))
+    contested = aggregate_per_key(lone, sale, on_both_sides.alias("both")).where("both")
+    patterns = _with_typing_patterns(materialize(narrow_to(lone, contested, sale)))
+    alike, tasks = ["pattern", "error_kind", *sale], tasks_for(patterns)
     sold, booked = (
         patterns.where(on_side(side)).drop("side").withColumnRenamed("order_id", f"{side}_order_id") for side in SIDES
     )
     # The planner overlooks that patterns multiply the rows, so it must not choose a broadcast.
-    pairs = sold.hint("merge").join(booked, ["pattern", "error_kind", *sale])
-    rivals = [F.count("*").over(Window.partitionBy(DAY, "product_id", f"{side}_order_id")) for side in SIDES]
+    pairs = in_tasks(sold, alike, tasks).hint("merge").join(in_tasks(booked, alike, tasks), alike)
+    # Eleven ids form at most thirty pairs, so the patterns' number of tasks suits the pairs too.
+    for side in SIDES:
+        item = [DAY, "product_id", f"{side}_order_id"]
+        pairs = in_tasks(pairs, item, tasks).withColumn(f"{side}_pairs", F.count("*").over(Window.partitionBy(*item)))
     return pairs.select(
         DAY,
         "product_id",
         "source_order_id",
         "target_order_id",
         "error_kind",
-        (F.greatest(*rivals) == 1).alias("unambiguous"),
+        (F.greatest("source_pairs", "target_pairs") == 1).alias("unambiguous"),
         *MEASURES,
     )
 
