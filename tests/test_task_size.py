@@ -173,3 +173,9 @@ def test_mistyped_orders_are_paired_in_as_many_tasks_as_their_patterns_need(size
     assert tasks[f"pattern, error_kind, {sale}"] == patterns / ROWS_PER_TASK
     for side in ("source", "target"):
         assert tasks[f"business_date, product_id, {side}_order_id"] == patterns / ROWS_PER_TASK
+
+
+def test_miscodings_are_grouped_in_as_many_tasks_as_the_lone_items_need(sized_shuffles):
+    tasks = sized_shuffles("miscoded_products")
+    assert tasks["business_date, order_id, volume, revenue"] == 1800 / ROWS_PER_TASK
+    assert tasks["source_product, target_product"] == 300 / ROWS_PER_TASK

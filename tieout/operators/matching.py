@@ -55,22 +55,22 @@ def product_miscodings(rows: DataFrame) -> DataFrame:
     def bare(code: str) -> Column:
         return ascii_lower(F.ltrim(F.trim(code), F.lit("0")))
 
-    return (
-        lone_items(rows)
-        .groupBy(DAY, "order_id", *MEASURES)
-        .agg(
-            F.count("*").alias("items"),
-            *(F.max(F.when(on_side(side), F.col("product_id"))).alias(f"{side}_product") for side in SIDES),
-        )
-        .where("items = 2 AND source_product IS NOT NULL AND target_product IS NOT NULL")
-        .groupBy("source_product", "target_product")
-        .agg(
-            (bare("source_product") == bare("target_product")).alias("cosmetic"),
-            F.count("*").alias("item_count"),
-            F.sum("revenue").alias("revenue"),
-            F.min(DAY).alias("first_date"),
-            F.max(DAY).alias("last_date"),
-        )
+    sales = aggregate_per_key(
+        materialize(lone_items(rows)),
+        [DAY, "order_id", *MEASURES],
+        F.count("*").alias("items"),
+        *(F.max(F.when(on_side(side), F.col("product_id"))).alias(f"{side}_product") for side in SIDES),
+    )
+    miscoded = sales.where("items = 2 AND source_product IS NOT NULL AND target_product IS NOT NULL")
+    codes = ["source_product", "target_product"]
+    return aggregate_per_key(
+        materialize(miscoded.select(*codes, DAY, "revenue")),
+        codes,
+        (bare("source_product") == bare("target_product")).alias("cosmetic"),
+        F.count("*").alias("item_count"),
+        F.sum("revenue").alias("revenue"),
+        F.min(DAY).alias("first_date"),
+        F.max(DAY).alias("last_date"),
     )
 
 
