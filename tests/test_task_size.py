@@ -11,6 +11,7 @@ from tests.builders import MAY_27, NEXT_MORNING, booked, frame, sold, write_tabl
 from tests.compare import assert_same, run_sql, tuples
 from tests.test_jobs_against_sql import STATEMENTS
 from tieout.jobs import JOBS
+from tieout.operators.components import connected_components
 from tieout.operators.joins import aggregate_per_key, join_per_key, null_safe_join
 from tieout.streaming.replay import replay_rows
 
@@ -179,3 +180,17 @@ def test_miscodings_are_grouped_in_as_many_tasks_as_the_lone_items_need(sized_sh
     tasks = sized_shuffles("miscoded_products")
     assert tasks["business_date, order_id, volume, revenue"] == 1800 / ROWS_PER_TASK
     assert tasks["source_product, target_product"] == 300 / ROWS_PER_TASK
+
+
+def test_cases_are_formed_in_as_many_tasks_as_the_breaks_and_links_need(sized_shuffles):
+    tasks = sized_shuffles("break_cases")
+    assert tasks["business_date, product_id, volume_variance, revenue_variance"] == 1800 / ROWS_PER_TASK
+    assert tasks["root"] == 1800 / ROWS_PER_TASK
+    assert tasks["node, root"] == 300 / ROWS_PER_TASK and tasks["id"] == 600 / ROWS_PER_TASK
+
+
+def test_chains_are_followed_in_as_many_tasks_as_their_links_need(spark, written_plans, monkeypatch):
+    set_limits(monkeypatch)
+    roots = connected_components(spark.range(450).where("id % 3 > 0").selectExpr("id", "id - 1 AS previous"))
+    assert tuples(roots) == [(node, node - node % 3) for node in range(450) if node % 3]
+    assert re.search(r"hashpartitioning\(node#\d+L, 10\), REPARTITION_BY_NUM", "\n".join(written_plans))

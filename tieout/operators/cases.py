@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import or_zero
 from tieout.operators.breaks import breaks
 from tieout.operators.components import connected_components
-from tieout.operators.joins import lookup
+from tieout.operators.joins import aggregate_per_key, lookup
 from tieout.sales import DAY, ITEM, VARIANCES
 from tieout.sources.scratch import materialize
 from tieout.sources.tables import local_lookup
@@ -45,7 +45,9 @@ def bundle_cases(rows: DataFrame) -> DataFrame:
     linked = lookup(found, connected_components(_mirror_links(found)), ["node"], "left")
     members = materialize(linked.select(*ITEM, "revenue_variance", F.coalesce("root", "node").alias("root")))
     first = F.min(F.struct(*ITEM))
-    cases = members.groupBy("root").agg(
+    cases = aggregate_per_key(
+        members,
+        ["root"],
         first[DAY].alias("case_date"),
         first["order_id"].alias("case_order_id"),
         first["product_id"].alias("case_product_id"),
@@ -60,7 +62,8 @@ def _mirror_links(found: DataFrame) -> DataFrame:
     unsigned = {name: F.when(short, F.col(name)).otherwise(-F.col(name)) for name in VARIANCES}
     mirror = [DAY, "product_id", *VARIANCES]
     sized = found.where(F.isnotnull("product_id")).withColumns({"short": short, **unsigned})
-    hubs = sized.groupBy(*mirror).agg(F.min("node").alias("hub"), F.expr("min(short) != max(short)").alias("both"))
+    both_ways = F.expr("min(short) != max(short)")
+    hubs = aggregate_per_key(sized, mirror, F.min("node").alias("hub"), both_ways.alias("both"))
     return lookup(sized, hubs.where("both"), mirror).select("node", "hub")
 
 

@@ -7,7 +7,7 @@ links needs about log n passes, and a node's neighbours are only ever reduced to
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
+from tieout.operators.joins import aggregate_per_key, lookup
 from tieout.sources.scratch import materialize
 
 
@@ -24,11 +24,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _tidy(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    proper = edges.where(F.col("node") != F.col("root"))
+    return materialize(aggregate_per_key(proper, edges.columns, F.count("*")).select(edges.columns))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+    return aggregate_per_key(edges, ["node"], F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -47,5 +48,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points at a root has no other edge."""
     ends = edges.unpivot([], ["node", "root"], "end", "id")
-    degrees = ends.groupBy("id").agg(F.bool_or(F.col("end") == "node").alias("points"), F.count("*").alias("degree"))
+    points = F.bool_or(F.col("end") == "node")
+    degrees = aggregate_per_key(ends, ["id"], points.alias("points"), F.count("*").alias("degree"))
     return degrees.where(F.col("points") & (F.col("degree") > 1)).isEmpty()
