@@ -194,3 +194,7 @@ def test_chains_are_followed_in_as_many_tasks_as_their_links_need(spark, written
     roots = connected_components(spark.range(450).where("id % 3 > 0").selectExpr("id", "id - 1 AS previous"))
     assert tuples(roots) == [(node, node - node % 3) for node in range(450) if node % 3]
     assert re.search(r"hashpartitioning\(node#\d+L, 10\), REPARTITION_BY_NUM", "\n".join(written_plans))
+
+
+def test_segments_are_counted_in_as_many_tasks_as_their_orders_and_products_need(sized_shuffles):
+    assert sized_shuffles("variance_drilldown")["dimension, value"] == 3 * 1800 / ROWS_PER_TASK

@@ -119,7 +119,8 @@ def _certain_picks(remaining: DataFrame, wanted: int, shortlist: int) -> list[Se
 
 
 def _largest_segments(remaining: DataFrame, limit: int) -> list[Standing]:
-    sizes = remaining.unpivot([], list(DIMENSIONS), "dimension", "value").dropna().groupBy("dimension", "value").count()
+    segments = remaining.unpivot([], list(DIMENSIONS), "dimension", "value").dropna()
+    sizes = aggregate_per_key(segments, segments.columns, F.count("*").alias("count"))
     leaders = sizes.orderBy(F.desc("count"), "dimension", "value").take(limit)
     return [Standing(-count, Segment(dimension, value)) for dimension, value, count in leaders]
 
