@@ -154,7 +154,8 @@ def sized_shuffles(spark, misplaced, written_plans, monkeypatch):
         for action in ("collect", "isEmpty"):
             note_plans_of(action)
         result = JOBS[name](spark, misplaced)
-        plans = re.sub(r"#\d+L?", "", "\n".join([*written_plans, plan_of(result)]))
+        written_plans.append(plan_of(result))
+        plans = re.sub(r"#\d+L?", "", "\n".join(written_plans))
         assert tuples(expected)
         assert_same(result, expected)
         shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), REPARTITION_BY_NUM", plans)
@@ -198,3 +199,9 @@ def test_chains_are_followed_in_as_many_tasks_as_their_links_need(spark, written
 
 def test_segments_are_counted_in_as_many_tasks_as_their_orders_and_products_need(sized_shuffles):
     assert sized_shuffles("variance_drilldown")["dimension, value"] == 3 * 1800 / ROWS_PER_TASK
+
+
+def test_a_days_costliest_breaks_are_preselected_in_as_many_tasks_as_the_breaks_need(sized_shuffles, written_plans):
+    sized_shuffles("top_breaks_per_day")
+    preselection = r"Partial\n.*Sort .*\n(?:.*Project.*\n)?.*Exchange hashpartitioning\(.*, (\d+)\), REPARTITION"
+    assert re.findall(preselection, written_plans[-1]) == [str(1800 // ROWS_PER_TASK)]

@@ -27,7 +27,7 @@ from tieout.operators.entries import (
     with_variances,
     with_zero_measures,
 )
-from tieout.operators.joins import broadcast_days, lookup
+from tieout.operators.joins import broadcast_days, in_tasks, lookup, tasks_for
 from tieout.operators.running import running_totals
 from tieout.sales import DAY, ITEM, KEYS, MEASURES, SALES, VARIANCES, has_keys
 from tieout.sources.scratch import materialize
@@ -150,13 +150,15 @@ def order_breaks(rows: DataFrame) -> DataFrame:
 def costliest_breaks(rows: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's largest breaks, and their share of all that day's money in dispute.
 
-    Spark applies a limit on a row number before the shuffle too, so a long day never meets in one task.
+    Spark applies a limit on a row number before the shuffle too, so a long day never meets in one task. It sorts
+    each task's breaks for that, so many breaks are first dealt to tasks of a fixed size.
     """
     found = materialize(breaks(rows).select(*ITEM, *VARIANCES))
     cost = F.abs("revenue_variance")
     by_cost = Window.partitionBy(DAY).orderBy(cost.desc(), F.abs("volume_variance").desc(), *KEYS)
     return (
-        found.withColumn("place", F.row_number().over(by_cost))
+        in_tasks(found, ITEM, tasks_for(found))
+        .withColumn("place", F.row_number().over(by_cost))
         .where(F.col("place") <= per_day)
         .join(broadcast_days(found.groupBy(DAY).agg(F.sum(cost).alias("day_cost"))), DAY)
         .select(DAY, "place", *KEYS, *VARIANCES, share(cost, F.col("day_cost")).alias("day_share"))
