@@ -12,7 +12,8 @@ from tests.compare import assert_same, run_sql, tuples
 from tests.test_jobs_against_sql import STATEMENTS
 from tieout.jobs import JOBS
 from tieout.operators.components import connected_components
-from tieout.operators.joins import aggregate_per_key, join_per_key, null_safe_join
+from tieout.operators.joins import aggregate_per_key, cluster_by_day, join_per_key, null_safe_join
+from tieout.sales import DAY
 from tieout.streaming.replay import replay_rows
 
 ITEMS = 200
@@ -36,6 +37,14 @@ SIZED_STEPS = {
     "top_breaks_per_day": 1,
 }
 
+# Each job, and how often it must at least write a large table by day.
+WRITES_BY_DAY = {
+    "repair_processed_table": 2,
+    "publish_reconciled_days": 1,
+    "archive_refresh_merge": 1,
+    "stream_open_breaks": 1,
+}
+
 
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -205,3 +214,22 @@ def test_a_days_costliest_breaks_are_preselected_in_as_many_tasks_as_the_breaks_
     sized_shuffles("top_breaks_per_day")
     preselection = r"Partial\n.*Sort .*\n(?:.*Project.*\n)?.*Exchange hashpartitioning\(.*, (\d+)\), REPARTITION"
     assert re.findall(preselection, written_plans[-1]) == [str(1800 // ROWS_PER_TASK)]
+
+
+@pytest.mark.parametrize("name", WRITES_BY_DAY)
+def test_days_are_written_in_as_many_tasks_as_their_rows_need(sized_shuffles, written_plans, name):
+    sized_shuffles(name)
+    tasks = re.findall(r"Exchange shufflepartitionidpassthrough\(.*, (\d+)\), ", "\n".join(written_plans))
+    assert sum(int(count) >= 900 / ROWS_PER_TASK for count in tasks) >= WRITES_BY_DAY[name]
+
+
+@pytest.mark.parametrize("size", [3000, 12_000])
+def test_a_long_day_is_cut_for_writing_and_short_days_stay_together(spark, monkeypatch, size):
+    set_limits(monkeypatch, ROWS_PER_TASK=300)
+    day = "if(id % 2 = 0, NULL, date_add(DATE '2024-01-01', int(id % 100))) AS business_date"
+    rows = spark.range(0, size, 1, 2).selectExpr("id AS order_id", "'A' AS product_id", day)
+    placed = cluster_by_day(rows).withColumn("task", F.spark_partition_id())
+    assert_same(placed.drop("task"), rows)
+    assert max(count for _, count in tuples(placed.groupBy("task").count())) <= 375
+    assert max(count for _, count in tuples(placed.dropna().groupBy(DAY).agg(F.count_distinct("task")))) <= 2
+    assert_same(cluster_by_day(rows, like=rows.dropna()), rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.functions.amounts import AMOUNT_SUM, or_zero
 from tieout.operators.breaks import breaks
 from tieout.operators.entries import by_presence, entries, has_variance, side_sums, with_variances
-from tieout.operators.joins import broadcast_days, collect_days, join_per_key
+from tieout.operators.joins import broadcast_days, cluster_by_day, collect_days, join_per_key
 from tieout.sales import ARRIVAL, DAY, KEYS, SALES
 from tieout.sources.scratch import materialize
 from tieout.sources.stored import StoredTable
@@ -56,7 +56,7 @@ def repair_copy(source: DataFrame, target: DataFrame, deliveries: DataFrame, sto
         before = copy.read()
     else:
         before = target.withColumns({m.target: F.col(m.target).cast(AMOUNT_SUM) for m in SALES.measures})
-        copy.replace(before)
+        copy.replace(cluster_by_day(before, _BOOKED_ON), clustered=True)
 
     rows = _on_delivered_days(entries(source, before, carry=[ARRIVAL]), deliveries)
     fixes = materialize(
@@ -73,7 +73,9 @@ def repair_copy(source: DataFrame, target: DataFrame, deliveries: DataFrame, sto
         wrong = fixes.select(_BOOKED_ON, *KEYS)
         kept = join_per_key(copy.read(days), wrong, wrong.columns, "left_anti")
         repaired = kept.unionByName(fixes.where("action != 'deleted'").drop("action"), allowMissingColumns=True)
-        copy.replace(repaired, days, check=lambda table: confirm_match(source, table, deliveries))
+        at_most = copy.read(days).select(_BOOKED_ON).union(fixes.select(_BOOKED_ON))
+        by_day = cluster_by_day(repaired, _BOOKED_ON, like=at_most)
+        copy.replace(by_day, days, check=lambda table: confirm_match(source, table, deliveries), clustered=True)
     return _repair_summary(before, fixes, copy.read())
 
 

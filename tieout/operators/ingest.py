@@ -11,7 +11,7 @@ from tieout.conventions import EXTRACT_COLUMNS
 from tieout.functions.amounts import total
 from tieout.functions.dates import among_days
 from tieout.operators.intake import blocks_day, rejected_rows
-from tieout.operators.joins import collect_days
+from tieout.operators.joins import cluster_by_day, collect_days
 from tieout.sales import DAY, is_settled
 from tieout.sources.landing import LandingFile, LandingFolder
 from tieout.sources.scratch import materialize
@@ -65,7 +65,7 @@ def refresh_archive(landing: LandingFolder, archive: DataFrame, store: str) -> D
     """
     copy = StoredTable(landing.spark, store, partition_by=DAY)
     if not copy.exists():
-        copy.replace(archive)
+        copy.replace(cluster_by_day(archive), clustered=True)
     extracts = landing.extracts()
     rows = materialize(landing.typed_rows(extracts).drop("line_text"))
     sound = {file.day for file in extracts} - set(collect_days(rows.where(blocks_day())))

@@ -8,6 +8,7 @@ large for that, those keys are salted. Large shuffles get their number of tasks
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, ShortType, StringType, StructType
 
-from tieout.sales import DAY
+from tieout.sales import DAY, KEYS
 from tieout.sources import tables
 from tieout.sources.scratch import materialize
 
@@ -102,6 +103,30 @@ def in_tasks(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows if tasks <= _fewest_tasks(rows) else rows.repartition(tasks, *keys)
 
 
+def cluster_by_day(rows: DataFrame, day: str = DAY, like: DataFrame | None = None) -> DataFrame:
+    """Shuffle sales rows for a write by day, which sorts each task's rows: short days share a task, long ones are cut.
+
+    The days' lengths are counted in ``rows``, or in ``like`` if that has about the same and is cheaper to read.
+    """
+    like, day_key = rows if like is None else like, F.xxhash64(day).alias("_day")
+    sizes = dict(like.groupBy(day_key).count().collect()) if _input_bytes(like) > SMALL_INPUT_BYTES else {}
+    *starts, total = accumulate(sizes.values(), initial=0)
+    if total <= ROWS_PER_TASK:
+        return rows.hint("rebalance", day)
+    tasks = max(ceil(total / ROWS_PER_TASK), _fewest_tasks(rows))
+    spans = zip(sizes, starts, sizes.values())
+    days = tables.local_table(rows.sparkSession, spans, "_day bigint, _start bigint, _size bigint")
+    # The partition id spreads a busy item too.
+    position = F.col("_start") + F.pmod(F.xxhash64(*KEYS, F.spark_partition_id()), F.col("_size"))
+    return (
+        rows.select("*", day_key)
+        .join(broadcast_days(days), "_day", "left")
+        .withColumn("_task", (position / total * tasks).cast("int"))
+        .repartitionById(tasks, "_task")
+        .drop("_task", *days.columns)
+    )
+
+
 def join_per_key(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Null-safe inner, left, semi or anti join of skewed ``rows`` to a stored ``table`` with one row per key.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import broadcast_days
+from tieout.operators.joins import broadcast_days, cluster_by_day
 from tieout.operators.totals import ERROR, MISMATCH, archive_entries, day_summary, has_status
 from tieout.sales import DAY, SALES
 from tieout.sources.scratch import materialize, scratch_scope
@@ -35,8 +35,9 @@ class ReleaseGate:
             judged = checked.join(reasons, _BOOKED_ON, "left").withColumn(
                 "hold_reason", F.when(F.isnull(_BOOKED_ON), "undated").otherwise(F.col("hold_reason"))
             )
-            self.published.replace(judged.where(F.isnull("hold_reason")).drop("hold_reason"))
-            self.held.replace(judged.where(F.isnotnull("hold_reason")))
+            passed = judged.where(F.isnull("hold_reason")).drop("hold_reason")
+            self.published.replace(cluster_by_day(passed, _BOOKED_ON), clustered=True)
+            self.held.replace(cluster_by_day(judged.where(F.isnotnull("hold_reason")), _BOOKED_ON), clustered=True)
 
     def read(self) -> DataFrame:
         """All rows; the ``hold_reason`` of a published one is null."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.operators.entries import entries, has_variance, key_sums, sum_names, with_variances
-from tieout.operators.joins import aggregate_per_key, collect_days
+from tieout.operators.joins import aggregate_per_key, cluster_by_day, collect_days
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
 from tieout.sources.scratch import materialized
 from tieout.sources.stored import StoredTable
@@ -27,8 +27,9 @@ def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval:
         if batch_id > sums.bookmark().get("batch_id", -1):
             with materialized(spark, _item_sums(batch)) as arrived:
                 days = [day.isoformat() for day in collect_days(arrived)]
-                added = _added_up(sums.read(days).unionByName(arrived))
-                sums.replace(added, days, bookmark={"batch_id": batch_id, "days": days})
+                parts = sums.read(days).unionByName(arrived)
+                added = cluster_by_day(_added_up(parts), like=parts)
+                sums.replace(added, days, bookmark={"batch_id": batch_id, "days": days}, clustered=True)
         days = sums.bookmark()["days"]
         listed.replace(_breaks(sums.read(days)), days, clustered=True)
 
