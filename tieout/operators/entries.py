@@ -105,9 +105,11 @@ def side_sums(rows: DataFrame, by: Sequence[str], spec: ReconSpec = SALES, **ext
     return rows.groupBy(*by).agg(*_side_aggregates(spec, extra))
 
 
-def key_sums(rows: DataFrame, by: Sequence[str], spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
+def key_sums(
+    rows: DataFrame, by: Sequence[str], spec: ReconSpec = SALES, *, tallied: DataFrame | None = None, **extra: Column
+) -> DataFrame:
     """:func:`side_sums` for groups whose number grows with the data, such as items, in tasks of a fixed size."""
-    return aggregate_per_key(rows, by, *_side_aggregates(spec, extra))
+    return aggregate_per_key(rows, by, *_side_aggregates(spec, extra), tallied=tallied)
 
 
 def _side_aggregates(spec: ReconSpec, extra: dict[str, Column]) -> list[Column]:

@@ -5,6 +5,7 @@ keys are split off and joined by broadcast, and only the other rows are shuffled
 large for that, those keys are salted. Large shuffles get their number of tasks from the size of the data.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -57,6 +58,22 @@ def collect_days(rows: DataFrame, column: str = DAY) -> list[date]:
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def hold_days(per_day: DataFrame) -> DataFrame:
+    """Compute a table with a few narrow rows per day now, so that later steps can use it without a scan."""
+    return per_day.sparkSession.createDataFrame(per_day.toArrow(), per_day.schema)
+
+
+def tally(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Give the ``count`` of the rows and any ``aggregates`` by day, in a pass that also samples their ``keys``.
+
+    A day has one row per input partition and sampled key, which add up to its exact figures. Once materialized, this
+    small table spares :func:`aggregate_per_key` its own scan for a sample.
+    """
+    sampled = F.when(F.rand(seed=0) < BUSY_KEY_SAMPLE, _key_hash(rows, keys))
+    marked = rows.withColumns({"_part": F.spark_partition_id(), "_key": sampled})
+    return marked.groupBy(DAY, "_part", "_key").agg(F.count("*").alias("count"), *aggregates)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a materialized table, and mark it for broadcast if it is within the limit."""
     return F.broadcast(rows) if _is_small(rows) else rows
@@ -72,20 +89,33 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def aggregate_per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def aggregate_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    tallied: DataFrame | None = None,
+    at_most: int | None = None,
+) -> DataFrame:
     """Group and aggregate by keys whose number grows with the data, in tasks of a fixed size.
 
     Aggregating before the shuffle hardly shrinks such rows, yet keeps an entry for every key of an input partition.
     So in a large table only the busy keys are treated that way. The other rows are first shuffled to as many tasks
     as their number calls for. A sample, drawn at once, chooses each key's route and has no effect on the result.
+
+    No scan is spent on the sample if the rows have been ``tallied`` by these keys (see :func:`tally`), or if the caller
+    knows that no key is busy and how many rows there are ``at_most``.
     """
 
     def aggregated(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(*aggregates)
 
+    if at_most is not None:
+        # A task holds each key twice, in the partial and in the final aggregate, so it gets half the rows.
+        tasks = 2 * max(ceil(at_most / ROWS_PER_TASK), _fewest_tasks(rows))
+        return aggregated(rows.repartition(tasks, *keys) if 2 * at_most > ROWS_PER_TASK else rows.repartition(*keys))
     if rows.isStreaming or _input_bytes(rows) <= SMALL_INPUT_BYTES:
         return aggregated(rows)
-    spread = _sample_spread(rows, keys)
+    spread = _sample_spread(rows, keys) if tallied is None else _tallied_spread(rows, keys, tallied)
     tasks = ceil(spread.rows / ROWS_PER_TASK)
     if spread.largest_partition <= ROWS_PER_TASK and tasks <= _shuffle_partitions(rows):
         return aggregated(rows)
@@ -103,13 +133,21 @@ def in_tasks(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows if tasks <= _fewest_tasks(rows) else rows.repartition(tasks, *keys)
 
 
-def cluster_by_day(rows: DataFrame, day: str = DAY, like: DataFrame | None = None) -> DataFrame:
+def cluster_by_day(
+    rows: DataFrame, day: str = DAY, like: DataFrame | None = None, counts: DataFrame | None = None
+) -> DataFrame:
     """Shuffle sales rows for a write by day, which sorts each task's rows: short days share a task, long ones are cut.
 
-    The days' lengths are counted in ``rows``, or in ``like`` if that has about the same and is cheaper to read.
+    The days' lengths are counted in ``rows``, or in ``like`` if that has about the same and is cheaper to read. A
+    caller that knows them, or upper bounds, gives them as ``counts``: a few rows per day, whose ``count`` is added up.
     """
     like, day_key = rows if like is None else like, F.xxhash64(day).alias("_day")
-    sizes = dict(like.groupBy(day_key).count().collect()) if _input_bytes(like) > SMALL_INPUT_BYTES else {}
+    sizes = Counter()
+    if counts is not None:
+        for key, count in counts.select(day_key, "count").collect():
+            sizes[key] += count
+    elif _input_bytes(like) > SMALL_INPUT_BYTES:
+        sizes.update(dict(like.groupBy(day_key).count().collect()))
     *starts, total = accumulate(sizes.values(), initial=0)
     if total <= ROWS_PER_TASK:
         return rows.hint("rebalance", day)
@@ -200,6 +238,16 @@ def _sample_spread(rows: DataFrame, keys: Sequence[str]) -> _Spread:
     return _Spread(total or 0, largest or 0, key_hash.isin(busy_keys))
 
 
+def _tallied_spread(rows: DataFrame, keys: Sequence[str], tallied: DataFrame) -> _Spread:
+    count = F.col("count")
+    counts = tallied.groupingSets([["_key"], ["_part"]], "_key", "_part").agg(F.sum(count).alias("count"))
+    part_rows = F.when(F.isnotnull("_part"), count)
+    busy = F.when(F.isnotnull("_key") & (count >= BUSY_KEY_ROWS * BUSY_KEY_SAMPLE), F.struct("count", "_key"))
+    busiest = F.slice(F.sort_array(F.collect_list(busy), asc=False)["_key"], 1, MOST_BUSY_KEYS)
+    total, largest, busy_keys = counts.agg(F.sum(part_rows), F.max(part_rows), busiest).first()
+    return _Spread(total or 0, largest or 0, _key_hash(rows, keys).isin(busy_keys))
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.operators.entries import entries, has_variance, key_sums, sum_names, with_variances
-from tieout.operators.joins import aggregate_per_key, cluster_by_day, collect_days
+from tieout.operators.joins import aggregate_per_key, cluster_by_day, collect_days, hold_days, tally
 from tieout.sales import ARRIVAL, DAY, ITEM, VARIANCES
 from tieout.sources.scratch import materialized
 from tieout.sources.stored import StoredTable
@@ -25,10 +25,10 @@ def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch_id > sums.bookmark().get("batch_id", -1):
-            with materialized(spark, _item_sums(batch)) as arrived:
-                days = [day.isoformat() for day in collect_days(arrived)]
-                parts = sums.read(days).unionByName(arrived)
-                added = cluster_by_day(_added_up(parts), like=parts)
+            with materialized(spark, tally(batch, ITEM)) as tallied:
+                counts = hold_days(tallied.groupBy(DAY).agg(F.sum("count").alias("count")))
+                days = [day.isoformat() for day in collect_days(counts)]
+                added = _merged_by_day(sums.read(days), _item_sums(batch, tallied), counts)
                 sums.replace(added, days, bookmark={"batch_id": batch_id, "days": days}, clustered=True)
         days = sums.bookmark()["days"]
         listed.replace(_breaks(sums.read(days)), days, clustered=True)
@@ -36,13 +36,23 @@ def keep_open_breaks(source: DataFrame, target: DataFrame, store: str, interval:
     return start(spark, rows.writeStream.foreachBatch(merge), store, interval)
 
 
-def _item_sums(rows: DataFrame) -> DataFrame:
-    return key_sums(rows, ITEM, last_arrival=F.max(ARRIVAL.name)).select(*ITEM, *sum_names(), "last_arrival")
+def _item_sums(rows: DataFrame, tallied: DataFrame | None = None) -> DataFrame:
+    sums = key_sums(rows, ITEM, tallied=tallied, last_arrival=F.max(ARRIVAL.name))
+    return sums.select(*ITEM, *sum_names(), "last_arrival")
 
 
-def _added_up(sums: DataFrame) -> DataFrame:
+def _merged_by_day(stored: DataFrame, arrived: DataFrame, batch_counts: DataFrame) -> DataFrame:
+    """The sums of both, ready for a write by day. The batch's rows per day bound the items that have ``arrived``."""
+    parts, stored_counts = stored.unionByName(arrived), hold_days(stored.groupBy(DAY).count())
+    if stored_counts.isEmpty():
+        return cluster_by_day(parts, counts=batch_counts)
+    counts = stored_counts.unionByName(batch_counts)
+    return cluster_by_day(_added_up(parts, at_most=sum(count for _, count in counts.collect())), counts=counts)
+
+
+def _added_up(sums: DataFrame, at_most: int) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in sum_names())
-    return aggregate_per_key(sums, ITEM, *totals, F.max("last_arrival").alias("last_arrival"))
+    return aggregate_per_key(sums, ITEM, *totals, F.max("last_arrival").alias("last_arrival"), at_most=at_most)
 
 
 def _breaks(sums: DataFrame) -> DataFrame:
