@@ -12,9 +12,11 @@ from tests.compare import assert_same, run_sql, tuples
 from tests.test_jobs_against_sql import STATEMENTS
 from tests.test_task_size import plan_of, set_limits
 from tieout.jobs import JOBS
+from tieout.operators.corrections import StillMismatched
 from tieout.operators.joins import aggregate_per_key, tally
 from tieout.sales import DAY
 from tieout.sources.scratch import materialize
+from tieout.sources.stored import StoredTable
 
 MAY_25, MAY_26, JULY = date(2024, 5, 25), date(2024, 5, 26), datetime(2024, 7, 1)
 
@@ -67,7 +69,23 @@ def test_open_breaks_copy_no_items_to_scratch_and_read_stored_items_only_to_merg
     assert sum("order_id" in columns for columns in scans(plans, "/sums/")) == 3
 
 
-@pytest.mark.parametrize("name", ["stream_open_breaks"])
+def test_a_repair_reads_each_side_once_besides_copying_and_comparing_it(plans_run):
+    plans = plans_run("repair_processed_table")
+    # The comparison scans each side twice here: for the busy item, and for all others.
+    assert len(scans(plans, "/extract_rows")) == 1 + 2
+    assert len(scans(plans, "/processed_rows")) == 1 + 1 + 2
+    assert len(scans(plans, "/tieout-repair-")) == 2
+
+
+def test_a_repair_that_loses_rows_is_not_committed(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.operators.corrections.join_per_key", lambda rows, *_: rows.limit(0))
+    store = str(tmp_path / "copy")
+    with pytest.raises(StillMismatched, match=str(MAY_27)):
+        JOBS["repair_processed_table"](spark, odd_tables, store)
+    assert tuples(StoredTable(spark, store).read()) == tuples(run_sql(odd_tables, "FROM processed_rows"))
+
+
+@pytest.mark.parametrize("name", ["stream_open_breaks", "repair_processed_table"])
 def test_odd_and_empty_tables_give_what_the_sql_states(spark, odd_tables, tmp_path_factory, name):
     for tables in (odd_tables, write_tables(tmp_path_factory.mktemp("empty"))):
         assert_same(JOBS[name](spark, tables), run_sql(tables, STATEMENTS[name]))

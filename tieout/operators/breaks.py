@@ -43,14 +43,16 @@ class Tolerance:
     revenue_share: Decimal = Decimal("0.005")
 
 
-def item_balances(rows: DataFrame, spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
+def item_balances(
+    rows: DataFrame, spec: ReconSpec = SALES, *, tallied: DataFrame | None = None, **extra: Column
+) -> DataFrame:
     """Every item with its row counts, rounded sums and variances, and any ``extra`` aggregates."""
-    return with_variances(key_sums(rows, spec.item_names, spec, **extra), spec)
+    return with_variances(key_sums(rows, spec.item_names, spec, tallied=tallied, **extra), spec)
 
 
-def breaks(rows: DataFrame, spec: ReconSpec = SALES, **extra: Column) -> DataFrame:
+def breaks(rows: DataFrame, spec: ReconSpec = SALES, *, tallied: DataFrame | None = None, **extra: Column) -> DataFrame:
     """The items that disagree, with their ``kind``: source_only, target_only or differs."""
-    found = item_balances(rows, spec, **extra).where(has_variance(spec))
+    found = item_balances(rows, spec, tallied=tallied, **extra).where(has_variance(spec))
     return found.select(*spec.item_names, _kind(), "source_rows", "target_rows", *figure_names(spec), *extra)
 
 

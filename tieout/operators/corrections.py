@@ -10,9 +10,20 @@ from pyspark.sql import functions as F
 
 from tieout.functions.amounts import AMOUNT_SUM, or_zero
 from tieout.operators.breaks import breaks
-from tieout.operators.entries import by_presence, entries, has_variance, side_sums, with_variances
-from tieout.operators.joins import broadcast_days, cluster_by_day, collect_days, join_per_key
-from tieout.sales import ARRIVAL, DAY, KEYS, SALES
+from tieout.operators.entries import (
+    SOURCE,
+    TARGET,
+    by_presence,
+    entries,
+    has_rows,
+    has_variance,
+    on_side,
+    side_entries,
+    side_sums,
+    with_variances,
+)
+from tieout.operators.joins import broadcast_days, cluster_by_day, collect_days, hold_days, join_per_key, tally
+from tieout.sales import ARRIVAL, DAY, ITEM, KEYS, MEASURES, SALES
 from tieout.sources.scratch import materialize
 from tieout.sources.stored import StoredTable
 
@@ -50,17 +61,23 @@ def repair_copy(source: DataFrame, target: DataFrame, deliveries: DataFrame, sto
     A wrong item's rows give way to one row with the source's sums, or to none if the source has no rows. That
     row bears the item's latest arrival time, so that a restart writes the same table. Only days with wrong
     items are rewritten, all in one commit, and only once their totals have been confirmed.
+
+    One tally of both sides sizes the steps and gives the source's totals. One pass over the stored table then serves
+    both the confirmation and the report.
     """
     copy = StoredTable(source.sparkSession, store, partition_by=_BOOKED_ON)
     if copy.exists():
         before = copy.read()
     else:
         before = target.withColumns({m.target: F.col(m.target).cast(AMOUNT_SUM) for m in SALES.measures})
-        copy.replace(cluster_by_day(before, _BOOKED_ON), clustered=True)
+    tallied, totals = _tally_sides(source, before)
+    rows_before = _target_days(totals)
+    if not copy.exists():
+        copy.replace(cluster_by_day(before, _BOOKED_ON, counts=rows_before), clustered=True)
 
     rows = _on_delivered_days(entries(source, before, carry=[ARRIVAL]), deliveries)
     fixes = materialize(
-        breaks(rows, _UNROUNDED, loaded_at=F.max(ARRIVAL.name)).select(
+        breaks(rows, _UNROUNDED, tallied=_on_delivered_days(tallied, deliveries), loaded_at=F.max(ARRIVAL.name)).select(
             F.col(DAY).alias(_BOOKED_ON),
             *KEYS,
             *(F.col(f"source_{measure.name}").alias(measure.target) for measure in SALES.measures),
@@ -68,20 +85,34 @@ def repair_copy(source: DataFrame, target: DataFrame, deliveries: DataFrame, sto
             by_presence("inserted", "deleted", "updated").alias("action"),
         )
     )
-    days = collect_days(fixes, _BOOKED_ON)
+    fixed = hold_days(fixes.groupBy(_BOOKED_ON, "action").count())
+    after = None
+
+    def confirm(table: DataFrame) -> None:
+        nonlocal after
+        after = _day_sums(totals, table)
+        confirm_match(source, table, deliveries, day_sums=after)
+
+    days = collect_days(fixed, _BOOKED_ON)
     if days:
         wrong = fixes.select(_BOOKED_ON, *KEYS)
         kept = join_per_key(copy.read(days), wrong, wrong.columns, "left_anti")
         repaired = kept.unionByName(fixes.where("action != 'deleted'").drop("action"), allowMissingColumns=True)
-        at_most = copy.read(days).select(_BOOKED_ON).union(fixes.select(_BOOKED_ON))
-        by_day = cluster_by_day(repaired, _BOOKED_ON, like=at_most)
-        copy.replace(by_day, days, check=lambda table: confirm_match(source, table, deliveries), clustered=True)
-    return _repair_summary(before, fixes, copy.read())
+        at_most = rows_before.join(broadcast_days(fixed), _BOOKED_ON, "left_semi").unionByName(fixed.drop("action"))
+        copy.replace(cluster_by_day(repaired, _BOOKED_ON, counts=at_most), days, check=confirm, clustered=True)
+    else:
+        after = _day_sums(totals, copy.read())
+    return _repair_summary(rows_before, fixed, _target_days(after, *(f"target_{name}" for name in MEASURES)))
 
 
-def confirm_match(source: DataFrame, target: DataFrame, deliveries: DataFrame) -> None:
-    """Raise :class:`StillMismatched` unless the unrounded totals of every delivered day agree."""
-    sums = _on_delivered_days(side_sums(entries(source, target), [DAY]), deliveries)
+def confirm_match(
+    source: DataFrame, target: DataFrame, deliveries: DataFrame, day_sums: DataFrame | None = None
+) -> None:
+    """Raise :class:`StillMismatched` unless the unrounded totals of every delivered day agree.
+
+    Neither side is read if the caller already has their :func:`side_sums` by day, and gives them as ``day_sums``.
+    """
+    sums = _on_delivered_days(side_sums(entries(source, target), [DAY]) if day_sums is None else day_sums, deliveries)
     failing = collect_days(with_variances(sums, _UNROUNDED).where(has_variance()))
     if failing:
         raise StillMismatched(f"{len(failing)} delivered days still differ, the first on {failing[0]}")
@@ -91,17 +122,39 @@ def _on_delivered_days(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
     return rows.join(broadcast_days(deliveries.select(DAY)), DAY, "left_semi")
 
 
-def _repair_summary(before: DataFrame, fixes: DataFrame, after: DataFrame) -> DataFrame:
+def _tally_sides(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tally of both sides' items, and from it each day's ``target_rows`` and sums of the source's measures."""
+    # Blanking the target's measures keeps them out of its scan.
+    of_source = {name: F.when(on_side(SOURCE), F.col(name)) for name in MEASURES}
+    summed = {"target_rows": on_side(TARGET).cast("int"), **of_source}
+    sums = [F.sum(name).alias(name) for name in summed]
+    tallied = materialize(tally(entries(source, target, undated=True).withColumns(summed), ITEM, *sums))
+    return tallied, hold_days(tallied.groupBy(DAY).agg(*sums))
+
+
+def _day_sums(totals: DataFrame, table: DataFrame) -> DataFrame:
+    """Both sides' sums by day: the source's from its ``totals``, and the target's read from ``table``."""
+    source = totals.select(F.lit(SOURCE).alias("side"), DAY, *MEASURES)
+    return hold_days(side_sums(source.union(side_entries(table, TARGET, undated=True).select(source.columns)), [DAY]))
+
+
+def _target_days(per_day: DataFrame, *columns: str) -> DataFrame:
+    """The days on which the target has rows, with their ``count``."""
+    count = F.col("target_rows").alias("count")
+    return per_day.where(has_rows(TARGET)).select(F.col(DAY).alias(_BOOKED_ON), count, *columns)
+
+
+def _repair_summary(before: DataFrame, fixed: DataFrame, after: DataFrame) -> DataFrame:
+    """Put the counts by day of the three side by side."""
     counted = {
         **{f"{action}_items": action for action in ("inserted", "updated", "deleted")},
         **{f"rows_{stage}": stage for stage in ("before", "after")},
     }
-    earlier = before.select(_BOOKED_ON, F.lit("before").alias("tally")).union(fixes.select(_BOOKED_ON, "action"))
+    counts = {name: F.sum(F.when(F.col("what") == what, F.col("count"))) for name, what in counted.items()}
+    sums = {f"{name}_after": F.sum(f"target_{name}") for name in MEASURES}
+    earlier = before.withColumn("what", F.lit("before")).unionByName(fixed.withColumnRenamed("action", "what"))
     return (
-        earlier.unionByName(after.withColumn("tally", F.lit("after")), allowMissingColumns=True)
+        earlier.unionByName(after.withColumn("what", F.lit("after")), allowMissingColumns=True)
         .groupBy(_BOOKED_ON)
-        .agg(
-            *(F.count_if(F.col("tally") == tally).alias(name) for name, tally in counted.items()),
-            *(or_zero(F.sum(measure.target)).alias(f"{measure.name}_after") for measure in SALES.measures),
-        )
+        .agg(*(or_zero(value).alias(name) for name, value in (counts | sums).items()))
     )
