@@ -85,7 +85,14 @@ def test_a_repair_that_loses_rows_is_not_committed(spark, odd_tables, tmp_path,
     assert tuples(StoredTable(spark, store).read()) == tuples(run_sql(odd_tables, "FROM processed_rows"))
 
 
-@pytest.mark.parametrize("name", ["stream_open_breaks", "repair_processed_table"])
+def test_a_profile_shuffles_an_order_or_product_once_for_both_sides(plans_run):
+    plans = plans_run("completeness_profile")
+    by_key = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*)", plans) if "order_id" in keys]
+    assert len(by_key) == 2 and not any("side#" in keys for keys in by_key)
+    assert plans.count("FileScan") == 2 and "Broadcast" not in plans
+
+
+@pytest.mark.parametrize("name", ["stream_open_breaks", "repair_processed_table", "completeness_profile"])
 def test_odd_and_empty_tables_give_what_the_sql_states(spark, odd_tables, tmp_path_factory, name):
     for tables in (odd_tables, write_tables(tmp_path_factory.mktemp("empty"))):
         assert_same(JOBS[name](spark, tables), run_sql(tables, STATEMENTS[name]))

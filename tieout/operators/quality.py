completeness_profile: shuffle orders and products once for both sides

Symptom: Counting distinct orders and products shuffled more rows than the tables hold.
Evidence: The sides were split before the distinct counts, so each order and product travelled once per side. On 9.3M input rows that step wrote 10.9M rows and 131 MB.
Fix: Both sides share one row until a day's orders and products have been made distinct, and are split only for the last small aggregation. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 579 -> 617 s, shuffle 3.93 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 12 -> 19 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 3773 -> 2807 s, shuffle 23.58 -> 19.07 GB, spill 11.54 -> 11.50 GB, read 4.57 -> 4.57 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 756 -> 504 s, shuffle 3.51 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 738 -> 604 MB.

@@ -1,6 +1,6 @@
 """Faults that a comparison of sums can't show, because both sides share them or they net off."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.conventions import SETTLED
@@ -35,7 +35,10 @@ def status_classes(source: DataFrame) -> DataFrame:
 
 
 def profile_sides(rows: DataFrame) -> DataFrame:
-    """Per side and day of the entries: rows, nulls, negative and repeated rows, distinct orders and products."""
+    """Per side and day of the entries: rows, nulls, negative and repeated rows, distinct orders and products.
+
+    The sides hold mostly the same orders and products, so they share a row until each day's have been made distinct.
+    """
     counted = {
         "row_count": F.lit(True),
         "null_order_id": F.isnull("order_id"),
@@ -44,17 +47,30 @@ def profile_sides(rows: DataFrame) -> DataFrame:
         "null_revenue": F.isnull("revenue"),
         "negative_rows": F.least(*MEASURES) < 0,
     }
+    # Each distinct row joins three groups of its day: by order, by product, and by the counts that it adds to.
+    groups = (*KEYS, "counts_as")
+    in_groups = F.expr("stack(3, order_id, NULL, NULL, NULL, product_id, NULL, NULL, NULL, counts_as)").alias(*groups)
+
+    def found(side: str) -> Column:
+        """Of an order or a product, it only matters whether the side has it."""
+        present, copies = F.bool_or(F.col(side) > 0), F.when(F.isnotnull("counts_as"), F.col(side))
+        return F.struct(present.alias("present"), F.sum(copies).alias("rows"), F.count_if(copies > 0).alias("unique"))
+
     return (
         rows.groupBy(*ITEM, *MEASURES)
         .agg(*(F.count_if(on_side(side)).alias(side) for side in SIDES))
-        .unpivot([*ITEM, *MEASURES], SIDES, "side", "copies")
-        .where("copies > 0")
+        .withColumn("counts_as", F.struct(*(test.alias(name) for name, test in counted.items())))
+        .select(DAY, *SIDES, in_groups)
+        .groupBy(DAY, *groups)
+        .agg(*(found(side).alias(side) for side in SIDES))
+        .unpivot([DAY, *groups], SIDES, "side", "found")
+        .where("found.present")
         .groupBy("side", DAY)
         .agg(
-            *(F.sum(F.when(test, F.col("copies")).otherwise(0)).alias(name) for name, test in counted.items()),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            F.count_distinct("order_id").alias("distinct_orders"),
-            F.count_distinct("product_id").alias("distinct_products"),
+            *(F.expr(f"sum(if(counts_as.{name}, found.rows, 0))").alias(name) for name in counted),
+            F.sum(F.col("found.rows") - F.col("found.unique")).alias("repeated_rows"),
+            F.count("order_id").alias("distinct_orders"),
+            F.count("product_id").alias("distinct_products"),
         )
     )
 
